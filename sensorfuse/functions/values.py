@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sensorfuse.functions.predicates import is_position
 
 
+def literal(values: Sequence, data_type: str) -> Column:
+    """A nested constant in one call to the JVM, where ``lit`` takes several for every element."""
+    return F.from_json(F.lit(json.dumps(list(values))), data_type)
+
+
 def round_down(value: Column, step: int) -> Column:
     """The greatest multiple of ``step`` that is at most ``value``, exact for every 64-bit integer."""
     return value - F.pmod(value, F.lit(step))

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import logging
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -14,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorfuse.functions.predicates import all_present
-from sensorfuse.operators.labels import class_index, class_name, collect_classes
+from sensorfuse.operators.labels import class_index, class_name, collect_classes, names_array
 from sensorfuse.schema import FEATURES
-from sensorfuse.sources.scratch import cached, materialize, small_frame
+from sensorfuse.sources.scratch import materialize, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -28,10 +26,24 @@ CLUSTERS = 6
 CLUSTER_ITERATIONS = 10
 
 
-def _first_smallest(values: Sequence[Column]) -> Column:
-    """The position, from 0, of the first of the smallest values."""
-    candidates = F.array(*values)
-    return F.array_position(candidates, F.array_min(candidates)) - 1
+def _first_smallest(formulas: Iterable[str]) -> Column:
+    """The position, from 0, of the first of the smallest values of some SQL formulas."""
+    values = f"array({', '.join(formulas)})"
+    return F.expr(f"array_position({values}, array_min({values})) - 1")
+
+
+def _number(value: float) -> str:
+    return f"double('{float(value)!r}')"
+
+
+def _negated_score(intercept: float, weights: Sequence[float]) -> str:
+    terms = (f"{name} * {_number(weight)}" for name, weight in zip(FEATURES, weights, strict=True))
+    return f"-({_number(intercept)} + {' + '.join(terms)})"
+
+
+def _squared_distance(centre: Sequence[float]) -> str:
+    differences = (f"({name} - {_number(coordinate)})" for name, coordinate in zip(FEATURES, centre, strict=True))
+    return " + ".join(f"{difference} * {difference}" for difference in differences)
 
 
 def fit_linear_classifier(examples: DataFrame, penalty: float = WEIGHT_PENALTY) -> DataFrame:
@@ -47,14 +59,10 @@ def fit_linear_classifier(examples: DataFrame, penalty: float = WEIGHT_PENALTY)
     if len(class_names) > 1:
         intercepts, weights = _fit_softmax(rows, class_names, penalty)
 
-    def negated_score(index: int) -> Column:
-        terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, weights[index], strict=True))
-        return -reduce(operator.add, terms, F.lit(float(intercepts[index])))
-
     correct = {}
     if class_names:
-        best = _first_smallest([negated_score(index) for index in range(len(class_names))])
-        correct = dict(rows.where(class_name(best, class_names) == F.col("activity")).groupBy("activity").count().collect())
+        best = class_name(_first_smallest(map(_negated_score, intercepts, weights)), class_names)
+        correct = dict(rows.where(best == F.col("activity")).groupBy("activity").count().collect())
     weight_columns = ", ".join(f"w_{name} double" for name in FEATURES)
     return small_frame(
         examples.sparkSession,
@@ -92,35 +100,30 @@ def cluster_around_activities(
     """K-means that starts from the means of the most frequent activities, and runs exactly ``iterations``.
 
     ``points`` has finite features and an ``activity`` that is null where unlabelled. MLlib's k-means
-    cannot be given its starting centres, so each iteration is one aggregation over the cached points.
+    cannot be given its starting centres, so each iteration is one aggregation over the stored points.
     """
     if iterations < 1:
         raise ValueError("clustering needs at least one iteration")
     means = [F.avg(name).alias(name) for name in FEATURES]
-    with cached(points.select("activity", *FEATURES)) as rows:
-        starts = rows.where(all_present("activity")).groupBy("activity").agg(F.count("*").alias("n_rows"), *means)
-        frequent = starts.orderBy(F.desc("n_rows"), "activity").limit(clusters).collect()
-        centres = {row.activity: [row[name] for name in FEATURES] for row in sorted(frequent, key=lambda row: row.activity)}
-        members = {}
-        for _ in range(iterations if centres else 0):
-            nearest = _first_smallest([_squared_distance(centre) for centre in centres.values()])
-            assigned = rows.withColumn("centre", class_name(nearest, list(centres))).groupBy("centre").agg(
-                *means,
-                F.count("*").alias("n_rows"),
-                F.count_if(F.col("activity") == F.col("centre")).alias("matching_rows"),
-                F.count_if(F.col("activity").isNull()).alias("unlabelled_rows"),
-            )
-            moved = assigned.collect()
-            centres |= {row.centre: [row[name] for name in FEATURES] for row in moved}
-            members = {row.centre: (row.n_rows, row.matching_rows, row.unlabelled_rows) for row in moved}
+    tallies = [
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("activity") == F.col("centre")).alias("matching_rows"),
+        F.count_if(F.col("activity").isNull()).alias("unlabelled_rows"),
+    ]
+    rows = materialize(points.select("activity", *FEATURES))
+    starts = rows.where(all_present("activity")).groupBy("activity").agg(*means, tallies[0])
+    frequent = starts.orderBy(F.desc("n_rows"), "activity").limit(clusters).collect()
+    centres = {name: coordinates for name, *coordinates, _ in sorted(frequent)}
+    members = {}
+    for _ in range(iterations if centres else 0):
+        nearest = _first_smallest(map(_squared_distance, centres.values()))
+        assigned = rows.withColumn("position", nearest).withColumn("centre", names_array(centres)[F.col("position")])
+        moved = assigned.groupBy("centre").agg(*means, *tallies).collect()
+        centres |= {row.centre: row[1 : 1 + len(FEATURES)] for row in moved}
+        members = {row.centre: row[1 + len(FEATURES) :] for row in moved}
     coordinates = ", ".join(f"{name} double" for name in FEATURES)
     return small_frame(
         points.sparkSession,
         ((name, *centre, *members.get(name, (0, 0, 0))) for name, centre in centres.items()),
         f"start_activity string, {coordinates}, n_rows bigint, matching_rows bigint, unlabelled_rows bigint",
     )
-
-
-def _squared_distance(centre: Sequence[float]) -> Column:
-    differences = (F.col(name) - coordinate for name, coordinate in zip(FEATURES, centre, strict=True))
-    return reduce(operator.add, (difference * difference for difference in differences))

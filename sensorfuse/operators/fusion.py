@@ -85,7 +85,7 @@ def scorable_pairs(accel: DataFrame, gyro: DataFrame) -> DataFrame:
 
 
 def pair_id() -> Column:
-    """An id for each pair of stored readings, which also tells copies apart."""
+    """An id for each pair of readings that were read with row ids. It also tells copies apart."""
     return F.xxhash64("row_id_a", "row_id_g")
 
 

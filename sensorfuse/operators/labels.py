@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from sensorfuse.functions.predicates import is_position
-from sensorfuse.functions.values import entry_at
+from sensorfuse.functions.values import entry_at, literal
 from sensorfuse.schema import FEATURES, READING_KEY
 
 # A classifier holds a number per class in every tree node. More classes than this means that the
@@ -48,7 +48,7 @@ def encode_labels(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def names_array(class_names: Sequence[str]) -> Column:
-    return F.lit(list(class_names)).cast("array<string>")
+    return literal(class_names, "array<string>")
 
 
 def class_index(name: Column, class_names: Sequence[str]) -> Column:

@@ -11,20 +11,18 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sensorfuse.concurrency import run_concurrently
+from sensorfuse.functions.values import literal
 from sensorfuse.operators.forest import Forest
-from sensorfuse.operators.labels import class_index, class_name
+from sensorfuse.operators.labels import class_index, class_name, names_array
 from sensorfuse.schema import FEATURES
 from sensorfuse.settings import ForestSettings
-from sensorfuse.sources.scratch import cached, materialize, scratch_folder, small_frame
+from sensorfuse.sources.scratch import cached, scratch_folder, small_frame
 
 # A fit takes another core for every ROWS_PER_TASK rows. Once all are in use, tasks grow up to a limit.
 ROWS_PER_TASK = 200_000
@@ -50,7 +48,8 @@ _SAVED_SCHEMA = (
 
 def cut_points(feature: str, bins: int) -> Column:
     """Aggregate: ``bins - 1`` of the feature's values that divide it into about equally full bins."""
-    return F.percentile_approx(feature, [cut / bins for cut in range(1, bins)], CUT_ACCURACY)
+    shares = ", ".join(f"{cut} / {bins}" for cut in range(1, bins))
+    return F.percentile_approx(feature, F.expr(f"array({shares})"), CUT_ACCURACY)
 
 
 def partitions_for(spark: SparkSession, n_rows: int) -> int:
@@ -60,7 +59,7 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
 
 def fits_at_once(spark: SparkSession, n_rows: int) -> int:
     """How many fits of this size keep the cluster busy while some are between jobs."""
-    return math.ceil(1.25 * spark.sparkContext.defaultParallelism / partitions_for(spark, n_rows))
+    return math.ceil(1.75 * spark.sparkContext.defaultParallelism / partitions_for(spark, n_rows))
 
 
 def fit_forest(
@@ -96,8 +95,8 @@ def fit_forest(
             return _saved_nodes(spark, _learner(settings, end - first, grove).fit(rows), first)
 
         saved = reduce(DataFrame.unionByName, run_concurrently(spark, grow, range(groves)))
-    nodes = _with_depths(_node_table(saved, class_names, features, cuts))
-    return Forest(materialize(nodes), tuple(class_names), tuple(features))
+    nodes = _node_table(_with_depths(saved), class_names, features, cuts)
+    return Forest(nodes, tuple(class_names), tuple(features))
 
 
 def _learner_input(
@@ -110,7 +109,7 @@ def _learner_input(
     """
 
     def bin_of(name: str, points: list[float]) -> Column:
-        return 1 + F.array_size(F.filter(_doubles(points), lambda point: point < F.col(name)))
+        return 1 + F.array_size(F.filter(literal(points, "array<double>"), lambda point: point < F.col(name)))
 
     binned = examples.select(
         class_index(F.col("activity"), class_names).alias("label"),
@@ -127,10 +126,6 @@ def _learner_input(
     )
 
 
-def _doubles(values: list[float]) -> Column:
-    return F.lit(np.array(values, dtype=float))
-
-
 def _learner(settings: ForestSettings, num_trees: int, grove: int) -> RandomForestClassifier:
     return RandomForestClassifier(
         impurity=settings.impurity,
@@ -153,13 +148,18 @@ def _saved_nodes(spark: SparkSession, model: RandomForestClassificationModel, fi
     return saved.select((F.col("treeID") + first_tree).cast("long").alias("tree_id"), "nodeData.*")
 
 
+def _is_split() -> Column:
+    return F.col("leftChild") >= 0
+
+
 def _node_table(
     saved: DataFrame, class_names: Sequence[str], features: Sequence[str], cuts: list[list[float]]
 ) -> DataFrame:
     """MLlib's nodes with ids that are unique in the forest, and thresholds in the features' own units."""
-    splits = F.col("leftChild") >= 0
+    splits = _is_split()
     feature = F.col("split.featureIndex")
     last_left_bin = F.floor(F.get("split.leftCategoriesOrThreshold", 0)).cast("int")
+    all_cuts = literal(cuts, "array<array<double>>")
     counts = F.slice("impurityStats", 1, len(class_names))
 
     def node_id(number: str) -> Column:
@@ -168,9 +168,9 @@ def _node_table(
     return saved.withColumn("_rows", F.aggregate(counts, F.lit(0.0), lambda total, count: total + count)).select(
         node_id("id").alias("node_id"),
         "tree_id",
-        F.lit(0).alias("node_depth"),
-        F.when(splits, F.get(F.lit(list(features)), feature)).alias("feature"),
-        F.when(splits, F.get(F.get(F.array(*map(_doubles, cuts)), feature), last_left_bin - 1)).alias("threshold"),
+        "node_depth",
+        F.when(splits, F.get(names_array(features), feature)).alias("feature"),
+        F.when(splits, F.get(F.get(all_cuts, feature), last_left_bin - 1)).alias("threshold"),
         F.when(splits, node_id("leftChild")).alias("left_id"),
         F.when(splits, node_id("rightChild")).alias("right_id"),
         F.when(~splits, class_name(F.col("prediction"), class_names)).alias("leaf_class"),
@@ -179,17 +179,23 @@ def _node_table(
     )
 
 
-def _with_depths(nodes: DataFrame) -> DataFrame:
-    """Fill in ``node_depth``, tree by tree. A tree's nodes are numbered without gaps from its root."""
-
-    def fill(tree: pa.Table) -> pa.Table:
-        tree = tree.sort_by("node_id")
-        root = tree["node_id"][0].as_py()
-        children = np.column_stack([tree[side].fill_null(root).to_numpy() - root for side in ("left_id", "right_id")])
-        depths, level, depth = np.zeros(tree.num_rows, np.int32), np.array([0]), 0
-        while len(level):
-            depths[level] = depth
-            level, depth = children[level][children[level] > 0], depth + 1
-        return tree.set_column(tree.schema.get_field_index("node_depth"), "node_depth", pa.array(depths))
+def _with_depths(saved: DataFrame) -> DataFrame:
+    """Add ``node_depth``: the subtrees that were opened before a node and are not closed yet.
 
-    return nodes.groupBy("tree_id").applyInArrow(fill, StructType.fromDDL(_NODE_SCHEMA))
+    MLlib numbers a tree in pre-order. A node and its chain of right children have the same number of
+    branches ``pending``, and the leaf that ends such a chain closes the subtree of every node in it.
+    """
+    opens = _is_split().cast("int")
+    earlier = Window.partitionBy("tree_id").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    same_pending = Window.partitionBy("tree_id", "pending").orderBy("id")
+    place = F.row_number().over(same_pending)
+    previous_leaf = F.max(F.when(~_is_split(), F.col("place"))).over(
+        same_pending.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    closes = F.when(_is_split(), 0).otherwise(F.col("place") - F.coalesce(previous_leaf, F.lit(0)) - 1)
+    return (
+        saved.withColumn("pending", F.coalesce(F.sum(2 * opens - 1).over(earlier), F.lit(0)))
+        .withColumn("place", place)
+        .withColumn("closes", closes)
+        .withColumn("node_depth", F.coalesce(F.sum(opens - F.col("closes")).over(earlier), F.lit(0)).cast("int"))
+    )

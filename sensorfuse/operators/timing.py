@@ -1,6 +1,7 @@
 """Counters and clocks: what is missing from a recording, how fast it ran, and what happened when.
 
-One recording may hold a third of a table, so nothing here sorts a recording in one task.
+One recording may hold a third of a table, so nothing here sorts a recording in one task. Timing,
+nearest pairs and segments need readings with row ids, by which they spread readings of equal time.
 """
 
 from __future__ import annotations

@@ -115,7 +115,8 @@ def split_examples(
 ) -> Split:
     """Sample the fused rows, split those without a NaN axis, and store them with the columns to ``keep``.
 
-    This is the only step of training that runs the join, and it runs it once.
+    The sensors must have been read with row ids. This is the only step of training that runs the join,
+    and it runs it once.
     """
     seen = Observation()
     rows = fused.select(*keep, *FEATURES, "activity", pair_id().alias("example_id"))

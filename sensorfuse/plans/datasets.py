@@ -20,8 +20,9 @@ def bernoulli_sample(
     spark: SparkSession, data_dir: str, fractions: Sequence[float] = SAMPLE_FRACTIONS, seed: int = SEED
 ) -> DataFrame:
     """For each fraction, keep every fused row with that probability, to make training cheaper."""
-    fused = fusion.fuse(*read_sensors(spark, data_dir)).select(*EXAMPLE_COLUMNS, fusion.pair_id().alias("pair_id"))
-    return sampling.nested_samples(fused, "pair_id", fractions=fractions, seed=seed).drop("pair_id")
+    fused = fusion.fuse(*read_sensors(spark, data_dir, row_ids=True))
+    rows = fused.select(*EXAMPLE_COLUMNS, fusion.pair_id().alias("pair_id"))
+    return sampling.nested_samples(rows, "pair_id", fractions=fractions, seed=seed).drop("pair_id")
 
 
 def key_sample_fusion(
@@ -42,7 +43,8 @@ def train_test_split(
 ) -> DataFrame:
     """Every example with a ``side`` drawn for it alone, which is the same however often it is read."""
     side = sampling.random_side(fusion.pair_id(), train_share=train_share, seed=seed)
-    return fusion.fuse_examples(*read_sensors(spark, data_dir)).select(*EXAMPLE_COLUMNS, side.alias("side"))
+    examples = fusion.fuse_examples(*read_sensors(spark, data_dir, row_ids=True))
+    return examples.select(*EXAMPLE_COLUMNS, side.alias("side"))
 
 
 def stable_split_and_folds(

@@ -17,7 +17,7 @@ def counter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recording_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recording's real sampling rate, longest pause and late arrivals, which differ between phones."""
-    return timing.measure_timing(stack_sensors(*read_sensors(spark, data_dir)))
+    return timing.measure_timing(stack_sensors(*read_sensors(spark, data_dir, row_ids=True)))
 
 
 def pair_clock_offset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +27,9 @@ def pair_clock_offset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_time_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accelerometer reading's nearest gyroscope reading in time, as a check on pairing by counter."""
-    return timing.pair_by_nearest_time(*read_sensors(spark, data_dir))
+    return timing.pair_by_nearest_time(*read_sensors(spark, data_dir, row_ids=True))
 
 
 def activity_segments(spark: SparkSession, data_dir: str, gap_ns: int = timing.SEGMENT_GAP_NS) -> DataFrame:
     """A timeline of what each person did, from when to when, by the accelerometer's labels."""
-    return timing.find_segments(read_sensor(spark, table_path(data_dir, ACCEL_TABLE)), gap_ns)
+    return timing.find_segments(read_sensor(spark, table_path(data_dir, ACCEL_TABLE), row_ids=True), gap_ns)

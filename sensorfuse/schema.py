@@ -46,12 +46,13 @@ EXAMPLE_COLUMNS = (*READING_KEY, *FEATURES, "activity")
 class MissingColumnError(ValueError):
     """A table lacks columns that a job needs."""
 
+    def __init__(self, description: str, missing: Iterable[str], present: Iterable[str]) -> None:
+        super().__init__(f"{description} lacks the column(s) {', '.join(missing)}; it has {', '.join(present)}")
+
 
 def require_columns(table: DataFrame, names: Iterable[str], description: str) -> None:
     """Fail, naming all of them, if ``table`` lacks any of the columns."""
-    present = set(table.columns)
+    present = table.columns
     missing = [name for name in names if name not in present]
     if missing:
-        raise MissingColumnError(
-            f"{description} lacks the column(s) {', '.join(missing)}; it has {', '.join(table.columns)}"
-        )
+        raise MissingColumnError(description, missing, present)

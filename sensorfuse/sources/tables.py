@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from sensorfuse.schema import CLOCKS, CSV_HEADER, READING_COLUMNS, READING_SCHEMA, require_columns
+from sensorfuse.schema import CLOCKS, CSV_HEADER, READING_COLUMNS, READING_SCHEMA, MissingColumnError
 
 ACCEL_TABLE = "phone_accel"
 GYRO_TABLE = "phone_gyro"
@@ -28,32 +28,32 @@ def stored_row_id() -> Column:
     return F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
 
 
-def as_readings(scan: DataFrame, description: str = "the sensor table") -> DataFrame:
-    """Give a Parquet scan the names and types of ``READING_SCHEMA``, and a ``row_id``.
+def read_sensor(spark: SparkSession, path: str, row_ids: bool = False) -> DataFrame:
+    """One sensor's stored readings in the names and types of ``READING_SCHEMA``, and a ``row_id`` if asked for.
 
-    Columns may still bear their CSV header names. The clocks may be absent, and are then null.
+    The stored columns may still bear their CSV header names. The clocks may be absent, and are then null.
     """
-    table = scan.withColumn("row_id", stored_row_id())
-    table = table.withColumnsRenamed(dict(zip(CSV_HEADER.split(","), READING_COLUMNS, strict=True)))
-    require_columns(table, (name for name in READING_COLUMNS if name not in CLOCKS), description)
-    types = {field.name: field.dataType for field in table.schema}
+    table = spark.read.parquet(path)
+    ids = [stored_row_id().alias("row_id")] if row_ids else []
+    stored = {field.name: field for field in table.schema}
+    header_names = dict(zip(READING_COLUMNS, CSV_HEADER.split(","), strict=True))
+    found = {name: stored.get(name) or stored.get(header_names[name]) for name in READING_COLUMNS}
+    missing = [name for name, field in found.items() if field is None and name not in CLOCKS]
+    if missing:
+        raise MissingColumnError(f"the sensor table at {path}", missing, table.columns)
 
-    def typed(field: StructField) -> Column:
-        value = F.col(field.name) if field.name in types else F.lit(None)
-        same_type = types.get(field.name) == field.dataType
-        return value if same_type else value.try_cast(field.dataType).alias(field.name)
+    def declared(field: StructField) -> Column | str:
+        source = found[field.name]
+        if source and (source.name, source.dataType) == (field.name, field.dataType):
+            return field.name
+        return (F.col(source.name) if source else F.lit(None)).try_cast(field.dataType).alias(field.name)
 
-    return table.select(*map(typed, READING_SCHEMA), "row_id")
+    return table.select(*map(declared, READING_SCHEMA), *ids)
 
 
-def read_sensor(spark: SparkSession, path: str) -> DataFrame:
-    """One sensor's stored readings."""
-    return as_readings(spark.read.parquet(path), f"the sensor table at {path}")
-
-
-def read_sensors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_sensors(spark: SparkSession, data_dir: str, row_ids: bool = False) -> tuple[DataFrame, DataFrame]:
     """The study's accelerometer and gyroscope readings."""
     return (
-        read_sensor(spark, table_path(data_dir, ACCEL_TABLE)),
-        read_sensor(spark, table_path(data_dir, GYRO_TABLE)),
+        read_sensor(spark, table_path(data_dir, ACCEL_TABLE), row_ids),
+        read_sensor(spark, table_path(data_dir, GYRO_TABLE), row_ids),
     )

@@ -111,7 +111,7 @@ def test_tables_with_csv_header_names_and_without_clocks_are_read(spark, one_cas
     renamed.withColumn("Index", F.col("Index").cast("int")).write.parquet(str(tmp_path / "old"))
     read = read_sensor(spark, str(tmp_path / "old"))
     assert read.dtypes == accel.dtypes
-    assert_same_rows(read.drop("arrival_time", "row_id"), accel.drop("arrival_time", "row_id"))
+    assert_same_rows(read.drop("arrival_time"), accel.drop("arrival_time"))
 
 
 def test_missing_columns_are_named(spark, one_case_per_key, tmp_path):
@@ -150,7 +150,8 @@ def test_fusion_reads_no_clock_and_filters_in_the_scan(spark, small_study):
 
 def test_a_key_sample_is_drawn_on_both_sides_before_the_join(spark, small_study):
     below_join = plan_of(datasets.key_sample_fusion(spark, small_study)).split("Join", 1)[1]
-    assert below_join.count("xxhash64(sample_idx") == 2
+    filters = [line for line in below_join.splitlines() if "+- Filter " in line]
+    assert ["xxhash64(sample_idx" in line for line in filters] == [True, True]
 
 
 def test_counting_reports_do_not_form_the_pairs_of_a_hot_key(spark, tmp_path):

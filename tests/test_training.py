@@ -63,7 +63,7 @@ def test_the_default_forest_is_accurate_and_its_metrics_follow_from_its_confusio
 
 
 def test_training_never_sees_the_holdout_and_logs_its_reports(spark, separable, fitted_on, caplog):
-    split = training_steps.split_examples(fusion.fuse(*read_sensors(spark, separable)))
+    split = training_steps.split_examples(fusion.fuse(*read_sensors(spark, separable, row_ids=True)))
     with caplog.at_level(logging.INFO, "sensorfuse"):
         run = training_steps.train_forest(split, SMALL)
     assert (split.fused_rows, split.sample_rows, split.example_rows) == (N_ROWS + 1, N_ROWS + 1, N_ROWS)
