@@ -36,6 +36,10 @@ def entry_at(items: Column, index: Column) -> Column:
     return F.when(is_position(index, items), F.get(items, index.cast("int")))
 
 
+def array_sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def sum_where(condition: Column, value: Column | str) -> Column:
     """Aggregate: the sum of ``value`` over the rows that meet ``condition``, 0 without any."""
     addend = F.col(value) if isinstance(value, str) else value

@@ -5,18 +5,26 @@ Functions that take ``values`` expect the output of ``fusion.feature_values``.
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Iterable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorfuse.functions.values import sum_where
+from sensorfuse.functions.predicates import any_of
+from sensorfuse.functions.values import array_sum, sum_where
 from sensorfuse.operators.labels import collect_classes
 from sensorfuse.operators.learning import cut_points
-from sensorfuse.operators.ordered import exact_percentiles, in_order, scan, sum_before, sum_overall
+from sensorfuse.operators.ordered import (
+    BAND,
+    exact_percentiles,
+    in_order,
+    scan,
+    sum_all_bands,
+    sum_before,
+    sum_below_band,
+    with_band,
+)
 from sensorfuse.schema import FEATURES
 from sensorfuse.settings import ForestSettings
 from sensorfuse.sources.scratch import materialize
@@ -25,18 +33,13 @@ from sensorfuse.sources.scratch import materialize
 GAIN_TOLERANCE = 1e-12
 
 
-def _count_values(values: DataFrame, *group: str) -> DataFrame:
-    return values.groupBy(*group, "value").agg(F.sum("n_rows").alias("n_rows"))
-
-
 def describe_features(values: DataFrame) -> DataFrame:
     """Mean, population spread, range and exact median of every feature in every activity.
 
     Sums are taken around the median, so equal values have a spread of exactly 0.
     """
     group = ("activity", "feature")
-    counts = in_order(_count_values(values, *group), *group, "value")
-    medians = exact_percentiles(counts, group, "value", "n_rows", median_value=50)
+    medians = materialize(exact_percentiles(values, group, "value", "n_rows", median_value=50))
     distance = F.col("value") - F.col("median_value")
 
     def mean(value: Column) -> Column:
@@ -44,7 +47,7 @@ def describe_features(values: DataFrame) -> DataFrame:
 
     variance = mean(distance * distance) - mean(distance) * mean(distance)
     return (
-        counts.join(medians, list(group))
+        values.join(medians, list(group))
         .groupBy(*group)
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -88,101 +91,141 @@ def equal_frequency_cuts(examples: DataFrame, bins: int = ForestSettings().max_b
     )
 
 
-def _total(terms: list[Column]) -> Column:
-    """A sum nested in halves, which keeps the expression shallow however many classes there are."""
-    if len(terms) <= 8:
-        return reduce(operator.add, terms)
-    return _total(terms[: len(terms) // 2]) + _total(terms[len(terms) // 2 :])
+def _gini(counts: Column, n_rows: Column) -> Column:
+    return array_sum(F.transform(counts, lambda count: F.when(count > 0, count * (1 - count / n_rows)).otherwise(0.0)))
+
+
+def _entropy(counts: Column, n_rows: Column) -> Column:
+    return array_sum(F.transform(counts, lambda count: F.when(count > 0, count * F.log2(n_rows / count)).otherwise(0.0)))
+
+
+# Each gives a set's impurity times its rows, from its class counts. Adding rows never lowers that.
+_IMPURITIES = {"gini": _gini, "entropy": _entropy}
+
 
+def _class_counts(columns: Iterable[Column | str]) -> Column:
+    return F.array(*columns).cast("array<double>")
 
-def _gini(counts: list[Column], n_rows: Column) -> Column:
-    return 1 - _total([count * count for count in counts]) / (n_rows * n_rows)
+
+def _with_gains(rows: DataFrame, left: Column, right: Column) -> DataFrame:
+    """Add ``left_rows``, ``right_rows`` and each impurity's gain, for the class counts ``overall`` and two sides'."""
+    sides = ("overall", "left", "right")
+    sized = rows.withColumns({"left": left, "right": right}).withColumns(
+        {f"{side}_rows": array_sum(F.col(side)) for side in sides}
+    )
+    gains = {}
+    for name, impurity in _IMPURITIES.items():
+        before, on_left, on_right = (impurity(F.col(side), F.col(f"{side}_rows")) for side in sides)
+        gains[name] = (before - on_left - on_right) / F.col("overall_rows")
+    return sized.withColumns(gains)
 
 
-def _entropy(counts: list[Column], n_rows: Column) -> Column:
-    return -_total([F.when(count > 0, count * F.log2(count / n_rows)).otherwise(0.0) for count in counts]) / n_rows
+def _all_but(counts: Column) -> Column:
+    return F.zip_with("overall", counts, lambda whole, part: whole - part)
+
+
+def _promising_bands(bands: DataFrame) -> DataFrame:
+    """The bands in which a threshold may gain as much as the best one at the end of any band.
+
+    No threshold in a band gains more than a split would that the band's own rows were left out of.
+    """
+    through = F.zip_with("below", "inside", lambda lower, own: lower + own)
+    in_feature = Window.partitionBy("feature")
+    reached = {f"best_{name}": F.max(name).over(in_feature) for name in _IMPURITIES}
+    at_ends = _with_gains(bands, through, _all_but(through)).select(*bands.columns, *_IMPURITIES).withColumns(reached)
+    at_most = _with_gains(at_ends, F.col("below"), _all_but(through))
+    may_win = any_of(F.col(name) >= F.col(f"best_{name}") - 2 * GAIN_TOLERANCE for name in _IMPURITIES)
+    return at_most.where(may_win).select("feature", BAND, "below", "overall")
 
 
 def rank_single_splits(values: DataFrame) -> DataFrame:
     """For every feature and impurity measure, the threshold with the greatest gain among all its values."""
-    counts = materialize(_count_values(values, "feature", "activity"))
-    activities = sorted(row.activity for row in collect_classes(counts.select("activity").distinct())) or [None]
+    activities = sorted(row.activity for row in collect_classes(values.select("activity").distinct())) or [None]
     classes = [f"class_{index}" for index in range(len(activities))]
-    per_value = counts.groupBy("feature", "value").agg(
-        *(sum_where(F.col("activity") == name, "n_rows").alias(column) for name, column in zip(activities, classes))
-    )
-    running = scan(
-        in_order(per_value, "feature", "value"),
-        ["feature"],
-        **{f"{column}_before": sum_before(column) for column in classes},
-        **{f"{column}_overall": sum_overall(column) for column in classes},
+    counts = [sum_where(F.col("activity") == name, "n_rows").alias(column) for name, column in zip(activities, classes)]
+    banded, place = with_band(values, "value"), ["feature", BAND]
+    bands = banded.groupBy(*place).agg(*counts).select(
+        *place,
+        _class_counts(classes).alias("inside"),
+        _class_counts(sum_below_band(column, "feature") for column in classes).alias("below"),
+        _class_counts(sum_all_bands(column, "feature") for column in classes).alias("overall"),
     )
-    sides = running.select(
-        "feature",
-        F.col("value").alias("threshold"),
-        *((F.col(f"{column}_before") + F.col(column)).cast("double").alias(f"{column}_left") for column in classes),
-        *(F.col(f"{column}_overall").cast("double") for column in classes),
-    )
-    left = [F.col(f"{column}_left") for column in classes]
-    overall = [F.col(f"{column}_overall") for column in classes]
-    right = [whole - part for whole, part in zip(overall, left)]
-    left_rows, right_rows = F.col("left_rows"), F.col("right_rows")
-    n_rows = left_rows + right_rows
-
-    def gain(name: str, impurity: Callable[[list[Column], Column], Column]) -> Column:
-        after = (left_rows * impurity(left, left_rows) + right_rows * impurity(right, right_rows)) / n_rows
-        return F.struct(F.lit(name).alias("impurity"), (impurity(overall, n_rows) - after).alias("gain"))
+    promising = materialize(_promising_bands(bands))
 
+    per_value = banded.join(promising, place, "left_semi").groupBy(*place, "value").agg(*counts)
+    earlier = {f"{column}_earlier": sum_before(column) for column in classes}
+    running = scan(in_order(per_value, "feature", "value"), place, **earlier).join(promising, place)
+    in_band = _class_counts(F.col(before) + F.col(column) for before, column in zip(earlier, classes))
+    left = F.zip_with("below", in_band, lambda lower, own: lower + own)
     candidates = materialize(
-        sides.withColumns({"left_rows": _total(left), "right_rows": _total(right)})
-        .where(right_rows > 0)
-        .select(
-            "feature",
-            "threshold",
-            left_rows.cast("long"),
-            right_rows.cast("long"),
-            F.inline(F.array(gain("gini", _gini), gain("entropy", _entropy))),
-        )
-    )
+        _with_gains(running, left, _all_but(left))
+        .where(F.col("right_rows") > 0)
+        .select("feature", "value", F.col("left_rows").cast("long"), F.col("right_rows").cast("long"), *_IMPURITIES)
+    ).unpivot(["feature", "value", "left_rows", "right_rows"], list(_IMPURITIES), "impurity", "gain")
+
     group = ["feature", "impurity"]
     greatest = candidates.groupBy(*group).agg(F.max("gain").alias("greatest_gain"))
     return (
         candidates.join(greatest, group)
         .where(F.col("gain") >= F.col("greatest_gain") - GAIN_TOLERANCE)
         .groupBy(*group)
-        .agg(F.min(F.struct("threshold", "gain", "left_rows", "right_rows")).alias("best"))
+        .agg(F.min(F.struct(F.col("value").alias("threshold"), "gain", "left_rows", "right_rows")).alias("best"))
         .select(*group, "best.*")
     )
 
 
+def _share_gap(own: Column, others: Column) -> Column:
+    """How far apart the shares are that these counts make of ``own_rows`` and of ``other_rows``."""
+    return F.abs(own / F.col("own_rows") - F.try_divide(others, F.col("other_rows")))
+
+
 def model_shift(values: DataFrame) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between each phone model and all others, per activity and feature.
 
-    Between two of a model's own values only the others' share moves, and only upwards. The largest
-    difference therefore lies at one of its own values or just below one, and no other value is looked at.
+    Between two of a model's own values only the others' share moves, and only upwards, so the largest gap
+    lies at one of its own values or just below one. The gaps at the edges of its bands come from counts
+    alone; single values are looked at only in the bands that leave room for a larger gap.
     """
     group, n_rows = ("activity", "feature"), F.col("n_rows")
-    tied = Window.partitionBy(*group, "value").orderBy("model")
-    counts = _count_values(values, *group, "model").withColumns(
-        {
-            "tied_through": F.sum(n_rows).over(tied),
-            "tied_rows": F.sum(n_rows).over(tied.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
+    banded, place, counted = with_band(values, "value"), [*group, BAND], F.sum(n_rows).alias("n_rows")
+    own_below, others_below = F.col("own_below"), F.col("others_below")
+    own_through, others_through = own_below + n_rows, others_below + F.col("others_here")
+    at_edges = F.greatest(_share_gap(own_below, others_below), _share_gap(own_through, others_through))
+    at_most = F.greatest(_share_gap(own_through, others_below), _share_gap(own_below, others_through))
+    bands = materialize(
+        banded.groupBy(*place, "model")
+        .agg(counted)
+        .withColumn("others_here", F.sum(n_rows).over(Window.partitionBy(*place)) - n_rows)
+        .withColumns(
+            {"own_below": sum_below_band(n_rows, *group, "model"), "own_rows": sum_all_bands(n_rows, *group, "model")}
+        )
+        .withColumns(
+            {
+                "others_below": sum_below_band(n_rows, *group) - own_below,
+                "other_rows": sum_all_bands(n_rows, *group) - F.col("own_rows"),
+            }
+        )
+        .withColumn("gap", F.max(at_edges).over(Window.partitionBy(*group, "model")))
     )
-    ordered = in_order(counts, *group, "value", "model")
-    pooled = scan(ordered, group, pooled_before=sum_before("n_rows"), pooled_rows=sum_overall("n_rows"))
-    running = scan(pooled, (*group, "model"), own_below=sum_before("n_rows"), own_rows=sum_overall("n_rows"))
+    roomy = materialize(bands.where(at_most > F.col("gap")).drop("n_rows", "others_here", "gap"))
 
-    own_below, own_rows = F.col("own_below"), F.col("own_rows")
-    pooled_below = F.col("pooled_before") + n_rows - F.col("tied_through")
-    other_rows = F.col("pooled_rows") - own_rows
-
-    def difference(own: Column, pooled: Column) -> Column:
-        return F.abs(own / own_rows - F.try_divide(pooled - own, other_rows))
-
-    largest = F.greatest(
-        difference(own_below, pooled_below), difference(own_below + n_rows, pooled_below + F.col("tied_rows"))
+    tied = Window.partitionBy(*group, "value").orderBy("model")
+    whole_tie = tied.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = (
+        banded.join(roomy, place, "left_semi")
+        .groupBy(*place, "value", "model")
+        .agg(counted)
+        .withColumn("tied_earlier", F.sum(n_rows).over(tied) - n_rows)
+        .withColumn("others_here", F.sum(n_rows).over(whole_tie) - n_rows)
     )
-    return running.groupBy("model", *group).agg(
-        F.sum(n_rows).alias("n_rows"), F.max(other_rows).alias("other_rows"), F.max(largest).alias("ks_distance")
+    pooled = scan(in_order(counts, *group, "value", "model"), place, all_earlier=sum_before(n_rows))
+    others_earlier = F.col("all_earlier") - F.col("tied_earlier") - F.col("own_earlier")
+    inside = (
+        scan(pooled, (*place, "model"), own_earlier=sum_before(n_rows))
+        .join(roomy, [*place, "model"])
+        .withColumns({"own_below": own_below + F.col("own_earlier"), "others_below": others_below + others_earlier})
+        .withColumn("gap", at_edges)
     )
+    reported = ("model", *group, F.col("own_rows").alias("n_rows"), "other_rows")
+    gaps = bands.select(*reported, "gap").unionByName(inside.select(*reported, "gap"))
+    return gaps.groupBy(*gaps.columns[:-1]).agg(F.max("gap").alias("ks_distance"))

@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sensorfuse.functions.values import array_sum
 from sensorfuse.operators.labels import class_name, collect_classes, names_array
 from sensorfuse.operators.tree_walks import BROADCAST_BYTES, BroadcastWalker, Cut, JoinWalker, walker_for
 from sensorfuse.schema import FEATURES, require_columns
@@ -18,10 +19,6 @@ from sensorfuse.sources.scratch import small_frame
 NODE_COLUMNS = ("node_id", "tree_id", "node_depth", "feature", "threshold", "left_id", "right_id", "leaf_class")
 
 
-def total_votes(votes: Column) -> Column:
-    return F.aggregate(votes, F.lit(0.0), lambda total, vote: total + vote)
-
-
 def winning_index(votes: Column) -> Column:
     """The first position of the largest entry, as a class index; null if nothing was voted for."""
     most = F.array_max(votes)
@@ -82,7 +79,7 @@ class Forest:
         votes, total = F.col("_votes"), F.col("_total")
         return (
             self.with_votes(rows, "_votes")
-            .withColumn("_total", total_votes(votes))
+            .withColumn("_total", array_sum(votes))
             .withColumn("probability", F.when(total > 0, F.transform(votes, lambda vote: vote / total)))
             .withColumn("prediction", winning_index(F.col("probability")))
             .withColumn("predicted_label", class_name(F.col("prediction"), self.class_names))

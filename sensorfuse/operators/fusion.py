@@ -25,6 +25,7 @@ from sensorfuse.schema import (
     require_columns,
 )
 from sensorfuse.settings import PREVIEW_ROWS
+from sensorfuse.sources.scratch import materialize
 
 JOINED_VIEW = "joined_readings"
 FUSED_VIEW = "fused_readings"
@@ -141,20 +142,21 @@ def count_joined(accel: DataFrame, gyro: DataFrame) -> DataFrame:
 def feature_values(accel: DataFrame, gyro: DataFrame) -> DataFrame:
     """The finite examples one axis at a time: ``model``, ``activity``, ``feature``, ``value``, ``n_rows``.
 
-    Each reading appears once per axis, and ``n_rows`` is the number of partners that it has.
+    Each reading appears once per axis, and ``n_rows`` is the number of partners that it has. The
+    readings are stored with that number, so the result is cheap to read again.
     """
     usable = is_labelled() & all_finite(*AXES)
     accel, gyro = accel.where(usable), gyro.where(usable)
     partners = count_by_key_and_label(accel, gyro).where((F.col("accel_rows") > 0) & (F.col("gyro_rows") > 0))
-    readings = stack_sensors(accel, gyro).join(partners, [*READING_KEY, "gt"])
+    n_rows = F.when(is_accel(), F.col("gyro_rows")).otherwise(F.col("accel_rows"))
+    readings = materialize(
+        stack_sensors(accel, gyro)
+        .join(partners, [*READING_KEY, "gt"])
+        .select("sensor", "model", F.col("gt").alias("activity"), n_rows.alias("n_rows"), *AXES)
+    )
 
     def feature_name(axis: str) -> Column:
         return F.when(is_accel(), axis + SUFFIXES[ACCELEROMETER]).otherwise(axis + SUFFIXES[GYROSCOPE])
 
     axes = [F.struct(feature_name(axis).alias("feature"), F.col(axis).alias("value")) for axis in AXES]
-    return readings.select(
-        "model",
-        F.col("gt").alias("activity"),
-        F.when(is_accel(), F.col("gyro_rows")).otherwise(F.col("accel_rows")).alias("n_rows"),
-        F.inline(F.array(*axes)),
-    )
+    return readings.select("model", "activity", "n_rows", F.inline(F.array(*axes)))

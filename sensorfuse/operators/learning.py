@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -16,8 +17,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorfuse.concurrency import run_concurrently
-from sensorfuse.functions.values import literal
+from sensorfuse.concurrency import run_concurrently, usable_cores
+from sensorfuse.functions.values import array_sum, literal
 from sensorfuse.operators.forest import Forest
 from sensorfuse.operators.labels import class_index, class_name, names_array
 from sensorfuse.schema import FEATURES
@@ -52,14 +53,14 @@ def cut_points(feature: str, bins: int) -> Column:
     return F.percentile_approx(feature, F.expr(f"array({shares})"), CUT_ACCURACY)
 
 
-def partitions_for(spark: SparkSession, n_rows: int) -> int:
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, min(math.ceil(n_rows / ROWS_PER_TASK), cores), math.ceil(n_rows / MOST_ROWS_PER_TASK))
+def partitions_for(spark: SparkSession, n_rows: int, rows_per_task: int | None = None) -> int:
+    wanted = math.ceil(n_rows / (rows_per_task or ROWS_PER_TASK))
+    return max(1, min(wanted, usable_cores(spark)), math.ceil(n_rows / MOST_ROWS_PER_TASK))
 
 
 def fits_at_once(spark: SparkSession, n_rows: int) -> int:
     """How many fits of this size keep the cluster busy while some are between jobs."""
-    return math.ceil(1.75 * spark.sparkContext.defaultParallelism / partitions_for(spark, n_rows))
+    return math.ceil(1.75 * usable_cores(spark) / partitions_for(spark, n_rows))
 
 
 def fit_forest(
@@ -82,7 +83,7 @@ def fit_forest(
 
     partitions = partitions_for(spark, n_rows)
     groves = min(
-        math.ceil((cores or spark.sparkContext.defaultParallelism) / partitions),
+        math.ceil((cores or usable_cores(spark)) / partitions),
         math.ceil(n_rows * settings.num_trees / SMALLEST_GROVE),
         settings.num_trees,
     )
@@ -92,7 +93,7 @@ def fit_forest(
 
         def grow(grove: int) -> DataFrame:
             first, end = first_trees[grove], first_trees[grove + 1]
-            return _saved_nodes(spark, _learner(settings, end - first, grove).fit(rows), first)
+            return _saved_nodes(spark, _grove_learner(settings, end - first, grove).fit(rows), first)
 
         saved = reduce(DataFrame.unionByName, run_concurrently(spark, grow, range(groves)))
     nodes = _node_table(_with_depths(saved), class_names, features, cuts)
@@ -126,20 +127,26 @@ def _learner_input(
     )
 
 
-def _learner(settings: ForestSettings, num_trees: int, grove: int) -> RandomForestClassifier:
+def classifier(settings: ForestSettings) -> RandomForestClassifier:
+    """MLlib's learner with these settings, from the column ``features`` to the column ``label``."""
     return RandomForestClassifier(
         impurity=settings.impurity,
         maxDepth=settings.max_depth,
-        numTrees=num_trees,
-        # The spare bin is for the zeros that MLlib may assume, so that no two real bins are merged.
-        maxBins=settings.max_bins + 1,
+        numTrees=settings.num_trees,
+        maxBins=settings.max_bins,
         featureSubsetStrategy=settings.feature_subset,
         minWeightFractionPerNode=1 / settings.max_leaves if settings.max_leaves else 0.0,
-        seed=settings.seed + (grove << 20),
+        seed=settings.seed,
         cacheNodeIds=True,
     )
 
 
+def _grove_learner(settings: ForestSettings, num_trees: int, grove: int) -> RandomForestClassifier:
+    """The spare bin is for the zeros that MLlib may assume, so that no two real bins are merged."""
+    seed = settings.seed + (grove << 20)
+    return classifier(replace(settings, num_trees=num_trees, max_bins=settings.max_bins + 1, seed=seed))
+
+
 def _saved_nodes(spark: SparkSession, model: RandomForestClassificationModel, first_tree: int) -> DataFrame:
     """A model's nodes, by way of its saved form: the only public view of the counts in inner nodes."""
     folder = scratch_folder(spark) / "model"
@@ -165,7 +172,7 @@ def _node_table(
     def node_id(number: str) -> Column:
         return F.shiftleft("tree_id", 32) + F.col(number)
 
-    return saved.withColumn("_rows", F.aggregate(counts, F.lit(0.0), lambda total, count: total + count)).select(
+    return saved.withColumn("_rows", array_sum(counts)).select(
         node_id("id").alias("node_id"),
         "tree_id",
         "node_depth",

@@ -3,11 +3,14 @@
 A window partitioned by recording or by class sorts a whole group in one task, and one group may hold
 a third of the data. Here the rows are range-partitioned and cut into slices of a fixed number of rows.
 Each slice is scanned on its own, and only one summary row per slice and group crosses slices.
+
+Where only one place in the order matters, even that sort is mostly avoided: the values are first counted
+in narrow bands, which combines before the shuffle, and only the bands that can hold the place are sorted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,10 +22,31 @@ from sensorfuse.sources.scratch import materialize
 
 POSITION = "_position"
 SLICE = "_slice"
+BAND = "_band"
 
 # A slice holds at most 2 ** SLICE_BITS rows.
 SLICE_BITS = 18
 
+# A band is 1 / BAND_DENSITY of its values' size wide, so all doubles together fill under 1.5 million.
+BAND_DENSITY = 1_024
+
+
+def with_band(rows: DataFrame, value: str) -> DataFrame:
+    """Add the ``BAND`` of a finite value. It never falls as the value rises."""
+    number = F.col(value).cast("double")
+    return rows.withColumn(BAND, (F.signum(number) * F.log1p(F.abs(number)) * BAND_DENSITY).cast("int"))
+
+
+def sum_below_band(value: Column | str, *group: str) -> Column:
+    """For a table with few rows per band: the sum over the group's lower bands."""
+    lower = Window.partitionBy(*group).orderBy(BAND).rangeBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(lower), F.lit(0))
+
+
+def sum_all_bands(value: Column | str, *group: str) -> Column:
+    """For a table with few rows per band: the sum over the whole group."""
+    return F.sum(value).over(_all_rows(Window.partitionBy(*group), BAND))
+
 
 def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Fix the rows' order, by adding a rising ``POSITION`` and the ``SLICE`` that it falls in.
@@ -59,7 +83,7 @@ class Running:
     value: Column | str
     aggregate: Callable[[Column | str], Column]
     frame: Callable[[WindowSpec, str], WindowSpec]
-    combine: Callable[[Column, Column], Column] | None
+    combine: Callable[[Column, Column], Column]
 
 
 def sum_before(value: Column | str) -> Running:
@@ -67,11 +91,6 @@ def sum_before(value: Column | str) -> Running:
     return Running(value, F.sum, _rows_before, _add)
 
 
-def sum_overall(value: Column | str) -> Running:
-    """The sum over the whole group."""
-    return Running(value, F.sum, _all_rows, None)
-
-
 def max_before(value: Column | str) -> Running:
     """The greatest value in the earlier rows of the group."""
     return Running(value, F.max, _rows_before, F.greatest)
@@ -82,63 +101,46 @@ def min_after(value: Column | str) -> Running:
     return Running(value, F.min, _rows_after, F.least)
 
 
-def _across_slices(ordered: DataFrame, group: Sequence[str], running: Mapping[str, Running]) -> DataFrame:
-    """For each group and slice, every aggregate over the group's other slices, as ``_carried_<name>``."""
+def scan(ordered: DataFrame, group: Sequence[str], **running: Running) -> DataFrame:
+    """Add running aggregates per group to rows from ``in_order``. Group columns must not be null."""
+    in_group, in_slice = Window.partitionBy(*group), Window.partitionBy(*group, SLICE)
     summaries = ordered.groupBy(*group, SLICE).agg(
         *(item.aggregate(item.value).alias(name) for name, item in running.items())
     )
-    window = Window.partitionBy(*group)
-    return summaries.withColumns(
-        {f"_carried_{name}": item.aggregate(name).over(item.frame(window, SLICE)) for name, item in running.items()}
+    carried = summaries.select(
+        *group,
+        SLICE,
+        *(item.aggregate(name).over(item.frame(in_group, SLICE)).alias(f"_{name}") for name, item in running.items()),
     )
+    results = (
+        item.combine(F.col(f"_{name}"), item.aggregate(item.value).over(item.frame(in_slice, POSITION))).alias(name)
+        for name, item in running.items()
+    )
+    return ordered.join(carried, [*group, SLICE]).select(*ordered.columns, *results)
 
 
-def _within_slices(
-    ordered: DataFrame, carried: DataFrame, group: Sequence[str], running: Mapping[str, Running]
-) -> DataFrame:
-    window = Window.partitionBy(*group, SLICE)
-
-    def result(name: str, item: Running) -> Column:
-        outside = F.col(f"_carried_{name}")
-        if item.combine is None:
-            return outside
-        return item.combine(outside, item.aggregate(item.value).over(item.frame(window, POSITION)))
-
-    joined = ordered.join(carried.drop(*running), [*group, SLICE])
-    return joined.select(*ordered.columns, *(result(name, item).alias(name) for name, item in running.items()))
-
-
-def scan(ordered: DataFrame, group: Sequence[str], **running: Running) -> DataFrame:
-    """Add running aggregates per group to rows from ``in_order``. Group columns must not be null."""
-    return _within_slices(ordered, _across_slices(ordered, group, running), group, running)
-
-
-def exact_percentiles(
-    ordered: DataFrame, group: Sequence[str], value: str, weight: str, **percents: int
-) -> DataFrame:
+def exact_percentiles(rows: DataFrame, group: Sequence[str], value: str, weight: str, **percents: int) -> DataFrame:
     """One row per group with its ``ceil(n * percent / 100)``-th smallest value under each given name.
 
-    The rows come from ``in_order`` by group and value, and each stands for ``weight`` values. Only
-    the slices that hold a wanted rank are sorted again.
+    Each row stands for ``weight`` finite values. The rows are read twice, so they should be stored.
     """
-    running = {"_below": sum_before(weight), "_total": sum_overall(weight)}
-
-    def holds(percent: int, below: Column, size: Column, total: Column) -> Column:
-        rank = whole_quotient(total * percent + 99, 100)
-        return (below < rank) & (rank <= below + size)
-
-    slice_range = (F.coalesce("_carried__below", F.lit(0)), F.col("_below"), F.col("_carried__total"))
-    wanted = _across_slices(ordered, group, running).where(
-        any_of(holds(percent, *slice_range) for percent in percents.values())
+    size = F.sum(weight).alias("_size")
+
+    def holds(percent: int, below: Column) -> Column:
+        rank = whole_quotient(F.col("_total") * percent + 99, 100)
+        return (below < rank) & (rank <= below + F.col("_size"))
+
+    banded = with_band(rows, value)
+    wanted = materialize(
+        banded.groupBy(*group, BAND)
+        .agg(size)
+        .withColumns({"_below": sum_below_band("_size", *group), "_total": sum_all_bands("_size", *group)})
+        .where(any_of(holds(percent, F.col("_below")) for percent in percents.values()))
+        .drop("_size")
     )
-    row_range = (F.col("_below"), F.col(weight), F.col("_total"))
-    return (
-        _within_slices(ordered, wanted, group, running)
-        .groupBy(*group)
-        .agg(
-            *(
-                F.min(F.when(holds(percent, *row_range), F.col(value))).alias(name)
-                for name, percent in percents.items()
-            )
-        )
+    counts = banded.join(wanted, [*group, BAND]).groupBy(*wanted.columns, value).agg(size)
+    running = scan(in_order(counts, *group, value), (*group, BAND), earlier=sum_before("_size"))
+    below = F.col("_below") + F.col("earlier")
+    return running.groupBy(*group).agg(
+        *(F.min(F.when(holds(percent, below), F.col(value))).alias(name) for name, percent in percents.items())
     )

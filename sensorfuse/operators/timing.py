@@ -75,7 +75,7 @@ def measure_timing(readings: DataFrame) -> DataFrame:
     per_interval = ahead.groupBy(*_STREAM, interval.alias("interval")).agg(
         F.count("*").alias("n_rows"), F.count_if(F.col("arrival_time") > F.col("next_arrival")).alias("late_rows")
     )
-    intervals = in_order(per_interval, *_STREAM, "interval")
+    intervals = materialize(per_interval)
     medians = exact_percentiles(
         intervals.where(all_present("interval")), _STREAM, "interval", "n_rows", median_interval_ns=50
     )
@@ -103,8 +103,7 @@ def clock_offsets(fused: DataFrame) -> DataFrame:
     """Per handset, the exact median, 95th percentile and maximum of the time between paired readings."""
     handset = ("model", "device")
     offset = F.abs(F.col("creation_time_a") - F.col("creation_time_g"))
-    counts = fused.groupBy(*handset, offset.alias("offset")).agg(F.count("*").alias("n_rows"))
-    offsets = in_order(counts, *handset, "offset")
+    offsets = materialize(fused.select(*handset, offset.alias("offset"))).withColumn("n_rows", F.lit(1))
     timed = all_present("offset")
     percentiles = exact_percentiles(
         offsets.where(timed), handset, "offset", "n_rows", median_offset_ns=50, p95_offset_ns=95

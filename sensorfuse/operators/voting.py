@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorfuse.functions.predicates import all_present
-from sensorfuse.functions.values import round_down, sum_where
-from sensorfuse.operators.forest import Forest, total_votes, winning_index
+from sensorfuse.functions.values import array_sum, round_down, sum_where
+from sensorfuse.operators.forest import Forest, winning_index
 from sensorfuse.operators.labels import class_name
 from sensorfuse.schema import RECORDING
 
@@ -21,7 +21,7 @@ def majority_vote(pairs: DataFrame, forest: Forest) -> DataFrame:
         *pairs.columns,
         class_name(winning_index(class_votes), forest.class_names).alias("predicted_label"),
         F.coalesce(F.array_max(class_votes), F.lit(0)).cast("int").alias("votes"),
-        total_votes(class_votes).cast("int").alias("n_voters"),
+        array_sum(class_votes).cast("int").alias("n_voters"),
     )
 
 
@@ -41,7 +41,7 @@ def vote_timeline(pairs: DataFrame, forest: Forest, window_ns: int = TIMELINE_WI
         "window_start",
         "n_pairs",
         class_name(winning_index(class_votes), forest.class_names).alias("predicted_label"),
-        (F.array_max(class_votes) / total_votes(class_votes)).alias("vote_share"),
+        (F.array_max(class_votes) / array_sum(class_votes)).alias("vote_share"),
     )
 
 

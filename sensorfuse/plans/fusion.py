@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorfuse.operators import cleaning, fusion
-from sensorfuse.schema import READING_KEY
+from sensorfuse.schema import FUSED_COLUMNS, READING_KEY
 from sensorfuse.settings import PREVIEW_ROWS
 from sensorfuse.sources.tables import read_sensors
 
@@ -52,6 +52,11 @@ def sensor_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return fusion.register_views(accel, gyro)
 
 
+def sensor_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of clean readings whether or not their labels agree, to inspect what fusion drops."""
+    return fusion.join_clean(*read_sensors(spark, data_dir)).select(*FUSED_COLUMNS)
+
+
 def fused_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many usable pairs there are, counted without forming them."""
     return fusion.total_fused(*read_sensors(spark, data_dir))

@@ -47,6 +47,10 @@ SENSOR_FUSION = f"""
 SELECT {KEY}, x_a, y_a, z_a, gt_a, x_g, y_g, z_g, gt_g, true AS labels_agree, activity FROM {FUSED}
 """
 
+SENSOR_JOIN = f"""
+SELECT {KEY}, x_a, y_a, z_a, gt_a, x_g, y_g, z_g, gt_g, gt_a = gt_g AS labels_agree, activity FROM {JOINED}
+"""
+
 FUSED_EXAMPLE_COLUMNS = f"SELECT {KEY}, {FEATURES}, activity FROM {FUSED}"
 
 FUSED_ROW_COUNT = f"SELECT count(*) AS fused_rows FROM {FUSED}"

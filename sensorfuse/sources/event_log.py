@@ -1,0 +1,66 @@
+"""What a piece of work cost the executors, from Spark's event log of just that piece."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sensorfuse.sources.folders import Location
+
+_SETTINGS = {
+    "spark.eventLog.compress": "false",
+    "spark.eventLog.rolling.enabled": "false",
+    "spark.eventLog.logBlockUpdates.enabled": "true",
+}
+
+_EVENT_SCHEMA = """
+    `Task Metrics` struct<
+        `Executor Run Time` bigint, `Peak Execution Memory` bigint, `Disk Bytes Spilled` bigint,
+        `Result Size` bigint, `Shuffle Write Metrics` struct<`Shuffle Bytes Written` bigint>>,
+    `Block Updated Info` struct<`Block ID` string, `Memory Size` bigint>
+"""
+
+
+@contextmanager
+def events_logged(folder: Location, name: str) -> Iterator[None]:
+    """Log the application's events during the block to a file in ``folder``, whatever the session logs."""
+    context = folder.spark.sparkContext
+    jvm, application = context._jvm, context._jsc.sc()
+    settings = application.getConf()
+    for key, value in _SETTINGS.items():
+        settings.set(key, value)
+    writer = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, jvm.scala.Option.empty(), folder.uri(), settings, application.hadoopConfiguration()
+    )
+    application.listenerBus().waitUntilEmpty()
+    writer.start()
+    application.addSparkListener(writer)
+    try:
+        yield
+        application.listenerBus().waitUntilEmpty()
+    finally:
+        application.removeSparkListener(writer)
+        writer.stop()
+
+
+def read_costs(folder: Location) -> DataFrame:
+    """One row per ``name`` logged in the folder, with its tasks' time, memory and traffic."""
+    events = folder.spark.read.schema(_EVENT_SCHEMA).json(folder.path)
+    name = F.col("_metadata.file_name").alias("name")
+    task, block = F.col("Task Metrics"), F.col("Block Updated Info")
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0))
+
+    return events.groupBy(name).agg(
+        F.count(task).alias("n_tasks"),
+        (total(task["Executor Run Time"]) / 1_000).alias("task_seconds"),
+        F.max(task["Peak Execution Memory"]).alias("peak_task_bytes"),
+        total(F.when(block["Block ID"].startswith("rdd_"), block["Memory Size"])).alias("cached_bytes"),
+        total(task["Shuffle Write Metrics"]["Shuffle Bytes Written"]).alias("shuffled_bytes"),
+        total(task["Disk Bytes Spilled"]).alias("spilled_bytes"),
+        total(task["Result Size"]).alias("collected_bytes"),
+    )

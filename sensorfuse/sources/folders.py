@@ -17,6 +17,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self):
+        """The full address, as the JVM's ``URI``."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)

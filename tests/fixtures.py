@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         .appName("sensorfuse-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        # Tests are too short for the optimising compiler to pay off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -49,8 +51,9 @@ def empty_study(tmp_path_factory) -> str:
 
 @pytest.fixture
 def tiny_slices(monkeypatch):
-    """Slices and blocks of a few rows, so that small groups span many of them as huge groups would."""
+    """Slices and blocks of a few rows, and bands of many values, so that small groups behave like huge ones."""
     monkeypatch.setattr(ordered, "SLICE_BITS", 2)
+    monkeypatch.setattr(ordered, "BAND_DENSITY", 1)
     monkeypatch.setattr(timing, "COUNTER_BLOCK_BITS", 2)
 
 

@@ -30,6 +30,7 @@ JOBS = [
     (sensor_store.sensor_store_upsert, sensor_store_sql.SENSOR_STORE_UPSERT),
     (sensor_store.fused_table_refresh, sensor_store_sql.FUSED_TABLE_REFRESH),
     (fusion.sensor_fusion, fusion_sql.SENSOR_FUSION),
+    (fusion.sensor_join, fusion_sql.SENSOR_JOIN),
     (fusion.fused_row_count, fusion_sql.FUSED_ROW_COUNT),
     (fusion.fused_preview, fusion_sql.FUSED_PREVIEW),
     (fusion.clean_sensor_readings, fusion_sql.CLEAN_SENSOR_READINGS),

@@ -6,16 +6,19 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from sensorfuse import cli
 from sensorfuse.operators import fusion, studies as study_steps, training as training_steps, tuning as tuning_steps
 from sensorfuse.operators.forest import Forest
+from sensorfuse.operators.mllib_model import fit_mllib_model
 from sensorfuse.plans import datasets, fusion_sql, studies, training
-from sensorfuse.schema import CSV_HEADER, READING_COLUMNS
+from sensorfuse.schema import CSV_HEADER, FEATURES, READING_COLUMNS
 from sensorfuse.settings import ForestSettings, TuningSettings
+from sensorfuse.sources.scratch import small_frame
 from sensorfuse.sources.tables import read_sensors
 from tests.comparing import assert_same_rows, sql_rows
-from tests.made_up import NAN, reading, separable_sensors, write_csv, write_study
+from tests.made_up import INF, NAN, reading, separable_sensors, write_csv, write_study
 
 SMALL = ForestSettings(max_depth=5, num_trees=6, max_bins=16)
 SMALL_GRID = TuningSettings(max_bins=(16,), max_depth=(0, 5), num_trees=(2, 6), impurity=("entropy", "gini"), folds=3)
@@ -129,6 +132,40 @@ def test_an_exported_forest_can_be_applied_as_a_stored_one(spark, separable, tmp
     assert Forest.load(spark, str(tmp_path / "forest")).class_names == ("walk", "sit", "vélo")
 
 
+def test_an_mllib_model_names_rows_without_any_of_this_package(spark, separable, tmp_path):
+    rows = training.mllib_model_export(spark, separable, str(tmp_path / "model"), SMALL).collect()
+    holdout = datasets.train_test_split(spark, separable).where("side = 'test'")
+    assert_same_rows([row[:2] for row in rows], holdout.groupBy("activity").count())
+    assert sum(row.correct_rows for row in rows) > 0.95 * holdout.count()
+    unlabelled = small_frame(spark, [(INF, 0.0, 0.0, 0.0, 6.0, 0.0)], ", ".join(f"{name} double" for name in FEATURES))
+    assert PipelineModel.load(str(tmp_path / "model")).transform(unlabelled).first().predicted_label == "vélo"
+
+
+def test_an_mllib_model_takes_infinite_axes_and_one_class_but_needs_a_row(spark):
+    schema = ", ".join(["activity string", *(f"{name} double" for name in FEATURES)])
+    examples = small_frame(spark, [("walk", *[value] * 6) for value in (INF, -INF, 0.0)], schema)
+    assert fit_mllib_model(examples, ["walk"], SMALL).transform(examples).where("predicted_label = 'walk'").count() == 3
+    with pytest.raises(ValueError, match="no examples"):
+        fit_mllib_model(examples.limit(0), ["walk"], SMALL)
+
+
+def test_the_scale_profile_measures_each_step_and_leaves_the_session_as_it_was(spark, separable):
+    before, grid = spark.conf.getAll, TuningSettings((8,), (2,), (2,), ("gini",), folds=2)
+    rows = studies.training_scale_profile(spark, separable, [0.3], [0], replace(SMALL, max_depth=2), grid).collect()
+    assert spark.conf.getAll == before
+    cores = spark.sparkContext.defaultParallelism
+    trials = {(0.3, cores), (1, 1), (1, cores)}
+    assert sorted((row.data_share, row.cores, row.step) for row in rows) == sorted(
+        (*trial, step) for trial in trials for step in ("fuse", "train", "tune")
+    )
+    sampled = datasets.key_sample_fusion(spark, separable, [0.3]).count()
+    for row in rows:
+        assert row.fused_rows == (N_ROWS + 1 if row.data_share == 1 else sampled)
+        assert min(row.seconds, row.n_tasks, row.task_seconds, row.peak_task_bytes, row.shuffled_bytes) > 0
+        assert (row.cached_bytes > 0) == (row.step != "fuse")
+        assert (row.relative_seconds == 1) == ((row.data_share, row.cores) == (1, cores))
+
+
 def test_only_pairs_that_nobody_labelled_are_named(spark, separable, tmp_path):
     (row,) = training.score_unlabelled_readings(spark, separable, str(tmp_path / "out"), SMALL).collect()
     assert (row.sample_idx, row.predicted_label) == (-2, "vélo") and 0.5 < row.confidence <= 1
