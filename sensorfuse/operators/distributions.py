@@ -152,9 +152,10 @@ def rank_single_splits(values: DataFrame) -> DataFrame:
     )
     promising = materialize(_promising_bands(bands))
 
-    per_value = banded.join(promising, place, "left_semi").groupBy(*place, "value").agg(*counts)
+    per_value = banded.join(promising, place, "left_semi").groupBy("feature", "value").agg(*counts)
+    ordered = with_band(in_order(per_value, "feature", "value"), "value")
     earlier = {f"{column}_earlier": sum_before(column) for column in classes}
-    running = scan(in_order(per_value, "feature", "value"), place, **earlier).join(promising, place)
+    running = scan(ordered, place, **earlier).join(promising, place)
     in_band = _class_counts(F.col(before) + F.col(column) for before, column in zip(earlier, classes))
     left = F.zip_with("below", in_band, lambda lower, own: lower + own)
     candidates = materialize(
@@ -213,12 +214,13 @@ def model_shift(values: DataFrame) -> DataFrame:
     whole_tie = tied.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counts = (
         banded.join(roomy, place, "left_semi")
-        .groupBy(*place, "value", "model")
+        .groupBy(*group, "value", "model")
         .agg(counted)
         .withColumn("tied_earlier", F.sum(n_rows).over(tied) - n_rows)
         .withColumn("others_here", F.sum(n_rows).over(whole_tie) - n_rows)
     )
-    pooled = scan(in_order(counts, *group, "value", "model"), place, all_earlier=sum_before(n_rows))
+    ordered = with_band(in_order(counts, *group, "value", "model"), "value")
+    pooled = scan(ordered, place, all_earlier=sum_before(n_rows))
     others_earlier = F.col("all_earlier") - F.col("tied_earlier") - F.col("own_earlier")
     inside = (
         scan(pooled, (*place, "model"), own_earlier=sum_before(n_rows))

@@ -106,21 +106,22 @@ def preview(fused: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 
-def count_by_key_and_label(accel: DataFrame, gyro: DataFrame) -> DataFrame:
-    """``accel_rows`` and ``gyro_rows`` for each key and label; their product is its number of pairs."""
-    readings = stack_sensors(accel.select(*READING_KEY, "gt"), gyro.select(*READING_KEY, "gt"))
-    return (
-        readings.where(all_present(*READING_KEY))
-        .groupBy(*READING_KEY, "gt")
-        .agg(F.count_if(is_accel()).alias("accel_rows"), F.count_if(is_gyro()).alias("gyro_rows"))
-    )
+def _rows_per_sensor() -> list[Column]:
+    """Aggregates: ``accel_rows`` and ``gyro_rows``, whose product is the number of pairs."""
+    return [F.count_if(is_accel()).alias("accel_rows"), F.count_if(is_gyro()).alias("gyro_rows")]
 
 
 def count_fused(accel: DataFrame, gyro: DataFrame) -> DataFrame:
     """The fused rows as counts: one row per key and ``activity``, standing for ``n_rows`` pairs."""
-    counts = count_by_key_and_label(clean_readings(accel), clean_readings(gyro))
     pairs = F.col("accel_rows") * F.col("gyro_rows")
-    return counts.where(pairs > 0).select(*READING_KEY, F.col("gt").alias("activity"), pairs.alias("n_rows"))
+    return (
+        stack_sensors(*(clean_readings(readings).select(*READING_KEY, "gt") for readings in (accel, gyro)))
+        .where(all_present(*READING_KEY))
+        .groupBy(*READING_KEY, F.col("gt").alias("activity"))
+        .agg(*_rows_per_sensor())
+        .where(pairs > 0)
+        .select(*READING_KEY, "activity", pairs.alias("n_rows"))
+    )
 
 
 def total_fused(accel: DataFrame, gyro: DataFrame) -> DataFrame:
@@ -142,21 +143,35 @@ def count_joined(accel: DataFrame, gyro: DataFrame) -> DataFrame:
 def feature_values(accel: DataFrame, gyro: DataFrame) -> DataFrame:
     """The finite examples one axis at a time: ``model``, ``activity``, ``feature``, ``value``, ``n_rows``.
 
-    Each reading appears once per axis, and ``n_rows`` is the number of partners that it has. The
-    readings are stored with that number, so the result is cheap to read again.
+    Each reading appears once per axis, and ``n_rows`` is the number of partners that it has. Counting
+    the readings of a key also pairs them where there is one per sensor, so only those of repeated keys
+    are joined to their counts. The result is stored, and cheap to read again.
     """
-    usable = is_labelled() & all_finite(*AXES)
-    accel, gyro = accel.where(usable), gyro.where(usable)
-    partners = count_by_key_and_label(accel, gyro).where((F.col("accel_rows") > 0) & (F.col("gyro_rows") > 0))
-    n_rows = F.when(is_accel(), F.col("gyro_rows")).otherwise(F.col("accel_rows"))
-    readings = materialize(
+    place, accel_rows, gyro_rows = [*READING_KEY, "activity"], F.col("accel_rows"), F.col("gyro_rows")
+    readings = (
         stack_sensors(accel, gyro)
-        .join(partners, [*READING_KEY, "gt"])
-        .select("sensor", "model", F.col("gt").alias("activity"), n_rows.alias("n_rows"), *AXES)
+        .where(is_labelled() & all_finite(*AXES) & all_present(*READING_KEY))
+        .select("sensor", *READING_KEY, F.col("gt").alias("activity"), *_own_features())
     )
-
-    def feature_name(axis: str) -> Column:
-        return F.when(is_accel(), axis + SUFFIXES[ACCELEROMETER]).otherwise(axis + SUFFIXES[GYROSCOPE])
-
-    axes = [F.struct(feature_name(axis).alias("feature"), F.col(axis).alias("value")) for axis in AXES]
-    return readings.select("model", "activity", "n_rows", F.inline(F.array(*axes)))
+    per_key = materialize(
+        readings.groupBy(*place)
+        .agg(*_rows_per_sensor(), *(F.max(name).alias(name) for name in FEATURES))
+        .where(accel_rows * gyro_rows > 0)
+    )
+    repeated_keys = materialize(per_key.where(accel_rows * gyro_rows > 1).drop(*FEATURES))
+    partners = F.when(is_accel(), gyro_rows).otherwise(accel_rows)
+    repeated = materialize(
+        readings.join(repeated_keys, place).select("model", "activity", partners.alias("n_rows"), *FEATURES)
+    )
+    single = per_key.where(accel_rows * gyro_rows == 1).withColumnRenamed("accel_rows", "n_rows")
+    wide = single.select(*repeated.columns).unionByName(repeated)
+    return wide.unpivot(["model", "activity", "n_rows"], list(FEATURES), "feature", "value").where(all_present("value"))
+
+
+def _own_features() -> list[Column]:
+    """The six features of a single reading: those of the other sensor are null."""
+    return [
+        F.when(F.col("sensor") == sensor, F.col(axis)).alias(axis + suffix)
+        for sensor, suffix in SUFFIXES.items()
+        for axis in AXES
+    ]

@@ -138,7 +138,9 @@ def exact_percentiles(rows: DataFrame, group: Sequence[str], value: str, weight:
         .where(any_of(holds(percent, F.col("_below")) for percent in percents.values()))
         .drop("_size")
     )
-    counts = banded.join(wanted, [*group, BAND]).groupBy(*wanted.columns, value).agg(size)
+    # Grouping without the band leaves Spark free to split a hot band in the join.
+    of_band = (F.min(name).alias(name) for name in (BAND, "_below", "_total"))
+    counts = banded.join(wanted, [*group, BAND]).groupBy(*group, value).agg(size, *of_band)
     running = scan(in_order(counts, *group, value), (*group, BAND), earlier=sum_before("_size"))
     below = F.col("_below") + F.col("earlier")
     return running.groupBy(*group).agg(

@@ -10,10 +10,14 @@ from sensorfuse.functions.values import sum_where
 from sensorfuse.operators.cleaning import clean_readings, is_accel, is_clean, is_gyro, stack_sensors
 from sensorfuse.operators.fusion import count_joined
 from sensorfuse.schema import AXES, READING_COLUMNS, READING_KEY, RECORDING, UNLABELLED
+from sensorfuse.sources.scratch import materialize
 
 # A sketch keeps the 2 ** SKETCH_BITS smallest hashes: exact below that many values, then about 0.8% off.
 SKETCH_BITS = 14
 
+# The tasks' sketches of one model are merged in this many places first.
+SKETCH_MERGERS = 64
+
 HEAVY_SHARE = 0.01
 
 _SIDES = {"accel": is_accel, "gyro": is_gyro}
@@ -57,16 +61,19 @@ def survival_funnel(accel: DataFrame, gyro: DataFrame) -> DataFrame:
 
 
 def find_unpaired(accel: DataFrame, gyro: DataFrame) -> DataFrame:
-    """The clean readings whose key no clean reading of the other sensor has, each with the ``reason``."""
+    """The clean readings whose key no clean reading of the other sensor has, each with the ``reason``.
+
+    Both summaries are stored, since Spark splits a hot key of a join only if neither side is an aggregate.
+    """
     readings = stack_sensors(accel, gyro).select("sensor", *READING_KEY, "gt", is_clean().alias("clean"))
     clean, keyed = F.col("clean"), all_present(*READING_KEY)
 
-    recordings = (
+    recordings = materialize(
         readings.where(all_present(*RECORDING))
         .groupBy(*RECORDING)
         .agg((F.bool_or(is_accel()) & F.bool_or(is_gyro())).alias("recording_has_both"))
     )
-    lonely_keys = (
+    lonely_keys = materialize(
         readings.where(keyed)
         .groupBy(*READING_KEY)
         .agg(
@@ -143,7 +150,7 @@ def estimate_distinct(readings: DataFrame) -> DataFrame:
     counted = {"approx_keys": F.xxhash64(*READING_KEY), "approx_subjects": F.xxhash64("subject")}
     sketches = (
         readings.where(all_present(*READING_KEY))
-        .groupBy("sensor", "model")
+        .groupBy("sensor", "model", (F.spark_partition_id() % SKETCH_MERGERS).alias("merger"))
         .agg(
             F.count("*").alias("n_rows"),
             *(F.theta_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items()),

@@ -13,7 +13,7 @@ from sensorfuse.functions.predicates import all_numbers
 from sensorfuse.operators.forest import Forest
 from sensorfuse.operators.fusion import pair_id
 from sensorfuse.operators.labels import class_index, collect_classes
-from sensorfuse.operators.learning import fit_forest
+from sensorfuse.operators.learning import classifier, fit_forest
 from sensorfuse.operators.metrics import INDEX_ERRORS, classification_scores, confusion_counts, index_errors
 from sensorfuse.operators.sampling import TEST, TRAIN, in_sample, random_fold, random_side
 from sensorfuse.operators.tuning import CandidateScore, best_candidate, cross_validate
@@ -193,5 +193,7 @@ def _logged(run: TrainingRun) -> TrainingRun:
     log.info("forest settings: %s", asdict(run.settings))
     log.info("holdout metrics: %s", run.holdout.metrics)
     if log.isEnabledFor(logging.INFO):
+        learner = classifier(run.settings).extractParamMap()
+        log.info("all settings of the learner: %s", {setting.name: value for setting, value in learner.items()})
         log.info("holdout predictions:\n%s", run.holdout.preview().toPandas().to_string(index=False))
     return run

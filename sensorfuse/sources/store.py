@@ -83,6 +83,15 @@ class Commit(Snapshot):
         self._parts(table, rows.schema)[str(self.version)] = f"{self._name}/{table}"
         return stored
 
+    def compact(self, table: str, most_parts: int) -> None:
+        """Rewrite an appended table as this commit's part, if it has come to more than ``most_parts``."""
+        rows = self.read(table)
+        parts = self._parts(table, rows.schema)
+        if len(parts) > most_parts:
+            rows.write.parquet((self.folder / f"{table}-whole").path)
+            parts.clear()
+            parts[str(self.version)] = f"{self._name}/{table}-whole"
+
     def replace(self, table: str, rows: DataFrame, key: BucketKey, buckets: Iterable[int] | None = None) -> None:
         """Make the rows the new content of some buckets of a keyed table, by default of all."""
         folder = self.folder / table

@@ -85,20 +85,20 @@ def quarantine(lines: DataFrame, destination: str) -> Validation:
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """For each field of each file's first line, the narrowest type that fits all values below it."""
     line, field = F.col("line_text"), F.col("field")
-    headers = materialize(lines.groupBy(*FILE).agg(F.min_by(line, "line_no").alias("header")))
+    headers = materialize(lines.groupBy(*FILE).agg(F.min_by(line, "line_no").alias("line_text")))
     width = F.coalesce(
         *(F.when(parse_field(field, kind).isNotNull(), index) for index, kind in enumerate(_NUMBER_TYPES)),
         F.lit(len(_NUMBER_TYPES)),
     )
     found = (
-        lines.join(headers, list(FILE))
-        .where(~is_blank(line) & (line != F.col("header")))
+        lines.where(~is_blank(line))
+        .join(headers, headers.columns, "left_anti")
         .select(*FILE, F.posexplode(split_fields(line)).alias("position", "field"))
         .where(field != "")
         .groupBy(*FILE, "position")
         .agg(F.max(width).alias("width"), F.count("*").alias("filled_rows"))
     )
-    columns = headers.select(*FILE, F.posexplode(split_fields(F.col("header"))).alias("position", "field"))
+    columns = headers.select(*FILE, F.posexplode(split_fields(line)).alias("position", "field"))
     type_names = F.lit([kind.simpleString() for kind in _NUMBER_TYPES])
     return columns.join(found, [*FILE, "position"], "left").select(
         *FILE,

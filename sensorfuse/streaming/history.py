@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from sensorfuse.functions.predicates import all_of
 from sensorfuse.sources.store import Commit
 
+# Every batch reads the whole index, so that is kept to a few folders.
+MOST_INDEX_PARTS = 32
+
 
 @dataclass(frozen=True)
 class History:
@@ -34,6 +37,7 @@ class History:
         if earlier_zones is not None:
             shared = earlier_zones.join(zones, "zone", "left_semi").select("version").distinct()
             versions = [row.version for row in shared.collect()]
+        commit.compact(index, MOST_INDEX_PARTS)
         return stored, commit.read(self.table, versions)
 
     def first_seen(self, commit: Commit, rows: DataFrame, identity: Sequence[str]) -> DataFrame:

@@ -132,7 +132,9 @@ def test_redelivered_entries_count_once_on_their_utc_day(run_with_stops):
     )
 
 
-def test_a_batch_reads_only_the_commits_that_share_a_zone_with_it(spark, tmp_path):
+@pytest.mark.parametrize("most_index_parts", [2, 32])
+def test_a_batch_reads_only_the_commits_that_share_a_zone_with_it(spark, tmp_path, monkeypatch, most_index_parts):
+    monkeypatch.setattr("sensorfuse.streaming.history.MOST_INDEX_PARTS", most_index_parts)
     store, history = Store(spark, str(tmp_path)), History("seen", [F.floor(F.col("id") / 10)])
     for start in (0, 10, 20):
         with store.commit() as commit:
@@ -140,6 +142,8 @@ def test_a_batch_reads_only_the_commits_that_share_a_zone_with_it(spark, tmp_pat
     with store.commit() as commit:
         _, earlier = history.add(commit, spark.range(15, 16))
         assert sorted(row.id for row in earlier.collect()) == [10, 11]
+    folders = {file.rpartition("/")[0] for file in store.read("seen_zones").inputFiles()}
+    assert len(folders) == min(4, most_index_parts)
 
 
 def test_a_refitted_forest_serves_only_if_it_is_better(spark, empty_study, tmp_path):
