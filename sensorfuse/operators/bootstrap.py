@@ -34,9 +34,10 @@ def accuracy_intervals(
         .groupBy("run_id", "n_rows", "correct_rows")
         .agg(F.count("*").alias("subjects"))
     )
+    correct_rows, n_rows = (F.sum(F.col(name) * F.col("subjects")) for name in ("correct_rows", "n_rows"))
     runs = profiles.groupBy("run_id").agg(
         F.sum("subjects").alias("n_subjects"),
-        (F.sum(F.col("correct_rows") * F.col("subjects")) / F.sum(F.col("n_rows") * F.col("subjects"))).alias("accuracy"),
+        (correct_rows / n_rows).alias("accuracy"),
         F.ceil(F.count("*") / profiles_per_block).alias("n_blocks"),
     )
     blocked = profiles.join(runs.select("run_id", "n_blocks"), "run_id").withColumn(

@@ -91,16 +91,15 @@ def equal_frequency_cuts(examples: DataFrame, bins: int = ForestSettings().max_b
     )
 
 
-def _gini(counts: Column, n_rows: Column) -> Column:
-    return array_sum(F.transform(counts, lambda count: F.when(count > 0, count * (1 - count / n_rows)).otherwise(0.0)))
+# An impurity is the mean, over a set's rows, of one of these functions of the share of the row's class.
+_IMPURITIES = {"gini": lambda share: 1 - share, "entropy": lambda share: -F.log2(share)}
 
 
-def _entropy(counts: Column, n_rows: Column) -> Column:
-    return array_sum(F.transform(counts, lambda count: F.when(count > 0, count * F.log2(n_rows / count)).otherwise(0.0)))
-
-
-# Each gives a set's impurity times its rows, from its class counts. Adding rows never lowers that.
-_IMPURITIES = {"gini": _gini, "entropy": _entropy}
+def _total_impurity(name: str, counts: Column, n_rows: Column) -> Column:
+    """A set's impurity times its rows, from its class counts. Adding rows never lowers it."""
+    per_row = _IMPURITIES[name]
+    per_class = F.transform(counts, lambda count: F.when(count > 0, count * per_row(count / n_rows)).otherwise(0.0))
+    return array_sum(per_class)
 
 
 def _class_counts(columns: Iterable[Column | str]) -> Column:
@@ -114,8 +113,8 @@ def _with_gains(rows: DataFrame, left: Column, right: Column) -> DataFrame:
         {f"{side}_rows": array_sum(F.col(side)) for side in sides}
     )
     gains = {}
-    for name, impurity in _IMPURITIES.items():
-        before, on_left, on_right = (impurity(F.col(side), F.col(f"{side}_rows")) for side in sides)
+    for name in _IMPURITIES:
+        before, on_left, on_right = (_total_impurity(name, F.col(side), F.col(f"{side}_rows")) for side in sides)
         gains[name] = (before - on_left - on_right) / F.col("overall_rows")
     return sized.withColumns(gains)
 

@@ -77,7 +77,9 @@ ACCURACY_BY_SLICE = " UNION ALL ".join(
 )
 
 FOLD_SCORE_RANKING = f"""
-WITH folds AS (SELECT run_id, fold, avg(correct::INTEGER) AS accuracy FROM {SCORED} WHERE fold IS NOT NULL GROUP BY ALL),
+WITH folds AS (
+    SELECT run_id, fold, avg(correct::INTEGER) AS accuracy FROM {SCORED} WHERE fold IS NOT NULL GROUP BY ALL
+),
 runs AS (
     SELECT run_id, impurity, max_depth, num_trees, max_bins, count(*) AS n_folds, avg(accuracy) AS cv_accuracy,
            min(accuracy) AS worst_fold_accuracy

@@ -43,7 +43,8 @@ QUALIFY row_number() OVER (PARTITION BY subject, model, device, window_start ORD
 
 STORED_FOREST_LEAF_AUDIT = f"""{VOTES},
 visits AS (
-    SELECT node_id, activity, count(*) AS n FROM votes JOIN pairs USING (pair_no) WHERE activity IS NOT NULL GROUP BY ALL
+    SELECT node_id, activity, count(*) AS n FROM votes JOIN pairs USING (pair_no)
+    WHERE activity IS NOT NULL GROUP BY ALL
 )
 SELECT node_id, tree_id, leaf_class, coalesce(sum(n), 0)::BIGINT AS n_rows,
        coalesce(sum(n) FILTER (activity = leaf_class), 0)::BIGINT AS correct_rows,

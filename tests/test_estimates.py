@@ -117,9 +117,8 @@ def assert_plausible_interval(interval, subjects):
 
 
 def test_bootstrap_intervals_match_plain_resampling(spark, study):
-    subjects = sql_rows(
-        study, f"SELECT run_id, count(*), count(*) FILTER (correct) FROM {evaluation_sql.SCORED} GROUP BY run_id, subject"
-    )
+    counts = "run_id, count(*), count(*) FILTER (correct)"
+    subjects = sql_rows(study, f"SELECT {counts} FROM {evaluation_sql.SCORED} GROUP BY run_id, subject")
     intervals = evaluation.accuracy_bootstrap(spark, study).collect()
     assert {interval.run_id for interval in intervals} == {row[0] for row in subjects}
     for interval in intervals:
@@ -142,7 +141,8 @@ def test_metrics_equal_those_of_mllib(spark):
     pairs = [(0, 0), (0, 0), (1, 0), (1, 1), (2, 1), (2, 2), (0, 2), (2, 0), (3, 0), (0, 4)]
     scored = small_frame(spark, [(1, float(p), float(y)) for p, y in pairs], "run int, prediction double, label double")
     cells = metrics.confusion_counts(scored, ["run"])
-    ours = metrics.classification_scores(cells, ["run"]).first().asDict() | metrics.index_errors(cells, ["run"]).first().asDict()
+    ours = metrics.classification_scores(cells, ["run"]).first().asDict()
+    ours |= metrics.index_errors(cells, ["run"]).first().asDict()
     classification = {"weighted_precision": "weightedPrecision", "weighted_recall": "weightedRecall"}
     for name in ("accuracy", "f1", *classification):
         evaluator = MulticlassClassificationEvaluator(metricName=classification.get(name, name))

@@ -118,7 +118,8 @@ def test_one_class_one_row_or_no_row_can_be_fitted(examples):
     walking = examples.where("activity = 'walk'")
     for rows in (walking, materialize(walking.limit(1))):
         forest = learning.fit_forest(rows, ["walk"], SMALL)
-        assert_same_rows(forest.predict(examples).select("probability", "predicted_label").distinct(), [([1.0], "walk")])
+        answers = forest.predict(examples).select("probability", "predicted_label").distinct()
+        assert_same_rows(answers, [([1.0], "walk")])
     assert [row.importance for row in forest.importances().collect()] == [0.0] * 6
     empty = learning.fit_forest(examples.limit(0), ["walk"], SMALL)
     assert_same_rows(empty.predict(examples).select("probability", "predicted_label").distinct(), [(None, None)])

@@ -92,7 +92,8 @@ def test_minutes_take_in_late_rows(run_with_stops):
     expected = []
     for key, size in sizes.items():
         values = magnitudes[key]
-        expected.append((*key, size, len(values), sum(values) / len(values) if values else None, max(values, default=None)))
+        mean = sum(values) / len(values) if values else None
+        expected.append((*key, size, len(values), mean, max(values, default=None)))
     assert_same_rows(store.read(monitors.MINUTES), expected)
 
 
@@ -120,7 +121,7 @@ def test_a_late_row_joins_two_sessions(run_with_stops):
 def test_redelivered_entries_count_once_on_their_utc_day(run_with_stops):
     def entry(reading_id, label, prediction, hours=0, **other):
         scored_at = START + timedelta(hours=hours)
-        return {"reading_id": reading_id, "run_id": 1, "scored_at": scored_at, "label": label, "prediction": prediction} | other
+        return dict(reading_id=reading_id, run_id=1, scored_at=scored_at, label=label, prediction=prediction, **other)
 
     first = [entry(1, 0.0, 0.0), entry(2, None, 1.0), entry(3, NAN, NAN), entry(4, INF, INF, hours=2)]
     store = run_with_stops(
@@ -164,7 +165,8 @@ def test_a_refitted_forest_serves_only_if_it_is_better(spark, empty_study, tmp_p
     deliver(slice(620, 1_500), depth=0)
 
     refits = sorted(model_refresh.read_refits(store.latest()).collect())
-    assert [(row.refit_no, row.promoted, row.serving_refit_no) for row in refits] == [(1, True, 1), (2, True, 2), (3, False, 2)]
+    decisions = [(row.refit_no, row.promoted, row.serving_refit_no) for row in refits]
+    assert decisions == [(1, True, 1), (2, True, 2), (3, False, 2)]
     assert refits[2].train_rows + refits[2].holdout_rows == 1_500
     assert refits[2].previous_accuracy > 0.9 > refits[2].candidate_accuracy
     assert model_refresh.serving_forest(store).nodes.count() > 5

@@ -102,9 +102,9 @@ def test_tuning_validates_on_every_fold_and_refits_the_winner(spark, separable,
 
 def test_the_default_grid_has_sixteen_candidates_and_bad_settings_are_refused():
     assert len(set(TuningSettings().candidates())) == 16
-    for make in (lambda: TuningSettings(metric="mse"), lambda: TuningSettings(folds=1), lambda: ForestSettings(max_depth=31)):
+    for settings, change in ((SMALL_GRID, {"metric": "mse"}), (SMALL_GRID, {"folds": 1}), (SMALL, {"max_depth": 31})):
         with pytest.raises(ValueError):
-            make()
+            replace(settings, **change)
 
 
 def test_classes_found_only_in_the_holdout_come_last():
