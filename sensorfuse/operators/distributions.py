@@ -36,26 +36,34 @@ GAIN_TOLERANCE = 1e-12
 def describe_features(values: DataFrame) -> DataFrame:
     """Mean, population spread, range and exact median of every feature in every activity.
 
-    Sums are taken around the median, so equal values have a spread of exactly 0.
+    Spark's moments take no weights, so they are taken for each weight apart and then pooled.
     """
-    group = ("activity", "feature")
-    medians = materialize(exact_percentiles(values, group, "value", "n_rows", median_value=50))
-    distance = F.col("value") - F.col("median_value")
+    group, n_rows = ("activity", "feature"), F.col("n_rows")
+    medians = exact_percentiles(values, group, "value", "n_rows", median_value=50)
+    per_weight = values.groupBy(*group, n_rows.alias("weight")).agg(
+        F.sum(n_rows).alias("n_rows"),
+        F.avg("value").alias("mean"),
+        F.var_pop("value").alias("variance"),
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
+    )
 
-    def mean(value: Column) -> Column:
-        return F.sum(value * F.col("n_rows")) / F.sum("n_rows")
+    def pooled(value: Column) -> Column:
+        return F.sum(value * n_rows) / F.sum(n_rows)
 
-    variance = mean(distance * distance) - mean(distance) * mean(distance)
+    distance = F.col("mean") - F.col("median_value")
+    variance = pooled(F.col("variance") + distance**2) - pooled(distance) ** 2
+    varies = (F.min("least") < F.max("greatest")) & (variance > 0)
     return (
-        values.join(medians, list(group))
+        per_weight.join(medians, list(group))
         .groupBy(*group)
         .agg(
-            F.sum("n_rows").alias("n_rows"),
-            (F.min("median_value") + mean(distance)).alias("mean_value"),
-            F.sqrt(F.greatest(variance, F.lit(0.0))).alias("stddev_value"),
-            F.min("value").alias("min_value"),
+            F.sum(n_rows).alias("n_rows"),
+            pooled(F.col("mean")).alias("mean_value"),
+            F.when(varies, F.sqrt(variance)).otherwise(0.0).alias("stddev_value"),
+            F.min("least").alias("min_value"),
             F.min("median_value").alias("median_value"),
-            F.max("value").alias("max_value"),
+            F.max("greatest").alias("max_value"),
         )
     )
 
@@ -163,8 +171,9 @@ def rank_single_splits(values: DataFrame) -> DataFrame:
         .select("feature", "value", F.col("left_rows").cast("long"), F.col("right_rows").cast("long"), *_IMPURITIES)
     ).unpivot(["feature", "value", "left_rows", "right_rows"], list(_IMPURITIES), "impurity", "gain")
 
+    # One row for each of the six features and two impurities.
     group = ["feature", "impurity"]
-    greatest = candidates.groupBy(*group).agg(F.max("gain").alias("greatest_gain"))
+    greatest = F.broadcast(candidates.groupBy(*group).agg(F.max("gain").alias("greatest_gain")))
     return (
         candidates.join(greatest, group)
         .where(F.col("gain") >= F.col("greatest_gain") - GAIN_TOLERANCE)

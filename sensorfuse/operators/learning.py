@@ -32,6 +32,9 @@ MOST_ROWS_PER_TASK = 5_000_000
 # A grove of fewer rows times trees is not worth the jobs that it starts.
 SMALLEST_GROVE = 50_000
 
+# Every running fit takes a thread and memory in the submitting process, however large the cluster is.
+MOST_FITS_AT_ONCE = 40
+
 # Cut points are off by at most one part in this many of the rows.
 CUT_ACCURACY = 5_000
 
@@ -60,7 +63,7 @@ def partitions_for(spark: SparkSession, n_rows: int, rows_per_task: int | None =
 
 def fits_at_once(spark: SparkSession, n_rows: int) -> int:
     """How many fits of this size keep the cluster busy while some are between jobs."""
-    return math.ceil(1.75 * usable_cores(spark) / partitions_for(spark, n_rows))
+    return min(math.ceil(1.75 * usable_cores(spark) / partitions_for(spark, n_rows)), MOST_FITS_AT_ONCE)
 
 
 def fit_forest(
@@ -81,9 +84,10 @@ def fit_forest(
         return Forest(small_frame(spark, [], _NODE_SCHEMA), tuple(class_names), tuple(features))
     cuts = [sorted(set(points)) for points in cuts]
 
-    partitions = partitions_for(spark, n_rows)
+    partitions, cores = partitions_for(spark, n_rows), cores or usable_cores(spark)
     groves = min(
-        math.ceil((cores or usable_cores(spark)) / partitions),
+        math.ceil(cores / partitions),
+        math.ceil(MOST_FITS_AT_ONCE * cores / usable_cores(spark)),
         math.ceil(n_rows * settings.num_trees / SMALLEST_GROVE),
         settings.num_trees,
     )

@@ -105,6 +105,31 @@ class TrainingRun:
     holdout: Evaluation
     candidates: tuple[CandidateScore, ...] = ()
 
+    def as_model_run(self, run_id: int) -> DataFrame:
+        """This run as a row of the ``model_runs`` table."""
+        settings = self.settings
+        row = (run_id, "single", settings.impurity, settings.max_depth, settings.num_trees, settings.max_bins)
+        return small_frame(
+            self.split.examples.sparkSession,
+            [(*row, self.forest.class_names)],
+            "run_id bigint, run_kind string, impurity string, max_depth int, num_trees int, max_bins int, "
+            "class_names array<string>",
+        )
+
+    def as_prediction_log(self, run_id: int) -> DataFrame:
+        """The holdout as rows of the ``prediction_log`` table. The split must have kept subject and model."""
+        return self.holdout.predictions.select(
+            F.col("example_id").alias("reading_id"),
+            F.lit(run_id).cast("long").alias("run_id"),
+            F.lit(None).cast("int").alias("fold"),
+            F.current_timestamp().alias("scored_at"),
+            "subject",
+            "model",
+            "label",
+            "prediction",
+            "probability",
+        )
+
 
 def split_examples(
     fused: DataFrame,

@@ -8,17 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorfuse.operators import bootstrap, labels, metrics, run_reports
-from sensorfuse.sources.tables import read_table
+from sensorfuse.sources.tables import LOG_TABLE, RUNS_TABLE, read_table
 
 _RUN = ("run_id",)
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "prediction_log")
+    return read_table(spark, data_dir, LOG_TABLE)
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "model_runs")
+    return read_table(spark, data_dir, RUNS_TABLE)
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ _SETTINGS = {
 _EVENT_SCHEMA = """
     `Task Metrics` struct<
         `Executor Run Time` bigint, `Peak Execution Memory` bigint, `Disk Bytes Spilled` bigint,
-        `Result Size` bigint, `Shuffle Write Metrics` struct<`Shuffle Bytes Written` bigint>>,
+        `Result Size` bigint, `Shuffle Write Metrics` struct<`Shuffle Bytes Written` bigint>,
+        `Shuffle Read Metrics` struct<`Total Records Read` bigint>>,
     `Block Updated Info` struct<`Block ID` string, `Memory Size` bigint>
 """
 
@@ -59,6 +60,7 @@ def read_costs(folder: Location) -> DataFrame:
         F.count(task).alias("n_tasks"),
         (total(task["Executor Run Time"]) / 1_000).alias("task_seconds"),
         F.max(task["Peak Execution Memory"]).alias("peak_task_bytes"),
+        F.max(task["Shuffle Read Metrics"]["Total Records Read"]).alias("most_rows_shuffled_to_a_task"),
         total(F.when(block["Block ID"].startswith("rdd_"), block["Memory Size"])).alias("cached_bytes"),
         total(task["Shuffle Write Metrics"]["Shuffle Bytes Written"]).alias("shuffled_bytes"),
         total(task["Disk Bytes Spilled"]).alias("spilled_bytes"),

@@ -10,6 +10,8 @@ from sensorfuse.schema import CLOCKS, CSV_HEADER, READING_COLUMNS, READING_SCHEM
 
 ACCEL_TABLE = "phone_accel"
 GYRO_TABLE = "phone_gyro"
+LOG_TABLE = "prediction_log"
+RUNS_TABLE = "model_runs"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -12,11 +12,11 @@ from sensorfuse import cli
 from sensorfuse.operators import fusion, studies as study_steps, training as training_steps, tuning as tuning_steps
 from sensorfuse.operators.forest import Forest
 from sensorfuse.operators.mllib_model import fit_mllib_model
-from sensorfuse.plans import datasets, fusion_sql, studies, training
+from sensorfuse.plans import datasets, evaluation, fusion_sql, studies, training
 from sensorfuse.schema import CSV_HEADER, FEATURES, READING_COLUMNS
 from sensorfuse.settings import ForestSettings, TuningSettings
 from sensorfuse.sources.scratch import small_frame
-from sensorfuse.sources.tables import read_sensors
+from sensorfuse.sources.tables import read_sensors, read_table
 from tests.comparing import assert_same_rows, sql_rows
 from tests.made_up import INF, NAN, reading, separable_sensors, write_csv, write_study
 
@@ -125,6 +125,16 @@ def test_batch_predictions_cover_every_example(spark, awkward_study):
         assert (row.activity, row.predicted_label) == (names[int(row.label)], names[int(row.prediction)])
 
 
+def test_a_logged_holdout_can_be_evaluated_like_any_earlier_run(spark, separable, tmp_path):
+    logged = training.holdout_prediction_log(spark, separable, str(tmp_path), 7, SMALL)
+    assert logged.dtypes == read_table(spark, separable, "prediction_log").dtypes
+    assert read_table(spark, tmp_path, "model_runs").dtypes == read_table(spark, separable, "model_runs").dtypes
+    holdout = datasets.train_test_split(spark, separable).where("side = 'test'").groupBy("activity").count()
+    classes = evaluation.per_class_report(spark, str(tmp_path)).where("run_id = 7")
+    assert_same_rows(classes.select("activity", "true_rows"), holdout)
+    assert evaluation.classification_metrics(spark, str(tmp_path)).first().accuracy > 0.95
+
+
 def test_an_exported_forest_can_be_applied_as_a_stored_one(spark, separable, tmp_path):
     nodes = training.forest_fit_export(spark, separable, str(tmp_path / "forest"), SMALL)
     examples = fusion.fuse_examples(*read_sensors(spark, separable))
