@@ -29,8 +29,9 @@ def winning_index(votes: Column) -> Column:
 class Forest:
     """Trees, with the class vocabulary and the feature order that they go with.
 
-    ``nodes`` has ``NODE_COLUMNS`` and ``class_shares``: the part of its tree's vote that a node gives
-    to each of ``class_names``. A fitted forest also has each split's ``impurity_decrease``.
+    ``nodes`` has ``NODE_COLUMNS``, ``is_root`` and ``class_shares``: the part of its tree's vote that a
+    node gives to each of ``class_names``. A fitted forest also has each split's ``impurity_decrease``.
+    Scoring reads ``is_root`` and not the depths, which take two sorts to work out for a fitted forest.
     """
 
     nodes: DataFrame
@@ -47,7 +48,8 @@ class Forest:
         one_vote = F.transform(
             names_array(class_names), lambda name: name.eqNullSafe(F.col("leaf_class")).cast("double")
         )
-        return cls(nodes.select(*NODE_COLUMNS, one_vote.alias("class_shares")), class_names, features)
+        is_root = (F.col("node_depth") == 0).alias("is_root")
+        return cls(nodes.select(*NODE_COLUMNS, is_root, one_vote.alias("class_shares")), class_names, features)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forest:

@@ -40,7 +40,7 @@ CUT_ACCURACY = 5_000
 
 _NODE_SCHEMA = (
     "node_id bigint, tree_id bigint, node_depth int, feature string, threshold double, left_id bigint, "
-    "right_id bigint, leaf_class string, class_shares array<double>, impurity_decrease double"
+    "right_id bigint, leaf_class string, is_root boolean, class_shares array<double>, impurity_decrease double"
 )
 
 # The part of a saved MLlib forest that is read back.
@@ -185,6 +185,7 @@ def _node_table(
         F.when(splits, node_id("leftChild")).alias("left_id"),
         F.when(splits, node_id("rightChild")).alias("right_id"),
         F.when(~splits, class_name(F.col("prediction"), class_names)).alias("leaf_class"),
+        (F.col("id") == 0).alias("is_root"),
         F.transform(counts, lambda count: count / F.greatest("_rows", F.lit(1.0))).alias("class_shares"),
         F.when(splits, F.col("gain") * F.col("_rows")).alias("impurity_decrease"),
     )

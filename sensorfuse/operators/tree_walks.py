@@ -46,7 +46,7 @@ class Cut:
 def walker_for(
     nodes: DataFrame, features: Sequence[str], n_classes: int, broadcast_bytes: int = BROADCAST_BYTES
 ) -> BroadcastWalker | JoinWalker:
-    """The way of walking that suits the size of a node table with ``class_shares``."""
+    """The way of walking that suits the size of a node table with ``is_root`` and ``class_shares``."""
     most_nodes = broadcast_bytes // (_BYTES_PER_NODE + _BYTES_PER_CLASS * n_classes)
     if nodes.count() <= most_nodes:
         return BroadcastWalker(nodes, features, n_classes)
@@ -67,7 +67,7 @@ def _as_arrays(nodes: DataFrame, features: Sequence[str], n_classes: int) -> dic
         "left_id",
         "right_id",
         "class_shares",
-        (F.col("node_depth") == 0).alias("is_root"),
+        "is_root",
         F.col("leaf_class").isNotNull().alias("is_leaf"),
         F.greatest(column, F.lit(0)).cast("int").alias("column"),
         F.when(column >= 0, F.col("threshold")).alias("threshold"),
@@ -160,10 +160,10 @@ class JoinWalker:
     """Gives the results of ``BroadcastWalker`` for a forest of any size, with one join per tree level."""
 
     def __init__(self, nodes: DataFrame, features: Sequence[str], n_classes: int) -> None:
-        self._nodes = materialize(nodes)
+        self._nodes = materialize(nodes.drop("node_depth"))
         self._features = tuple(features)
         self._n_classes = n_classes
-        roots = self._nodes.where(F.col("node_depth") == 0).select("tree_id", "node_id")
+        roots = self._nodes.where("is_root").select("tree_id", "node_id")
         self._roots = [root.node_id for root in sorted(roots.collect())]
 
     def with_votes(self, rows: DataFrame, name: str, cut: Cut = Cut()) -> DataFrame:

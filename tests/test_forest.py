@@ -43,6 +43,7 @@ def assert_sound(forest, settings):
     nodes = {node.node_id: node for node in forest.nodes.collect()}
     inner = [node for node in nodes.values() if node.leaf_class is None]
     assert sorted(node.tree_id for node in nodes.values() if node.node_depth == 0) == list(range(settings.num_trees))
+    assert all(node.is_root == (node.node_depth == 0) for node in nodes.values())
     parents = Counter(child for node in inner for child in (node.left_id, node.right_id))
     assert parents == Counter(node_id for node_id, node in nodes.items() if node.node_depth > 0)
     for node in inner:
