@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,12 +24,12 @@ def run_concurrently(
 ) -> list[Result]:
     """Apply ``work`` to every item, ``at_once`` at a time, and return the results in order.
 
-    The threads inherit the caller's job group and tags, so cancelling the caller cancels them too.
+    The threads inherit the caller's scratch scope, job group and tags, so cancelling the caller cancels them too.
     """
     if len(items) <= 1 or at_once == 1:
         return [work(item) for item in items]
     with ThreadPoolExecutor(at_once or len(items)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:

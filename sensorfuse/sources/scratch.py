@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from sensorfuse.sources.folders import Location, OwnFolder
 
 log = logging.getLogger(__name__)
 
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
@@ -31,12 +34,31 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
-    """A new, empty shared folder that is removed when the application ends."""
+    """A new, empty shared folder that lasts as long as the current ``scratch_scope``, or else the application."""
     folder = OwnFolder.create(shared_folder(spark) / f"sensorfuse-scratch-{uuid.uuid4().hex}")
-    folder.remove_at_exit()
+    if (scope := _scope.get()) is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove every scratch folder made inside the block when it ends.
+
+    Rows that are needed afterwards must be collected, or written to a folder made before the block.
+    """
+    folders: list[OwnFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> Location:
     """Where a job keeps its results: ``chosen``, or else a new shared folder that outlives the run."""
     folder = Location(spark, chosen) if chosen else shared_folder(spark) / f"{job}-{uuid.uuid4().hex}"
