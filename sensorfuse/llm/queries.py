@@ -10,16 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorfuse.llm.context_mixing import fit_context_mixing
 from sensorfuse.llm.decontamination import find_leaks
+from sensorfuse.llm.domains import fit_domain_classifier
 from sensorfuse.llm.frames import in_fold
 from sensorfuse.llm.language import fit_language_model
+from sensorfuse.llm.line_dedup import delete_repeated_runs
+from sensorfuse.llm.mixing import mix_to_targets
 from sensorfuse.llm.quality import fit_rule_ensemble
 from sensorfuse.llm.simhash import near_duplicate_groups
 from sensorfuse.llm.top_k import quantise, top_inner_products
 from sensorfuse.llm.toxicity import fit_toxicity_model
+from sensorfuse.llm.unigrams import fit_unigrams
+from sensorfuse.llm.warc import normalise_archives, read_index, read_records, write_archives
+from sensorfuse.sources.scratch import output_folder, scratch_folder, scratch_scope
 from sensorfuse.sources.tables import read_table
 
 DECISION_THRESHOLD = 0.3
+# The pages table has no capture times, but the format requires one.
+UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 
 def _decisions(scored: DataFrame, score: str, held_out: Column, *more: str) -> DataFrame:
@@ -67,3 +76,55 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds a benchmark item, and which at what edit distance."""
     found = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "contaminated", "leaks")
+
+
+def context_mixing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under the mixing model and under word counts, both from nine tenths."""
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), in_fold("doc_id", 10, 0)
+    training = docs.where(~held_out)
+    baseline = fit_unigrams(training)
+    return baseline.score(fit_context_mixing(training).score(docs)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(baseline.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_log10").alias("base_score"),
+        F.col("log10_probability").alias("score"),
+        "bits_per_byte",
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the pages, make the archives seekable, and report each page's record as read back through the index."""
+    target = output_folder(spark, "archived_pages", output_dir).path
+    with scratch_scope():
+        written = write_archives(read_table(spark, data_dir, "pages"), scratch_folder(spark).path, UNKNOWN_DATE)
+        if damaged := normalise_archives(written, target).where(F.col("error").isNotNull()).head():
+            raise OSError(f"{damaged.source} is damaged: {damaged.error}")
+    fields, stored = F.col("fields"), F.col("fields")["warc-type"] == "response"
+    declared_bytes = F.col("http_fields")["content-length"].cast("long")
+    declared_digest = F.substring_index(fields["warc-payload-digest"], ":", -1)
+    return read_records(read_index(spark, target)).select(
+        fields["page-id"].cast("long").alias("page_id"),
+        F.when(stored, F.length("payload")).otherwise(declared_bytes).alias("payload_bytes"),
+        F.when(stored, F.sha2("payload", 256)).otherwise(declared_digest).alias("payload_digest"),
+        fields["warc-type"].alias("record_type"),
+        fields["refers-to-page-id"].cast("long").alias("refers_to"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the runs of lines that earlier ones have, and which lines those were."""
+    cut = delete_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "text", "removed_lines", "removed_runs")
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's rate and number of copies in a mixture that evens out languages and sources.
+
+    The documents that have a language are the labelled table, and both sets of shares follow the root of their size.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    mixture = mix_to_targets(docs, fit_domain_classifier(docs, "lang"))
+    return mixture.docs.select("doc_id", "source", "tokens", "domain_posteriors", "rate", "copies")

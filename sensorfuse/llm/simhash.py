@@ -12,18 +12,19 @@ group of them is one fingerprint whatever its size.
 from __future__ import annotations
 
 import operator
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sensorfuse.llm.components import connected_components
-from sensorfuse.llm.frames import text_bytes, with_results
+from sensorfuse.llm.frames import LAST_ID, document_key, text_bytes, with_results
 from sensorfuse.llm.texts import chunks
 from sensorfuse.sources.scratch import materialize, scratch_folder, scratch_scope, write_and_read
 
@@ -105,6 +106,20 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, parity_bits: int = 5
     )
 
 
+def _leaders(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_distance: int) -> tuple[DataFrame, ...]:
+    """Each row's (key, simhash), and each different fingerprint's (simhash, leader): the least key of its component."""
+    keyed = docs.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    hashed = materialize(with_fingerprints(keyed, "text", shingle_words).drop("text"))
+    distinct = materialize(hashed.groupBy("simhash").agg(F.min("key").alias("first")))
+    # Spread evenly, since each of these rows is about to be multiplied.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    roots = connected_components(close_pairs(distinct.select("simhash").repartition(tasks, "simhash"), max_distance))
+    members = distinct.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left")
+    members = members.withColumn("root", F.coalesce("root", "simhash"))
+    leaders = members.groupBy("root").agg(F.min("first").alias("leader"))
+    return hashed, materialize(members.join(leaders, "root").select("simhash", "leader"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
@@ -113,17 +128,23 @@ def near_duplicate_groups(
     Texts without words share the fingerprint 0, and link like any other. Rows are linked by their texts alone, so
     rows that share an id need not share a component. A component in which every id is null has a null id.
     """
-    result = scratch_folder(docs.sparkSession) / "groups"
+    stored = scratch_folder(docs.sparkSession) / "groups"
+    with scratch_scope():
+        hashed, leaders = _leaders(docs, id_col, text_col, shingle_words, max_distance)
+        own, leading = (F.nullif(F.col(f"{name}.id"), F.lit(LAST_ID)) for name in ("key", "leader"))
+        groups = hashed.join(leaders, "simhash").select(own.alias(id_col), "simhash", leading.alias("component_id"))
+        return write_and_read(groups, stored)
+
+
+def representatives(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
+    """Exactly one row of each component: that with the smallest id, null last. A hash of the row breaks ties."""
+    stored = scratch_folder(docs.sparkSession) / "kept"
     with scratch_scope():
-        hashed = with_fingerprints(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", shingle_words)
-        hashed = materialize(hashed.drop("text"))
-        # Spread evenly, since each of these rows is about to be multiplied.
-        spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        distinct = materialize(hashed.groupBy("simhash").agg(F.min("id").alias("first")))
-        roots = connected_components(close_pairs(distinct.select("simhash").repartition(spread, "simhash"), max_distance))
-        members = distinct.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left")
-        members = members.withColumn("root", F.coalesce("root", "simhash"))
-        names = members.groupBy("root").agg(F.min("first").alias("component_id"))
-        named = materialize(members.join(names, "root").select("simhash", "component_id"))
-        groups = hashed.join(named, "simhash").select(F.col("id").alias(id_col), "simhash", "component_id")
-        return write_and_read(groups, result)
+        _, leaders = _leaders(docs, id_col, text_col, shingle_words, max_distance)
+        kept = write_and_read(leaders.select(F.col("leader").alias("key")).distinct(), stored)
+    key, place = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "place"))
+    keyed = docs.select("*", document_key(id_col, text_col).alias(key), F.xxhash64(F.struct("*").cast("string")).alias(place))
+    once = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
+    return once.where(F.col(place) == 1).join(kept.toDF(key), key, "left_semi").drop(key, place)

@@ -19,13 +19,16 @@ def byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
-def chunks(texts: pa.Array) -> Iterator[list[bytes]]:
-    """The texts in order, in lists of about ``CHUNK_BYTES``, so that work on a list stays in the CPU's cache."""
+def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """The texts in order, in parts of about ``size`` bytes. A longer text is never cut."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + 16)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1), len(texts)]
-    for start, stop in zip(cuts, cuts[1:]):
-        if stop > start:
-            yield texts[start:stop].to_pylist()
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1), len(texts)]
+    return (texts[start:stop] for start, stop in zip(cuts, cuts[1:]) if stop > start)
+
+
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
+    """``slices`` as lists, by default so small that work on one stays in the CPU's cache."""
+    return (part.to_pylist() for part in slices(texts, size))
 
 
 def normalise(text: bytes) -> bytes:
