@@ -25,6 +25,8 @@ IN_WORD = byte_set((string.ascii_letters + string.digits).encode() + bytes(range
 STOP = byte_set(b".!?")
 BLANK = byte_set(WHITE_SPACE)
 SIEVE_BITS = 20
+# The log-odds of a sentence without any feature, before training.
+PRIOR_BIAS = -10.0
 SCORES = "toxicity_score double, toxic_sentences array<struct<start: int, end: int, score: double, text: string>>"
 
 
@@ -118,8 +120,11 @@ class ToxicityModel:
         return with_results(docs, compute, SCORES, text_bytes(text_col))
 
 
-def _candidate_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The features most surely commoner in toxic documents than in others, in ascending order."""
+def _candidate_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features most surely commoner in toxic documents than in others, ascending, and a prior weight for each.
+
+    A feature that is common and all but confined to toxic documents gets enough to decide a sentence alone.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,11 +147,14 @@ def _candidate_features(sample: DataFrame, max_features: int) -> np.ndarray:
         sample.mapInArrow(count, "feature long, toxic long, clean long")
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((F.col("toxic") >= 2) & (surely > 0.5))
+        .where((F.col("toxic") >= 2) & (surely > 1))
         .orderBy(surely.desc(), "feature")
         .limit(max_features)
+        .select("feature", F.least(-PRIOR_BIAS * toxic / (toxic + clean + 1), 2 * surely).alias("prior"))
+        .toArrow()
+        .sort_by("feature")
     )
-    return np.sort(best.toArrow()["feature"].to_numpy())
+    return best["feature"].to_numpy(), best["prior"].to_numpy()
 
 
 def _bags(sample: DataFrame, features: np.ndarray) -> pa.Table:
@@ -168,10 +176,14 @@ def _bags(sample: DataFrame, features: np.ndarray) -> pa.Table:
     return bags.select("id", "label", "n_sentences", "instances").toArrow().sort_by("id").combine_chunks()
 
 
-def _fit_noisy_or(bags: pa.Table, features: np.ndarray, penalty: float, steps: int) -> ToxicityModel:
-    """Maximise the likelihood of the document labels by Adam, with weights kept sparse and not negative."""
+def _fit_noisy_or(bags: pa.Table, features: np.ndarray, priors: np.ndarray, penalty: float, steps: int) -> ToxicityModel:
+    """Maximise the likelihood of the document labels by Adam, with weights that are not negative.
+
+    The weights are held near their priors rather than near 0. Otherwise an insult that mostly comes with others would
+    be explained away, and missed when it comes alone.
+    """
     if not bags.num_rows:
-        return ToxicityModel(features, np.zeros(0), -30.0, 0.0)
+        return ToxicityModel(features, priors, PRIOR_BIAS, 0.0)
     toxic = bags["label"].to_numpy() == 1
     instances = bags["instances"].chunk(0)
     bag, cue_lists = instances.value_parent_indices().to_numpy(), instances.flatten()
@@ -179,8 +191,8 @@ def _fit_noisy_or(bags: pa.Table, features: np.ndarray, penalty: float, steps: i
     plain = bags["n_sentences"].to_numpy() - np.bincount(bag, minlength=len(toxic))
 
     # The weights, then the bias, then the log of the leak.
-    values = np.concatenate((np.ones(len(features)), [-8.0, -4.0]))
-    lowest = np.concatenate((np.zeros(len(features)), [-14.0, -14.0]))
+    values = np.concatenate((priors, [PRIOR_BIAS, -4.0]))
+    lowest = np.concatenate((np.zeros(len(features)), [PRIOR_BIAS - 1, -14.0]))
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
         bias, leak = values[-2], np.exp(values[-1])
@@ -190,7 +202,7 @@ def _fit_noisy_or(bags: pa.Table, features: np.ndarray, penalty: float, steps: i
         by_logit = by_hazard[bag] * _sigmoid(logits)
         gradient = np.concatenate(
             (
-                np.bincount(cue, by_logit[instance], minlength=len(features)) + penalty,
+                np.bincount(cue, by_logit[instance], minlength=len(features)) + penalty * (values[:-2] - priors),
                 [by_logit.sum() + (by_hazard * plain).sum() * _sigmoid(bias), by_hazard.sum() * leak],
             )
         )
@@ -210,16 +222,16 @@ def fit_toxicity_model(
     text_col: str = "text",
     max_fit_rows: int = 50_000,
     max_features: int = 4096,
-    penalty: float = 0.25,
+    penalty: float = 0.1,
     steps: int = 400,
 ) -> ToxicityModel:
     """Fit on at most ``max_fit_rows`` labelled documents, chosen as by ``labelled_sample``.
 
     Spark picks up to ``max_features`` candidate features and reduces each document to the sentences that have one;
-    only those are collected. ``penalty`` is the cost of a unit of weight, in nats. Without toxic examples every text
+    only those are collected. ``penalty`` is how strongly a weight is held at its prior. Without toxic examples every text
     scores close to 0.
     """
     with scratch_scope():
         sample = materialize(labelled_sample(docs, labels, label_col, max_fit_rows, id_col, text_col))
-        features = _candidate_features(sample, max_features)
-        return _fit_noisy_or(_bags(sample, features), features, penalty, steps)
+        features, priors = _candidate_features(sample, max_features)
+        return _fit_noisy_or(_bags(sample, features), features, priors, penalty, steps)
