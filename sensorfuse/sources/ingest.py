@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import islice
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -18,14 +19,14 @@ from sensorfuse.functions.predicates import all_present
 from sensorfuse.schema import AXES, READING_SCHEMA, RECORDING
 from sensorfuse.sources.csv_files import (
     FILE,
-    REJECTED,
-    check_files,
+    check_headers,
     list_files,
     parse_readings,
     read_lines,
+    spread,
     without_rejected,
 )
-from sensorfuse.sources.scratch import cached, small_frame
+from sensorfuse.sources.scratch import cached, materialize, scratch_scope, small_frame
 from sensorfuse.sources.store import Commit, Snapshot, Store
 
 FILES_PER_COMMIT = 10_000
@@ -54,15 +55,16 @@ def read_loaded(snapshot: Snapshot, sensors: Iterable[str], parts: Iterable[int]
 
 
 def load_lines(commit: Commit, lines: DataFrame, sensors: Iterable[str], listed: DataFrame | None = None) -> None:
-    """Add whole files' lines to a commit. A ``listed`` file without any line is entered as rejected."""
-    with cached(check_files(lines)) as checked:
-        accepted = without_rejected(lines, checked)
+    """Add whole files' lines to a commit, unpacking each file once. A ``listed`` file without a line is rejected."""
+    with scratch_scope(), cached(spread(lines.select(*FILE, "line_text"))) as unpacked:
+        sizes = materialize(unpacked.groupBy(*FILE).agg(F.count("*").alias("n_lines")))
+        checked = materialize(check_headers(spread(sizes if listed is None else listed)))
+        accepted = without_rejected(unpacked, checked)
         for sensor in sensors:
             commit.append(_table(sensor), parse_readings(accepted.where(F.col("sensor") == sensor), "file_name"))
         stored = read_loaded(commit, sensors, [commit.version]).groupBy(*FILE).agg(F.count("*").alias("stored_rows"))
-        files = checked if listed is None else listed.join(checked, list(FILE), "left")
-        entries = files.join(stored, list(FILE), "left").fillna({"status": REJECTED, "n_lines": 0, "stored_rows": 0})
-        commit.append(_LEDGER, entries)
+        entries = checked.join(sizes, list(FILE), "left").join(stored, list(FILE), "left")
+        commit.append(_LEDGER, entries.fillna({"n_lines": 0, "stored_rows": 0}))
 
 
 def ingest_new_files(store: Store, sources: Mapping[str, str], files_per_commit: int = FILES_PER_COMMIT) -> int:
@@ -71,19 +73,16 @@ def ingest_new_files(store: Store, sources: Mapping[str, str], files_per_commit:
     A stop loses at most the commit under way, and finished files are not opened again.
     """
     spark = store.root.spark
-    delivered, lines = list_files(spark, sources), read_lines(spark, sources)
-    loaded = 0
-    while True:
-        pending = delivered.join(read_ledger(store.latest()), list(FILE), "left_anti")
-        files = pending.orderBy(*FILE).limit(files_per_commit).collect()
-        if files:
-            with store.commit() as commit:
-                listed = small_frame(spark, files, "sensor string, file_name string")
-                chosen = lines.where(F.col("file_name").isin([file.file_name for file in files]))
-                load_lines(commit, chosen, list(sources), listed)
+    pending = list_files(spark, sources).join(read_ledger(store.latest()), list(FILE), "left_anti")
+    # Spark holds the listing in this process anyway, so the names add little.
+    lines, waiting, loaded = read_lines(spark, sources), iter(sorted(pending.collect())), 0
+    while files := list(islice(waiting, files_per_commit)):
+        with store.commit() as commit:
+            listed = small_frame(spark, files, "sensor string, file_name string")
+            chosen = lines.where(F.col("file_name").isin([file.file_name for file in files]))
+            load_lines(commit, chosen, list(sources), listed)
         loaded += len(files)
-        if len(files) < files_per_commit:
-            return loaded
+    return loaded
 
 
 def summarize_recordings(readings: DataFrame) -> DataFrame:

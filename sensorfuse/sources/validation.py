@@ -2,29 +2,24 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType
+from pyspark.sql.types import DataType, DoubleType, LongType
 
-from sensorfuse.functions.csv_fields import is_blank, parse_field, split_fields
+from sensorfuse.functions.csv_fields import NUMBER_TYPES, is_blank, split_fields, type_width
 from sensorfuse.functions.predicates import any_of
 from sensorfuse.schema import READING_COLUMNS, READING_SCHEMA
 from sensorfuse.sources.csv_files import FILE, REJECTED, check_files, holds_reading, typed_fields
 from sensorfuse.sources.folders import Location
-from sensorfuse.sources.scratch import cached, materialize, write_and_read
-
-log = logging.getLogger(__name__)
+from sensorfuse.sources.reports import write_report
+from sensorfuse.sources.scratch import cached, materialize, small_frame, write_and_read
 
 ACCEPTED = "accepted"
 IGNORED = "ignored"
 BAD = "bad"
 
-# The types that a column may be inferred to have, narrowest first; text that fits none is a string.
-_NUMBER_TYPES = (IntegerType(), LongType(), DoubleType())
-
 
 @dataclass(frozen=True)
 class Validation:
@@ -69,7 +64,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def quarantine(lines: DataFrame, destination: str) -> Validation:
-    """Write good readings to ``readings/sensor=...`` and bad lines to ``quarantine``, below a new folder."""
+    """Write good readings to ``readings/sensor=...`` and bad lines to ``quarantine``, below a new folder.
+
+    The report's ``counts`` has the number of lines with each outcome.
+    """
     folder = Location(lines.sparkSession, destination)
     outcome = F.col("outcome")
     with cached(classify_lines(lines)) as classified:
@@ -78,7 +76,7 @@ def quarantine(lines: DataFrame, destination: str) -> Validation:
         bad = classified.where(outcome == BAD).select(*FILE, "line_no", "reason", "line_text")
         bad_lines = write_and_read(bad, folder / "quarantine")
         counts = dict.fromkeys((ACCEPTED, IGNORED, BAD), 0) | dict(classified.groupBy("outcome").count().collect())
-    log.info("lines by outcome: %s", counts)
+    write_report(folder, counts=small_frame(lines.sparkSession, counts.items(), "outcome string, n_lines bigint"))
     return Validation(bad_lines, counts)
 
 
@@ -86,20 +84,16 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     """For each field of each file's first line, the narrowest type that fits all values below it."""
     line, field = F.col("line_text"), F.col("field")
     headers = materialize(lines.groupBy(*FILE).agg(F.min_by(line, "line_no").alias("line_text")))
-    width = F.coalesce(
-        *(F.when(parse_field(field, kind).isNotNull(), index) for index, kind in enumerate(_NUMBER_TYPES)),
-        F.lit(len(_NUMBER_TYPES)),
-    )
     found = (
         lines.where(~is_blank(line))
         .join(headers, headers.columns, "left_anti")
         .select(*FILE, F.posexplode(split_fields(line)).alias("position", "field"))
         .where(field != "")
         .groupBy(*FILE, "position")
-        .agg(F.max(width).alias("width"), F.count("*").alias("filled_rows"))
+        .agg(F.max(type_width(field)).alias("width"), F.count("*").alias("filled_rows"))
     )
     columns = headers.select(*FILE, F.posexplode(split_fields(line)).alias("position", "field"))
-    type_names = F.lit([kind.simpleString() for kind in _NUMBER_TYPES])
+    type_names = F.lit([kind.simpleString() for kind in NUMBER_TYPES])
     return columns.join(found, [*FILE, "position"], "left").select(
         *FILE,
         (F.col("position") + 1).alias("column_no"),

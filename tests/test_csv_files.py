@@ -12,6 +12,7 @@ from sensorfuse.functions.csv_fields import split_fields
 from sensorfuse.schema import CSV_HEADER, READING_SCHEMA, SENSORS
 from sensorfuse.sources import conversion, csv_files, validation
 from sensorfuse.sources.ingest import ingest_new_files, read_ledger, read_loaded, summarize_recordings
+from sensorfuse.sources.reports import read_report
 from sensorfuse.sources.scratch import small_frame
 from sensorfuse.sources.store import Store
 from sensorfuse.sources.tables import read_sensor
@@ -93,9 +94,8 @@ def test_an_existing_destination_is_refused_before_anything_is_written(spark, so
     assert counters(spark.read.parquet(destinations["gyroscope"])) == [6, 6]
 
 
-@pytest.mark.parametrize(("n_files", "long_file_lines"), [(8, 1_000), (1, 10)], ids=["many files", "one long file"])
-def test_a_folder_gets_the_capped_number_of_files(spark, tmp_path, monkeypatch, n_files, long_file_lines):
-    monkeypatch.setattr(conversion, "LONG_FILE_LINES", long_file_lines)
+@pytest.mark.parametrize("n_files", [8, 1], ids=["many files", "one long file"])
+def test_a_folder_gets_the_capped_number_of_files(spark, tmp_path, n_files):
     for number in range(n_files):
         write_csv(tmp_path / "csv" / f"{number}.csv.gz", [CSV_HEADER, *map(line, range(50))])
     conversion.convert_csv(spark, {"s": str(tmp_path / "csv")}, {"s": str(tmp_path / "out")}, max_files=3)
@@ -103,10 +103,30 @@ def test_a_folder_gets_the_capped_number_of_files(spark, tmp_path, monkeypatch,
     assert spark.read.parquet(str(tmp_path / "out")).count() == 50 * n_files
 
 
-def test_inferred_conversion_keeps_the_header_names_and_can_be_fused(spark, sources, tmp_path):
-    conversion.convert_inferred(spark, sources["gyroscope"], str(tmp_path / "out"))
-    assert spark.read.parquet(str(tmp_path / "out")).dtypes[0] == ("Index", "int")
-    assert counters(read_sensor(spark, str(tmp_path / "out"))) == [6]
+def test_inferred_conversion_takes_the_narrowest_types_and_can_be_fused(spark, sources, destinations, tmp_path):
+    write_csv(Path(sources["gyroscope"]) / "wide.csv", [CSV_HEADER, "+6,4294967296,n/a,1,NaN,9.50,a,m,,walk,surplus"])
+    write_csv(tmp_path / "unusable" / "lower.csv", [CSV_HEADER.lower(), line(1)])
+    sources, destinations = sources | {"other": str(tmp_path / "unusable")}, destinations | {"other": str(tmp_path / "o")}
+    described = conversion.describe_converted(conversion.convert_inferred(spark, sources, destinations), destinations)
+    kinds = ["int", "bigint", "string", *["double"] * 3, *["string"] * 4]
+    filled, distinct = [2] * 8 + [1, 2], [1, 2, 2, 2, 2, 1, 1, 1, 1, 1]
+    expected = zip(range(1, 11), CSV_HEADER.split(","), kinds, [2] * 10, filled, distinct)
+    assert_same_rows(described.where("sensor != 'accelerometer'"), [("gyroscope", *row) for row in expected])
+    assert counters(read_sensor(spark, destinations["accelerometer"])) == [1, 2, 2, 3]
+
+
+def test_a_byte_order_mark_is_not_the_header_and_a_long_file_is_loaded_by_many_tasks(spark, tmp_path):
+    write_csv(tmp_path / "csv" / "marked.csv.gz", ["\ufeff" + CSV_HEADER, line(-1)])
+    write_csv(tmp_path / "csv" / "long file.csv.gz", [CSV_HEADER, *map(line, range(400))])
+    sources, batch, stream = {"s": str(tmp_path / "csv")}, *(Store(spark, str(tmp_path / name)) for name in "bs")
+    ingest_new_files(batch, sources)
+    start_csv_ingest(sources, stream).awaitTermination()
+    for convert in (conversion.convert_csv, conversion.convert_inferred):
+        convert(spark, sources, {"s": str(tmp_path / convert.__name__)})
+        assert counters(read_sensor(spark, str(tmp_path / convert.__name__))) == list(range(400))
+    for store in (batch, stream):
+        assert_same_rows(ledger_of(store), [("marked.csv.gz", "rejected", 2, 0), ("long%20file.csv.gz", "loaded", 401, 400)])
+        assert len(read_loaded(store.latest(), ["s"]).inputFiles()) == spark.sparkContext.defaultParallelism
 
 
 def test_files_read_in_splits_keep_their_line_numbers_and_verdicts(spark, tmp_path):
@@ -127,6 +147,7 @@ def test_quarantine_accounts_for_every_line(spark, sources, tmp_path):
     lines = csv_files.number_lines(csv_files.read_lines(spark, sources))
     result = validation.quarantine(lines, str(tmp_path / "checked"))
     assert result.counts == {"accepted": 5, "ignored": 6, "bad": 5}
+    assert dict(read_report(spark, str(tmp_path / "checked"), "counts").collect()) == result.counts
     assert_same_rows(
         result.bad_lines.select("line_no", "reason"),
         [(1, "bad_header"), (2, "bad_header"), (3, "bad_header"), (2, "field_count"), (3, "bad_axis")],
