@@ -6,6 +6,9 @@ stops leaves the previous state readable. A store has one writer at a time.
 
 A table is made of numbered parts. A table that is appended to gains one part per commit. A keyed table
 has one part per bucket, and a commit rewrites only the buckets in which something changes.
+
+A writer removes the parts that it wrote itself once none of the last few commits names them. Parts written by an
+earlier process are left alone.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -25,6 +29,8 @@ from sensorfuse.sources.scratch import cached, small_frame, write_and_read
 
 BucketKey = Sequence[Column | str]
 
+KEPT_COMMITS = 4
+
 
 class Snapshot:
     """The tables of a store as one commit left them."""
@@ -46,6 +52,14 @@ class Snapshot:
     def has(self, table: str) -> bool:
         return table in self._manifest["tables"]
 
+    def parts(self, table: str) -> list[int]:
+        """The numbers of a table's parts, ascending."""
+        return sorted(map(int, self._manifest["tables"][table]["parts"])) if self.has(table) else []
+
+    def folders(self) -> set[str]:
+        """The folders of all parts, below the store's root."""
+        return {folder for entry in self._manifest["tables"].values() for folder in entry["parts"].values()}
+
     def read(self, table: str, parts: Iterable[int] | None = None, empty: StructType | None = None) -> DataFrame:
         """A table, or some of its parts. One that doesn't exist yet has no rows and the schema ``empty``."""
         spark = self._root.spark
@@ -76,21 +90,23 @@ class Commit(Snapshot):
         self._name = f"data/{self.version}-{uuid.uuid4().hex[:8]}"
         self.folder = OwnFolder.create(self._root / self._name)
         self.changed = False
+        self.written: set[str] = set()
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add the rows as the part numbered like this commit, and return them as stored."""
         stored = write_and_read(rows, self.folder / table)
-        self._parts(table, rows.schema)[str(self.version)] = f"{self._name}/{table}"
+        self._name_part(self._parts(table, rows.schema), self.version, table)
         return stored
 
-    def compact(self, table: str, most_parts: int) -> None:
-        """Rewrite an appended table as this commit's part, if it has come to more than ``most_parts``."""
-        rows = self.read(table)
+    def merge_last(self, table: str, commits: int, order: str) -> None:
+        """Rewrite what the last so many commits appended as this commit's part, with files in disjoint ranges."""
+        merged = [part for part in self.parts(table) if part > self.version - commits]
+        rows = self.read(table, merged)
+        rows.orderBy(order).write.parquet((self.folder / f"{table}-merged").path)
         parts = self._parts(table, rows.schema)
-        if len(parts) > most_parts:
-            rows.write.parquet((self.folder / f"{table}-whole").path)
-            parts.clear()
-            parts[str(self.version)] = f"{self._name}/{table}-whole"
+        for part in merged:
+            del parts[str(part)]
+        self._name_part(parts, self.version, f"{table}-merged")
 
     def replace(self, table: str, rows: DataFrame, key: BucketKey, buckets: Iterable[int] | None = None) -> None:
         """Make the rows the new content of some buckets of a keyed table, by default of all."""
@@ -104,7 +120,8 @@ class Commit(Snapshot):
             raise ValueError(f"rows for {table!r} lie outside the buckets being replaced")
         for bucket in replaced - written:
             parts.pop(bucket, None)
-        parts.update({bucket: f"{self._name}/{table}/bucket={bucket}" for bucket in written})
+        for bucket in written:
+            self._name_part(parts, bucket, f"{table}/bucket={bucket}")
 
     def fold(self, table: str, changes: DataFrame, key: BucketKey, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Replace each bucket that the changes fall in by ``merge`` of its rows and theirs together."""
@@ -113,16 +130,25 @@ class Commit(Snapshot):
             stored = self.read(table, buckets, empty=changes.schema)
             self.replace(table, merge(stored.unionByName(changes)), key, buckets)
 
+    def _name_part(self, parts: dict[str, str], number: int | str, folder: str) -> None:
+        parts[str(number)] = f"{self._name}/{folder}"
+        self.written.add(parts[str(number)])
+
     def _parts(self, table: str, schema: StructType) -> dict[str, str]:
         self.changed = True
         return self._manifest["tables"].setdefault(table, {"schema": schema.jsonValue(), "parts": {}})["parts"]
 
 
 class Store:
-    """A folder of tables. ``buckets`` is fixed by the first commit; choose it for about 1 GB per bucket."""
+    """A folder of tables. ``buckets`` is fixed by the first commit; choose it for about 1 GB per bucket.
+
+    A snapshot stays readable while it is one of the last ``kept_commits``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None, kept_commits: int = KEPT_COMMITS) -> None:
         self.root = Location(spark, path)
+        self._own_parts: set[str] = set()
+        self._kept: deque[set[str]] = deque(maxlen=max(kept_commits, 1))
         buckets = buckets or spark.sparkContext.defaultParallelism
         self._known = Snapshot(self.root, {"version": 0, "last_batch": -1, "buckets": buckets, "tables": {}})
 
@@ -152,6 +178,7 @@ class Store:
             raise
         if commit.changed or batch_id is not None:
             self._publish(commit, batch_id)
+            self._reclaim(commit)
         else:
             commit.folder.remove()
 
@@ -162,5 +189,12 @@ class Store:
         (self.root / "commits").make()
         draft.move_to(self._manifest_file(commit.version))
 
+    def _reclaim(self, commit: Commit) -> None:
+        self._own_parts |= commit.written
+        self._kept.append(commit.folders())
+        for part in self._own_parts.difference(*self._kept):
+            OwnFolder(self.root.spark, (self.root / part).path).remove()
+            self._own_parts.remove(part)
+
     def _manifest_file(self, version: int) -> Location:
         return self.root / f"commits/{version:010d}.json"

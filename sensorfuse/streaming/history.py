@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,34 +12,50 @@ from pyspark.sql import functions as F
 from sensorfuse.functions.predicates import all_of
 from sensorfuse.sources.store import Commit
 
-# Every batch reads the whole index, so that is kept to a few folders.
-MOST_INDEX_PARTS = 32
+# Up to this many zones are named in the scan's filter, where they skip whole files and pages. More are joined.
+MOST_NAMED_ZONES = 64
+
+# Every so many commits the last so many are merged, then as many of those, and so on.
+MERGED_PARTS = 8
+
+
+def _in_zones(rows: DataFrame, zones: DataFrame, named: list[int]) -> DataFrame:
+    if len(named) > MOST_NAMED_ZONES:
+        return rows.join(zones.select("_zone"), "_zone", "left_semi")
+    return rows.where(F.col("_zone").isin(named))
 
 
 @dataclass(frozen=True)
 class History:
-    """An appended table with a small index of the zones that each commit wrote to.
+    """An appended table, sorted by zone, with a small index of the zones that each commit wrote to.
 
-    Rows that can match must lie in the same ``zone``. A batch then reads only the commits that share a
-    zone with it, which for live data are the last few, however long the stream has run.
+    Rows that can match must lie in the same ``zone``. A batch opens only the parts that share a zone with it and takes
+    only those zones from them, so a few late rows cost little however long the stream has run. Merging keeps the number
+    of parts, and how often a row is rewritten, logarithmic in the number of batches.
     """
 
     table: str
     zone: Sequence[Column | str]
 
     def add(self, commit: Commit, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Store the rows, and return them as stored and the earlier rows that may match them."""
-        index, version = f"{self.table}_zones", commit.version
+        """Store the rows, and return them as stored and the earlier rows of their zones."""
+        index, parts = f"{self.table}_zones", commit.parts(self.table)
         earlier_zones = commit.read(index) if commit.has(index) else None
-        stored = commit.append(self.table, rows)
-        zones = stored.select(F.xxhash64(*self.zone).alias("zone"), F.lit(version).alias("version")).distinct()
-        zones = commit.append(index, zones)
-        versions = []
+        stored = commit.append(self.table, rows.withColumn("_zone", F.xxhash64(*self.zone)).sortWithinPartitions("_zone"))
+        zones = commit.append(index, stored.select("_zone", F.lit(commit.version).alias("version")).distinct())
+        earlier = commit.read(self.table, [])
         if earlier_zones is not None:
-            shared = earlier_zones.join(zones, "zone", "left_semi").select("version").distinct()
-            versions = [row.version for row in shared.collect()]
-        commit.compact(index, MOST_INDEX_PARTS)
-        return stored, commit.read(self.table, versions)
+            named = [row["_zone"] for row in zones.limit(MOST_NAMED_ZONES + 1).collect()]
+            versions = _in_zones(earlier_zones, zones, named).select("version").distinct().collect()
+            # A merged part bears the number of its last commit.
+            earlier = _in_zones(commit.read(self.table, {parts[bisect_left(parts, row[0])] for row in versions}), zones, named)
+        span = 1
+        while commit.version % (span * MERGED_PARTS) == 0:
+            span *= MERGED_PARTS
+        if span > 1:
+            for table in (self.table, index):
+                commit.merge_last(table, span, "_zone")
+        return stored.drop("_zone"), earlier.drop("_zone")
 
     def first_seen(self, commit: Commit, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Store the rows, and return once each those whose ``identity`` is new; null equals null."""

@@ -17,7 +17,7 @@ from sensorfuse.operators.forest import Forest
 from sensorfuse.operators.fusion import fuse
 from sensorfuse.operators.labels import learn_class_names
 from sensorfuse.operators.learning import fit_forest
-from sensorfuse.operators.sampling import split_sides, stable_side
+from sensorfuse.operators.sampling import TEST, TRAIN, split_sides, stable_side
 from sensorfuse.operators.training import count_right
 from sensorfuse.schema import AXES
 from sensorfuse.settings import LIGHT_FOREST, ForestSettings
@@ -28,10 +28,7 @@ from sensorfuse.streaming.runner import start_stream
 
 EXAMPLES = "examples"
 REFITS = "refits"
-
-# Refitting only after the training side has grown by this factor keeps all fits together within a
-# constant multiple of the last one.
-REFIT_GROWTH = 1.5
+SIDE_COUNTS = "side_counts"
 
 _REFIT_SCHEMA = (
     "refit_no int, train_rows bigint, holdout_rows bigint, candidate_accuracy double, previous_accuracy double, "
@@ -60,18 +57,27 @@ def start_model_refresh(
     store: Store,
     every: str | None = None,
     settings: ForestSettings = LIGHT_FOREST,
-    growth: float = REFIT_GROWTH,
+    growth: float = 1.0,
 ) -> StreamingQuery:
-    """Collect ``EXAMPLES``, refit whenever they have grown enough, and record each decision in ``REFITS``."""
+    """Collect ``EXAMPLES``, refit after every batch that adds training rows, and record each decision in ``REFITS``.
+
+    With a ``growth`` above 1, a refit waits until the training side has grown by that factor. That saves fits, but the
+    newest rows may then wait indefinitely.
+    """
     spark = store.root.spark
 
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("side").agg(F.sum("count").alias("count"))
+
     def refresh(batch: DataFrame, commit: Commit) -> None:
-        commit.append(EXAMPLES, new_pairs(batch, commit, fuse).withColumn("side", stable_side(seed=settings.seed)))
-        train, holdout = split_sides(commit.read(EXAMPLES))
-        train_rows, holdout_rows, last = train.count(), holdout.count(), _last_refit(commit)
-        if not train_rows or not holdout_rows or (last and train_rows < growth * last.train_rows):
+        added = commit.append(EXAMPLES, new_pairs(batch, commit, fuse).withColumn("side", stable_side(seed=settings.seed)))
+        commit.fold(SIDE_COUNTS, added.groupBy("side").count(), ["side"], add_up)
+        counts, last = dict(commit.read(SIDE_COUNTS).collect()), _last_refit(commit)
+        train_rows, holdout_rows = counts.get(TRAIN, 0), counts.get(TEST, 0)
+        if not train_rows or not holdout_rows or (last and train_rows < max(growth * last.train_rows, last.train_rows + 1)):
             return
 
+        train, holdout = split_sides(commit.read(EXAMPLES))
         candidate = fit_forest(train, learn_class_names(train), settings)
         accuracy = count_right(candidate, holdout) / holdout_rows
         previous = count_right(Forest.load(spark, last.serving_path), holdout) / holdout_rows if last else None

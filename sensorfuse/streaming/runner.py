@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from sensorfuse.sources.scratch import scratch_scope
 from sensorfuse.sources.store import Commit, Store
 
 
@@ -17,12 +18,12 @@ def start_stream(
 
     The stream runs ``every`` so often, such as '5 minutes', or else stops once it has caught up. Its
     checkpoint lies in the store, so starting it again on the same store resumes it. A batch that Spark
-    replays after a stop is skipped if its commit had been published.
+    replays after a stop is skipped if its commit had been published. Scratch tables last for one batch.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.latest().last_batch:
-            with store.commit(batch_id) as commit:
+            with scratch_scope(), store.commit(batch_id) as commit:
                 apply(batch, commit)
 
     writer = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", (store.root / "checkpoint").path)

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from sensorfuse.concurrency import run_concurrently
 from sensorfuse.plans import fusion_sql, sensor_store_sql
 from sensorfuse.plans.sensor_store import SensorStore
 from sensorfuse.sources import scratch
@@ -19,6 +20,25 @@ def ids(rows) -> list[int]:
     return sorted(row.id for row in rows.collect())
 
 
+def test_a_writer_reclaims_its_own_replaced_parts_and_no_others(spark, tmp_path):
+    earlier, later = (Store(spark, str(tmp_path), buckets=1, kept_commits=2) for _ in range(2))
+    snapshots = []
+    for number, store in enumerate([earlier, later, later, later, later]):
+        with store.commit() as commit:
+            commit.replace("t", spark.range(number, number + 1), ["id"])
+        snapshots.append(store.latest())
+    assert sorted(folder.parts[-3][0] for folder in tmp_path.glob("data/*/t/bucket=0")) == ["1", "4", "5"]
+    assert [ids(snapshot.read("t")) for snapshot in snapshots[-2:]] == [[3], [4]]
+
+
+def test_scratch_folders_go_with_their_scope_even_from_other_threads(spark):
+    lasting = scratch.scratch_folder(spark)
+    with scratch.scratch_scope():
+        folders = run_concurrently(spark, lambda _: scratch.scratch_folder(spark), range(2))
+        assert all(folder.exists() for folder in folders)
+    assert lasting.exists() and not any(folder.exists() for folder in folders)
+
+
 def test_tables_change_together_or_not_at_all(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with store.commit() as commit:

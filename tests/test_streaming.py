@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from sensorfuse.plans import fusion_sql, scoring_sql, sensor_store_sql
 from sensorfuse.plans.scoring import read_stored_forest
 from sensorfuse.settings import ForestSettings
+from sensorfuse.sources.folders import Location
 from sensorfuse.sources.store import Store
 from sensorfuse.sources.tables import read_table
 from sensorfuse.streaming import model_refresh, monitors, pairing, uploads
 from sensorfuse.streaming.history import History
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
+from tests.event_log import events_logged, read_costs
 from tests.failures import StoppingStore
 from tests.made_up import INF, NAN, START, awkward_tables, reading, separable_sensors, write_table
 
@@ -133,18 +135,30 @@ def test_redelivered_entries_count_once_on_their_utc_day(run_with_stops):
     )
 
 
-@pytest.mark.parametrize("most_index_parts", [2, 32])
-def test_a_batch_reads_only_the_commits_that_share_a_zone_with_it(spark, tmp_path, monkeypatch, most_index_parts):
-    monkeypatch.setattr("sensorfuse.streaming.history.MOST_INDEX_PARTS", most_index_parts)
-    store, history = Store(spark, str(tmp_path)), History("seen", [F.floor(F.col("id") / 10)])
-    for start in (0, 10, 20):
+@pytest.mark.parametrize("most_named_zones", [0, 64])
+def test_late_rows_bring_back_only_their_zones_from_a_merged_history(spark, tmp_path, monkeypatch, most_named_zones):
+    monkeypatch.setattr("sensorfuse.streaming.history.MOST_NAMED_ZONES", most_named_zones)
+    monkeypatch.setattr("sensorfuse.streaming.history.MERGED_PARTS", 2)
+    store, history = Store(spark, str(tmp_path), kept_commits=1), History("seen", [F.floor(F.col("id") / 10)])
+    for start in (0, 100, 200, 300):
         with store.commit() as commit:
-            history.add(commit, spark.range(start, start + 2))
+            history.add(commit, spark.range(start, start + 100))
     with store.commit() as commit:
-        _, earlier = history.add(commit, spark.range(15, 16))
-        assert sorted(row.id for row in earlier.collect()) == [10, 11]
-    folders = {file.rpartition("/")[0] for file in store.read("seen_zones").inputFiles()}
-    assert len(folders) == min(4, most_index_parts)
+        _, earlier = history.add(commit, spark.range(115, 116))
+        assert sorted(row.id for row in earlier.collect()) == list(range(110, 120))
+    assert store.latest().parts("seen") == [4, 5] and store.read("seen").count() == 401
+    assert len({file.parent for file in tmp_path.glob("data/*/seen*/*.parquet")}) == 4
+
+
+def test_a_late_row_reads_a_small_part_of_a_large_history(spark, tmp_path):
+    store, history = Store(spark, str(tmp_path / "store")), History("seen", [F.floor(F.col("id") / 1_000)])
+    with store.commit() as commit:
+        history.add(commit, spark.range(0, 400_000, 1, 2))
+    logs = Location(spark, str(tmp_path))
+    (logs / "events").make()
+    with events_logged(logs / "events", "late"), store.commit() as commit:
+        assert history.add(commit, spark.range(5, 6))[1].count() == 1_000
+    assert read_costs(logs / "events").rows_read < 100_000
 
 
 def test_a_refitted_forest_serves_only_if_it_is_better(spark, empty_study, tmp_path):
@@ -161,12 +175,12 @@ def test_a_refitted_forest_serves_only_if_it_is_better(spark, empty_study, tmp_p
     assert model_refresh.serving_forest(store) is None
     deliver(slice(0, 200), depth=0)
     deliver(slice(200, 600), depth=5)
-    deliver(slice(600, 620), depth=5)
+    deliver(slice(600, 620), depth=0)
     deliver(slice(620, 1_500), depth=0)
 
     refits = sorted(model_refresh.read_refits(store.latest()).collect())
     decisions = [(row.refit_no, row.promoted, row.serving_refit_no) for row in refits]
-    assert decisions == [(1, True, 1), (2, True, 2), (3, False, 2)]
-    assert refits[2].train_rows + refits[2].holdout_rows == 1_500
+    assert decisions == [(1, True, 1), (2, True, 2), (3, False, 2), (4, False, 2)]
+    assert [row.train_rows + row.holdout_rows for row in refits] == [200, 600, 620, 1_500]
     assert refits[2].previous_accuracy > 0.9 > refits[2].candidate_accuracy
     assert model_refresh.serving_forest(store).nodes.count() > 5
