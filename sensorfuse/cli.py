@@ -8,9 +8,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from sensorfuse.operators.fusion import fuse, preview
 from sensorfuse.plans.workflow import run_workflow
-from sensorfuse.settings import IMPURITIES, METRICS, TRAIN_SHARE, TRIAL_FRACTION, ForestSettings, TuningSettings
+from sensorfuse.settings import (
+    IMPURITIES,
+    METRICS,
+    PREVIEW_ROWS,
+    TRAIN_SHARE,
+    TRIAL_FRACTION,
+    ForestSettings,
+    TuningSettings,
+)
 from sensorfuse.sources.conversion import MAX_FILES
+from sensorfuse.sources.reports import read_report
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -23,10 +33,15 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--convert-from", nargs=2, metavar=("ACCEL_CSV", "GYRO_CSV"), help="first make both folders from these files"
     )
+    parser.add_argument("--infer-types", action="store_true", help="convert with the types that the values suggest")
     parser.add_argument("--max-files", type=int, default=MAX_FILES, help="most Parquet files per converted folder")
     parser.add_argument("--fraction", type=float, default=TRIAL_FRACTION, help="share of the fused rows to use")
     parser.add_argument("--train-share", type=float, default=TRAIN_SHARE, help="share of those to train on")
     parser.add_argument("--seed", type=int, default=forest.seed, help="seed of the sample, the split and the forest")
+    parser.add_argument(
+        "--max-fit-rows", type=int, default=forest.max_fit_rows, help="most rows that a forest is fitted on"
+    )
+    parser.add_argument("--output", metavar="FOLDER", help="write the report here instead of the checkpoint folder")
     parser.add_argument("--save-forest", metavar="FOLDER", help="write the fitted forest to this new folder")
 
     fixed = parser.add_argument_group("fixed forest")
@@ -47,25 +62,34 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the workflow, with its reports in the log and its summary on standard output."""
+    """Run the workflow, and show its counts, previews, metrics and settings on standard output."""
     options = _parser().parse_args(arguments)
-    settings = ForestSettings(options.impurity, options.max_depth, options.num_trees, options.max_bins, options.seed)
+    fixed = (options.impurity, options.max_depth, options.num_trees, options.max_bins, options.seed)
+    settings = ForestSettings(*fixed, max_fit_rows=options.max_fit_rows)
     grid = (options.grid_bins, options.grid_depth, options.grid_trees, options.grid_impurity)
     tuning = TuningSettings(*map(tuple, grid), options.folds, options.metric) if options.tune else None
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("sensorfuse").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("sensorfuse").getOrCreate()
     run = run_workflow(
-        SparkSession.builder.appName("sensorfuse").getOrCreate(),
+        spark,
         options.accel,
         options.gyro,
         convert_from=options.convert_from,
+        infer_types=options.infer_types,
         max_files=options.max_files,
         fraction=options.fraction,
         train_share=options.train_share,
         settings=settings,
         tuning=tuning,
+        output_dir=options.output,
     )
     if options.save_forest:
         run.training.forest.save(options.save_forest)
+    preview(fuse(run.accel, run.gyro)).show(PREVIEW_ROWS)
+    read_report(spark, run.output_dir, "preview").show(PREVIEW_ROWS)
+    if tuning:
+        read_report(spark, run.output_dir, "candidates").show(len(run.training.candidates))
+    read_report(spark, run.output_dir, "summary").show(truncate=False, vertical=True)
     run.summary().show()

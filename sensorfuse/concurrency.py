@@ -15,8 +15,7 @@ Result = TypeVar("Result")
 
 
 def usable_cores(spark: SparkSession) -> int:
-    """The cores to plan for: the cluster's, unless the session sets its own default parallelism."""
-    return int(spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) or spark.sparkContext.defaultParallelism)
+    return spark.sparkContext.defaultParallelism
 
 
 def run_concurrently(

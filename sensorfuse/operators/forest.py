@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorfuse.functions.values import array_sum
 from sensorfuse.operators.labels import class_name, collect_classes, names_array
-from sensorfuse.operators.tree_walks import BROADCAST_BYTES, BroadcastWalker, Cut, JoinWalker, walker_for
+from sensorfuse.operators.tree_walks import BROADCAST_BYTES, BroadcastWalker, GroupWalker, walker_for
 from sensorfuse.schema import FEATURES, require_columns
 from sensorfuse.sources.folders import Location
 from sensorfuse.sources.scratch import small_frame
@@ -32,11 +34,13 @@ class Forest:
     ``nodes`` has ``NODE_COLUMNS``, ``is_root`` and ``class_shares``: the part of its tree's vote that a
     node gives to each of ``class_names``. A fitted forest also has each split's ``impurity_decrease``.
     Scoring reads ``is_root`` and not the depths, which take two sorts to work out for a fitted forest.
+    ``fit`` records how it came about: its ``settings``, its ``fitted_rows`` and the learners of its ``groves``.
     """
 
     nodes: DataFrame
     class_names: tuple[str, ...]
     features: tuple[str, ...] = FEATURES
+    fit: dict = field(default_factory=dict)
     broadcast_bytes: int = BROADCAST_BYTES
 
     @classmethod
@@ -56,21 +60,29 @@ class Forest:
         folder = Location(spark, path)
         description = json.loads((folder / "forest.json").read_text())
         nodes = spark.read.parquet((folder / "nodes").path)
-        return cls(nodes, tuple(description["class_names"]), tuple(description["features"]))
+        return cls(nodes, tuple(description["class_names"]), tuple(description["features"]), description.get("fit", {}))
 
     def save(self, path: str) -> None:
         """Write the forest to a new folder. The description goes last, so half a forest never loads."""
         folder = Location(self.nodes.sparkSession, path)
         self.nodes.write.parquet((folder / "nodes").path)
-        (folder / "forest.json").write_text(json.dumps({"class_names": self.class_names, "features": self.features}))
+        description = {"class_names": self.class_names, "features": self.features, "fit": self.fit}
+        (folder / "forest.json").write_text(json.dumps(description))
 
     @cached_property
-    def _walker(self) -> BroadcastWalker | JoinWalker:
+    def _walker(self) -> BroadcastWalker | GroupWalker:
         return walker_for(self.nodes, self.features, len(self.class_names), self.broadcast_bytes)
 
-    def with_votes(self, rows: DataFrame, name: str = "class_votes", cut: Cut = Cut()) -> DataFrame:
-        """Add an array with the votes for each of ``class_names``, from the whole forest or a ``cut``."""
-        return self._walker.with_votes(rows, name, cut)
+    @contextmanager
+    def on_executors(self) -> Iterator[Forest]:
+        """This forest, for rows that are computed within the block; its broadcast is freed afterwards."""
+        forest = replace(self)
+        with closing(forest._walker):
+            yield forest
+
+    def with_votes(self, rows: DataFrame, name: str = "class_votes") -> DataFrame:
+        """Add an array with the votes for each of ``class_names``."""
+        return self._walker.with_votes(rows, name)
 
     def at_leaves(self, rows: DataFrame) -> DataFrame:
         """One row for each row and tree that reaches a leaf, with that leaf's ``node_id`` added."""

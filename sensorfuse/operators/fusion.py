@@ -1,8 +1,8 @@
 """Pair accelerometer and gyroscope readings by key, and reconcile their labels.
 
 Keys repeat, and m readings of a key meet n partners in m * n pairs. Jobs that need the six axes
-together join the readings and leave hot keys to adaptive skew splitting. Jobs that only count pairs,
-or look at one axis at a time, count each side first and multiply, so they never form the pairs.
+together join the readings, with hot keys spread over many tasks. Jobs that only count pairs, or look at
+one axis at a time, count each side first and multiply, so they never form the pairs.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorfuse.functions.predicates import all_finite, all_numbers, all_present, is_labelled
-from sensorfuse.operators.cleaning import clean_readings, is_accel, is_gyro, stack_sensors
+from sensorfuse.operators.cleaning import clean_readings, drop_clocks, is_accel, is_gyro, stack_sensors
+from sensorfuse.operators.hot_keys import find_hot_keys, join_spread
 from sensorfuse.schema import (
     ACCELEROMETER,
     AXES,
@@ -30,6 +31,9 @@ from sensorfuse.sources.scratch import materialize
 JOINED_VIEW = "joined_readings"
 FUSED_VIEW = "fused_readings"
 
+# Copies of a row are numbered this many at a time, so that no array grows with their number.
+COPY_BLOCK = 1 << 16
+
 
 def suffix_columns(readings: DataFrame, sensor: str) -> DataFrame:
     """The reading key, then every other column with the sensor's suffix."""
@@ -40,7 +44,8 @@ def suffix_columns(readings: DataFrame, sensor: str) -> DataFrame:
 
 def join_sensors(accel: DataFrame, gyro: DataFrame) -> DataFrame:
     """Every pair of readings with the same key. A key with a null matches nothing."""
-    return suffix_columns(accel, ACCELEROMETER).join(suffix_columns(gyro, GYROSCOPE), list(READING_KEY))
+    sides = suffix_columns(accel, ACCELEROMETER), suffix_columns(gyro, GYROSCOPE)
+    return join_spread(*sides, READING_KEY, find_hot_keys(READING_KEY, *sides))
 
 
 def reconcile_labels(pairs: DataFrame) -> DataFrame:
@@ -64,6 +69,24 @@ def fuse(accel: DataFrame, gyro: DataFrame, marker: str = UNLABELLED) -> DataFra
     return join_clean(accel, gyro, marker).where("labels_agree")
 
 
+def _with_content_ids(readings: DataFrame) -> DataFrame:
+    """Add a ``row_id`` made of the row's values and its number among its copies, however the rows are stored."""
+    counted, last = readings.groupBy(*readings.columns).count(), F.col("count") - 1
+    blocks = counted.withColumn("_from", F.explode(F.sequence(F.lit(0), last, F.lit(COPY_BLOCK))))
+    copies = blocks.withColumn("_copy", F.explode(F.sequence("_from", F.least(last, F.col("_from") + COPY_BLOCK - 1))))
+    return copies.select(*readings.columns, F.xxhash64(*readings.columns, "_copy").alias("row_id"))
+
+
+def fuse_identified(accel: DataFrame, gyro: DataFrame, marker: str = UNLABELLED) -> DataFrame:
+    """The fused rows with what ``pair_id`` needs, for samples and splits that a seed repeats on the same readings."""
+    clean = [drop_clocks(clean_readings(readings, marker)) for readings in (accel, gyro)]
+    sides = (
+        suffix_columns(_with_content_ids(readings), sensor) for readings, sensor in zip(clean, SUFFIXES, strict=True)
+    )
+    pairs = join_spread(*sides, READING_KEY, find_hot_keys(READING_KEY, *clean), [F.col("row_id_a"), F.col("row_id_g")])
+    return reconcile_labels(pairs).where("labels_agree")
+
+
 def drop_incomplete(fused: DataFrame) -> DataFrame:
     """The examples: fused rows without a NaN axis. Infinite axes stay."""
     return fused.where(all_numbers(*FEATURES))
@@ -86,7 +109,7 @@ def scorable_pairs(accel: DataFrame, gyro: DataFrame) -> DataFrame:
 
 
 def pair_id() -> Column:
-    """An id for each pair of readings that were read with row ids. It also tells copies apart."""
+    """An id for each row of ``fuse_identified``. It also tells copies apart."""
     return F.xxhash64("row_id_a", "row_id_g")
 
 
@@ -132,12 +155,11 @@ def total_fused(accel: DataFrame, gyro: DataFrame) -> DataFrame:
 def count_joined(accel: DataFrame, gyro: DataFrame) -> DataFrame:
     """The joined rows as counts: one row per key, ``gt_a`` and ``gt_g``, standing for ``n_rows`` pairs."""
 
-    def counted(readings: DataFrame) -> DataFrame:
-        return clean_readings(readings).groupBy(*READING_KEY, "gt").agg(F.count("*").alias("n"))
+    def counted(readings: DataFrame, sensor: str) -> DataFrame:
+        return suffix_columns(clean_readings(readings).groupBy(*READING_KEY, "gt").agg(F.count("*").alias("n")), sensor)
 
-    return join_sensors(counted(accel), counted(gyro)).select(
-        *READING_KEY, "gt_a", "gt_g", (F.col("n_a") * F.col("n_g")).alias("n_rows")
-    )
+    pairs = counted(accel, ACCELEROMETER).join(counted(gyro, GYROSCOPE), list(READING_KEY))
+    return pairs.select(*READING_KEY, "gt_a", "gt_g", (F.col("n_a") * F.col("n_g")).alias("n_rows"))
 
 
 def feature_values(accel: DataFrame, gyro: DataFrame) -> DataFrame:

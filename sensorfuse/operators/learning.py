@@ -1,41 +1,52 @@
 """Fit random forests with MLlib, and deliver them as node tables.
 
-MLlib sends one histogram per tree node from every partition, so for deep trees each partition costs
-more than its rows do. The rows are therefore kept in few, large partitions. Cores that this leaves idle
-grow further trees instead: the forest is fitted as several groves side by side, on the same bins.
+MLlib sends one histogram per tree node from every partition, so for deep trees each partition costs more than its rows
+do. The rows are therefore kept in few, large partitions. Cores that this leaves idle grow further trees instead: the
+forest is fitted as several groves side by side, on the same bins.
+
+Bins, partitions, groves and seeds follow from the settings and the rows' values alone. The cluster's size decides only
+how many groves grow at once, so the same rows and seed give the same forest anywhere.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import replace
+import sys
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorfuse.concurrency import run_concurrently, usable_cores
+from sensorfuse.functions.draws import uniform
 from sensorfuse.functions.values import array_sum, literal
 from sensorfuse.operators.forest import Forest
 from sensorfuse.operators.labels import class_index, class_name, names_array
 from sensorfuse.schema import FEATURES
 from sensorfuse.settings import ForestSettings
-from sensorfuse.sources.scratch import cached, scratch_folder, small_frame
+from sensorfuse.sources.scratch import cached, materialize, scratch_folder, small_frame
 
-# A fit takes another core for every ROWS_PER_TASK rows. Once all are in use, tasks grow up to a limit.
 ROWS_PER_TASK = 200_000
-MOST_ROWS_PER_TASK = 5_000_000
 
-# A grove of fewer rows times trees is not worth the jobs that it starts.
-SMALLEST_GROVE = 50_000
+# Trees deeper than this keep one core busy for long, and are grown in small groves. Each grove starts its own jobs, so
+# shallow trees are grown in large ones.
+SHALLOW_DEPTH = 12
+DEEP_GROVE_TREES, SHALLOW_GROVE_TREES = 5, 50
 
 # Every running fit takes a thread and memory in the submitting process, however large the cluster is.
 MOST_FITS_AT_ONCE = 40
 
-# Cut points are off by at most one part in this many of the rows.
+# A forest's bins are the quantiles of this many of its rows.
+CUT_ROWS = 50_000
+
+# Cut points from a sketch are off by at most one part in this many of the rows.
 CUT_ACCURACY = 5_000
 
 _NODE_SCHEMA = (
@@ -56,79 +67,88 @@ def cut_points(feature: str, bins: int) -> Column:
     return F.percentile_approx(feature, F.expr(f"array({shares})"), CUT_ACCURACY)
 
 
-def partitions_for(spark: SparkSession, n_rows: int, rows_per_task: int | None = None) -> int:
-    wanted = math.ceil(n_rows / (rows_per_task or ROWS_PER_TASK))
-    return max(1, min(wanted, usable_cores(spark)), math.ceil(n_rows / MOST_ROWS_PER_TASK))
+def partitions_for(n_rows: int, rows_per_task: int | None = None) -> int:
+    return max(1, math.ceil(n_rows / (rows_per_task or ROWS_PER_TASK)))
 
 
 def fits_at_once(spark: SparkSession, n_rows: int) -> int:
     """How many fits of this size keep the cluster busy while some are between jobs."""
-    return min(math.ceil(1.75 * usable_cores(spark) / partitions_for(spark, n_rows)), MOST_FITS_AT_ONCE)
+    return min(math.ceil(1.75 * usable_cores(spark) / partitions_for(n_rows)), MOST_FITS_AT_ONCE)
 
 
-def fit_forest(
-    examples: DataFrame,
-    class_names: Sequence[str],
-    settings: ForestSettings = ForestSettings(),
-    features: Sequence[str] = FEATURES,
-    cores: int | None = None,
-) -> Forest:
-    """Fit a forest from ``features`` to ``activity``; without examples it has no trees.
+def rows_to_fit(examples: DataFrame, features: Sequence[str], settings: ForestSettings) -> tuple[DataFrame, int]:
+    """The examples and their number or, of more than ``max_fit_rows``, a stored draw of about that many.
 
-    The examples are read twice, so they should be stored. ``cores`` is how much of the cluster to
-    fill, by default all of it.
+    Equal rows are drawn together, in proportion to their number, so the draw needs no ids.
     """
-    spark = examples.sparkSession
-    n_rows, *cuts = examples.agg(F.count("*"), *(cut_points(name, settings.max_bins) for name in features)).first()
-    if not n_rows:
-        return Forest(small_frame(spark, [], _NODE_SCHEMA), tuple(class_names), tuple(features))
-    cuts = [sorted(set(points)) for points in cuts]
-
-    partitions, cores = partitions_for(spark, n_rows), cores or usable_cores(spark)
-    groves = min(
-        math.ceil(cores / partitions),
-        math.ceil(MOST_FITS_AT_ONCE * cores / usable_cores(spark)),
-        math.ceil(n_rows * settings.num_trees / SMALLEST_GROVE),
-        settings.num_trees,
-    )
-    first_trees = [settings.num_trees * grove // groves for grove in range(groves + 1)]
-
-    with cached(_learner_input(examples, class_names, features, cuts, partitions)) as rows:
-
-        def grow(grove: int) -> DataFrame:
-            first, end = first_trees[grove], first_trees[grove + 1]
-            return _saved_nodes(spark, _grove_learner(settings, end - first, grove).fit(rows), first)
-
-        saved = reduce(DataFrame.unionByName, run_concurrently(spark, grow, range(groves)))
-    nodes = _node_table(_with_depths(saved), class_names, features, cuts)
-    return Forest(nodes, tuple(class_names), tuple(features))
-
+    n_rows = examples.count()
+    if n_rows <= settings.max_fit_rows:
+        return examples, n_rows
+    columns = ["activity", *features]
+    luck = uniform(*columns, purpose="fit", seed=settings.seed)
+    kept = F.floor(F.col("count") * (settings.max_fit_rows / n_rows) + luck).cast("int")
+    drawn = examples.groupBy(*columns).count().select(*columns, F.explode(F.array_repeat(F.lit(0), kept)))
+    drawn = materialize(drawn.select(*columns))
+    return drawn, drawn.count()
+
+
+def placed(rows: DataFrame, partitions: int) -> DataFrame:
+    """The rows in partitions and an order that depend on their values alone."""
+    return rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
+
+
+@dataclass(frozen=True)
+class Bins:
+    """Each feature's ascending cut points. A value that equals one lies in the bin below it."""
+
+    class_names: Sequence[str]
+    features: Sequence[str]
+    cuts: list[list[float]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, class_names: Sequence[str], features: Sequence[str], max_bins: int) -> Bins:
+        sample = rows.select(*features).orderBy(F.xxhash64(*features), *features).limit(CUT_ROWS).toArrow()
+        places = np.ceil(np.arange(1, max_bins) / max_bins * sample.num_rows).astype(int) - 1
+        cuts = [np.sort(sample[name].to_numpy())[places].tolist() if sample.num_rows else [] for name in features]
+        highest = math.nextafter(sys.float_info.max, 0)
+        return cls(class_names, features, [sorted({min(cut, highest) for cut in points}) for points in cuts])
+
+    def encode(self, examples: DataFrame, partitions: int | None = None) -> DataFrame:
+        """The class index ``label`` and the bin numbers as ``features``, optionally ``placed``.
+
+        Bins count from 1, because MLlib takes 0 for a value that a sparse vector left out. They also make infinite
+        axes, which it refuses, ordinary members of the outer bins.
+        """
+        names = [f"bin_{number}" for number in range(len(self.features))]
+        splits = [[-math.inf, *(math.nextafter(cut, math.inf) for cut in points), math.inf] for points in self.cuts]
+        binned = Bucketizer(splitsArray=splits, inputCols=list(self.features), outputCols=names).transform(examples)
+        rows = binned.select(class_index(F.col("activity"), self.class_names).alias("label"), *names)
+        classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(self.class_names))}}
+        return (placed(rows, partitions) if partitions else rows).select(
+            F.col("label").alias("label", metadata=classes),
+            array_to_vector(F.array(*(F.col(name) + 1 for name in names))).alias("features"),
+        )
 
-def _learner_input(
-    examples: DataFrame, class_names: Sequence[str], features: Sequence[str], cuts: list[list[float]], partitions: int
-) -> DataFrame:
-    """Class indices and bin numbers, in an order that a retried task reproduces.
 
-    Bins count from 1, because MLlib takes 0 for a value that a sparse vector left out. They also make
-    infinite axes, which it refuses, ordinary members of the outer bins.
-    """
+@dataclass(frozen=True)
+class BinnedExamples:
+    bins: Bins
+    rows: DataFrame | None
+    n_rows: int
 
-    def bin_of(name: str, points: list[float]) -> Column:
-        return 1 + F.array_size(F.filter(literal(points, "array<double>"), lambda point: point < F.col(name)))
 
-    binned = examples.select(
-        class_index(F.col("activity"), class_names).alias("label"),
-        *(bin_of(name, points).alias(name) for name, points in zip(features, cuts, strict=True)),
-    )
-    classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(class_names))}}
-    return (
-        binned.repartition(partitions)
-        .sortWithinPartitions("label", *features)
-        .select(
-            F.col("label").alias("label", metadata=classes),
-            array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
-        )
-    )
+@contextmanager
+def binned_examples(
+    examples: DataFrame, class_names: Sequence[str], settings: ForestSettings, features: Sequence[str]
+) -> Iterator[BinnedExamples]:
+    """The learner's input, kept on the executors during the block. Without examples it has no rows."""
+    rows, n_rows = rows_to_fit(examples, features, settings)
+    bins = Bins.of(rows, class_names, features, settings.max_bins)
+    if not n_rows:
+        yield BinnedExamples(bins, None, 0)
+        return
+    with cached(bins.encode(rows, partitions_for(n_rows))) as encoded:
+        yield BinnedExamples(bins, encoded, n_rows)
 
 
 def classifier(settings: ForestSettings) -> RandomForestClassifier:
@@ -139,16 +159,68 @@ def classifier(settings: ForestSettings) -> RandomForestClassifier:
         numTrees=settings.num_trees,
         maxBins=settings.max_bins,
         featureSubsetStrategy=settings.feature_subset,
-        minWeightFractionPerNode=1 / settings.max_leaves if settings.max_leaves else 0.0,
         seed=settings.seed,
-        cacheNodeIds=True,
+        cacheNodeIds=settings.max_depth > SHALLOW_DEPTH,
     )
 
 
-def _grove_learner(settings: ForestSettings, num_trees: int, grove: int) -> RandomForestClassifier:
-    """The spare bin is for the zeros that MLlib may assume, so that no two real bins are merged."""
-    seed = settings.seed + (grove << 20)
-    return classifier(replace(settings, num_trees=num_trees, max_bins=settings.max_bins + 1, seed=seed))
+@dataclass(frozen=True)
+class Grove:
+    """Some consecutive trees of a forest, as one MLlib fit."""
+
+    first_tree: int
+    settings: ForestSettings
+
+    def fit(self, rows: DataFrame) -> RandomForestClassificationModel:
+        return classifier(self.settings).fit(rows)
+
+    def learner_settings(self) -> dict:
+        """Every parameter of the MLlib learner, by its name there."""
+        return {setting.name: value for setting, value in classifier(self.settings).extractParamMap().items()}
+
+
+def groves_of(settings: ForestSettings) -> list[Grove]:
+    """Each grove has a seed of its own, and a spare bin for the zeros that MLlib may assume, so no two bins merge."""
+    size = DEEP_GROVE_TREES if settings.max_depth > SHALLOW_DEPTH else SHALLOW_GROVE_TREES
+    shared = replace(settings, max_bins=settings.max_bins + 1)
+    return [
+        Grove(
+            first, replace(shared, num_trees=min(size, settings.num_trees - first), seed=settings.seed + (first << 20))
+        )
+        for first in range(0, settings.num_trees, size)
+    ]
+
+
+def fit_forest(
+    examples: DataFrame,
+    class_names: Sequence[str],
+    settings: ForestSettings = ForestSettings(),
+    features: Sequence[str] = FEATURES,
+    at_once: int | None = None,
+) -> Forest:
+    """Fit a forest from ``features`` to ``activity``; without examples it has no trees.
+
+    The examples are read several times, so they should be stored. ``at_once`` is how many groves may grow side by
+    side, by default enough to fill the cluster; it has no effect on the result.
+    """
+    spark, groves = examples.sparkSession, groves_of(settings)
+    with binned_examples(examples, class_names, settings, features) as binned:
+        nodes = small_frame(spark, [], _NODE_SCHEMA)
+        if binned.n_rows:
+
+            def grow(grove: Grove) -> DataFrame:
+                return _saved_nodes(spark, grove.fit(binned.rows), grove.first_tree)
+
+            saved = run_concurrently(spark, grow, groves, at_once or fits_at_once(spark, binned.n_rows))
+            nodes = _node_table(
+                _with_depths(reduce(DataFrame.unionByName, saved)), class_names, features, binned.bins.cuts
+            )
+    fit = {
+        "settings": asdict(settings),
+        "fitted_rows": binned.n_rows,
+        "groves": [grove.learner_settings() for grove in groves],
+    }
+    return Forest(nodes, tuple(class_names), tuple(features), fit)
 
 
 def _saved_nodes(spark: SparkSession, model: RandomForestClassificationModel, first_tree: int) -> DataFrame:

@@ -9,6 +9,7 @@ from sensorfuse.functions.predicates import all_numbers, all_present, any_of
 from sensorfuse.functions.values import sum_where
 from sensorfuse.operators.cleaning import clean_readings, is_accel, is_clean, is_gyro, stack_sensors
 from sensorfuse.operators.fusion import count_joined
+from sensorfuse.operators.hot_keys import find_hot_keys, join_spread
 from sensorfuse.schema import AXES, READING_COLUMNS, READING_KEY, RECORDING, UNLABELLED
 from sensorfuse.sources.scratch import materialize
 
@@ -63,7 +64,7 @@ def survival_funnel(accel: DataFrame, gyro: DataFrame) -> DataFrame:
 def find_unpaired(accel: DataFrame, gyro: DataFrame) -> DataFrame:
     """The clean readings whose key no clean reading of the other sensor has, each with the ``reason``.
 
-    Both summaries are stored, since Spark splits a hot key of a join only if neither side is an aggregate.
+    The reason is settled once per key, so the readings themselves meet only one join, which spreads hot keys.
     """
     readings = stack_sensors(accel, gyro).select("sensor", *READING_KEY, "gt", is_clean().alias("clean"))
     clean, keyed = F.col("clean"), all_present(*READING_KEY)
@@ -88,12 +89,9 @@ def find_unpaired(accel: DataFrame, gyro: DataFrame) -> DataFrame:
         .otherwise("partner_unclean")
     )
     reported = ("sensor", *READING_KEY, "gt")
-    with_key = (
-        readings.where(clean & keyed)
-        .join(lonely_keys, list(READING_KEY))
-        .join(recordings, list(RECORDING))
-        .select(*reported, reason.alias("reason"))
-    )
+    reasons = lonely_keys.join(recordings, list(RECORDING)).select(*READING_KEY, reason.alias("reason"))
+    usable = readings.where(clean & keyed)
+    with_key = join_spread(usable, reasons, READING_KEY, find_hot_keys(READING_KEY, usable)).select(*reported, "reason")
     return with_key.unionByName(readings.where(clean & ~keyed).select(*reported, F.lit("null_key").alias("reason")))
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import logging
+import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -13,17 +13,23 @@ from sensorfuse.functions.predicates import all_numbers
 from sensorfuse.operators.forest import Forest
 from sensorfuse.operators.fusion import pair_id
 from sensorfuse.operators.labels import class_index, collect_classes
-from sensorfuse.operators.learning import classifier, fit_forest
+from sensorfuse.operators.learning import fit_forest
 from sensorfuse.operators.metrics import INDEX_ERRORS, classification_scores, confusion_counts, index_errors
 from sensorfuse.operators.sampling import TEST, TRAIN, in_sample, random_fold, random_side
 from sensorfuse.operators.tuning import CandidateScore, best_candidate, cross_validate
 from sensorfuse.schema import FEATURES
 from sensorfuse.settings import METRICS, PREVIEW_ROWS, SEED, TRAIN_SHARE, ForestSettings, TuningSettings
+from sensorfuse.sources.folders import Location
+from sensorfuse.sources.reports import write_report
 from sensorfuse.sources.scratch import materialize, small_frame
 
-log = logging.getLogger(__name__)
-
 HOLDOUT_METRICS = (*METRICS, "test_error", *INDEX_ERRORS)
+GRID_COLUMNS = "max_bins int, max_depth int, num_trees int, impurity string"
+
+
+def grid_values(settings: ForestSettings) -> tuple:
+    """The values of ``GRID_COLUMNS``."""
+    return settings.max_bins, settings.max_depth, settings.num_trees, settings.impurity
 
 
 @dataclass(frozen=True)
@@ -85,14 +91,18 @@ class Split:
 class Evaluation:
     """A forest's results on a holdout. Where nothing was scored, ``correct_rows`` and metrics are ``None``."""
 
-    predictions: DataFrame
+    forest: Forest
+    examples: DataFrame
     confusion: list[list[int]]
     correct_rows: int | None
     metrics: dict[str, float | None]
 
+    @property
+    def predictions(self) -> DataFrame:
+        return score_examples(self.forest, self.examples)
+
     def preview(self, rows: int = PREVIEW_ROWS) -> DataFrame:
-        """Some holdout predictions, the same on every call, beside their true class and features."""
-        return self.predictions.orderBy("example_id").limit(rows).select("predicted_label", "activity", *FEATURES)
+        return preview_predictions(self.forest, self.examples, rows)
 
 
 @dataclass(frozen=True)
@@ -105,6 +115,22 @@ class TrainingRun:
     holdout: Evaluation
     candidates: tuple[CandidateScore, ...] = ()
 
+    def write_report(self, folder: Location) -> None:
+        """Store the ``summary``, the ``preview`` of the holdout and the scores of the ``candidates``.
+
+        The summary has the counts, every metric, and in ``fit`` all settings of the forest and its learners as JSON.
+        """
+        split, spark = self.split, folder.spark
+        counts = {name: getattr(split, name) for name in ("fused_rows", "sample_rows", "train_rows", "test_rows")}
+        counts |= {"fitted_rows": self.forest.fit["fitted_rows"], "correct_rows": self.holdout.correct_rows}
+        columns = [*(f"{name} bigint" for name in counts), *(f"{name} double" for name in self.holdout.metrics)]
+        summary = (*counts.values(), *self.holdout.metrics.values(), json.dumps(self.forest.fit))
+        tables = {"summary": small_frame(spark, [summary], ", ".join([*columns, "fit string"]))}
+        if self.candidates:
+            scores = ((*grid_values(each.settings), each.score, each.n_folds) for each in self.candidates)
+            tables["candidates"] = small_frame(spark, scores, f"{GRID_COLUMNS}, score double, n_folds int")
+        write_report(folder, preview=self.holdout.preview(), **tables)
+
     def as_model_run(self, run_id: int) -> DataFrame:
         """This run as a row of the ``model_runs`` table."""
         settings = self.settings
@@ -140,8 +166,8 @@ def split_examples(
 ) -> Split:
     """Sample the fused rows, split those without a NaN axis, and store them with the columns to ``keep``.
 
-    The sensors must have been read with row ids. This is the only step of training that runs the join,
-    and it runs it once.
+    The rows must come from ``fuse_identified``. This is the only step of training that runs the join, and
+    it runs it once.
     """
     seen = Observation()
     rows = fused.select(*keep, *FEATURES, "activity", pair_id().alias("example_id"))
@@ -169,18 +195,24 @@ def is_right() -> Column:
 
 def count_right(forest: Forest, examples: DataFrame) -> int:
     """How many examples the forest names rightly. Those of a class that it doesn't know are wrong."""
-    return forest.predict(examples).agg(F.count_if(is_right())).first()[0]
+    with forest.on_executors() as scoring:
+        return scoring.predict(examples).agg(F.count_if(is_right())).first()[0]
+
+
+def preview_predictions(forest: Forest, holdout: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """Some examples with their predictions: those with the lowest ids, which are hashes and so a random draw."""
+    drawn = holdout.orderBy("example_id").limit(rows)
+    return forest.predict(drawn).select("predicted_label", "activity", *FEATURES)
 
 
 def evaluate(forest: Forest, holdout: DataFrame) -> Evaluation:
     """Score the holdout in one pass, and derive every metric from its confusion counts."""
-    predictions = score_examples(forest, holdout)
-    counts = confusion_counts(predictions).collect()
+    counts = confusion_counts(score_examples(forest, holdout)).collect()
     confusion = [[0] * len(forest.class_names) for _ in forest.class_names]
     for label, prediction, n_rows in counts:
         confusion[int(label)][int(prediction)] = n_rows
     if not counts:
-        return Evaluation(predictions, confusion, None, dict.fromkeys(HOLDOUT_METRICS))
+        return Evaluation(forest, holdout, confusion, None, dict.fromkeys(HOLDOUT_METRICS))
 
     cells = small_frame(
         holdout.sparkSession,
@@ -189,13 +221,13 @@ def evaluate(forest: Forest, holdout: DataFrame) -> Evaluation:
     ).coalesce(1)
     scores = classification_scores(cells, ["side"]).join(index_errors(cells, ["side"]).drop("n_rows"), "side").first()
     correct_rows = sum(row[index] for index, row in enumerate(confusion))
-    return Evaluation(predictions, confusion, correct_rows, {name: scores[name] for name in HOLDOUT_METRICS})
+    return Evaluation(forest, holdout, confusion, correct_rows, {name: scores[name] for name in HOLDOUT_METRICS})
 
 
 def train_forest(split: Split, settings: ForestSettings = ForestSettings()) -> TrainingRun:
     """Fit one forest on the training side and evaluate it on the holdout."""
     forest = fit_forest(split.train, split.class_names, settings)
-    return _logged(TrainingRun(split, settings, forest, evaluate(forest, split.test)))
+    return TrainingRun(split, settings, forest, evaluate(forest, split.test))
 
 
 def tune_forest(
@@ -207,18 +239,4 @@ def tune_forest(
     candidates = cross_validate(folded, class_names, tuning, base)
     best = best_candidate(candidates).settings
     forest = fit_forest(split.train, class_names, best)
-    return _logged(TrainingRun(split, best, forest, evaluate(forest, split.test), tuple(candidates)))
-
-
-def _logged(run: TrainingRun) -> TrainingRun:
-    split = run.split
-    log.info("%d fused rows, %d for training, %d held out", split.fused_rows, split.train_rows, split.test_rows)
-    for candidate in run.candidates:
-        log.info("mean score %s over %d folds: %s", candidate.score, candidate.n_folds, candidate.settings)
-    log.info("forest settings: %s", asdict(run.settings))
-    log.info("holdout metrics: %s", run.holdout.metrics)
-    if log.isEnabledFor(logging.INFO):
-        learner = classifier(run.settings).extractParamMap()
-        log.info("all settings of the learner: %s", {setting.name: value for setting, value in learner.items()})
-        log.info("holdout predictions:\n%s", run.holdout.preview().toPandas().to_string(index=False))
-    return run
+    return TrainingRun(split, best, forest, evaluate(forest, split.test), tuple(candidates))

@@ -2,28 +2,29 @@
 
 A walk starts at a root, goes left where the node's feature is at most its threshold and right
 otherwise, and ends at a node with a ``leaf_class``. One that needs a null, NaN or unknown value, or that
-runs in a circle, ends nowhere. A forest that fits ``BROADCAST_BYTES`` is sent to the executors and
-walked without a shuffle; a larger one is walked by joins, one level at a time.
+runs in a circle, ends nowhere. The trees are sent to the executors and walked without a shuffle: all at once if they
+fit ``BROADCAST_BYTES``, and otherwise in groups that do, one after another.
 """
 
 from __future__ import annotations
 
 import itertools
+import operator
 import sys
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import closing
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorfuse.sources.scratch import materialize
 
-BROADCAST_BYTES = 512 * 2**20
+BROADCAST_BYTES = 256 * 2**20
 
 _BYTES_PER_NODE = 64
 _BYTES_PER_CLASS = 8
@@ -35,22 +36,36 @@ _FIRST_CIRCLE_CHECK = 32
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-@dataclass(frozen=True)
-class Cut:
-    """A part of a forest: its first ``num_trees`` trees, down to ``max_depth``. ``None`` takes all."""
-
-    max_depth: int | None = None
-    num_trees: int | None = None
-
-
 def walker_for(
     nodes: DataFrame, features: Sequence[str], n_classes: int, broadcast_bytes: int = BROADCAST_BYTES
-) -> BroadcastWalker | JoinWalker:
+) -> BroadcastWalker | GroupWalker:
     """The way of walking that suits the size of a node table with ``is_root`` and ``class_shares``."""
     most_nodes = broadcast_bytes // (_BYTES_PER_NODE + _BYTES_PER_CLASS * n_classes)
-    if nodes.count() <= most_nodes:
+    groups, size = [[]], 0
+    for tree, n_nodes in sorted(nodes.groupBy("tree_id").count().collect()):
+        if size and size + n_nodes > most_nodes:
+            groups.append([])
+            size = 0
+        groups[-1].append(tree)
+        size += n_nodes
+    if len(groups) == 1:
         return BroadcastWalker(nodes, features, n_classes)
-    return JoinWalker(nodes, features, n_classes)
+    nodes = materialize(nodes.drop("node_depth"))
+    children = nodes.select(
+        F.col("tree_id").alias("parent"), F.explode(F.array("left_id", "right_id")).alias("node_id")
+    )
+    linked = children.join(nodes, "node_id").select("parent", "tree_id")
+    crossings = linked.where("parent != tree_id").distinct().collect()
+    return GroupWalker([_with_linked_trees(nodes, trees, crossings) for trees in groups], features, n_classes)
+
+
+def _with_linked_trees(nodes: DataFrame, trees: Sequence[int], crossings: Sequence[tuple[int, int]]) -> DataFrame:
+    """The nodes that walks from these trees' roots can reach. In a table from elsewhere, trees may share nodes."""
+    reached = set(trees)
+    while more := {child for parent, child in crossings if parent in reached} - reached:
+        reached |= more
+    is_own = F.col("tree_id").isin(list(trees))
+    return nodes.where(F.col("tree_id").isin(list(reached))).withColumn("is_root", F.col("is_root") & is_own)
 
 
 def _is_circle_check(step: int) -> bool:
@@ -90,7 +105,7 @@ def _as_arrays(nodes: DataFrame, features: Sequence[str], n_classes: int) -> dic
     }
 
 
-def _walk_tree(arrays: dict[str, np.ndarray], root: int, points: np.ndarray, max_depth: int | None) -> np.ndarray:
+def _walk_tree(arrays: dict[str, np.ndarray], root: int, points: np.ndarray) -> np.ndarray:
     """The position at which each point's walk ends. All points take each step together."""
     nowhere, following = len(arrays["node_id"]), arrays["next"].ravel()
     values, width = points.ravel(), points.shape[1]
@@ -98,7 +113,7 @@ def _walk_tree(arrays: dict[str, np.ndarray], root: int, points: np.ndarray, max
     walking = np.arange(0 if arrays["is_end"][root] else len(points))
     at, noted = ends[walking], None
     for step in itertools.count(1):
-        if not len(walking) or (max_depth is not None and step > max_depth):
+        if not len(walking):
             return ends
         value, threshold = values[walking * width + arrays["column"][at]], arrays["threshold"][at]
         at = following[3 * at + (value <= threshold) + 2 * (value > threshold)].astype(np.int64)
@@ -126,16 +141,16 @@ class BroadcastWalker:
         self._features = tuple(features)
         self._arrays = nodes.sparkSession.sparkContext.broadcast(_as_arrays(nodes, features, n_classes))
 
-    def with_votes(self, rows: DataFrame, name: str, cut: Cut = Cut()) -> DataFrame:
+    def with_votes(self, rows: DataFrame, name: str) -> DataFrame:
         """Add an array with, for each class, its shares summed over the nodes where the row's walks end."""
-        shared, max_depth, num_trees = self._arrays, cut.max_depth, cut.num_trees
+        shared = self._arrays
 
         @F.arrow_udf("array<double>")
         def class_votes(*columns: pa.Array) -> pa.Array:
             arrays, points = shared.value, _as_points(columns)
             votes = np.zeros((len(points), arrays["shares"].shape[1]))
-            for root in arrays["roots"][:num_trees]:
-                votes += arrays["shares"][_walk_tree(arrays, root, points, max_depth)]
+            for root in arrays["roots"]:
+                votes += arrays["shares"][_walk_tree(arrays, root, points)]
             return _as_lists(votes.ravel(), np.full(len(points), votes.shape[1]))
 
         return rows.withColumn(name, class_votes(*self._features))
@@ -149,60 +164,41 @@ class BroadcastWalker:
             arrays, points = shared.value, _as_points(columns)
             ends = np.empty((len(points), len(arrays["roots"])), np.int64)
             for tree, root in enumerate(arrays["roots"]):
-                ends[:, tree] = _walk_tree(arrays, root, points, None)
+                ends[:, tree] = _walk_tree(arrays, root, points)
             arrived = ends < len(arrays["node_id"])
             return _as_lists(arrays["node_id"][ends[arrived]], arrived.sum(axis=1))
 
         return rows.withColumn("node_id", F.explode(leaves_reached(*self._features)))
 
+    def close(self) -> None:
+        """Free the broadcast. Rows that were not yet computed with it no longer can be."""
+        self._arrays.destroy()
 
-class JoinWalker:
-    """Gives the results of ``BroadcastWalker`` for a forest of any size, with one join per tree level."""
 
-    def __init__(self, nodes: DataFrame, features: Sequence[str], n_classes: int) -> None:
-        self._nodes = materialize(nodes.drop("node_depth"))
-        self._features = tuple(features)
-        self._n_classes = n_classes
-        roots = self._nodes.where("is_root").select("tree_id", "node_id")
-        self._roots = [root.node_id for root in sorted(roots.collect())]
+class GroupWalker:
+    """Gives the results of ``BroadcastWalker`` for a forest of any size, with one pass per group of trees.
+
+    Each pass is stored, and its broadcast freed, before the next begins. A tree is never divided.
+    """
 
-    def with_votes(self, rows: DataFrame, name: str, cut: Cut = Cut()) -> DataFrame:
-        numbered, ends = self._walk(rows, cut)
-        sums = [F.sum(F.col("class_shares")[index]) for index in range(self._n_classes)]
-        votes = ends.join(self._nodes, "node_id").groupBy("_row").agg(F.array(*sums).cast("array<double>").alias(name))
-        no_votes = F.array_repeat(F.lit(0.0), self._n_classes)
-        return numbered.join(votes, "_row", "left").withColumn(name, F.coalesce(name, no_votes)).drop("_row")
+    def __init__(self, groups: Sequence[DataFrame], features: Sequence[str], n_classes: int) -> None:
+        self._groups, self._features, self._n_classes = groups, features, n_classes
+
+    def with_votes(self, rows: DataFrame, name: str) -> DataFrame:
+        rows = rows.withColumn(name, F.array_repeat(F.lit(0.0), self._n_classes))
+        for walker in self._walkers():
+            added = walker.with_votes(rows, "_more").withColumn(name, F.zip_with(name, "_more", operator.add))
+            rows = materialize(added.drop("_more"))
+        return rows
 
     def at_leaves(self, rows: DataFrame) -> DataFrame:
-        numbered, ends = self._walk(rows, Cut())
-        return numbered.join(ends, "_row").drop("_row")
-
-    def _walk(self, rows: DataFrame, cut: Cut) -> tuple[DataFrame, DataFrame]:
-        """The rows numbered by ``_row``, and the ``_row`` and ``node_id`` at which each walk ends."""
-        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        roots = F.lit(self._roots[: cut.num_trees]).cast("array<bigint>")
-        carried = ("_row", *self._features)
-        walks = numbered.select(*carried, F.explode(roots).alias("node_id"), F.lit(None).cast("long").alias("_noted"))
-        routes = self._nodes.select("node_id", "feature", "threshold", "left_id", "right_id", "leaf_class")
-        ends = []
-        for step in itertools.count(1):
-            stops = F.col("leaf_class").isNotNull() | F.lit(cut.max_depth is not None and step > cut.max_depth)
-            level = materialize(
-                walks.join(routes, "node_id").select(
-                    *carried, "node_id", "_noted", stops.alias("_stops"), self._next_node().alias("_next")
-                )
-            )
-            ends.append(level.where("_stops").select("_row", "node_id"))
-            going_on = ~F.col("_stops") & F.col("_next").isNotNull() & ~F.col("_next").eqNullSafe(F.col("_noted"))
-            noted = F.col("_next" if _is_circle_check(step) else "_noted")
-            walks = level.where(going_on).select(*carried, F.col("_next").alias("node_id"), noted.alias("_noted"))
-            if walks.isEmpty():
-                return numbered, reduce(DataFrame.unionByName, ends)
-
-    def _next_node(self) -> Column:
-        value = F.coalesce(*(F.when(F.col("feature") == name, F.col(name)) for name in self._features))
-        threshold = F.col("threshold")
-        comparable = ~F.isnan(value) & ~F.isnan(threshold)
-        return F.when(comparable & (value <= threshold), F.col("left_id")).when(
-            comparable & (value > threshold), F.col("right_id")
-        )
+        rows = materialize(rows)
+        return reduce(DataFrame.unionByName, [materialize(walker.at_leaves(rows)) for walker in self._walkers()])
+
+    def close(self) -> None:
+        """No broadcast outlives its pass."""
+
+    def _walkers(self) -> Iterator[BroadcastWalker]:
+        for nodes in self._groups:
+            with closing(BroadcastWalker(nodes, self._features, self._n_classes)) as walker:
+                yield walker

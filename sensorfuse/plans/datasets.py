@@ -20,7 +20,7 @@ def bernoulli_sample(
     spark: SparkSession, data_dir: str, fractions: Sequence[float] = SAMPLE_FRACTIONS, seed: int = SEED
 ) -> DataFrame:
     """For each fraction, keep every fused row with that probability, to make training cheaper."""
-    fused = fusion.fuse(*read_sensors(spark, data_dir, row_ids=True))
+    fused = fusion.fuse_identified(*read_sensors(spark, data_dir))
     rows = fused.select(*EXAMPLE_COLUMNS, fusion.pair_id().alias("pair_id"))
     return sampling.nested_samples(rows, "pair_id", fractions=fractions, seed=seed).drop("pair_id")
 
@@ -43,7 +43,7 @@ def train_test_split(
 ) -> DataFrame:
     """Every example with a ``side`` drawn for it alone, which is the same however often it is read."""
     side = sampling.random_side(fusion.pair_id(), train_share=train_share, seed=seed)
-    examples = fusion.fuse_examples(*read_sensors(spark, data_dir, row_ids=True))
+    examples = fusion.drop_incomplete(fusion.fuse_identified(*read_sensors(spark, data_dir)))
     return examples.select(*EXAMPLE_COLUMNS, side.alias("side"))
 
 

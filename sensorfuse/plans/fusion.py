@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from sensorfuse.operators import cleaning, fusion
 from sensorfuse.schema import FUSED_COLUMNS, READING_KEY
 from sensorfuse.settings import PREVIEW_ROWS
+from sensorfuse.sources.reports import write_report
+from sensorfuse.sources.scratch import output_folder, small_frame, write_and_read
 from sensorfuse.sources.tables import read_sensors
 
-log = logging.getLogger(__name__)
-
 # The fused view is the joined view where the labels agree, so one pass over the latter counts both.
 # The row of zeros gives the grand total its place even when nothing is joined.
 _COVERAGE = f"""
@@ -35,21 +34,19 @@ GROUP BY model, activity
 """
 
 
-def report_fusion(accel: DataFrame, gyro: DataFrame) -> None:
-    """Log the number of fused rows and the first of them. That takes two passes, so only at level INFO."""
-    if log.isEnabledFor(logging.INFO):
-        log.info("%d fused rows", fusion.total_fused(accel, gyro).first().fused_rows)
-        log.info("the first of them:\n%s", fusion.preview(fusion.fuse(accel, gyro)).toPandas().to_string(index=False))
-
-
-def sensor_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair the sensors' clean readings by key and keep the pairs whose labels agree.
+def sensor_fusion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Pair the sensors' clean readings by key, store the pairs whose labels agree as ``fused``, and return them.
 
-    The joined and the fused rows are also offered as the views ``joined_readings`` and ``fused_readings``.
+    The join runs once. The report has their number in ``summary`` and the first of them in ``preview``. The joined and
+    the fused rows are also offered as the views ``joined_readings`` and ``fused_readings``.
     """
-    accel, gyro = read_sensors(spark, data_dir)
-    report_fusion(accel, gyro)
-    return fusion.register_views(accel, gyro)
+    folder, seen = output_folder(spark, "sensor_fusion", output_dir), Observation()
+    pairs = fusion.register_views(*read_sensors(spark, data_dir))
+    fused = write_and_read(pairs.observe(seen, F.count("*").alias("fused_rows")), folder / "fused")
+    fused.createOrReplaceTempView(fusion.FUSED_VIEW)
+    summary = small_frame(spark, [(seen.get.get("fused_rows", 0),)], "fused_rows bigint")
+    write_report(folder, summary=summary, preview=fusion.preview(fused))
+    return fused
 
 
 def sensor_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 from itertools import product
 
@@ -22,9 +23,9 @@ DEEPEST_TREE = 30
 class ForestSettings:
     """How a random forest is grown.
 
-    ``max_leaves`` keeps the model from growing with the data: every leaf must hold at least that
-    fraction, ``1 / max_leaves``, of the training rows. It has no effect on fewer rows than that,
-    and ``None`` lifts it.
+    MLlib holds a growing forest in the submitting process, at about six nodes per row for the default one. So a fit
+    uses about ``max_fit_rows`` of the labelled rows at most, drawn by the seed, and says how many it used. Counting and
+    scoring always cover every row.
     """
 
     impurity: str = "gini"
@@ -33,7 +34,7 @@ class ForestSettings:
     max_bins: int = 70
     seed: int = SEED
     feature_subset: str = "sqrt"
-    max_leaves: int | None = 2**17
+    max_fit_rows: int = 1_000_000
 
     def __post_init__(self) -> None:
         if self.impurity not in IMPURITIES:
@@ -42,8 +43,19 @@ class ForestSettings:
             raise ValueError(f"max_depth must lie between 0 and {DEEPEST_TREE}, not {self.max_depth}")
         if self.num_trees < 1 or self.max_bins < 2:
             raise ValueError("a forest needs at least one tree and two bins")
-        if self.max_leaves is not None and self.max_leaves < 3:
-            raise ValueError("max_leaves must be at least 3")
+        if self.max_fit_rows < 1:
+            raise ValueError("max_fit_rows must be at least 1")
+
+    def features_per_node(self, n_features: int) -> int:
+        """How many features MLlib tries at each node."""
+        named = {
+            "all": n_features, "sqrt": math.sqrt(n_features), "log2": math.log2(n_features), "onethird": n_features / 3
+        }
+        named["auto"] = named["sqrt" if self.num_trees > 1 else "all"]
+        if self.feature_subset.isdecimal():
+            return min(int(self.feature_subset), n_features)
+        tried = named[self.feature_subset] if self.feature_subset in named else float(self.feature_subset) * n_features
+        return max(1, math.ceil(tried))
 
 
 # A quick forest, for the studies that fit one per held-out group.

@@ -145,7 +145,9 @@ class Store:
     A snapshot stays readable while it is one of the last ``kept_commits``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None, kept_commits: int = KEPT_COMMITS) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, buckets: int | None = None, kept_commits: int = KEPT_COMMITS
+    ) -> None:
         self.root = Location(spark, path)
         self._own_parts: set[str] = set()
         self._kept: deque[set[str]] = deque(maxlen=max(kept_commits, 1))

@@ -25,9 +25,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stored_row_id() -> Column:
     """An id for each row of a Parquet scan, taken from where the row is stored.
 
-    It tells copies of a row apart and never changes between reads, which is what sampling needs.
+    It tells copies of a row apart and never changes between reads, so it can break ties in an order.
     """
-    return F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
 
 
 def read_sensor(spark: SparkSession, path: str, row_ids: bool = False) -> DataFrame:

@@ -41,14 +41,18 @@ class History:
         """Store the rows, and return them as stored and the earlier rows of their zones."""
         index, parts = f"{self.table}_zones", commit.parts(self.table)
         earlier_zones = commit.read(index) if commit.has(index) else None
-        stored = commit.append(self.table, rows.withColumn("_zone", F.xxhash64(*self.zone)).sortWithinPartitions("_zone"))
+        stored = commit.append(
+            self.table, rows.withColumn("_zone", F.xxhash64(*self.zone)).sortWithinPartitions("_zone")
+        )
         zones = commit.append(index, stored.select("_zone", F.lit(commit.version).alias("version")).distinct())
         earlier = commit.read(self.table, [])
         if earlier_zones is not None:
             named = [row["_zone"] for row in zones.limit(MOST_NAMED_ZONES + 1).collect()]
             versions = _in_zones(earlier_zones, zones, named).select("version").distinct().collect()
             # A merged part bears the number of its last commit.
-            earlier = _in_zones(commit.read(self.table, {parts[bisect_left(parts, row[0])] for row in versions}), zones, named)
+            earlier = _in_zones(
+                commit.read(self.table, {parts[bisect_left(parts, row[0])] for row in versions}), zones, named
+            )
         span = 1
         while commit.version % (span * MERGED_PARTS) == 0:
             span *= MERGED_PARTS

@@ -70,11 +70,14 @@ def start_model_refresh(
         return counts.groupBy("side").agg(F.sum("count").alias("count"))
 
     def refresh(batch: DataFrame, commit: Commit) -> None:
-        added = commit.append(EXAMPLES, new_pairs(batch, commit, fuse).withColumn("side", stable_side(seed=settings.seed)))
+        added = commit.append(
+            EXAMPLES, new_pairs(batch, commit, fuse).withColumn("side", stable_side(seed=settings.seed))
+        )
         commit.fold(SIDE_COUNTS, added.groupBy("side").count(), ["side"], add_up)
         counts, last = dict(commit.read(SIDE_COUNTS).collect()), _last_refit(commit)
         train_rows, holdout_rows = counts.get(TRAIN, 0), counts.get(TEST, 0)
-        if not train_rows or not holdout_rows or (last and train_rows < max(growth * last.train_rows, last.train_rows + 1)):
+        fitted_rows = last.train_rows if last else 0
+        if not holdout_rows or train_rows == fitted_rows or train_rows < growth * fitted_rows:
             return
 
         train, holdout = split_sides(commit.read(EXAMPLES))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from sensorfuse.sources.folders import Location
@@ -13,15 +13,11 @@ from sensorfuse.sources.folders import Location
 _SETTINGS = {
     "spark.eventLog.compress": "false",
     "spark.eventLog.rolling.enabled": "false",
-    "spark.eventLog.logBlockUpdates.enabled": "true",
 }
 
 _EVENT_SCHEMA = """
     `Task Metrics` struct<
-        `Executor Run Time` bigint, `Peak Execution Memory` bigint, `Disk Bytes Spilled` bigint,
-        `Result Size` bigint, `Shuffle Write Metrics` struct<`Shuffle Bytes Written` bigint>,
-        `Shuffle Read Metrics` struct<`Total Records Read` bigint>>,
-    `Block Updated Info` struct<`Block ID` string, `Memory Size` bigint>
+        `Input Metrics` struct<`Records Read` bigint>, `Shuffle Read Metrics` struct<`Total Records Read` bigint>>
 """
 
 
@@ -47,22 +43,10 @@ def events_logged(folder: Location, name: str) -> Iterator[None]:
         writer.stop()
 
 
-def read_costs(folder: Location) -> DataFrame:
-    """One row per ``name`` logged in the folder, with its tasks' time, memory and traffic."""
-    events = folder.spark.read.schema(_EVENT_SCHEMA).json(folder.path)
-    name = F.col("_metadata.file_name").alias("name")
-    task, block = F.col("Task Metrics"), F.col("Block Updated Info")
-
-    def total(value: Column) -> Column:
-        return F.coalesce(F.sum(value), F.lit(0))
-
-    return events.groupBy(name).agg(
-        F.count(task).alias("n_tasks"),
-        (total(task["Executor Run Time"]) / 1_000).alias("task_seconds"),
-        F.max(task["Peak Execution Memory"]).alias("peak_task_bytes"),
+def read_costs(folder: Location) -> Row:
+    """The rows that the logged tasks read from files, and the most that a shuffle brought to one of them."""
+    task = F.col("Task Metrics")
+    return folder.spark.read.schema(_EVENT_SCHEMA).json(folder.path).agg(
+        F.sum(task["Input Metrics"]["Records Read"]).alias("rows_read"),
         F.max(task["Shuffle Read Metrics"]["Total Records Read"]).alias("most_rows_shuffled_to_a_task"),
-        total(F.when(block["Block ID"].startswith("rdd_"), block["Memory Size"])).alias("cached_bytes"),
-        total(task["Shuffle Write Metrics"]["Shuffle Bytes Written"]).alias("shuffled_bytes"),
-        total(task["Disk Bytes Spilled"]).alias("spilled_bytes"),
-        total(task["Result Size"]).alias("collected_bytes"),
-    )
+    ).first()

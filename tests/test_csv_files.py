@@ -106,7 +106,9 @@ def test_a_folder_gets_the_capped_number_of_files(spark, tmp_path, n_files):
 def test_inferred_conversion_takes_the_narrowest_types_and_can_be_fused(spark, sources, destinations, tmp_path):
     write_csv(Path(sources["gyroscope"]) / "wide.csv", [CSV_HEADER, "+6,4294967296,n/a,1,NaN,9.50,a,m,,walk,surplus"])
     write_csv(tmp_path / "unusable" / "lower.csv", [CSV_HEADER.lower(), line(1)])
-    sources, destinations = sources | {"other": str(tmp_path / "unusable")}, destinations | {"other": str(tmp_path / "o")}
+    sources, destinations = sources | {
+        "other": str(tmp_path / "unusable")
+    }, destinations | {"other": str(tmp_path / "o")}
     described = conversion.describe_converted(conversion.convert_inferred(spark, sources, destinations), destinations)
     kinds = ["int", "bigint", "string", *["double"] * 3, *["string"] * 4]
     filled, distinct = [2] * 8 + [1, 2], [1, 2, 2, 2, 2, 1, 1, 1, 1, 1]
@@ -125,7 +127,9 @@ def test_a_byte_order_mark_is_not_the_header_and_a_long_file_is_loaded_by_many_t
         convert(spark, sources, {"s": str(tmp_path / convert.__name__)})
         assert counters(read_sensor(spark, str(tmp_path / convert.__name__))) == list(range(400))
     for store in (batch, stream):
-        assert_same_rows(ledger_of(store), [("marked.csv.gz", "rejected", 2, 0), ("long%20file.csv.gz", "loaded", 401, 400)])
+        assert_same_rows(
+            ledger_of(store), [("marked.csv.gz", "rejected", 2, 0), ("long%20file.csv.gz", "loaded", 401, 400)]
+        )
         assert len(read_loaded(store.latest(), ["s"]).inputFiles()) == spark.sparkContext.defaultParallelism
 
 

@@ -12,7 +12,7 @@ from sensorfuse.operators import fusion, learning, voting
 from sensorfuse.operators.forest import Forest
 from sensorfuse.operators.labels import learn_class_names
 from sensorfuse.operators.training import count_right
-from sensorfuse.operators.tree_walks import BroadcastWalker, Cut, JoinWalker
+from sensorfuse.operators.tree_walks import BroadcastWalker, GroupWalker
 from sensorfuse.plans import scoring_sql
 from sensorfuse.plans.scoring import read_stored_forest
 from sensorfuse.schema import FEATURES, READING_KEY
@@ -61,9 +61,9 @@ def test_a_forest_is_sound_and_learns(spark, forest, tmp_path):
 
 
 def test_groves_share_their_bins_and_differ_in_their_trees(examples, monkeypatch):
-    monkeypatch.setattr(learning, "SMALLEST_GROVE", 1)
+    monkeypatch.setattr(learning, "SHALLOW_GROVE_TREES", 2)
     monkeypatch.setattr(learning, "ROWS_PER_TASK", 500)
-    forest = learning.fit_forest(examples, learn_class_names(examples), replace(SMALL, num_trees=7), cores=6)
+    forest = learning.fit_forest(examples, learn_class_names(examples), replace(SMALL, num_trees=7))
     assert_sound(forest, replace(SMALL, num_trees=7))
     shapes = forest.nodes.groupBy("tree_id").agg(F.sum("impurity_decrease").alias("decrease"))
     assert shapes.select("decrease").distinct().count() == 7
@@ -79,7 +79,7 @@ def test_the_node_table_gives_mllibs_own_probabilities(spark, awkward_study, mon
     monkeypatch.setattr(learning.RandomForestClassifier, "fit", remember)
     examples = examples_of(spark, awkward_study)
     assert examples.where(F.col("x_a") == INF).count() > 0
-    forest = learning.fit_forest(examples, learn_class_names(examples), SMALL, cores=1)
+    forest = learning.fit_forest(examples, learn_class_names(examples), SMALL)
     ((model, rows),) = fitted
     assert_same_rows(
         forest.predict(examples).select("probability"), model.transform(rows).select(vector_to_array("probability"))
@@ -88,31 +88,51 @@ def test_the_node_table_gives_mllibs_own_probabilities(spark, awkward_study, mon
     assert [importances[name] for name in FEATURES] == pytest.approx(model.featureImportances.toArray().tolist())
 
 
-def test_a_fit_can_be_repeated(examples, forest):
-    assert_same_rows(learning.fit_forest(examples, forest.class_names, SMALL).nodes, forest.nodes)
+def test_the_same_rows_and_seed_give_the_same_forest_on_any_cluster(examples, forest, monkeypatch):
+    monkeypatch.setattr(learning, "ROWS_PER_TASK", 400)
+    settings, fits = ForestSettings(num_trees=7), []
+    for cores in (1, 4):
+        monkeypatch.setattr(learning, "usable_cores", lambda spark: cores)
+        fits.append(learning.fit_forest(materialize(examples.repartition(cores)), forest.class_names, settings))
+    assert_same_rows(fits[0].nodes, fits[1].nodes)
 
 
-def test_the_leaf_limit_bounds_a_tree(examples, forest):
-    noisy = examples.withColumn("activity", F.when(F.hash("sample_idx") > 0, "walk").otherwise("sit"))
-    limited = learning.fit_forest(noisy, forest.class_names, ForestSettings(num_trees=3, max_leaves=10))
-    leaves = limited.nodes.where("leaf_class IS NOT NULL").groupBy("tree_id").count()
-    assert max(row["count"] for row in leaves.collect()) <= 11
+def test_no_limit_on_leaves_applies_to_a_large_fit(spark):
+    axes = (F.hash("id", F.lit(name)).cast("double").alias(name) for name in FEATURES)
+    noise = spark.range(140_000).select(*axes, F.when(F.hash("id") > 0, "walk").otherwise("sit").alias("activity"))
+    forest = learning.fit_forest(noise, ["sit", "walk"], ForestSettings(num_trees=1, max_depth=3))
+    (learner,), plain = forest.fit["groves"], learning.RandomForestClassifier().extractParamMap()
+    changed = {setting.name for setting, value in plain.items() if learner[setting.name] != value}
+    assert changed == {"numTrees", "maxDepth", "maxBins", "featureSubsetStrategy", "seed"}
+    assert forest.fit["fitted_rows"] == 140_000
+
+
+def test_a_fit_uses_a_bounded_draw_of_the_rows_and_says_so(examples, forest):
+    copies = examples.union(
+        materialize(examples.limit(1)).withColumn("n", F.explode(F.array_repeat(F.lit(0), 900))).drop("n")
+    )
+    bounded = learning.fit_forest(copies, forest.class_names, replace(SMALL, max_fit_rows=600))
+    assert bounded.fit["fitted_rows"] == pytest.approx(600, abs=60) and count_right(bounded, examples) > 0.9 * 900
 
 
 def test_a_saved_forest_predicts_the_same(spark, examples, forest, tmp_path):
     forest.save(str(tmp_path / "forest"))
     loaded = Forest.load(spark, str(tmp_path / "forest"))
-    assert (loaded.class_names, loaded.features) == (forest.class_names, forest.features)
+    assert (loaded.class_names, loaded.features, loaded.fit) == (forest.class_names, forest.features, forest.fit)
     assert_same_rows(loaded.predict(examples), forest.predict(examples))
 
 
-def test_a_cut_votes_like_the_forest_without_the_nodes_beyond_it(examples, forest):
-    kept = forest.nodes.where("tree_id < 4 AND node_depth <= 2")
-    stumps = kept.withColumn("leaf_class", F.when(F.col("node_depth") == 2, "any").otherwise(F.col("leaf_class")))
-    expected = replace(forest, nodes=stumps).with_votes(examples).collect()
-    for broadcast_bytes in (forest.broadcast_bytes, 0):
-        cut = replace(forest, broadcast_bytes=broadcast_bytes).with_votes(examples, cut=Cut(max_depth=2, num_trees=4))
-        assert_same_rows(cut, expected)
+def test_groups_of_trees_vote_like_the_whole_forest_without_a_shuffle(examples, forest):
+    grouped = replace(forest, broadcast_bytes=forest.nodes.count() * 40)
+    assert isinstance(grouped._walker, GroupWalker)
+    assert_same_rows(grouped.with_votes(examples), forest.with_votes(examples))
+
+
+def test_a_broadcast_is_freed_after_its_block(examples, forest):
+    with forest.on_executors() as scoring:
+        assert scoring.predict(examples).count() == 900
+    assert not scoring._walker._arrays._jbroadcast.isValid()
+    assert count_right(forest, examples) > 0
 
 
 def test_one_class_one_row_or_no_row_can_be_fitted(examples):
@@ -126,11 +146,11 @@ def test_one_class_one_row_or_no_row_can_be_fitted(examples):
     assert_same_rows(empty.predict(examples).select("probability", "predicted_label").distinct(), [(None, None)])
 
 
-def test_a_forest_too_large_to_broadcast_is_walked_by_joins(spark, awkward_study, monkeypatch):
+def test_a_forest_too_large_to_broadcast_is_walked_in_groups_of_trees(spark, awkward_study, monkeypatch):
     monkeypatch.setattr("sensorfuse.operators.tree_walks._FIRST_CIRCLE_CHECK", 1)
     small = read_stored_forest(spark, awkward_study)
     large = replace(small, broadcast_bytes=100)
-    assert isinstance(small._walker, BroadcastWalker) and isinstance(large._walker, JoinWalker)
+    assert isinstance(small._walker, BroadcastWalker) and isinstance(large._walker, GroupWalker)
     accel, gyro = read_sensors(spark, awkward_study)
     pairs = fusion.scorable_pairs(accel, gyro).select(*READING_KEY, *FEATURES)
     assert_matches_sql(voting.majority_vote(pairs, large), awkward_study, scoring_sql.STORED_FOREST_SCORING)

@@ -1,7 +1,5 @@
 """Cleaning and fusion on hand-written rows, and the shape of their plans."""
 
-import logging
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from sensorfuse.operators import cleaning, labels
 from sensorfuse.operators import fusion as operators
 from sensorfuse.plans import datasets, fusion, quality
 from sensorfuse.schema import CSV_HEADER, READING_COLUMNS, MissingColumnError
+from sensorfuse.sources.reports import read_report
 from sensorfuse.sources.scratch import small_frame
 from sensorfuse.sources.tables import read_sensor, read_sensors
 from tests.comparing import assert_same_rows
@@ -97,12 +96,12 @@ def test_the_accelerometer_wins_a_conflict_and_the_gyroscope_fills_a_gap(spark):
     assert_same_rows(operators.reconcile_labels(pairs), expected)
 
 
-def test_fusion_offers_views_and_logs_its_count_and_preview(spark, one_case_per_key, caplog):
-    with caplog.at_level(logging.INFO, "sensorfuse"):
-        fusion.sensor_fusion(spark, one_case_per_key)
+def test_fusion_offers_views_and_reports_its_count_and_preview(spark, one_case_per_key, tmp_path):
+    fusion.sensor_fusion(spark, one_case_per_key, str(tmp_path / "out"))
     assert counters(spark.table("joined_readings")) == [0, 5, 8, 8, 9, 11]
     assert counters(spark.table("fused_readings")) == [0, 8, 8, 9, 11]
-    assert "5 fused rows" in caplog.text and "row_no" in caplog.text
+    assert read_report(spark, str(tmp_path / "out"), "summary").first().fused_rows == 5
+    assert counters(read_report(spark, str(tmp_path / "out"), "preview")) == [0, 8, 8, 9, 11]
 
 
 def test_tables_with_csv_header_names_and_without_clocks_are_read(spark, one_case_per_key, tmp_path):
@@ -143,7 +142,7 @@ def test_free_text_labels_are_refused(spark, monkeypatch):
 
 def test_fusion_reads_no_clock_and_filters_in_the_scan(spark, small_study):
     spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
-    plan = plan_of(fusion.sensor_fusion(spark, small_study))
+    plan = plan_of(operators.register_views(*read_sensors(spark, small_study)))
     assert "creation_time" not in plan and "row_index" not in plan and "Python" not in plan
     assert plan.count("Not(EqualTo(gt,null))") == 2
 

@@ -7,6 +7,7 @@ import pytest
 
 from sensorfuse.operators import sampling
 from sensorfuse.plans import datasets, fusion_sql
+from sensorfuse.sources.tables import ACCEL_TABLE, GYRO_TABLE, read_table, table_path
 from tests.comparing import assert_same_rows, sql_rows
 from tests.made_up import reading, write_study
 
@@ -56,6 +57,18 @@ def test_a_split_holds_every_example_once(spark, study):
         assert near_share(sum(row.activity == activity and row.side == "train" for row in rows), total, 0.7)
 
 
+def test_a_split_does_not_depend_on_how_the_readings_are_stored(spark, tmp_path):
+    readings = [reading(counter, subject=f"s{subject:02d}") for subject in range(10) for counter in range(200)]
+    plain, partitioned = write_study(
+        tmp_path / "plain", phone_accel=readings, phone_gyro=readings
+    ), tmp_path / "by subject"
+    for table in (ACCEL_TABLE, GYRO_TABLE):
+        read_table(spark, plain, table).write.partitionBy("subject").parquet(table_path(partitioned, table))
+    split = datasets.train_test_split(spark, str(partitioned))
+    assert_same_rows(split, datasets.train_test_split(spark, plain))
+    assert split.where("side = 'train'").groupBy("subject").count().select("count").distinct().count() > 3
+
+
 def test_a_split_depends_on_the_seed_and_not_on_the_plan(spark, small_study):
     first = datasets.train_test_split(spark, small_study).collect()
     other = spark.newSession()

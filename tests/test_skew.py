@@ -3,16 +3,17 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from sensorfuse.operators import ordered, timing as timing_steps
+from sensorfuse.operators import fusion as fusion_steps, hot_keys, ordered, timing as timing_steps
 from sensorfuse.plans import features, fusion, quality, timing
 from sensorfuse.schema import READING_SCHEMA
-from sensorfuse.sources.event_log import events_logged, read_costs
 from sensorfuse.sources.folders import Location
 from sensorfuse.sources.store import Store
-from sensorfuse.sources.tables import ACCEL_TABLE, GYRO_TABLE, table_path
+from sensorfuse.sources.tables import ACCEL_TABLE, GYRO_TABLE, read_sensors, table_path
 from sensorfuse.streaming import pairing
-from tests.made_up import reading, write_table
+from tests.event_log import events_logged, read_costs
+from tests.made_up import reading, write_study, write_table
 
 HOT_ROWS = 12_000
 FILES = 8
@@ -65,7 +66,7 @@ def most_rows_in_a_task(spark, tmp_path, work) -> int:
     logs.make()
     with events_logged(logs, "work"):
         work()
-    return read_costs(logs).first().most_rows_shuffled_to_a_task
+    return read_costs(logs).most_rows_shuffled_to_a_task
 
 
 @pytest.mark.parametrize(
@@ -89,6 +90,30 @@ def test_a_job_splits_its_hot_groups(spark, hot_study, scaled_down, tmp_path, jo
     assert 0 < most_rows_in_a_task(spark, tmp_path, work) < HOT_ROWS / 2
 
 
+@pytest.mark.parametrize("fuse", [fusion_steps.fuse, fusion_steps.fuse_identified])
+@pytest.mark.parametrize("identical", [False, True])
+def test_a_counter_stuck_on_both_sensors_is_paired_in_many_tasks(spark, tmp_path, fuse, identical):
+    stuck = [reading(0, x=0.0 if identical else float(number)) for number in range(2_000)]
+    study = write_study(tmp_path, phone_accel=[*stuck, reading(1), reading(None)], phone_gyro=[*stuck, reading(1)])
+    fused = fuse(*read_sensors(spark, study))
+    per_task = fused.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.col("x_a") * F.col("x_g"))).collect()
+    assert sum(row[1] for row in per_task) == 4_000_001 and max(row[1] for row in per_task) < 1_200_000
+    ordinary = reading(1)["x"] ** 2
+    assert sum(row[2] for row in per_task) == pytest.approx(ordinary + (0 if identical else sum(range(2_000)) ** 2))
+
+
+@pytest.mark.parametrize("job", [fusion.fused_view_coverage, quality.unpaired_readings, timing.pair_clock_offset])
+def test_identical_rows_of_a_hot_key_are_spread(spark, scaled_down, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(hot_keys, "PAIRS_PER_CELL", 1_000)
+    paired, lonely = reading(0, subject="stuck"), reading(0, subject="lonely")
+    study = write_study(tmp_path / "study", phone_accel=[paired, lonely] * HOT_ROWS, phone_gyro=[paired])
+
+    def work():
+        job(spark, study).write.format("noop").mode("overwrite").save()
+
+    assert 0 < most_rows_in_a_task(spark, tmp_path, work) < HOT_ROWS / 2
+
+
 def test_a_stream_splits_its_hot_groups(spark, hot_study, scaled_down, tmp_path):
     reader, store = spark.readStream.schema(READING_SCHEMA), Store(spark, str(tmp_path / "store"))
     streams = [reader.parquet(table_path(hot_study, table)) for table in (ACCEL_TABLE, GYRO_TABLE)]

@@ -1,20 +1,22 @@
 """The training jobs, by held-out accuracy and by what must add up."""
 
-import logging
+import json
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from sensorfuse import cli
-from sensorfuse.operators import fusion, studies as study_steps, training as training_steps, tuning as tuning_steps
+from sensorfuse.operators import fusion, learning, training as training_steps, tuning as tuning_steps
 from sensorfuse.operators.forest import Forest
 from sensorfuse.operators.mllib_model import fit_mllib_model
-from sensorfuse.plans import datasets, evaluation, fusion_sql, studies, training
+from sensorfuse.plans import datasets, evaluation, fusion_sql, studies, training, training_sql
 from sensorfuse.schema import CSV_HEADER, FEATURES, READING_COLUMNS
 from sensorfuse.settings import ForestSettings, TuningSettings
+from sensorfuse.sources.reports import read_report
 from sensorfuse.sources.scratch import small_frame
 from sensorfuse.sources.tables import read_sensors, read_table
 from tests.comparing import assert_same_rows, sql_rows
@@ -38,13 +40,12 @@ def separable(tmp_path_factory):
 def fitted_on(monkeypatch):
     """Records the rows that each forest is fitted on."""
     seen = []
-    for module in (training_steps, tuning_steps, study_steps):
 
-        def fit(examples, *arguments, fit_forest=module.fit_forest, **options):
-            seen.append(examples.collect())
-            return fit_forest(examples, *arguments, **options)
+    def record(examples, *arguments, rows_to_fit=learning.rows_to_fit):
+        seen.append(examples.collect())
+        return rows_to_fit(examples, *arguments)
 
-        monkeypatch.setattr(module, "fit_forest", fit)
+    monkeypatch.setattr(learning, "rows_to_fit", record)
     return seen
 
 
@@ -65,14 +66,64 @@ def test_the_default_forest_is_accurate_and_its_metrics_follow_from_its_confusio
     assert report.explained_variance == pytest.approx(np.mean((predicted - truth.mean()) ** 2))
 
 
-def test_training_never_sees_the_holdout_and_logs_its_reports(spark, separable, fitted_on, caplog):
-    split = training_steps.split_examples(fusion.fuse(*read_sensors(spark, separable, row_ids=True)))
-    with caplog.at_level(logging.INFO, "sensorfuse"):
-        run = training_steps.train_forest(split, SMALL)
-    assert (split.fused_rows, split.sample_rows, split.example_rows) == (N_ROWS + 1, N_ROWS + 1, N_ROWS)
-    assert [Counter(row.side for row in rows) for rows in fitted_on] == [{"train": split.train_rows}]
-    assert run.holdout.preview().count() == 100
-    assert "explained_variance" in caplog.text and "predicted_label" in caplog.text
+def test_training_never_sees_the_holdout_and_always_stores_its_report(spark, separable, fitted_on, tmp_path):
+    trial = training.sampled_trial_run(spark, separable, 1.0, SMALL, str(tmp_path)).first()
+    summary, preview = (read_report(spark, str(tmp_path), name) for name in ("summary", "preview"))
+    assert (trial.fused_rows, trial.sample_rows, trial.train_rows + trial.test_rows) == (N_ROWS + 1, N_ROWS + 1, N_ROWS)
+    assert [Counter(row.side for row in rows) for rows in fitted_on] == [{"train": summary.first().fitted_rows}]
+    assert None not in summary.select("mse", "mae", "rmse", "r2", "explained_variance").first()
+    assert preview.columns == ["predicted_label", "activity", *FEATURES] and preview.count() == 100
+
+
+def test_the_preview_shows_holdout_examples(spark, separable):
+    rows = training.holdout_preview(spark, separable, 30, SMALL).collect()
+    holdout = datasets.train_test_split(spark, separable).where("side = 'test'").select("activity", *FEATURES).collect()
+    assert sorted(row.row_no for row in rows) == list(range(1, 31))
+    assert {(row.activity, *row.features) for row in rows} < set(map(tuple, holdout))
+    assert {row[4:] for row in rows} == {(N_ROWS - len(holdout), len(holdout))}
+    assert sum(row.predicted_label == row.activity for row in rows) > 25
+
+
+def test_a_candidates_score_is_that_of_fitting_it_directly(spark, separable, monkeypatch):
+    monkeypatch.setattr(learning, "SHALLOW_GROVE_TREES", 2)
+    split = training_steps.split_examples(fusion.fuse_identified(*read_sensors(spark, separable)))
+    noisy = F.when(F.col("example_id") % 3 == 0, "sit").otherwise(F.col("activity"))
+    rows = split.train.withColumns({"activity": noisy, "fold": F.pmod(F.hash("example_id"), F.lit(2))})
+    grid = TuningSettings((16,), (3, 6), (2, 3), ("entropy",), folds=2)
+    scores = tuning_steps.cross_validate(rows, split.class_names, grid, folds=[0])
+    for candidate in scores:
+        direct = learning.fit_forest(rows.where("fold = 1"), split.class_names, candidate.settings)
+        assert candidate.score == training_steps.count_right(
+            direct, rows.where("fold = 0")
+        ) / rows.where("fold = 0").count()
+    assert len({candidate.score for candidate in scores}) > 1
+
+
+def test_the_winner_is_described_as_stored(spark, separable, tmp_path):
+    grid = TuningSettings((16,), (0, 4), (3,), ("gini",), folds=2)
+    row = training.best_forest_settings(spark, separable, str(tmp_path), grid).first()
+    assert row[:4] == (16, 4, 3, "gini") and row[5:11] == (5043, 3, 1.0, 1, 0.0, list(FEATURES))
+    assert row.cv_accuracy > 0.9 and (row.example_rows, row.tree_count) == (N_ROWS, 3) and row.deepest_level <= 4
+    stored = Forest.load(spark, str(tmp_path / "forest"))
+    assert row.node_count == stored.nodes.count() == 2 * row.leaf_count - 3
+    assert json.loads(read_report(spark, str(tmp_path), "summary").first().fit)["groves"] == stored.fit["groves"]
+    assert read_report(spark, str(tmp_path), "candidates").count() == 2
+
+
+def test_windows_are_summarised_exactly_and_recognised(spark, small_study, tmp_path):
+    found = training.window_activity_model(spark, small_study, str(tmp_path))
+    assert_same_rows(found.drop("side", "predicted_label"), sql_rows(small_study, training_sql.WINDOW_SUMMARIES))
+    hits = [row.predicted_label == row.activity for row in found.where("side = 'test'").collect()]
+    summary = read_report(spark, str(tmp_path), "summary").first()
+    assert summary.accuracy == pytest.approx(np.mean(hits)) and summary.accuracy > 0.75
+
+
+def test_the_default_forests_reach_their_floors(spark, small_study):
+    accuracy = {row.feature_set: row.accuracy for row in studies.sensor_ablation(spark, small_study).collect()}
+    assert accuracy["both"] > accuracy["accelerometer"] > 0.8 > accuracy["gyroscope"] > 0.5
+    for job in (studies.unseen_subject_evaluation, studies.unseen_phone_evaluation):
+        correct_rows, n_rows = job(spark, small_study).agg(F.sum("correct_rows"), F.sum("n_rows")).first()
+        assert correct_rows > 0.8 * n_rows
 
 
 @pytest.mark.parametrize("fraction", [0.0001, 0.3])
@@ -97,7 +148,7 @@ def test_tuning_validates_on_every_fold_and_refits_the_winner(spark, separable,
     *validations, refit = fitted_on
     assert {row.side for rows in fitted_on for row in rows} == {"train"} and len(refit) == best.train_rows
     folds_used = Counter(frozenset(row.fold for row in rows) for rows in validations)
-    assert folds_used == {frozenset({0, 1, 2}) - {fold}: 2 for fold in range(3)}
+    assert folds_used == {frozenset({0, 1, 2}) - {fold}: 1 for fold in range(3)}
 
 
 def test_the_default_grid_has_sixteen_candidates_and_bad_settings_are_refused():
@@ -161,19 +212,18 @@ def test_an_mllib_model_takes_infinite_axes_and_one_class_but_needs_a_row(spark)
 
 def test_the_scale_profile_measures_each_step_and_leaves_the_session_as_it_was(spark, separable):
     before, grid = spark.conf.getAll, TuningSettings((8,), (2,), (2,), ("gini",), folds=2)
-    rows = studies.training_scale_profile(spark, separable, [0.3], [0], replace(SMALL, max_depth=2), grid).collect()
+    rows = studies.training_scale_profile(spark, separable, [0.3, 1], replace(SMALL, max_depth=2), grid).collect()
     assert spark.conf.getAll == before
-    cores = spark.sparkContext.defaultParallelism
-    trials = {(0.3, cores), (1, 1), (1, cores)}
-    assert sorted((row.data_share, row.cores, row.step) for row in rows) == sorted(
-        (*trial, step) for trial in trials for step in ("fuse", "train", "tune")
-    )
+    assert sorted((row.data_share, row.cores, row.step) for row in rows) == [
+        (
+            share, spark.sparkContext.defaultParallelism, step
+        ) for share in (0.3, 1) for step in ("fuse", "train", "tune_one_fold")
+    ]
     sampled = datasets.key_sample_fusion(spark, separable, [0.3]).count()
     for row in rows:
         assert row.fused_rows == (N_ROWS + 1 if row.data_share == 1 else sampled)
-        assert min(row.seconds, row.n_tasks, row.task_seconds, row.peak_task_bytes, row.shuffled_bytes) > 0
-        assert (row.cached_bytes > 0) == (row.step != "fuse")
-        assert (row.relative_seconds == 1) == ((row.data_share, row.cores) == (1, cores))
+        assert min(row.seconds, row.n_jobs, row.n_tasks, row.peak_heap_bytes) > 0
+        assert (row.relative_seconds == 1) == (row.data_share == 1)
 
 
 def test_only_pairs_that_nobody_labelled_are_named(spark, separable, tmp_path):
@@ -225,6 +275,8 @@ def test_a_class_seen_on_one_phone_only_counts_as_wrong(spark, tmp_path):
     ("job", "n_rows"),
     [
         (training.train_evaluate, 1),
+        (training.holdout_preview, 0),
+        (training.window_activity_model, 0),
         (training.forest_batch_predict, 0),
         (training.forest_fit_export, 0),
         (training.score_unlabelled_readings, 0),
@@ -241,8 +293,7 @@ def test_tuning_names_one_winner_even_without_data(spark, empty_study):
     assert sum(row.is_best for row in training.tune_evaluate(spark, empty_study, tuning=SMALL_GRID).collect()) == 1
 
 
-def test_the_command_line_converts_once_and_can_rerun_from_parquet(spark, tmp_path, capsys, caplog):
-    caplog.set_level(logging.INFO, "sensorfuse")
+def test_the_command_line_converts_once_and_can_rerun_from_parquet(spark, tmp_path, capsys):
     for table, rows in separable_sensors(300).items():
         lines = (",".join(str(row[name]) for name in READING_COLUMNS) for row in rows)
         write_csv(tmp_path / f"{table}.csv.gz", [CSV_HEADER, *lines])
@@ -251,12 +302,14 @@ def test_the_command_line_converts_once_and_can_rerun_from_parquet(spark, tmp_pa
 
     cli.main([*tables, *convert, "--save-forest", str(tmp_path / "forest")])
     first = capsys.readouterr().out
-    assert first.count(" 300|") == 4 and Forest.load(spark, str(tmp_path / "forest")).nodes.count() > 4
+    assert first.splitlines()[-3].count(" 300|") == 4 and Forest.load(spark, str(tmp_path / "forest")).nodes.count() > 4
     with pytest.raises(FileExistsError):
         cli.main([*tables, *convert])
     cli.main(tables)
     assert capsys.readouterr().out == first
+    cli.main([str(tmp_path / "accel2"), str(tmp_path / "gyro2"), *tables[2:], *convert, "--infer-types"])
+    assert capsys.readouterr().out == first
 
     grid = ["--grid-bins=8", "--grid-depth", "1", "4", "--grid-trees=3", "--grid-impurity=gini", "--folds=2"]
     cli.main([*tables, "--tune", "--metric=f1", *grid])
-    assert "'max_depth': 4, 'num_trees': 3, 'max_bins': 8" in caplog.text
+    assert '"max_depth": 4, "num_trees": 3, "max_bins": 8' in capsys.readouterr().out
