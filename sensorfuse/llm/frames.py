@@ -60,8 +60,8 @@ def labelled_sample(
 ) -> DataFrame:
     """(id, text, label 0 or 1) for at most ``max_rows`` labelled ids, drawn by a hash of the id.
 
-    Null ids and labels are ignored, and an id with several labels takes the highest. The bound is what allows the
-    labels to be broadcast, so that no text is shuffled.
+    Null ids and labels are ignored. A repeated id counts once, with its highest label and the text that sorts last.
+    The bound is what allows the labels to be broadcast, so that no other text is shuffled.
     """
     drawn = (
         labels.select(F.col(id_col).alias("id"), (F.col(label_col).cast("double") > 0).cast("int").alias("label"))
@@ -71,4 +71,5 @@ def labelled_sample(
         .orderBy(F.xxhash64("id"), "id")
         .limit(max_rows)
     )
-    return docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text")).join(F.broadcast(drawn), "id")
+    texts = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))
+    return texts.join(F.broadcast(drawn), "id").groupBy("id", "label").agg(F.max("text").alias("text"))

@@ -123,7 +123,8 @@ class ToxicityModel:
 def _candidate_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The features most surely commoner in toxic documents than in others, ascending, and a prior weight for each.
 
-    A feature that is common and all but confined to toxic documents gets enough to decide a sentence alone.
+    A feature that is common and all but confined to toxic documents gets enough to decide a sentence alone. One that
+    barely qualifies gets none, since such chance features would add up over a long text.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +151,7 @@ def _candidate_features(sample: DataFrame, max_features: int) -> tuple[np.ndarra
         .where((F.col("toxic") >= 2) & (surely > 1))
         .orderBy(surely.desc(), "feature")
         .limit(max_features)
-        .select("feature", F.least(-PRIOR_BIAS * toxic / (toxic + clean + 1), 2 * surely).alias("prior"))
+        .select("feature", F.least(-PRIOR_BIAS * toxic / (toxic + clean + 1), 3 * (surely - 1)).alias("prior"))
         .toArrow()
         .sort_by("feature")
     )
@@ -176,7 +177,9 @@ def _bags(sample: DataFrame, features: np.ndarray) -> pa.Table:
     return bags.select("id", "label", "n_sentences", "instances").toArrow().sort_by("id").combine_chunks()
 
 
-def _fit_noisy_or(bags: pa.Table, features: np.ndarray, priors: np.ndarray, penalty: float, steps: int) -> ToxicityModel:
+def _fit_noisy_or(
+    bags: pa.Table, features: np.ndarray, priors: np.ndarray, penalty: float, steps: int
+) -> ToxicityModel:
     """Maximise the likelihood of the document labels by Adam, with weights that are not negative.
 
     The weights are held near their priors rather than near 0. Otherwise an insult that mostly comes with others would
@@ -228,8 +231,8 @@ def fit_toxicity_model(
     """Fit on at most ``max_fit_rows`` labelled documents, chosen as by ``labelled_sample``.
 
     Spark picks up to ``max_features`` candidate features and reduces each document to the sentences that have one;
-    only those are collected. ``penalty`` is how strongly a weight is held at its prior. Without toxic examples every text
-    scores close to 0.
+    only those are collected. ``penalty`` is how strongly a weight is held at its prior. Without toxic examples
+    every text scores close to 0.
     """
     with scratch_scope():
         sample = materialize(labelled_sample(docs, labels, label_col, max_fit_rows, id_col, text_col))
