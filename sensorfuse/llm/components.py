@@ -1,7 +1,8 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-The steps only take minima per node and join on them, so a node with very many links is pre-aggregated or split by
-adaptive execution, and no task ever holds a neighbourhood. The number of rounds is logarithmic in practice.
+The steps only take minima per node and join on them, so no task ever holds a neighbourhood. The minima are stored
+before the join, which lets adaptive execution split a node with very many links. The number of rounds is logarithmic
+in practice.
 """
 
 from __future__ import annotations
@@ -9,25 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorfuse.sources.scratch import scratch_folder, write_and_read
+from sensorfuse.sources.scratch import materialize, scratch_folder, scratch_scope, write_and_read
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node of its neighbourhood."""
-    lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
+    lowest = materialize(edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest")))
     return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and its smaller neighbours, to the smallest of these."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    lowest = materialize(edges.groupBy("node").agg(F.min("root").alias("lowest")))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return edges.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node has two roots, and no root has one."""
-    roles = F.array(*(F.struct(F.col(end).alias("id"), F.lit(int(end == "node")).alias("led")) for end in edges.columns))
+    roles = F.array(
+        *(F.struct(F.col(end).alias("id"), F.lit(int(end == "node")).alias("led")) for end in edges.columns)
+    )
     per_node = edges.select(F.inline(roles)).groupBy("id").agg(F.sum("led").alias("led"), F.count("*").alias("links"))
     return per_node.where((F.col("led") > 0) & (F.col("links") > 1)).isEmpty()
 
@@ -39,12 +42,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = [F.col(name) for name in links.columns]
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node > root")
-    previous = None
-    while True:
-        folder = scratch_folder(links.sparkSession)
-        edges = write_and_read(edges, folder / "edges")
-        if previous:
-            previous.remove()
-        if _are_stars(edges):
-            return edges
-        edges, previous = _small_star(_large_star(edges)), folder
+    folder = scratch_folder(links.sparkSession)
+    edges = write_and_read(edges, folder / "edges")
+    while not _are_stars(edges):
+        previous, folder = folder, scratch_folder(links.sparkSession)
+        with scratch_scope():
+            edges = write_and_read(_small_star(_large_star(edges)), folder / "edges")
+        previous.remove()
+    return edges

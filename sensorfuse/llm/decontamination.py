@@ -16,12 +16,12 @@ from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorfuse.llm.frames import text_bytes, with_results
+from sensorfuse.llm.frames import attach, text_bytes, with_results
 from sensorfuse.llm.texts import chunks
+from sensorfuse.sources.scratch import materialize
 
 LEAKS = "array<struct<item_id: long, distance: int>>"
 
@@ -123,18 +123,18 @@ class Matcher:
         return [{"item_id": item.item_id, "distance": distance} for item, distance in best.items()]
 
 
-def _with_leaks(docs: DataFrame, shard: Broadcast, text_col: str, error_rate: float, min_chars: int) -> DataFrame:
-    """Add the shard's items to the column ``leaks``."""
+def _with_leaks(docs: DataFrame, items: DataFrame, text_col: str, error_rate: float, min_chars: int) -> DataFrame:
+    """Add ``leaks`` for the items of one shard."""
+    shard = docs.sparkSession.sparkContext.broadcast([(row.id, bytes(row.text)) for row in items.collect()])
     matchers: list[Matcher] = []
 
     def compute(batch: pa.Array) -> dict:
         if not matchers:
-            items = dict.fromkeys((item_id, comparable(text)) for item_id, text in shard.value)
-            matchers.append(Matcher(Item(*item, error_rate) for item in items if len(item[1]) >= max(min_chars, 1)))
-        return {"shard_leaks": [matchers[0].leaks(comparable(text)) for texts in chunks(batch) for text in texts]}
+            found = dict.fromkeys((item_id, comparable(text)) for item_id, text in shard.value)
+            matchers.append(Matcher(Item(*item, error_rate) for item in found if len(item[1]) >= max(min_chars, 1)))
+        return {"leaks": [matchers[0].leaks(comparable(text)) for texts in chunks(batch) for text in texts]}
 
-    found = with_results(docs, compute, f"shard_leaks {LEAKS}", text_bytes(text_col))
-    return found.withColumn("leaks", F.array_sort(F.array_union("leaks", "shard_leaks"))).drop("shard_leaks")
+    return with_results(docs, compute, f"leaks {LEAKS}", text_bytes(text_col))
 
 
 def find_leaks(
@@ -145,7 +145,7 @@ def find_leaks(
     item_text_col: str = "text",
     error_rate: float = 0.08,
     min_chars: int = 20,
-    shard_bytes: int = 4 << 20,
+    shard_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Add ``contaminated`` and ``leaks``: each item that the text holds, with its smallest edit distance, by item id.
 
@@ -158,11 +158,15 @@ def find_leaks(
     items = benchmark.select(F.col(item_id_col).cast("long").alias("id"), text_bytes(item_text_col).alias("text"))
     items = items.distinct()
     n_shards = math.ceil((items.agg(F.sum(F.length("text") + 8)).first()[0] or 0) / shard_bytes)
-
-    def scan(found: DataFrame, shard: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("id", "text"), n_shards) == shard).collect()
-        shared = docs.sparkSession.sparkContext.broadcast([(row.id, bytes(row.text)) for row in rows])
-        return _with_leaks(found, shared, text_col, error_rate, min_chars)
-
-    found = reduce(scan, range(n_shards), docs.withColumn("leaks", F.array().cast(LEAKS)))
-    return found.withColumn("contaminated", F.size("leaks") > 0)
+    if n_shards <= 1:
+        found = _with_leaks(docs, items, text_col, error_rate, min_chars)
+    else:
+        # A task holds one shard at a time. The few hits are gathered by the digest of their text.
+        digest = F.sha2(text_bytes(text_col), 256)
+        texts = docs.select(digest.alias("key"), F.col(text_col).alias("text"))
+        shards = (items.where(F.pmod(F.xxhash64("id", "text"), n_shards) == shard) for shard in range(n_shards))
+        scans = (_with_leaks(texts, shard, "text", error_rate, min_chars) for shard in shards)
+        hits = reduce(DataFrame.union, (scan.select("key", F.explode("leaks").alias("leak")) for scan in scans))
+        found = attach(docs, digest, materialize(hits.groupBy("key").agg(F.collect_set("leak").alias("leaks"))))
+    leaks = F.array_sort(F.coalesce("leaks", F.array().cast(LEAKS)))
+    return found.withColumn("leaks", leaks).withColumn("contaminated", F.size("leaks") > 0)

@@ -18,7 +18,9 @@ OTHER_WHITE_SPACE = "\t\n\v\f\r"
 
 def _words(text: Column) -> Column:
     """The text split at white space, with empty strings between neighbouring spaces; never an empty array."""
-    spaced = reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), OTHER_WHITE_SPACE, text.cast("string"))
+    spaced = reduce(
+        lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), OTHER_WHITE_SPACE, text.cast("string")
+    )
     return F.split(F.coalesce(spaced, F.lit("")), " ")
 
 
@@ -70,18 +72,24 @@ def fit_domain_classifier(
     The model has at most ``2**bits`` rows of ``max_domains`` numbers, which bounds its broadcast. More domains raise a
     ``ValueError``.
     """
-    rows = labelled.select(F.col(domain_col).cast("string").alias("domain"), F.col(text_col).alias("text")).dropna(subset="domain")
+    rows = labelled.select(F.col(domain_col).cast("string").alias("domain"), F.col(text_col).alias("text"))
+    rows = rows.dropna(subset="domain")
     sizes = dict(rows.groupBy("domain").count().limit(max_domains + 1).collect())
     if len(sizes) > max_domains:
         raise ValueError(f"{domain_col} has more than max_domains={max_domains} values")
     domains = sorted(sizes)
-    numbered = rows.select(F.array_position(F.lit(domains).cast("array<string>"), F.col("domain")).alias("number"), "text")
+    numbered = rows.select(
+        F.array_position(F.lit(domains).cast("array<string>"), F.col("domain")).alias("number"), "text"
+    )
     words = numbered.select("number", F.explode(_words(F.col("text"))).alias("word"))
     names = [f"weight_{number}" for number in range(len(domains))]
     counts = (
         words.select("number", _bucket(F.col("word"), bits).alias("bucket"))
         .groupBy("bucket")
-        .agg(F.count("*").alias("n"), *(F.count_if(F.col("number") == at).alias(name) for at, name in enumerate(names, 1)))
+        .agg(
+            F.count("*").alias("n"),
+            *(F.count_if(F.col("number") == at).alias(name) for at, name in enumerate(names, 1)),
+        )
     )
     counts = materialize(counts).where(F.col("bucket").isNotNull())
     n_buckets, *totals = counts.agg(F.count("*"), *map(F.sum, names)).first()

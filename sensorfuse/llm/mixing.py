@@ -19,10 +19,20 @@ from pyspark.sql import functions as F
 
 from sensorfuse.llm.domains import DomainClassifier
 from sensorfuse.llm.frames import attach, document_key
-from sensorfuse.sources.scratch import materialize, scratch_folder, scratch_scope, small_frame, write_and_read
+from sensorfuse.sources.scratch import materialize, scratch_folder, scratch_scope, write_and_read
 
 STEPS_PER_TABLE = 12
-REPORT = "kind string, name string, available_tokens double, target_tokens double, expected_tokens double"
+
+
+@dataclass(frozen=True)
+class Target:
+    """One domain or source: the tokens that the corpus has, those wanted, and those that the rates give."""
+
+    kind: str
+    name: str | None
+    available_tokens: float
+    target_tokens: float
+    expected_tokens: float
 
 
 @dataclass(frozen=True)
@@ -30,7 +40,7 @@ class Mixture:
     """``docs`` are the input rows with their results; ``report`` compares each target with what the rates give."""
 
     docs: DataFrame
-    report: DataFrame
+    report: list[Target]
     converged: bool
 
     def sample(self) -> DataFrame:
@@ -41,7 +51,8 @@ class Mixture:
 
 def _totals(members: DataFrame, rate: Column, size: int) -> list[float]:
     """The tokens expected for each target. Spark sums within each task first, so a large source is no hot key."""
-    parts = members.select((F.col("n_rows") * F.col("tokens") * rate).alias("drawn"), "shares").select("drawn", F.inline("shares"))
+    drawn = members.select((F.col("n_rows") * F.col("tokens") * rate).alias("drawn"), "shares")
+    parts = drawn.select("drawn", F.inline("shares"))
     found = dict(parts.groupBy("target").agg(F.sum(F.col("drawn") * F.col("share"))).collect())
     return [found.get(target, 0.0) for target in range(size)]
 
@@ -59,7 +70,9 @@ def _stepped(steps: list[list[float]], max_rate: float) -> Column:
 
 def _shares(names: list, masses: list[float], weights: Mapping | None, temperature: float) -> list[float]:
     """The weights scaled to a sum of 1, over the names that have any tokens."""
-    wanted = [mass ** (1 / temperature) if weights is None else weights.get(name, 0) for name, mass in zip(names, masses)]
+    wanted = [
+        mass ** (1 / temperature) if weights is None else weights.get(name, 0) for name, mass in zip(names, masses)
+    ]
     if any(weight < 0 for weight in wanted):
         raise ValueError("target weights must not be negative")
     wanted = [weight * (mass > 0) for weight, mass in zip(wanted, masses)]
@@ -78,7 +91,9 @@ def _fit_rates(
     for count in range(max_steps + 1):
         totals = _totals(members, _stepped(steps, max_rate), len(targets))
         gaps = [target - total for target, total in zip(targets, totals)]
-        converged = all(abs(gap) <= tolerance * max(target, 1e-3 * mass) for gap, target, mass in zip(gaps, targets, available))
+        converged = all(
+            abs(gap) <= tolerance * max(target, 1e-3 * mass) for gap, target, mass in zip(gaps, targets, available)
+        )
         if converged or count == max_steps:
             return members.withColumn("rate", _stepped(steps, max_rate)), totals, converged
         steps.append([2 / 3 * gap / (mass or 1) for gap, mass in zip(gaps, available)])
@@ -131,7 +146,8 @@ def mix_to_targets(
         members = materialize(classifier.posteriors(keyed).withColumns({"shares": shares, "rate": start}))
         available = _totals(members, F.lit(1.0), len(domains) + len(sources))
         by_domain, by_source = available[: len(domains)], available[len(domains) :]
-        wanted = _shares(domains, by_domain, domain_weights, temperature) + _shares(sources, by_source, source_weights, temperature)
+        wanted = _shares(domains, by_domain, domain_weights, temperature)
+        wanted += _shares(sources, by_source, source_weights, temperature)
         targets = [share * token_share * sum(by_source) for share in wanted]
         members, totals, converged = _fit_rates(members, available, targets, max_rate, tolerance, max_steps)
         chance = F.shiftrightunsigned(F.xxhash64("id", "version", F.lit(seed)), 11) / 2.0**53
@@ -145,5 +161,5 @@ def mix_to_targets(
         )
         results = write_and_read(results, stored)
     kinds = ["domain"] * len(domains) + ["source"] * len(sources)
-    report = [row for row in zip(kinds, domains + sources, available, targets, totals) if row[2]]
-    return Mixture(attach(docs, key, results), small_frame(spark, report, REPORT), converged)
+    report = [Target(*row) for row in zip(kinds, domains + sources, available, targets, totals) if row[2]]
+    return Mixture(attach(docs, key, results), report, converged)

@@ -66,10 +66,12 @@ class HammingCode:
 
     def syndrome(self, word: Column) -> Column:
         checks = [sum(1 << i for i in range(self.length) if (i + 1) >> row & 1) for row in range(self.parity_bits)]
-        return reduce(operator.add, (F.bit_count(word.bitwiseAND(check)) % 2 * 2**row for row, check in enumerate(checks)))
+        return reduce(
+            operator.add, (F.bit_count(word.bitwiseAND(check)) % 2 * 2**row for row, check in enumerate(checks))
+        )
 
     def flips(self, radius: int) -> list[tuple[int, int]]:
-        """(syndrome, mask) for every way to flip at most ``radius`` bits; it takes words of that syndrome to anchors."""
+        """(syndrome, mask) for every way to flip at most ``radius`` bits; it takes that syndrome to an anchor."""
         choices = (bits for count in range(radius + 1) for bits in combinations(range(self.length), count))
         return [(reduce(operator.xor, (i + 1 for i in bits), 0), sum(1 << i for i in bits)) for bits in choices]
 
@@ -106,7 +108,9 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, parity_bits: int = 5
     )
 
 
-def _leaders(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_distance: int) -> tuple[DataFrame, ...]:
+def _leaders(
+    docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_distance: int
+) -> tuple[DataFrame, ...]:
     """Each row's (key, simhash), and each different fingerprint's (simhash, leader): the least key of its component."""
     keyed = docs.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     hashed = materialize(with_fingerprints(keyed, "text", shingle_words).drop("text"))
@@ -116,7 +120,8 @@ def _leaders(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, ma
     roots = connected_components(close_pairs(distinct.select("simhash").repartition(tasks, "simhash"), max_distance))
     members = distinct.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left")
     members = members.withColumn("root", F.coalesce("root", "simhash"))
-    leaders = members.groupBy("root").agg(F.min("first").alias("leader"))
+    # Stored, since Spark splits a huge component in the join only if the other side is no aggregate.
+    leaders = materialize(members.groupBy("root").agg(F.min("first").alias("leader")))
     return hashed, materialize(members.join(leaders, "root").select("simhash", "leader"))
 
 
@@ -145,6 +150,8 @@ def representatives(
         _, leaders = _leaders(docs, id_col, text_col, shingle_words, max_distance)
         kept = write_and_read(leaders.select(F.col("leader").alias("key")).distinct(), stored)
     key, place = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "place"))
-    keyed = docs.select("*", document_key(id_col, text_col).alias(key), F.xxhash64(F.struct("*").cast("string")).alias(place))
+    keyed = docs.select(
+        "*", document_key(id_col, text_col).alias(key), F.xxhash64(F.struct("*").cast("string")).alias(place)
+    )
     once = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
     return once.where(F.col(place) == 1).join(kept.toDF(key), key, "left_semi").drop(key, place)

@@ -10,6 +10,7 @@ Every step is a join, an aggregation or a range sort. Only the number of entries
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate, groupby
 
 import pyarrow as pa
@@ -43,14 +44,16 @@ def _partition_sizes(ranked: DataFrame) -> list[tuple[int, int]]:
 def sort_suffixes(symbols: DataFrame) -> tuple[DataFrame, int]:
     """Sort the suffixes of (doc, pos, symbol); also returns the number of rounds.
 
-    Each row gets its ``length``, its ``entry`` in the array, from 0, and in ``ranks`` its rank by the first 1, 2, 4, ...
-    symbols. Doubling ends when a round tells no more suffixes apart.
+    Each row gets its ``length``, its ``entry`` in the array, from 0, and in ``ranks`` its rank by the first
+    1, 2, 4, ... symbols. Doubling ends when a round tells no more suffixes apart.
     """
     spark, in_order = symbols.sparkSession, Window.partitionBy("doc").orderBy("pos")
     stretch_end = F.when(~F.lead("pos").over(in_order).eqNullSafe(F.col("pos") + 1), F.col("pos") + 1)
     backwards = Window.partitionBy("doc").orderBy(F.desc("pos")).rowsBetween(Window.unboundedPreceding, 0)
     suffixes = symbols.withColumn("end", stretch_end).select(
-        "doc", "pos", "symbol", (F.min("end").over(backwards) - F.col("pos")).alias("length"), F.array().cast("array<long>").alias("ranks")
+        "doc", "pos", "symbol", (
+            F.min("end").over(backwards) - F.col("pos")
+        ).alias("length"), F.array().cast("array<long>").alias("ranks")
     )
     keys, rounds, n_entries, previous = ["symbol"], 0, -1, None
     while True:
@@ -66,7 +69,8 @@ def sort_suffixes(symbols: DataFrame) -> tuple[DataFrame, int]:
         suffixes, keys = ranked.withColumn("following", following), ["rank", "following"]
         rounds, n_entries, previous = rounds + 1, sum(size for _, size in sizes), folder
 
-    shifts = [(part, before - (part << ROW_BITS)) for (part, _), before in zip(sizes, accumulate((size for _, size in sizes), initial=0))]
+    firsts = accumulate((size for _, size in sizes), initial=0)
+    shifts = [(part, first - (part << ROW_BITS)) for (part, _), first in zip(sizes, firsts)]
     shifted = ranked.withColumn("part", F.shiftright("rank", ROW_BITS))
     shifted = shifted.join(F.broadcast(small_frame(spark, shifts, "part long, shift long")), "part")
     return shifted.select("doc", "pos", "length", "ranks", (F.col("rank") + F.col("shift")).alias("entry")), rounds
@@ -85,10 +89,16 @@ def common_prefixes(suffixes: DataFrame, firsts: DataFrame, rounds: int) -> Data
     """
 
     def side(name: str, entry: Column) -> DataFrame:
-        return firsts.select(entry.alias("entry"), *(F.col(part).alias(f"{name}_{part}") for part in ("doc", "pos", "ranks")))
+        return firsts.select(
+            entry.alias("entry"), *(F.col(part).alias(f"{name}_{part}") for part in ("doc", "pos", "ranks"))
+        )
 
     def ranks_ahead(pairs: DataFrame, name: str) -> DataFrame:
-        places = suffixes.select(F.col("doc").alias(f"{name}_doc"), F.col("pos").cast("long").alias("ahead"), F.col("ranks").alias(f"{name}_ranks"))
+        places = suffixes.select(
+            F.col("doc").alias(f"{name}_doc"),
+            F.col("pos").cast("long").alias("ahead"),
+            F.col("ranks").alias(f"{name}_ranks"),
+        )
         ahead = pairs.withColumn("ahead", F.col(f"{name}_pos") + F.col("lcp"))
         return ahead.join(places, [f"{name}_doc", "ahead"], "left").drop("ahead")
 
@@ -104,10 +114,7 @@ def common_prefixes(suffixes: DataFrame, firsts: DataFrame, rounds: int) -> Data
             break
         pairs = ranks_ahead(ranks_ahead(pairs, "left"), "right").withColumn("jump", common)
         pairs = pairs.withColumn("lcp", F.col("lcp") + F.col("jump")).drop("left_ranks", "right_ranks")
-    lengths = settled[0]
-    for more in settled[1:]:
-        lengths = lengths.union(more)
-    return lengths
+    return reduce(DataFrame.union, settled)
 
 
 def close_intervals(entries: Iterator[tuple], complete: bool) -> Iterator[tuple]:

@@ -87,7 +87,8 @@ def _matrices(*vector_columns: pa.ChunkedArray) -> list[np.ndarray]:
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """One vector per id."""
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector"))
-    return rows.dropna().where(F.forall("vector", lambda x: x.isNotNull())).groupBy("id").agg(F.min("vector").alias("vector"))
+    whole = rows.dropna().where(F.forall("vector", lambda x: x.isNotNull()))
+    return whole.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def top_inner_products(

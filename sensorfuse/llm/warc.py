@@ -26,7 +26,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sensorfuse.llm.frames import attach, text_bytes
-from sensorfuse.llm.warc_format import RECORD_END, create_file, open_file, page_record, parse_fields, read_block, read_head
+from sensorfuse.llm.warc_format import (
+    RECORD_END,
+    create_file,
+    open_file,
+    page_record,
+    parse_fields,
+    read_block,
+    read_head,
+)
 from sensorfuse.sources.folders import Location
 from sensorfuse.sources.scratch import materialize
 
@@ -91,9 +99,10 @@ def write_archives(
         F.length(payload).alias("size"),
         F.sha2(payload, 256).alias("digest"),
     )
-    # Only digests meet by payload, where one may be very common. The payloads are then dealt evenly, by id.
+    # Only digests meet by payload, in a join of stored tables that Spark can split. Payloads are dealt evenly, by id.
     digests = materialize(rows.where(F.col("size") >= min_revisit_bytes).select("id", "digest").distinct())
-    firsts = digests.groupBy("digest").agg(F.min("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
+    counted = digests.groupBy("digest").agg(F.min("id").alias("refers_to"), F.count("*").alias("n"))
+    firsts = materialize(counted.where("n > 1"))
     key = F.struct("id", "digest")
     revisits = digests.join(firsts, "digest").where(~F.col("id").eqNullSafe(F.col("refers_to")))
     records = attach(rows, key, revisits.select(key.alias("key"), "refers_to"))
@@ -208,5 +217,6 @@ def read_records(index: DataFrame, span_bytes: int = 4 << 20) -> DataFrame:
             yield _batch(records, schema)
 
     tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spans = index.select("archive", "offset", "length").dropna().repartition(tasks, "archive", F.floor(F.col("offset") / span_bytes))
+    entries = index.select("archive", "offset", "length").dropna()
+    spans = entries.repartition(tasks, "archive", F.floor(F.col("offset") / span_bytes))
     return spans.sortWithinPartitions("archive", "offset").mapInArrow(read, RECORDS)

@@ -66,7 +66,11 @@ def page_record(
         "Content-Length": len(block),
     }
     if refers_to is not None:
-        fields |= {"WARC-Profile": IDENTICAL_PAYLOAD, "WARC-Refers-To": record_id(refers_to, digest), "Refers-To-Page-Id": refers_to}
+        fields |= {
+            "WARC-Profile": IDENTICAL_PAYLOAD,
+            "WARC-Refers-To": record_id(refers_to, digest),
+            "Refers-To-Page-Id": refers_to,
+        }
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     return b"".join((VERSION, LINE_END, head.encode(), LINE_END, block, RECORD_END))
 
@@ -74,7 +78,9 @@ def page_record(
 def parse_fields(head: bytes) -> dict[str, str]:
     """The named fields after the first line of a WARC or HTTP head, by lower-case name; of equal names, the last."""
     lines = re.sub(r"\r?\n[ \t]+", " ", head.decode(errors="replace")).split("\n")[1:]
-    return {name.strip().lower(): value.strip() for name, colon, value in (line.partition(":") for line in lines) if colon}
+    return {
+        name.strip().lower(): value.strip() for name, colon, value in (line.partition(":") for line in lines) if colon
+    }
 
 
 def read_head(stream: BinaryIO) -> bytes | None:

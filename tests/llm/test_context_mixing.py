@@ -54,7 +54,9 @@ def test_the_probabilities_of_the_next_byte_sum_to_one(model, prefix):
 def test_familiar_text_is_cheap_and_a_repeat_is_cheaper(spark, model):
     chance = random.Random(2)
     familiar, foreign = prose(chance, 8), prose(chance, 8, "bb")
-    found = sorted(model.score(documents(spark, [familiar, foreign, f"{familiar} {familiar}", familiar.upper()])).collect())
+    found = sorted(
+        model.score(documents(spark, [familiar, foreign, f"{familiar} {familiar}", familiar.upper()])).collect()
+    )
     assert found[0].bits_per_byte < 2 < 4 < found[1].bits_per_byte
     assert 1.5 * found[0].log10_probability < found[2].log10_probability < found[0].log10_probability
     assert found[3].log10_probability == found[0].log10_probability
@@ -95,7 +97,9 @@ def test_the_model_beats_word_counts_on_held_out_documents(spark, small_study):
     ids, texts = zip(*sql_rows(small_study, "SELECT doc_id, text FROM documents ORDER BY doc_id"))
     learned = [text for doc, text in zip(ids, texts) if zlib.crc32(str(doc).encode()) % 10]
     found = sorted(context_mixing_scores(spark, small_study).collect())
-    assert_same_rows([(row.n_tokens, row.n_known, row.base_score) for row in found], plain_unigram_scores(learned, texts))
+    assert_same_rows(
+        [(row.n_tokens, row.n_known, row.base_score) for row in found], plain_unigram_scores(learned, texts)
+    )
     assert {row.train_tokens for row in found} == {sum(len(tokens(text)) for text in learned)}
     held_out = [row for row in found if row.held_out]
     assert len(held_out) == len(texts) - len(learned)

@@ -23,7 +23,9 @@ def substring_distance(pattern: str, text: str) -> int:
 def edited(chance: random.Random, text: str, edits: int, alphabet: str) -> str:
     for _ in range(edits):
         at = chance.randrange(len(text))
-        text = text[:at] + chance.choice(["", chance.choice(alphabet), text[at] + chance.choice(alphabet)]) + text[at + 1 :]
+        text = text[:at] + chance.choice(
+            ["", chance.choice(alphabet), text[at] + chance.choice(alphabet)]
+        ) + text[at + 1 :]
     return text
 
 
@@ -73,6 +75,8 @@ def test_odd_rows_and_empty_tables(spark):
 
 
 def test_every_verbatim_item_in_the_corpus_is_flagged(spark, small_study):
-    verbatim = sql_rows(small_study, "SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)")
+    verbatim = sql_rows(
+        small_study, "SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
+    )
     flagged = set(map(tuple, benchmark_leaks(spark, small_study).where("contaminated").select("doc_id").collect()))
     assert verbatim and set(verbatim) <= flagged and len(flagged) < 2 * len(verbatim)

@@ -65,7 +65,9 @@ def test_later_runs_go_and_short_lines_only_as_part_of_one(spark):
         "\n".join(["again and again"] * 20),
     ]
     found = sorted(delete_repeated_runs(documents(spark, texts)).collect())
-    assert [row.text for row in found] == [texts[0], "second\n\nown line\nContact", "third", "", texts[4], "again and again"]
+    assert [row.text for row in found] == [
+        texts[0], "second\n\nown line\nContact", "third", "", texts[4], "again and again"
+    ]
     assert [list(map(tuple, row.removed_runs)) for row in found] == [[], [(2, 2)], [(0, 4)], [(0, 5)], [], [(1, 19)]]
     assert [row.removed_lines for row in found] == [0, 1, 5, 6, 0, 19]
 
@@ -73,7 +75,9 @@ def test_later_runs_go_and_short_lines_only_as_part_of_one(spark):
 def test_odd_rows_and_an_empty_table(spark):
     more = spark.createDataFrame([(8, LONG), (8, LONG), (None, LONG)], "doc_id long, text string")
     docs = odd_documents(spark, "removed_lines", "doc", "pos").unionByName(more, allowMissingColumns=True)
-    expected = [(row.doc_id, "" if (row.doc_id, row.text) == (None, LONG) else row.text, row.key) for row in docs.collect()]
+    expected = [
+        (row.doc_id, "" if (row.doc_id, row.text) == (None, LONG) else row.text, row.key) for row in docs.collect()
+    ]
     assert_same_rows(delete_repeated_runs(docs).select("doc_id", "text", "key"), expected)
     assert delete_repeated_runs(documents(spark, [])).count() == 0
 
@@ -87,6 +91,8 @@ def test_the_corpus_job_equals_plain_comparison(spark, small_study):
         if sum(map(len, sequences[doc][pos : pos + length])) >= 50
         for step in range(length)
     }
-    expected = [[line for pos, line in enumerate(lines) if (doc, pos) not in gone] for doc, lines in enumerate(sequences)]
+    expected = [
+        [line for pos, line in enumerate(lines) if (doc, pos) not in gone] for doc, lines in enumerate(sequences)
+    ]
     found = sorted(deduplicated_lines(spark, small_study).collect())
     assert gone and [[line.strip() for line in row.text.split("\n") if line.strip()] for row in found] == expected

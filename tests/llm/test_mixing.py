@@ -14,7 +14,9 @@ DOCS = "doc_id long, text string, source string"
 def classifier(spark):
     chance = random.Random(1)
     rows = [(prose(chance, 10, lang), lang) for lang in ("aa", "bb", "cc") for _ in range(30)]
-    return fit_domain_classifier(spark.createDataFrame([*rows, (None, "aa"), ("x", None)], "text string, topic string"), "topic")
+    return fit_domain_classifier(
+        spark.createDataFrame([*rows, (None, "aa"), ("x", None)], "text string, topic string"), "topic"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -35,13 +37,19 @@ def test_expected_tokens_meet_both_sets_of_targets(docs, classifier):
     assert mixture.converged and all(row.tokens == len(row.text.split()) and row.rate >= 0 for row in rows)
     budget = 0.8 * sum(row.tokens for row in rows)
     for name, share in domains.items():
-        assert sum(row.rate * row.tokens * row.domain_posteriors[name] for row in rows) == pytest.approx(share * budget, rel=0.003)
+        assert sum(
+            row.rate * row.tokens * row.domain_posteriors[name] for row in rows
+        ) == pytest.approx(share * budget, rel=0.003)
     for name, share in sources.items():
-        assert sum(row.rate * row.tokens for row in rows if row.source == name) == pytest.approx(share * budget, rel=0.003)
+        assert sum(
+            row.rate * row.tokens for row in rows if row.source == name
+        ) == pytest.approx(share * budget, rel=0.003)
     assert sum(0.05 < row.domain_posteriors["aa"] < 0.95 for row in rows) > 10
     assert all(abs(row.copies - row.rate) < 1 for row in rows)
-    assert mixture.sample().count() == sum(row.copies for row in rows) == pytest.approx(sum(row.rate for row in rows), rel=0.06)
-    assert all(row.expected_tokens == pytest.approx(row.target_tokens, rel=0.003) for row in mixture.report.collect())
+    assert mixture.sample().count() == sum(row.copies for row in rows) == pytest.approx(
+        sum(row.rate for row in rows), rel=0.06
+    )
+    assert all(row.expected_tokens == pytest.approx(row.target_tokens, rel=0.003) for row in mixture.report)
 
 
 def test_targets_out_of_reach_are_reported_and_rates_stay_in_range(docs, classifier):
@@ -53,8 +61,12 @@ def test_targets_out_of_reach_are_reported_and_rates_stay_in_range(docs, classif
 def test_odd_rows_and_empty_tables(spark, classifier):
     odd = odd_documents(spark, "source", "rate", "tokens", "copies")
     rows = mix_to_targets(odd, classifier, max_steps=2).docs.collect()
-    assert len(rows) == 10 and {row.doc_id for row in rows if (row.tokens, row.rate, row.copies) == (0, 0, 0)} == {0, 1, 2}
-    assert [row.tokens for row in rows if row.doc_id in (4, 7)].count(1) == 2 and max(row.tokens for row in rows) == 100_000
+    assert len(rows) == 10 and {
+        row.doc_id for row in rows if (row.tokens, row.rate, row.copies) == (0, 0, 0)
+    } == {0, 1, 2}
+    assert [
+        row.tokens for row in rows if row.doc_id in (4, 7)
+    ].count(1) == 2 and max(row.tokens for row in rows) == 100_000
     assert mix_to_targets(odd.limit(0), classifier).sample().count() == 0
     unlearned = fit_domain_classifier(odd.limit(0), "source")
     assert {row.rate for row in mix_to_targets(odd, unlearned).docs.collect()} == {0, 1}

@@ -38,8 +38,12 @@ def test_anchors_find_every_close_pair_once(spark, max_distance, parity_bits):
         for _ in range(60):
             values.add(centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 3))))
     signed = sorted(value - (value >> 63 << 64) for value in values)
-    expected = [pair for pair in combinations(signed, 2) if ((pair[0] ^ pair[1]) & ALL_BITS).bit_count() <= max_distance]
-    found = close_pairs(spark.createDataFrame([(value,) for value in signed], "simhash long"), max_distance, parity_bits)
+    expected = [
+        pair for pair in combinations(signed, 2) if ((pair[0] ^ pair[1]) & ALL_BITS).bit_count() <= max_distance
+    ]
+    found = close_pairs(
+        spark.createDataFrame([(value,) for value in signed], "simhash long"), max_distance, parity_bits
+    )
     assert len(expected) > 100 and sorted(tuple(sorted(row)) for row in found.collect()) == expected
 
 
@@ -66,10 +70,14 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
 def test_odd_rows_and_an_empty_table(spark):
     found = near_duplicate_groups(odd_documents(spark, "simhash", "component_id")).collect()
     assert len(found) == 10
-    assert {row.doc_id: row.component_id for row in found} == {0: 0, 1: 0, 2: 0, None: None} | {n: n for n in range(3, 8)}
+    assert {
+        row.doc_id: row.component_id for row in found
+    } == {0: 0, 1: 0, 2: 0, None: None} | {n: n for n in range(3, 8)}
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
 
 def test_the_corpus_job(spark, small_study):
     expected = plain_groups(dict(sql_rows(small_study, "SELECT doc_id, text FROM documents")))
-    assert_same_rows(simhash_groups(spark, small_study), [(doc, f"{bits:016x}", group) for doc, bits, group in expected])
+    assert_same_rows(
+        simhash_groups(spark, small_study), [(doc, f"{bits:016x}", group) for doc, bits, group in expected]
+    )

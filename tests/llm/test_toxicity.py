@@ -19,7 +19,10 @@ def insulting(chance: random.Random) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(1)
-    texts = [f"{prose(chance, 2)} {insulting(chance) if number % 4 == 0 else ''}\n{prose(chance, 2)}" for number in range(400)]
+    texts = [
+        f"{prose(chance, 2)} {insulting(chance) if number % 4 == 0 else ''}\n{prose(chance, 2)}"
+        for number in range(400)
+    ]
     labels = [*((number, int(number % 4 == 0)) for number in range(400)), (0, 1), (1, None), (None, 1), (999, 1)]
     return fit_toxicity_model(documents(spark, [*texts, None]), spark.createDataFrame([*labels, (400, 0)], LABELS))
 

@@ -17,13 +17,24 @@ DATE = "2024-03-01T00:00:00Z"
 
 def foreign_record(number: int, block: bytes) -> bytes:
     """A made-up record as another tool might write it."""
-    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n <urn:test:{number}>\r\nContent-Length: {len(block)}\r\n\r\n"
-    return head.encode() + block + b"\r\n\r\n"
+    fields = f"warc-type: resource\r\nWARC-Record-ID:\r\n <urn:test:{number}>\r\nContent-Length: {len(block)}"
+    return f"WARC/1.0\r\n{fields}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
 def test_pages_survive_the_round_trip_and_copies_become_revisits(spark, tmp_path):
     big, tricky = "é" * 50, "a\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" * 50_000
-    pages = [(5, big), (3, big), (3, big), (9, big), (None, big), (1, "é" * 49), (2, "é" * 49), (4, None), (6, ""), (7, tricky)]
+    pages = [
+        (5, big),
+        (3, big),
+        (3, big),
+        (9, big),
+        (None, big),
+        (1, "é" * 49),
+        (2, "é" * 49),
+        (4, None),
+        (6, ""),
+        (7, tricky),
+    ]
     rows = [(page, None if page == 4 else "http://x/a b\r\nWARC-Type: fake", html, "clash", 0) for page, html in pages]
     written = write_archives(spark.createDataFrame(rows, PAGES), str(tmp_path / "whole"), DATE, archive_bytes=1500)
     assert written.count() > 1 and sum(row.records for row in written.collect()) == len(pages)
@@ -34,7 +45,9 @@ def test_pages_survive_the_round_trip_and_copies_become_revisits(spark, tmp_path
     def expected(page: int | None, html: str | None) -> tuple:
         payload, revisit = (html or "").encode(), html == big and page != 3
         kind, digest = "revisit" if revisit else "response", f"sha256:{hashlib.sha256(payload).hexdigest()}"
-        return page and str(page), kind, digest, "3" if revisit else None, str(len(payload)), b"" if revisit else payload
+        return page and str(page), kind, digest, "3" if revisit else None, str(
+            len(payload)
+        ), b"" if revisit else payload
 
     names = ("page-id", "warc-type", "warc-payload-digest", "refers-to-page-id")
     found = [(*map(row.fields.get, names), row.http_fields["content-length"], bytes(row.payload)) for row in records]
