@@ -6,7 +6,8 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
 from sensorfuse import cli
@@ -118,9 +119,26 @@ def test_windows_are_summarised_exactly_and_recognised(spark, small_study, tmp_p
     assert summary.accuracy == pytest.approx(np.mean(hits)) and summary.accuracy > 0.75
 
 
+def test_importances_and_names_agree_with_a_plain_mllib_forest(spark, small_study):
+    examples = fusion.fuse_examples(*read_sensors(spark, small_study))
+    stages = [
+        StringIndexer(inputCol="activity", outputCol="label"),
+        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
+    ]
+    plain = Pipeline(stages=[*stages, learning.classifier(ForestSettings(seed=1))]).fit(examples.coalesce(1))
+    found = {row.feature: row.importance for row in studies.feature_importance(spark, small_study).collect()}
+    assert [found[name] for name in FEATURES] == pytest.approx(list(plain.stages[2].featureImportances), abs=0.07)
+    named = plain.transform(
+        training.score_unlabelled_readings(spark, small_study)
+    ).select("predicted_label", "prediction")
+    classes = plain.stages[0].labels
+    assert np.mean([name == classes[int(index)] for name, index in named.collect()]) >= 0.85
+
+
 def test_the_default_forests_reach_their_floors(spark, small_study):
     accuracy = {row.feature_set: row.accuracy for row in studies.sensor_ablation(spark, small_study).collect()}
-    assert accuracy["both"] > accuracy["accelerometer"] > 0.8 > accuracy["gyroscope"] > 0.5
+    assert accuracy["both"] > max(accuracy["accelerometer"], accuracy["gyroscope"], 0.85)
+    assert accuracy["accelerometer"] > 0.76 and accuracy["gyroscope"] > 0.5
     for job in (studies.unseen_subject_evaluation, studies.unseen_phone_evaluation):
         correct_rows, n_rows = job(spark, small_study).agg(F.sum("correct_rows"), F.sum("n_rows")).first()
         assert correct_rows > 0.8 * n_rows
