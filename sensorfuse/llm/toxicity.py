@@ -25,8 +25,9 @@ IN_WORD = byte_set((string.ascii_letters + string.digits).encode() + bytes(range
 STOP = byte_set(b".!?")
 BLANK = byte_set(WHITE_SPACE)
 SIEVE_BITS = 20
-# The log-odds of a sentence without any feature, before training.
-PRIOR_BIAS = -10.0
+# The log-odds of a sentence without any feature. Learned, it would settle near one over the number of training
+# sentences, and any text longer than those together would seem toxic.
+BIAS = -10.0
 SCORES = "toxicity_score double, toxic_sentences array<struct<start: int, end: int, score: double, text: string>>"
 
 
@@ -94,7 +95,6 @@ class ToxicityModel:
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
     leak: float
 
     def score(self, docs: DataFrame, text_col: str = "text", sentence_threshold: float = 0.3) -> DataFrame:
@@ -108,7 +108,7 @@ class ToxicityModel:
             for texts in chunks(batch):
                 sentences = Sentences.of(texts)
                 sentence, cue = sentences.cues(self.features)
-                logits = self.bias + np.bincount(sentence, self.weights[cue], minlength=len(sentences.owners))
+                logits = BIAS + np.bincount(sentence, self.weights[cue], minlength=len(sentences.owners))
                 hazards = self.leak + np.bincount(sentences.owners, np.logaddexp(0, logits), minlength=len(texts))
                 scores.append(-np.expm1(-hazards))
                 spans, chances = [[] for _ in texts], _sigmoid(logits)
@@ -151,7 +151,7 @@ def _candidate_features(sample: DataFrame, max_features: int) -> tuple[np.ndarra
         .where((F.col("toxic") >= 2) & (surely > 1))
         .orderBy(surely.desc(), "feature")
         .limit(max_features)
-        .select("feature", F.least(-PRIOR_BIAS * toxic / (toxic + clean + 1), 3 * (surely - 1)).alias("prior"))
+        .select("feature", F.least(-BIAS * toxic / (toxic + clean + 1), 3 * (surely - 1)).alias("prior"))
         .toArrow()
         .sort_by("feature")
     )
@@ -186,35 +186,29 @@ def _fit_noisy_or(
     be explained away, and missed when it comes alone.
     """
     if not bags.num_rows:
-        return ToxicityModel(features, priors, PRIOR_BIAS, 0.0)
+        return ToxicityModel(features, priors, 0.0)
     toxic = bags["label"].to_numpy() == 1
     instances = bags["instances"].chunk(0)
     bag, cue_lists = instances.value_parent_indices().to_numpy(), instances.flatten()
     instance, cue = cue_lists.value_parent_indices().to_numpy(), cue_lists.flatten().to_numpy()
     plain = bags["n_sentences"].to_numpy() - np.bincount(bag, minlength=len(toxic))
 
-    # The weights, then the bias, then the log of the leak.
-    values = np.concatenate((priors, [PRIOR_BIAS, -4.0]))
-    lowest = np.concatenate((np.zeros(len(features)), [PRIOR_BIAS - 1, -14.0]))
+    # The weights, and then the log of the leak.
+    values, lowest = np.append(priors, -4.0), np.append(np.zeros(len(features)), -14.0)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
-        bias, leak = values[-2], np.exp(values[-1])
-        logits = bias + np.bincount(instance, values[cue], minlength=len(bag))
-        hazards = leak + plain * np.logaddexp(0, bias) + np.bincount(bag, np.logaddexp(0, logits), len(toxic))
+        weights, leak = values[:-1], np.exp(values[-1])
+        logits = BIAS + np.bincount(instance, weights[cue], minlength=len(bag))
+        hazards = leak + plain * np.logaddexp(0, BIAS) + np.bincount(bag, np.logaddexp(0, logits), len(toxic))
         by_hazard = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
-        by_logit = by_hazard[bag] * _sigmoid(logits)
-        gradient = np.concatenate(
-            (
-                np.bincount(cue, by_logit[instance], minlength=len(features)) + penalty * (values[:-2] - priors),
-                [by_logit.sum() + (by_hazard * plain).sum() * _sigmoid(bias), by_hazard.sum() * leak],
-            )
-        )
+        by_weight = np.bincount(cue, (by_hazard[bag] * _sigmoid(logits))[instance], minlength=len(features))
+        gradient = np.append(by_weight + penalty * (weights - priors), by_hazard.sum() * leak)
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
         values = np.maximum(values - 0.3 * (1 - step / (steps + 1)) * direction, lowest)
-    used = values[:-2] > 0
-    return ToxicityModel(features[used], values[:-2][used], float(values[-2]), float(np.exp(values[-1])))
+    used = values[:-1] > 0
+    return ToxicityModel(features[used], values[:-1][used], float(np.exp(values[-1])))
 
 
 def fit_toxicity_model(
