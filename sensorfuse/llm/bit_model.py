@@ -14,12 +14,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from sensorfuse.llm.texts import SPREAD, normalise, scramble
 
 END = b"\n"
 STREAM_BYTES = 1 << 14
-GROUP_BYTES, GROUP_STREAMS = 1 << 18, 48
+# Counting takes fewer streams at a time than coding, which needs many to keep its steps wide.
+GROUP_STREAMS, GROUP_BYTES, COUNTING_BYTES = 48, 1 << 18, 1 << 16
 BLOCK = 384
 # The last three bytes; the last five; the word so far; what followed the last few bytes before in this stream.
 CONTEXTS = ("order 3", "order 5", "word", "repeat")
@@ -42,12 +44,12 @@ def streams_of(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
     return streams, np.array(owners, np.intp)
 
 
-def groups_of(streams: list[bytes]) -> Iterator[list[int]]:
+def groups_of(streams: list[bytes], most_bytes: int = GROUP_BYTES) -> Iterator[list[int]]:
     """The streams' numbers, in groups of similar length that are worked on in step."""
     order = sorted(range(len(streams)), key=lambda number: -len(streams[number]))
     at = 0
     while at < len(order):
-        size = min(GROUP_STREAMS, GROUP_BYTES // len(streams[order[at]]))
+        size = min(GROUP_STREAMS, most_bytes // len(streams[order[at]]))
         yield order[at : at + size]
         at += size
 
@@ -67,7 +69,9 @@ def _huffman_paths(weights: np.ndarray) -> list[list[int]]:
 
 def _byte_pairs(streams: list[bytes]) -> np.ndarray:
     """For each byte, 256 times the byte before plus itself. A stream starts after a space."""
-    return np.concatenate([np.ndarray(len(stream), ">u2", b" " + stream, strides=1) for stream in streams], dtype=np.intp)
+    return np.concatenate(
+        [np.ndarray(len(stream), ">u2", b" " + stream, strides=1) for stream in streams], dtype=np.intp
+    )
 
 
 @dataclass(frozen=True)
@@ -91,9 +95,9 @@ class ByteCode:
         """For every decision that codes the bytes, in order: the byte's position, and the edge taken."""
         lengths = self.lengths.take(pairs)
         positions = np.repeat(np.arange(len(pairs)), lengths)
-        steps = (self.starts.take(pairs) - np.cumsum(lengths) + lengths).take(positions)
+        steps = (self.starts.take(pairs) - np.cumsum(lengths) + lengths).take(positions, mode="clip")
         steps += np.arange(len(positions))
-        return positions, self.edges.take(steps)
+        return positions, self.edges.take(steps, mode="clip")
 
 
 @dataclass(frozen=True)
@@ -133,18 +137,21 @@ class Contexts:
         return cls(sizes, pairs, slots, (expected < 256) & (recent_hits >= 3))
 
 
-def new_counts(table_bits: int) -> np.ndarray:
+def new_counts(table_bits: int, kind: type = np.int64) -> np.ndarray:
     """Room for the zeros and ones seen in each slot; a context uses up to 255 slots from its first."""
-    return np.zeros(2 * ((1 << table_bits) + 256), np.int64)
+    return np.zeros(2 * ((1 << table_bits) + 256), kind)
 
 
 def add_counts(counts: np.ndarray, streams: list[bytes], code: ByteCode, table_bits: int) -> None:
     """Count the decisions of the streams in every context."""
-    for group in groups_of(streams):
+    for group in groups_of(streams, COUNTING_BYTES):
         contexts = Contexts.of([streams[number] for number in group], table_bits)
         positions, edges = code.decisions(contexts.pairs)
+        edges = edges.astype(np.intp)
         for slots in contexts.slots.T:
-            np.add.at(counts, (2 * slots).take(positions) + edges, 1)
+            cells = np.multiply(slots, 2, dtype=np.intp).take(positions, mode="clip")
+            cells += edges
+            np.add.at(counts, cells, counts.dtype.type(1))
 
 
 @dataclass(frozen=True)
@@ -163,23 +170,26 @@ class Predictors:
         return cls(code, table_bits, logits, (zeros + ones >= FAMILIAR_COUNT).view(np.uint8))
 
     def blocks(self, streams: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
-        """A block of each stream's decisions at a time: the predictions, the gates, and the bits as 1 and -1.
+        """A block of decisions at a time: the streams that are still going, and their predictions, gates and bits.
 
-        Past the end of a stream the bit is 0.
+        The bits are 1 and -1, and 0 past the end of a stream.
         """
         contexts = Contexts.of(streams, self.table_bits)
         gates = self.familiar.take(contexts.slots[:, CONTEXTS.index("word")]) * 2 + contexts.repeating
-        positions, edges = self.code.decisions(contexts.pairs)
+        positions, edges = self.code.decisions(np.pad(contexts.pairs, (0, BLOCK), "edge"))
         ends = np.searchsorted(positions, np.cumsum(contexts.sizes))
-        starts = np.concatenate(([0], ends[:-1]))
+        starts, steps = np.concatenate(([0], ends[:-1])), np.arange(BLOCK, dtype=np.int16)
+        positions, edges = sliding_window_view(positions, BLOCK), sliding_window_view(edges, BLOCK)
         nodes = np.repeat(np.arange(512, dtype=np.int32)[:, None] // 2, len(CONTEXTS), axis=1)
-        for offset in range(0, (ends - starts).max(), BLOCK):
-            chosen = starts[:, None] + np.arange(offset, offset + BLOCK)
-            position, edge = positions.take(chosen, mode="clip"), edges.take(chosen, mode="clip")
-            slots = contexts.slots.take(position, axis=0) + nodes.take(edge, axis=0)
-            inputs = self.logits.take(slots, mode="clip") * np.float32(LOGIT_STEP)
-            signs = (2 * (edge & 1) - 1) * (chosen < ends[:, None])
-            yield inputs, gates.take(position, mode="clip"), signs.astype(np.float32)
+        while len(going := np.flatnonzero(starts < ends)):
+            position, edge = positions[starts[going]], edges[starts[going]]
+            slots = contexts.slots.take(position, axis=0, mode="clip")
+            slots += nodes.take(edge, axis=0, mode="clip")
+            inputs = self.logits.take(slots, mode="clip").astype(np.float32)
+            inputs *= LOGIT_STEP
+            real = steps < np.minimum(ends - starts, BLOCK).astype(np.int16)[going, None]
+            yield going, inputs, gates.take(position, mode="clip"), ((2 * (edge & 1) - 1) * real).astype(np.float32)
+            starts += BLOCK
 
 
 @dataclass(frozen=True)
@@ -197,17 +207,16 @@ class Mixer:
         """The bits that each stream takes, and the mean of the states in which the streams end."""
         n, all_gates = len(streams), np.arange(GATES, dtype=np.uint8)[:, None]
         weights, corrections, nats = np.tile(self.weights, (n, 1, 1)), np.tile(self.corrections, n), np.zeros(n)
-        first_cells = np.arange(n)[:, None] * MAP_CELLS
-        for inputs, gates, signs in predictors.blocks(streams):
+        for going, inputs, gates, signs in predictors.blocks(streams):
             opened = (gates[:, None, :] == all_gates).astype(np.float32)
-            mixed = np.einsum("sgd,sgd->sd", weights @ inputs.transpose(0, 2, 1), opened).clip(-12, 12)
-            cells = first_cells + (mixed * (MAP_CELLS / 24.1) + MAP_CELLS / 2).astype(np.int32)
+            mixed = np.einsum("sgd,sgd->sd", weights[going] @ inputs.transpose(0, 2, 1), opened).clip(-12, 12)
+            cells = going[:, None] * MAP_CELLS + (mixed * (MAP_CELLS / 24.1) + MAP_CELLS / 2).astype(np.int32)
             odds_against = np.exp(-signs * (mixed + corrections.take(cells, mode="clip"))) * (signs * signs)
             surprise = 1 + odds_against
-            nats += np.log(surprise).sum(axis=1)
+            nats[going] += np.log(surprise).sum(axis=1)
             errors = signs * odds_against / surprise
             opened *= errors[:, None, :]
-            weights += (MIXER_RATE * (opened @ inputs)).clip(-0.1, 0.1)
+            weights[going] += (MIXER_RATE * (opened @ inputs)).clip(-0.1, 0.1)
             corrections += (MAP_RATE * np.bincount(cells.ravel(), errors.ravel(), len(corrections))).clip(-0.5, 0.5)
             corrections.clip(-8, 8, out=corrections)
         return nats / np.log(2), Mixer(weights.mean(axis=0), corrections.reshape(n, -1).mean(axis=0))

@@ -12,17 +12,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorfuse.llm.bit_model import ByteCode, Mixer, Predictors, add_counts, new_counts, streams_of
-from sensorfuse.llm.frames import text_bytes, with_results
+from sensorfuse.llm.frames import results_column, text_bytes, with_fields
 from sensorfuse.llm.texts import chunks
 
 SLICE_CELLS = 1 << 14
 SLICES = "start long, counts binary"
 # Texts are grouped by length within this many bytes; more makes the groups more even.
-SORTED_BYTES = 8 << 20
+SORTED_BYTES = 4 << 20
+# A task hands its 32-bit counts on after this much text, long before one could overflow.
+COUNTED_BYTES = 1 << 28
 WARM_UP_TEXT_BYTES = 4096
 
 
@@ -37,8 +39,12 @@ class ContextMixingModel:
         They are those of the text with A to Z in lower case, single spaces between its words and an end mark; a null
         or empty text is the end mark alone. A text's score does not depend on the other rows.
         """
+        return with_fields(docs, self.column(docs.sparkSession, text_col))
+
+    def column(self, spark: SparkSession, text_col: str = "text") -> Column:
+        """The results of ``score`` as one struct, which can share a pass with other functions of the text."""
         mixer, code, table_bits = self.mixer, self.predictors.code, self.predictors.table_bits
-        tables = docs.sparkSession.sparkContext.broadcast((self.predictors.logits, self.predictors.familiar))
+        tables = spark.sparkContext.broadcast((self.predictors.logits, self.predictors.familiar))
 
         def compute(batch: pa.Array) -> dict:
             predictors = Predictors(code, table_bits, *tables.value)
@@ -46,7 +52,7 @@ class ContextMixingModel:
             bits, n_bytes = map(np.concatenate, zip(*parts))
             return {"log10_probability": -bits * math.log10(2), "bits_per_byte": bits / n_bytes}
 
-        return with_results(docs, compute, "log10_probability double, bits_per_byte double", text_bytes(text_col))
+        return results_column(compute, "log10_probability double, bits_per_byte double", text_bytes(text_col))
 
 
 def _as_batches(slices: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -67,12 +73,22 @@ def count_decisions(texts: DataFrame, code: ByteCode, table_bits: int) -> np.nda
     """The table of counts over all of the binary column ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = new_counts(table_bits)
+        counts, n_bytes = new_counts(table_bits, np.uint32), 0
+
+        def hand_on() -> Iterator[pa.RecordBatch]:
+            slices = ((start, counts[start : start + SLICE_CELLS]) for start in range(0, len(counts), SLICE_CELLS))
+            yield from _as_batches((start, part) for start, part in slices if part.any())
+            counts.fill(0)
+
         for batch in batches:
             for chunk in chunks(batch["text"], SORTED_BYTES):
-                add_counts(counts, streams_of(chunk)[0], code, table_bits)
-        slices = ((start, counts[start : start + SLICE_CELLS]) for start in range(0, len(counts), SLICE_CELLS))
-        yield from _as_batches((start, part) for start, part in slices if part.any())
+                streams, _ = streams_of(chunk)
+                add_counts(counts, streams, code, table_bits)
+                n_bytes += sum(map(len, streams))
+                if n_bytes >= COUNTED_BYTES:
+                    yield from hand_on()
+                    n_bytes = 0
+        yield from hand_on()
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
@@ -92,7 +108,7 @@ def fit_context_mixing(
 ) -> ContextMixingModel:
     """Count all the texts into ``2**table_bits`` slots; repeated rows count again.
 
-    A slot takes 16 bytes in a training task and 2 in the broadcast; give a large corpus as many as memory allows.
+    A slot takes 8 bytes in a training task and 2 in the broadcast; give a large corpus as many as memory allows.
     The mixer's starting state and the shape of the byte code come from at most ``warm_up_texts`` texts of up to 4 KB,
     drawn by their hash from a tenth of the corpus. Their own counts are taken out meanwhile, so that the mixer learns
     how far to trust each context on unseen text. With no texts at all, the model is the untrained one.
@@ -101,7 +117,9 @@ def fit_context_mixing(
         raise ValueError("table_bits must be from 8 to 29")
     texts = docs.select(text_bytes(text_col).alias("text"))
     draw = F.xxhash64("text")
-    warm_up = texts.where((F.length("text") <= WARM_UP_TEXT_BYTES) & (draw % 10 == 0)).orderBy(draw).limit(warm_up_texts)
+    warm_up = texts.where(
+        (F.length("text") <= WARM_UP_TEXT_BYTES) & (draw % 10 == 0)
+    ).orderBy(draw).limit(warm_up_texts)
     streams, _ = streams_of([bytes(row.text) for row in warm_up.collect()])
     code = ByteCode.of(streams)
     counts = count_decisions(texts, code, table_bits)

@@ -39,20 +39,30 @@ def attach(rows: DataFrame, key: Column, found: DataFrame) -> DataFrame:
     return rows.withColumn(name, key).drop(*results).join(found.withColumnRenamed("key", name), name, "left").drop(name)
 
 
-def with_results(rows: DataFrame, compute: Callable[..., dict], schema: str, *inputs: Column) -> DataFrame:
-    """Add the columns of ``schema``, which ``compute`` returns by name for each Arrow batch of the inputs."""
+def results_column(compute: Callable[..., dict], schema: str, *inputs: Column) -> Column:
+    """A struct of the columns of ``schema``, which ``compute`` returns by name for each Arrow batch of the inputs."""
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
     def batch_results(*arrays: pa.Array) -> pa.Array:
         results = compute(*arrays)
-        return pa.StructArray.from_arrays([pa.array(results[field.name], field.type) for field in fields], fields=fields)
+        return pa.StructArray.from_arrays(
+            [pa.array(results[field.name], field.type) for field in fields], fields=fields
+        )
+
+    return F.arrow_udf(batch_results, struct)(*inputs)
+
 
-    call = F.arrow_udf(batch_results, struct)(*inputs)
-    aliases = [f"result_{uuid.uuid4().hex}" for _ in fields]
-    # Unpacking with a generator keeps later filters from being pushed into a second call of the function.
-    unpacked = rows.select("*", F.inline(F.array(call)).alias(*aliases))
-    return unpacked.drop(*struct.names).withColumnsRenamed(dict(zip(aliases, struct.names, strict=True)))
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a struct as columns, replacing those of the same name."""
+    packed = f"results_{uuid.uuid4().hex}"
+    rows = rows.withColumn(packed, struct)
+    # Unpacking with a generator keeps later filters from being pushed into a second call of a Python function.
+    return rows.drop(*rows.schema[packed].dataType.names).select("*", F.inline(F.array(packed))).drop(packed)
+
+
+def with_results(rows: DataFrame, compute: Callable[..., dict], schema: str, *inputs: Column) -> DataFrame:
+    return with_fields(rows, results_column(compute, schema, *inputs))
 
 
 def labelled_sample(

@@ -83,15 +83,15 @@ def context_mixing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), in_fold("doc_id", 10, 0)
     training = docs.where(~held_out)
     baseline = fit_unigrams(training)
-    return baseline.score(fit_context_mixing(training).score(docs)).select(
+    return baseline.score(docs.withColumn("mixed", fit_context_mixing(training).column(spark))).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
         F.lit(baseline.n_tokens).cast("long").alias("train_tokens"),
         F.col("unigram_log10").alias("base_score"),
-        F.col("log10_probability").alias("score"),
-        "bits_per_byte",
+        F.col("mixed.log10_probability").alias("score"),
+        "mixed.bits_per_byte",
     )
 
 

@@ -19,16 +19,11 @@ def byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
-def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
-    """The texts in order, in parts of about ``size`` bytes. A longer text is never cut."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
+    """The texts in order, in lists of about ``size`` bytes: by default so few that work stays in the CPU's cache."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + 16)
     cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1), len(texts)]
-    return (texts[start:stop] for start, stop in zip(cuts, cuts[1:]) if stop > start)
-
-
-def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
-    """``slices`` as lists, by default so small that work on one stays in the CPU's cache."""
-    return (part.to_pylist() for part in slices(texts, size))
+    return (texts[start:stop].to_pylist() for start, stop in zip(cuts, cuts[1:]) if stop > start)
 
 
 def normalise(text: bytes) -> bytes:
@@ -70,7 +65,8 @@ class Packed:
 
     def runs(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and ends of the longest runs of bytes from a ``byte_set`` that leaves out the line break."""
-        edges = np.flatnonzero(np.diff(members.take(self.data), prepend=False))
+        inside = np.frombuffer(self.data.tobytes().translate(members.tobytes()), bool)
+        edges = np.flatnonzero(np.diff(inside, prepend=False))
         return edges[::2], edges[1::2]
 
 

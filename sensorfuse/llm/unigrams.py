@@ -18,23 +18,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorfuse.llm.frames import text_bytes, with_results
-from sensorfuse.llm.texts import slices
+from sensorfuse.llm.texts import WHITE_SPACE, Packed, byte_set, chunks
 from sensorfuse.sources.scratch import materialize
 
 SMOOTHING = 0.1
-# No word is empty, so this stands for the end of a text.
-END = b""
-SLICE_BYTES = 8 << 20
+IN_WORD = ~byte_set(WHITE_SPACE)
+SLICE_BYTES = 4 << 20
 LONGEST_BROADCAST_WORD = 64
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The tokens of the binary texts in order, and the text that each belongs to."""
-    strings = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
-    # Splitting after a final space yields the empty end token.
-    ended = pc.if_else(pc.equal(strings, ""), strings, pc.binary_join_element_wise(strings, "", " "))
-    lists = pc.ascii_split_whitespace(ended)
-    return lists.flatten().view(pa.binary()), lists.value_parent_indices().to_numpy()
+def _tokens(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The tokens of the texts in order, and the text that each belongs to. No word is empty, so the end is."""
+    packed = Packed.of([text.lower() for text in texts])
+    starts, ends = packed.runs(IN_WORD)
+    words_before = np.searchsorted(starts, packed.offsets)
+    offsets = np.concatenate(([0], np.cumsum(np.insert(ends - starts, words_before[1:], 0)))).astype(np.int32)
+    letters = packed.data.tobytes().translate(None, WHITE_SPACE)
+    tokens = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+    return tokens, np.repeat(np.arange(len(texts)), np.diff(words_before) + 1)
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ class UnigramModel:
         shared = docs.sparkSession.sparkContext.broadcast(commonest)
         unknown_log10 = math.log10(SMOOTHING / (self.n_tokens + SMOOTHING * (self.n_types + 1)))
 
-        def look_up(texts: pa.Array) -> tuple:
+        def look_up(texts: list[bytes]) -> tuple:
             tokens, owners = _tokens(texts)
             found = pc.index_in(tokens, shared.value["token"].cast(pa.binary())).fill_null(-1).to_numpy()
             gains = np.append(np.log10(shared.value["n"].to_numpy() / SMOOTHING + 1), 0)[found]
@@ -64,7 +65,7 @@ class UnigramModel:
             return n_tokens, n_tokens - n_rare, n_tokens * unknown_log10 + np.bincount(owners, gains), rare
 
         def compute(batch: pa.Array) -> dict:
-            *numbers, rare = zip(*map(look_up, slices(batch, SLICE_BYTES)))
+            *numbers, rare = zip(*map(look_up, chunks(batch, SLICE_BYTES)))
             sums = dict(zip(("n_tokens", "n_known", "unigram_log10"), map(np.concatenate, numbers)))
             return sums | {"unigram_rare": pa.concat_arrays(rare)}
 
@@ -75,7 +76,11 @@ class UnigramModel:
             started.select("unigram_row", F.explode("unigram_rare").alias("token"))
             .join(self.counts.hint("shuffle_hash"), "token")
             .groupBy("unigram_row")
-            .agg(F.struct(F.count("*").alias("n"), F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("gain")).alias("rest"))
+            .agg(
+                F.struct(
+                    F.count("*").alias("n"), F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("gain")
+                ).alias("rest")
+            )
         )
         joined = started.join(rest, "unigram_row", "left")
         totals = {
@@ -90,7 +95,7 @@ def fit_unigrams(docs: DataFrame, text_col: str = "text") -> UnigramModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in slices(batch["text"], SLICE_BYTES):
+            for texts in chunks(batch["text"], SLICE_BYTES):
                 yield pa.record_batch(pc.value_counts(_tokens(texts)[0]).flatten(), ["token", "n"])
 
     partial = docs.select(text_bytes(text_col).alias("text")).mapInArrow(count, "token binary, n long")
