@@ -53,7 +53,7 @@ def test_expected_tokens_meet_both_sets_of_targets(docs, classifier):
 
 
 def test_targets_out_of_reach_are_reported_and_rates_stay_in_range(docs, classifier):
-    mixture = mix_to_targets(docs, classifier, {"cc": 1}, max_rate=2, max_steps=4)
+    mixture = mix_to_targets(docs, classifier, {"cc": 1}, {"big": 1}, max_rate=2, max_steps=4)
     rates = [row.rate for row in mixture.docs.collect()]
     assert not mixture.converged and (min(rates), max(rates)) == (0, 2)
 
