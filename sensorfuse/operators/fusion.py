@@ -71,19 +71,24 @@ def fuse(accel: DataFrame, gyro: DataFrame, marker: str = UNLABELLED) -> DataFra
 
 def _with_content_ids(readings: DataFrame) -> DataFrame:
     """Add a ``row_id`` made of the row's values and its number among its copies, however the rows are stored."""
-    counted, last = readings.groupBy(*readings.columns).count(), F.col("count") - 1
+    # Grouping takes -0.0 for 0.0, so that sign is carried beside the value.
+    signs = {f"_minus_{axis}": (F.col(axis) == 0) & (F.pow(axis, -1) < 0) for axis in AXES}
+    counted, last = readings.withColumns(signs).groupBy(*readings.columns, *signs).count(), F.col("count") - 1
     blocks = counted.withColumn("_from", F.explode(F.sequence(F.lit(0), last, F.lit(COPY_BLOCK))))
     copies = blocks.withColumn("_copy", F.explode(F.sequence("_from", F.least(last, F.col("_from") + COPY_BLOCK - 1))))
-    return copies.select(*readings.columns, F.xxhash64(*readings.columns, "_copy").alias("row_id"))
+    signed = copies.withColumns({axis: F.when(F.col(f"_minus_{axis}"), -0.0).otherwise(F.col(axis)) for axis in AXES})
+    return signed.select(*readings.columns, F.xxhash64(*readings.columns, *signs, "_copy").alias("row_id"))
 
 
 def fuse_identified(accel: DataFrame, gyro: DataFrame, marker: str = UNLABELLED) -> DataFrame:
     """The fused rows with what ``pair_id`` needs, for samples and splits that a seed repeats on the same readings."""
     clean = [drop_clocks(clean_readings(readings, marker)) for readings in (accel, gyro)]
-    sides = (
-        suffix_columns(_with_content_ids(readings), sensor) for readings, sensor in zip(clean, SUFFIXES, strict=True)
-    )
-    pairs = join_spread(*sides, READING_KEY, find_hot_keys(READING_KEY, *clean), [F.col("row_id_a"), F.col("row_id_g")])
+    hot = find_hot_keys(READING_KEY, *clean)
+    if hot is None:
+        # One shuffle then serves both to count the copies and to join.
+        clean = [readings.repartition(*READING_KEY, "gt") for readings in clean]
+    sides = map(suffix_columns, map(_with_content_ids, clean), (ACCELEROMETER, GYROSCOPE))
+    pairs = join_spread(*sides, READING_KEY, hot, [F.col("row_id_a"), F.col("row_id_g")])
     return reconcile_labels(pairs).where("labels_agree")
 
 

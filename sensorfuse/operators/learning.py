@@ -36,8 +36,8 @@ from sensorfuse.sources.scratch import cached, materialize, scratch_folder, smal
 ROWS_PER_TASK = 200_000
 
 # Trees deeper than this keep one core busy for long, and are grown in small groves. Each grove starts its own jobs, so
-# shallow trees are grown in large ones.
-SHALLOW_DEPTH = 12
+# shallow trees, and those of very few rows, are grown in large ones.
+SHALLOW_DEPTH, FEW_ROWS = 12, 2_000
 DEEP_GROVE_TREES, SHALLOW_GROVE_TREES = 5, 50
 
 # Every running fit takes a thread and memory in the submitting process, however large the cluster is.
@@ -179,9 +179,9 @@ class Grove:
         return {setting.name: value for setting, value in classifier(self.settings).extractParamMap().items()}
 
 
-def groves_of(settings: ForestSettings) -> list[Grove]:
+def groves_of(settings: ForestSettings, n_rows: int) -> list[Grove]:
     """Each grove has a seed of its own, and a spare bin for the zeros that MLlib may assume, so no two bins merge."""
-    size = DEEP_GROVE_TREES if settings.max_depth > SHALLOW_DEPTH else SHALLOW_GROVE_TREES
+    size = DEEP_GROVE_TREES if settings.max_depth > SHALLOW_DEPTH and n_rows > FEW_ROWS else SHALLOW_GROVE_TREES
     shared = replace(settings, max_bins=settings.max_bins + 1)
     return [
         Grove(
@@ -203,9 +203,9 @@ def fit_forest(
     The examples are read several times, so they should be stored. ``at_once`` is how many groves may grow side by
     side, by default enough to fill the cluster; it has no effect on the result.
     """
-    spark, groves = examples.sparkSession, groves_of(settings)
+    spark = examples.sparkSession
     with binned_examples(examples, class_names, settings, features) as binned:
-        nodes = small_frame(spark, [], _NODE_SCHEMA)
+        nodes, groves = small_frame(spark, [], _NODE_SCHEMA), groves_of(settings, binned.n_rows)
         if binned.n_rows:
 
             def grow(grove: Grove) -> DataFrame:

@@ -103,7 +103,7 @@ def clock_offsets(fused: DataFrame) -> DataFrame:
     """Per handset, the exact median, 95th percentile and maximum of the time between paired readings."""
     handset = ("model", "device")
     offset = F.abs(F.col("creation_time_a") - F.col("creation_time_g"))
-    offsets = materialize(fused.select(*handset, offset.alias("offset"))).withColumn("n_rows", F.lit(1))
+    offsets = materialize(fused.groupBy(*handset, offset.alias("offset")).agg(F.count("*").alias("n_rows")))
     timed = all_present("offset")
     percentiles = exact_percentiles(
         offsets.where(timed), handset, "offset", "n_rows", median_offset_ns=50, p95_offset_ns=95

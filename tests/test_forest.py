@@ -90,6 +90,7 @@ def test_the_node_table_gives_mllibs_own_probabilities(spark, awkward_study, mon
 
 def test_the_same_rows_and_seed_give_the_same_forest_on_any_cluster(examples, forest, monkeypatch):
     monkeypatch.setattr(learning, "ROWS_PER_TASK", 400)
+    monkeypatch.setattr(learning, "FEW_ROWS", 0)
     settings, fits = ForestSettings(num_trees=7), []
     for cores in (1, 4):
         monkeypatch.setattr(learning, "usable_cores", lambda spark: cores)

@@ -147,6 +147,10 @@ def test_fusion_reads_no_clock_and_filters_in_the_scan(spark, small_study):
     assert plan.count("Not(EqualTo(gt,null))") == 2
 
 
+def test_identifying_the_pairs_costs_no_further_shuffle(spark, small_study):
+    assert plan_of(operators.fuse_identified(*read_sensors(spark, small_study))).count("Exchange hashpartitioning") == 2
+
+
 def test_a_key_sample_is_drawn_on_both_sides_before_the_join(spark, small_study):
     below_join = plan_of(datasets.key_sample_fusion(spark, small_study)).split("Join", 1)[1]
     filters = [line for line in below_join.splitlines() if "+- Filter " in line]
