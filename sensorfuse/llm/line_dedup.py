@@ -70,14 +70,18 @@ def delete_repeated_runs(
     stored = scratch_folder(docs.sparkSession) / "copies"
     with scratch_scope():
         copies = longest_earlier_copies(_repeated_lines(docs, id_col, text_col), block_entries)
-        per_document = copies.groupBy(F.col("doc").alias("key")).agg(F.collect_list(F.struct("pos", "copied")).alias("earlier_copies"))
+        per_document = copies.groupBy(F.col("doc").alias("key")).agg(
+            F.collect_list(F.struct("pos", "copied")).alias("earlier_copies")
+        )
         per_document = write_and_read(per_document, stored)
 
+    def result(text: pa.Scalar, copies: list[dict] | None) -> tuple:
+        if not copies:
+            return None, 0, []
+        return cut_runs(text.as_py(), [(copy["pos"], copy["copied"]) for copy in copies], min_chars)
+
     def compute(texts: pa.Array, found: pa.Array) -> dict:
-        results = [
-            cut_runs(text.as_py(), [(copy["pos"], copy["copied"]) for copy in copies], min_chars) if copies else (None, 0, [])
-            for text, copies in zip(texts, found.to_pylist())
-        ]
+        results = map(result, texts, found.to_pylist())
         return dict(zip(("remaining_text", "removed_lines", "removed_runs"), zip(*results)))
 
     matched = attach(docs, document_key(id_col, text_col), per_document)

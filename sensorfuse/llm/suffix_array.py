@@ -4,7 +4,7 @@ A place is a document ``doc`` and a position ``pos`` in it; a suffix runs from t
 Suffixes are sorted by prefix doubling (Manber and Myers): the order by the first ``2h`` symbols follows from the ranks
 by the first ``h`` at ``pos`` and at ``pos + h``. Equal suffixes share one entry of the array, so copies add no entries.
 
-Every step is a join, an aggregation or a range sort. Only the number of entries per partition reaches the driver.
+Every step is a join, an aggregation or a range sort. Only the number of entries per partition is collected.
 """
 
 from __future__ import annotations

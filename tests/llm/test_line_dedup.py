@@ -8,6 +8,9 @@ from sensorfuse.llm.queries import deduplicated_lines
 from sensorfuse.llm.suffix_array import longest_earlier_copies, sort_suffixes
 from tests.comparing import assert_same_rows, sql_rows
 from tests.llm.corpus import documents, odd_documents
+from tests.test_skew import most_rows_in_a_task, scaled_down
+
+__all__ = ["scaled_down"]
 
 LONG = "This line is long enough to be deleted on its own, once it repeats."
 
@@ -96,3 +99,15 @@ def test_the_corpus_job_equals_plain_comparison(spark, small_study):
     ]
     found = sorted(deduplicated_lines(spark, small_study).collect())
     assert gone and [[line.strip() for line in row.text.split("\n") if line.strip()] for row in found] == expected
+
+
+@pytest.mark.xfail(reason="known limit: the ids of one very common line still meet in one task of a join")
+def test_a_line_in_every_document_is_not_handled_by_one_task(spark, scaled_down, tmp_path):
+    texts = spark.range(0, 12_000, 1, 8).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit(f"{LONG}\n"), F.md5(F.col("id").cast("string"))).alias("text")
+    )
+
+    def work():
+        assert delete_repeated_runs(texts).agg(F.sum("removed_lines")).first()[0] == 11_999
+
+    assert 0 < most_rows_in_a_task(spark, tmp_path, work) < 6_000
