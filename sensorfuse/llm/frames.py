@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 LAST_ID = 2**63 - 1
 WORD = r"[^\x20\x09-\x0D]+"
+COMMON_KEYS_PER_TASK = 4
 
 
 def text_bytes(text_col: str) -> Column:
@@ -39,6 +40,20 @@ def attach(rows: DataFrame, key: Column, found: DataFrame) -> DataFrame:
     return rows.withColumn(name, key).drop(*results).join(found.withColumnRenamed("key", name), name, "left").drop(name)
 
 
+def look_up(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """Inner-join a stored ``table``, which has one row per key and counts that key's ``rows`` in ``n_rows``.
+
+    A key with over a quarter of one task's share of the rows is joined by broadcast, so its rows are never brought
+    together. Fewer than four keys per task can be that common, which bounds the broadcast.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = table.agg(F.sum("n_rows")).first()[0] or 0
+    is_common = F.col("n_rows") > total // (COMMON_KEYS_PER_TASK * tasks)
+    common, rare = table.where(is_common).drop("n_rows"), table.where(~is_common).drop("n_rows")
+    shuffled = rows.join(F.broadcast(common), list(keys), "left_anti").join(rare, list(keys))
+    return shuffled.unionByName(rows.join(F.broadcast(common), list(keys)))
+
+
 def results_column(compute: Callable[..., dict], schema: str, *inputs: Column) -> Column:
     """A struct of the columns of ``schema``, which ``compute`` returns by name for each Arrow batch of the inputs."""
     struct = StructType.fromDDL(schema)

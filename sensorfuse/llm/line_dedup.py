@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorfuse.llm.frames import attach, document_key, text_bytes, with_results
+from sensorfuse.llm.frames import attach, document_key, look_up, text_bytes, with_results
 from sensorfuse.llm.suffix_array import longest_earlier_copies
 from sensorfuse.sources.scratch import materialize, scratch_folder, scratch_scope, write_and_read
 
@@ -31,8 +31,8 @@ def _repeated_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
     sequences = docs.select(document_key(id_col, text_col).alias("doc"), ids.alias("ids")).distinct()
     lines = materialize(sequences).select("doc", F.posexplode("ids").alias("pos", "symbol"))
-    repeated = lines.groupBy("symbol").count().where("count > 1").select("symbol")
-    return lines.join(repeated, "symbol", "left_semi")
+    repeated = materialize(lines.groupBy("symbol").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
+    return materialize(look_up(lines, repeated, "symbol"))
 
 
 def cut_runs(text: bytes, copies: list[tuple[int, int]], min_chars: int) -> tuple[bytes, int, list[dict]]:

@@ -4,7 +4,8 @@ A place is a document ``doc`` and a position ``pos`` in it; a suffix runs from t
 Suffixes are sorted by prefix doubling (Manber and Myers): the order by the first ``2h`` symbols follows from the ranks
 by the first ``h`` at ``pos`` and at ``pos + h``. Equal suffixes share one entry of the array, so copies add no entries.
 
-Every step is a join, an aggregation or a range sort. Only the number of entries per partition is collected.
+Every step is a join, an aggregation or a range sort. Only the number of entries per partition is collected, and the
+places of a very common suffix are never brought to one task.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorfuse.llm.frames import look_up
 from sensorfuse.sources.scratch import materialize, scratch_folder, small_frame, write_and_read
 
 # ``monotonically_increasing_id`` counts rows in this many low bits, and puts the partition above them.
@@ -25,53 +27,65 @@ ENTRY_COLUMNS = ("head", "block", "entry", "lcp", "id", "version", "pos", "copie
 ENTRY_SCHEMA = ", ".join(f"{name} long" for name in ENTRY_COLUMNS)
 
 
-def _ranked(suffixes: DataFrame, *keys: str) -> DataFrame:
-    """Replace the keys with ``rank``, which keeps their order, and append it to ``ranks``.
+def _new_ranks(suffixes: DataFrame, *keys: str) -> DataFrame:
+    """The different keys, each with its ``n_rows`` and a ``new_rank`` that keeps their order.
 
-    Only the different keys are sorted. Being unique, they fall in the same order when a task is retried.
+    Being unique, they fall in the same order when a task is retried.
     """
-    names = suffixes.select(*keys).distinct().orderBy(*keys).withColumn("new_rank", F.monotonically_increasing_id())
-    renamed = suffixes.join(names, list(keys)).drop(*keys).withColumnRenamed("new_rank", "rank")
+    counted = suffixes.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    return counted.orderBy(*keys).withColumn("new_rank", F.monotonically_increasing_id())
+
+
+def _ranked(suffixes: DataFrame, new_ranks: DataFrame, *keys: str) -> DataFrame:
+    """Replace the keys with their ``rank``, and append it to ``ranks``."""
+    renamed = look_up(suffixes, new_ranks, *keys).drop(*keys).withColumnRenamed("new_rank", "rank")
     return renamed.withColumn("ranks", F.array_append("ranks", F.col("rank")))
 
 
-def _partition_sizes(ranked: DataFrame) -> list[tuple[int, int]]:
-    """How many ranks each partition of the last sort gave out."""
-    lasts = ranked.groupBy(F.shiftright("rank", ROW_BITS).alias("part")).agg(F.max("rank")).collect()
-    return sorted((part, last - (part << ROW_BITS) + 1) for part, last in lasts)
+def _partition_sizes(new_ranks: DataFrame) -> dict[int, int]:
+    """How many ranks each partition of the sort gave out, in the order of the partitions."""
+    return dict(sorted(new_ranks.groupBy(F.shiftright("new_rank", ROW_BITS)).count().collect()))
+
+
+def _with_lengths(places: DataFrame) -> DataFrame:
+    """Add each suffix's ``length``: the distance to the first missing position."""
+    in_document = Window.partitionBy("doc")
+    stretch = F.col("pos") - F.row_number().over(in_document.orderBy("pos"))
+    last = F.max("pos").over(Window.partitionBy("doc", "stretch"))
+    return places.withColumn("stretch", stretch).withColumn("length", last - F.col("pos") + 1).drop("stretch")
+
+
+def _with_following(ranked: DataFrame, step: int) -> DataFrame:
+    """Add as ``following`` the rank ``step`` symbols further on; -1 if the suffix ends before that."""
+    ahead = F.lead("rank", step).over(Window.partitionBy("doc").orderBy("pos"))
+    return ranked.withColumn("following", F.when(F.col("length") > step, ahead).otherwise(-1))
 
 
 def sort_suffixes(symbols: DataFrame) -> tuple[DataFrame, int]:
-    """Sort the suffixes of (doc, pos, symbol); also returns the number of rounds.
+    """Sort the suffixes of (doc, pos, symbol), which should be stored; also returns the number of rounds.
 
     Each row gets its ``length``, its ``entry`` in the array, from 0, and in ``ranks`` its rank by the first
     1, 2, 4, ... symbols. Doubling ends when a round tells no more suffixes apart.
     """
-    spark, in_order = symbols.sparkSession, Window.partitionBy("doc").orderBy("pos")
-    stretch_end = F.when(~F.lead("pos").over(in_order).eqNullSafe(F.col("pos") + 1), F.col("pos") + 1)
-    backwards = Window.partitionBy("doc").orderBy(F.desc("pos")).rowsBetween(Window.unboundedPreceding, 0)
-    suffixes = symbols.withColumn("end", stretch_end).select(
-        "doc", "pos", "symbol", (
-            F.min("end").over(backwards) - F.col("pos")
-        ).alias("length"), F.array().cast("array<long>").alias("ranks")
-    )
-    keys, rounds, n_entries, previous = ["symbol"], 0, -1, None
+    spark = symbols.sparkSession
+    suffixes = symbols.select("doc", "pos", "symbol", F.array().cast("array<long>").alias("ranks"))
+    keys, rounds, sizes, previous = ["symbol"], 0, {}, None
     while True:
         folder = scratch_folder(spark)
-        ranked = write_and_read(_ranked(suffixes, *keys), folder / "suffixes")
+        new_ranks = write_and_read(_new_ranks(suffixes, *keys), folder / "ranks")
+        new_sizes = _partition_sizes(new_ranks)
+        if previous and sum(new_sizes.values()) == sum(sizes.values()):
+            break
+        ranked = _ranked(suffixes, new_ranks, *keys)
+        measured = ranked if previous else _with_lengths(ranked)
+        suffixes = write_and_read(_with_following(measured, 1 << rounds), folder / "suffixes")
         if previous:
             previous.remove()
-        sizes = _partition_sizes(ranked)
-        if sum(size for _, size in sizes) == n_entries:
-            break
-        step = 1 << rounds
-        following = F.when(F.col("length") > step, F.lead("rank", step).over(in_order)).otherwise(-1)
-        suffixes, keys = ranked.withColumn("following", following), ["rank", "following"]
-        rounds, n_entries, previous = rounds + 1, sum(size for _, size in sizes), folder
-
-    firsts = accumulate((size for _, size in sizes), initial=0)
-    shifts = [(part, first - (part << ROW_BITS)) for (part, _), first in zip(sizes, firsts)]
-    shifted = ranked.withColumn("part", F.shiftright("rank", ROW_BITS))
+        keys, rounds, sizes, previous = ["rank", "following"], rounds + 1, new_sizes, folder
+
+    firsts = accumulate(sizes.values(), initial=0)
+    shifts = [(part, first - (part << ROW_BITS)) for part, first in zip(sizes, firsts)]
+    shifted = suffixes.withColumn("part", F.shiftright("rank", ROW_BITS))
     shifted = shifted.join(F.broadcast(small_frame(spark, shifts, "part long, shift long")), "part")
     return shifted.select("doc", "pos", "length", "ranks", (F.col("rank") + F.col("shift")).alias("entry")), rounds
 
@@ -167,10 +181,12 @@ def longest_earlier_copies(symbols: DataFrame, block_entries: int = 1 << 12) ->
     """
     suffixes, rounds = sort_suffixes(symbols)
     place = F.struct("doc", "pos")
-    firsts = suffixes.groupBy("entry").agg(F.min(F.struct("doc", "pos", "ranks")).alias("first"))
-    firsts = materialize(firsts.select("entry", "first.*"))
+    firsts = suffixes.groupBy("entry").agg(
+        F.min(F.struct("doc", "pos", "ranks")).alias("first"), F.count("*").alias("n_rows")
+    )
+    firsts = materialize(firsts.select("entry", "first.*", "n_rows"))
     whole_copies = (
-        suffixes.join(firsts.select("entry", place.alias("first")), "entry")
+        look_up(suffixes, firsts.select("entry", place.alias("first"), "n_rows"), "entry")
         .where(place != F.col("first"))
         .select("doc", "pos", F.col("length").cast("long").alias("copied"))
     )

@@ -101,7 +101,6 @@ def test_the_corpus_job_equals_plain_comparison(spark, small_study):
     assert gone and [[line.strip() for line in row.text.split("\n") if line.strip()] for row in found] == expected
 
 
-@pytest.mark.xfail(reason="known limit: the ids of one very common line still meet in one task of a join")
 def test_a_line_in_every_document_is_not_handled_by_one_task(spark, scaled_down, tmp_path):
     texts = spark.range(0, 12_000, 1, 8).select(
         F.col("id").alias("doc_id"), F.concat(F.lit(f"{LONG}\n"), F.md5(F.col("id").cast("string"))).alias("text")
