@@ -32,6 +32,10 @@ from sensorfuse.sources.scratch import materialize
 # Gains that differ by less than this are equal but for rounding.
 GAIN_TOLERANCE = 1e-12
 
+# Approximate cut points are picked from this many quantiles of each of this many groups of partitions.
+SUMMARY_POINTS = 2_000
+SUMMARY_GROUPS = 64
+
 
 def describe_features(values: DataFrame) -> DataFrame:
     """Mean, population spread, range and exact median of every feature in every activity.
@@ -89,13 +93,35 @@ def correlate_features(examples: DataFrame) -> DataFrame:
     return moments.select("activity", F.inline(F.array(*(cell(*pair) for pair in pairs))))
 
 
+def _summary_points(examples: DataFrame) -> DataFrame:
+    """(feature, cut_value, weight): evenly spaced quantiles of each group of partitions, weighted by its rows."""
+    group = (F.spark_partition_id() % SUMMARY_GROUPS).alias("group")
+    summaries = examples.select(group, *FEATURES).groupBy("group").agg(
+        F.count("*").alias("n_rows"),
+        *(F.array_append(cut_points(name, SUMMARY_POINTS), F.max(name)).alias(name) for name in FEATURES),
+    )
+    points = summaries.unpivot("n_rows", list(FEATURES), "feature", "points")
+    exploded = points.select("feature", "n_rows", F.explode("points").alias("cut_value"))
+    return exploded.groupBy("feature", "cut_value").agg(F.sum("n_rows").alias("weight"))
+
+
 def equal_frequency_cuts(examples: DataFrame, bins: int = ForestSettings().max_bins) -> DataFrame:
-    """The approximate cut points that a forest with this many bins splits each feature on."""
-    cuts = examples.agg(F.count("*").alias("n_rows"), *(cut_points(name, bins).alias(name) for name in FEATURES))
-    return (
-        cuts.unpivot("n_rows", list(FEATURES), "feature", "cuts")
-        .select("feature", "n_rows", F.posexplode("cuts").alias("position", "cut_value"))
-        .select("feature", (F.col("position") + 1).alias("cut_no"), "cut_value", "n_rows")
+    """The approximate cut points that a forest with this many bins splits each feature on.
+
+    Sketches are merged in ``SUMMARY_GROUPS`` tasks, and only their quantiles, a fixed number, meet in one. That adds
+    at most ``1 / SUMMARY_POINTS`` of the rows to the sketches' error in rank.
+    """
+    in_feature = Window.partitionBy("feature")
+    points = _summary_points(examples).withColumns(
+        {"through": F.sum("weight").over(in_feature.orderBy("cut_value")), "total": F.sum("weight").over(in_feature)}
+    )
+    first = F.expr(f"(through - weight) * {bins} div total + 1")
+    last = F.expr(f"least(through * {bins} div total, {bins - 1})")
+    return points.where(first <= last).select(
+        "feature",
+        F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("cut_no"),
+        "cut_value",
+        F.expr(f"total div {SUMMARY_POINTS}").alias("n_rows"),
     )
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.sql import functions as F
 
-from sensorfuse.operators import bootstrap, metrics
+from sensorfuse.operators import bootstrap, distributions, metrics
 from sensorfuse.operators.quality import estimate_distinct
 from sensorfuse.plans import evaluation, evaluation_sql, features, fusion_sql, quality, quality_sql
 from sensorfuse.schema import FEATURES
@@ -50,6 +50,15 @@ def test_feature_bins_are_about_equally_full(spark, study):
         assert (values <= value).sum() >= (cut_no / 70 - 0.001) * n_rows - 1
 
 
+def test_feature_bins_weigh_groups_of_partitions_by_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(distributions, "SUMMARY_GROUPS", 3)
+    numbers = spark.range(0, 60_000, 1, 1).union(spark.range(60_000, 70_000, 1, 6))
+    examples = numbers.select(*(F.col("id").cast("double").alias(name) for name in FEATURES))
+    cuts = distributions.equal_frequency_cuts(examples, bins=70).collect()
+    assert len(cuts) == 69 * len(FEATURES) and {cut.n_rows for cut in cuts} == {70_000}
+    assert max(abs(cut.cut_value - 1_000 * cut.cut_no) for cut in cuts) <= 70
+
+
 def test_the_linear_baseline_sits_at_its_optimum(spark, study):
     rows = sql_rows(study, f"SELECT activity, {fusion_sql.FEATURES} FROM {fusion_sql.FINITE_EXAMPLES}")
     fitted = sorted(features.linear_baseline(spark, study).collect())
