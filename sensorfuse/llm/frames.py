@@ -47,8 +47,11 @@ def look_up(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     together. Fewer than four keys per task can be that common, which bounds the broadcast.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = table.agg(F.sum("n_rows")).first()[0] or 0
-    is_common = F.col("n_rows") > total // (COMMON_KEYS_PER_TASK * tasks)
+    total, most = table.agg(F.sum("n_rows"), F.max("n_rows")).first()
+    fair_share = (total or 0) // (COMMON_KEYS_PER_TASK * tasks)
+    if (most or 0) <= fair_share:
+        return rows.join(table.drop("n_rows"), list(keys))
+    is_common = F.col("n_rows") > fair_share
     common, rare = table.where(is_common).drop("n_rows"), table.where(~is_common).drop("n_rows")
     shuffled = rows.join(F.broadcast(common), list(keys), "left_anti").join(rare, list(keys))
     return shuffled.unionByName(rows.join(F.broadcast(common), list(keys)))

@@ -30,9 +30,11 @@ def _repeated_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         lambda line: F.struct(F.xxhash64(line).alias("high"), F.xxhash64(F.lit(1), line).alias("low")),
     )
     sequences = docs.select(document_key(id_col, text_col).alias("doc"), ids.alias("ids")).distinct()
-    lines = materialize(sequences).select("doc", F.posexplode("ids").alias("pos", "symbol"))
-    repeated = materialize(lines.groupBy("symbol").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
-    return materialize(look_up(lines, repeated, "symbol"))
+    lines = materialize(sequences).select("doc", F.posexplode("ids").alias("pos", "line"))
+    repeated = lines.groupBy("line").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    # Any numbering serves as the alphabet, once it is stored.
+    alphabet = materialize(repeated.withColumn("symbol", F.monotonically_increasing_id()))
+    return look_up(lines, alphabet, "line").drop("line")
 
 
 def cut_runs(text: bytes, copies: list[tuple[int, int]], min_chars: int) -> tuple[bytes, int, list[dict]]:

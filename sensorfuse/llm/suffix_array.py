@@ -2,7 +2,9 @@
 
 A place is a document ``doc`` and a position ``pos`` in it; a suffix runs from there to the first missing position.
 Suffixes are sorted by prefix doubling (Manber and Myers): the order by the first ``2h`` symbols follows from the ranks
-by the first ``h`` at ``pos`` and at ``pos + h``. Equal suffixes share one entry of the array, so copies add no entries.
+by the first ``h`` at ``pos`` and at ``pos + h``. A distributed sort is dear, so each round does several doublings with
+one: it ranks the tuple of the ranks at ``pos``, ``pos + h``, ``pos + 2h`` and so on (Dementiev et al., "Better external
+memory suffix array construction"). Equal suffixes share one entry of the array, so copies add no entries.
 
 Every step is a join, an aggregation or a range sort. Only the number of entries per partition is collected, and the
 places of a very common suffix are never brought to one task.
@@ -23,28 +25,28 @@ from sensorfuse.sources.scratch import materialize, scratch_folder, small_frame,
 
 # ``monotonically_increasing_id`` counts rows in this many low bits, and puts the partition above them.
 ROW_BITS = 33
+DOUBLINGS_PER_ROUND = 4
 ENTRY_COLUMNS = ("head", "block", "entry", "lcp", "id", "version", "pos", "copied")
 ENTRY_SCHEMA = ", ".join(f"{name} long" for name in ENTRY_COLUMNS)
 
 
-def _new_ranks(suffixes: DataFrame, *keys: str) -> DataFrame:
-    """The different keys, each with its ``n_rows`` and a ``new_rank`` that keeps their order.
+def _tuple_ranks(suffixes: DataFrame) -> DataFrame:
+    """The different values of ``tuple``, each with its ``n_rows`` and a ``rank`` that keeps their order.
 
     Being unique, they fall in the same order when a task is retried.
     """
-    counted = suffixes.groupBy(*keys).agg(F.count("*").alias("n_rows"))
-    return counted.orderBy(*keys).withColumn("new_rank", F.monotonically_increasing_id())
+    counted = suffixes.groupBy("tuple").agg(F.count("*").alias("n_rows"))
+    return counted.orderBy("tuple").withColumn("rank", F.monotonically_increasing_id())
 
 
-def _ranked(suffixes: DataFrame, new_ranks: DataFrame, *keys: str) -> DataFrame:
-    """Replace the keys with their ``rank``, and append it to ``ranks``."""
-    renamed = look_up(suffixes, new_ranks, *keys).drop(*keys).withColumnRenamed("new_rank", "rank")
-    return renamed.withColumn("ranks", F.array_append("ranks", F.col("rank")))
-
-
-def _partition_sizes(new_ranks: DataFrame) -> dict[int, int]:
-    """How many ranks each partition of the sort gave out, in the order of the partitions."""
-    return dict(sorted(new_ranks.groupBy(F.shiftright("new_rank", ROW_BITS)).count().collect()))
+def _with_entries(ranked: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Add ``entry``: the ``rank`` without the gaps that lie between the partitions of its sort."""
+    part = F.shiftright("rank", ROW_BITS)
+    sizes = dict(sorted(ranks.groupBy(part).count().collect()))
+    firsts = accumulate(sizes.values(), initial=0)
+    shifts = [(number, first - (number << ROW_BITS)) for number, first in zip(sizes, firsts)]
+    shifts = F.broadcast(small_frame(ranked.sparkSession, shifts, "part long, shift long"))
+    return ranked.withColumn("part", part).join(shifts, "part").withColumn("entry", F.col("rank") + F.col("shift"))
 
 
 def _with_lengths(places: DataFrame) -> DataFrame:
@@ -55,80 +57,87 @@ def _with_lengths(places: DataFrame) -> DataFrame:
     return places.withColumn("stretch", stretch).withColumn("length", last - F.col("pos") + 1).drop("stretch")
 
 
-def _with_following(ranked: DataFrame, step: int) -> DataFrame:
-    """Add as ``following`` the rank ``step`` symbols further on; -1 if the suffix ends before that."""
-    ahead = F.lead("rank", step).over(Window.partitionBy("doc").orderBy("pos"))
-    return ranked.withColumn("following", F.when(F.col("length") > step, ahead).otherwise(-1))
+def _with_tuples(ranked: DataFrame, step: int, width: int) -> DataFrame:
+    """Replace ``rank`` with a ``tuple`` of up to ``width`` ranks, ``step`` symbols apart, until the suffix ends."""
+    ahead = Window.partitionBy("doc", F.col("pos") % step).orderBy("pos").rowsBetween(0, width - 1)
+    within_suffix = F.ceil(F.col("length") / step).cast("int")
+    return ranked.withColumn("tuple", F.slice(F.collect_list("rank").over(ahead), 1, within_suffix)).drop("rank")
 
 
-def sort_suffixes(symbols: DataFrame) -> tuple[DataFrame, int]:
-    """Sort the suffixes of (doc, pos, symbol), which should be stored; also returns the number of rounds.
+def sort_suffixes(symbols: DataFrame, doublings: int = DOUBLINGS_PER_ROUND) -> tuple[DataFrame, int]:
+    """Sort the suffixes of (doc, pos, symbol), a symbol being an integer; also returns the number of rounds.
 
-    Each row gets its ``length``, its ``entry`` in the array, from 0, and in ``ranks`` its rank by the first
-    1, 2, 4, ... symbols. Doubling ends when a round tells no more suffixes apart.
+    Each row gets its ``length``, its ``entry`` in the array, from 0, and the ``tuples`` that it was sorted by in each
+    round. A round doubles the sorted prefixes ``doublings`` times, until they cover the longest suffix.
     """
-    spark = symbols.sparkSession
-    suffixes = symbols.select("doc", "pos", "symbol", F.array().cast("array<long>").alias("ranks"))
-    keys, rounds, sizes, previous = ["symbol"], 0, {}, None
-    while True:
+    if doublings < 1:
+        raise ValueError("a round must make at least one doubling")
+    spark, width = symbols.sparkSession, 1 << doublings
+    no_tuples = F.array().cast("array<array<long>>").alias("tuples")
+    ranked = _with_lengths(symbols.select("doc", "pos", F.col("symbol").cast("long").alias("rank"), no_tuples))
+    rounds, longest, previous = 0, None, None
+    while longest is None or width**rounds < longest:
         folder = scratch_folder(spark)
-        new_ranks = write_and_read(_new_ranks(suffixes, *keys), folder / "ranks")
-        new_sizes = _partition_sizes(new_ranks)
-        if previous and sum(new_sizes.values()) == sum(sizes.values()):
-            break
-        ranked = _ranked(suffixes, new_ranks, *keys)
-        measured = ranked if previous else _with_lengths(ranked)
-        suffixes = write_and_read(_with_following(measured, 1 << rounds), folder / "suffixes")
+        suffixes = write_and_read(_with_tuples(ranked, width**rounds, width), folder / "suffixes")
         if previous:
             previous.remove()
-        keys, rounds, sizes, previous = ["rank", "following"], rounds + 1, new_sizes, folder
+        else:
+            longest = suffixes.agg(F.max("length")).first()[0] or 0
+        ranks = write_and_read(_tuple_ranks(suffixes), folder / "ranks")
+        ranked = look_up(suffixes, ranks, "tuple")
+        ranked = ranked.withColumn("tuples", F.array_append("tuples", F.col("tuple"))).drop("tuple")
+        rounds, previous = rounds + 1, folder
+    in_order = materialize(_with_entries(ranked, ranks).select("doc", "pos", "length", "tuples", "entry"))
+    previous.remove()
+    return in_order, rounds
 
-    firsts = accumulate(sizes.values(), initial=0)
-    shifts = [(part, first - (part << ROW_BITS)) for part, first in zip(sizes, firsts)]
-    shifted = suffixes.withColumn("part", F.shiftright("rank", ROW_BITS))
-    shifted = shifted.join(F.broadcast(small_frame(spark, shifts, "part long, shift long")), "part")
-    return shifted.select("doc", "pos", "length", "ranks", (F.col("rank") + F.col("shift")).alias("entry")), rounds
 
+def _proven_common(left: Column, right: Column, width: int) -> Column:
+    """How many symbols two different suffixes share by the equal ranks that their tuples begin with.
 
-def _proven_common(left: Column, right: Column) -> Column:
-    """The largest power of two of symbols that two different suffixes share by their ranks; 0 if none."""
-    equal_levels = F.size(F.filter(F.zip_with(left, right, lambda a, b: a == b), lambda same: same))
-    return F.when(equal_levels > 0, F.pow(2, equal_levels - 1).cast("long")).otherwise(0)
+    Below ``width`` that is exact; above, it is rounded down to the step of the first round that told them apart.
+    """
+
+    def equal_ranks(one: Column, other: Column) -> Column:
+        return F.array_position(F.zip_with(one, other, lambda a, b: ~a.eqNullSafe(b)), True) - 1
 
+    per_round = F.transform(F.zip_with(left, right, equal_ranks), lambda count, at: count * F.pow(width, at))
+    return F.greatest(F.array_max(per_round).cast("long"), F.lit(0))
 
-def common_prefixes(suffixes: DataFrame, firsts: DataFrame, rounds: int) -> DataFrame:
+
+def common_prefixes(suffixes: DataFrame, firsts: DataFrame, rounds: int, doublings: int) -> DataFrame:
     """(entry, lcp): how many symbols an entry shares with the one before, for those that share any.
 
-    The length is built up from its highest bit down, by jumping ahead on both sides and comparing ranks again.
+    The length is built up from the longest step down, by jumping ahead on both sides and comparing tuples again.
     """
+    width = 1 << doublings
 
     def side(name: str, entry: Column) -> DataFrame:
         return firsts.select(
-            entry.alias("entry"), *(F.col(part).alias(f"{name}_{part}") for part in ("doc", "pos", "ranks"))
+            entry.alias("entry"), *(F.col(part).alias(f"{name}_{part}") for part in ("doc", "pos", "tuples"))
         )
 
-    def ranks_ahead(pairs: DataFrame, name: str) -> DataFrame:
-        places = suffixes.select(
+    def tuples_ahead(pairs: DataFrame, name: str) -> DataFrame:
+        # Only a pair that has jumped a whole tuple looks ahead, so none lands on an earlier position.
+        places = suffixes.where(F.col("pos") >= width).select(
             F.col("doc").alias(f"{name}_doc"),
             F.col("pos").cast("long").alias("ahead"),
-            F.col("ranks").alias(f"{name}_ranks"),
+            F.col("tuples").alias(f"{name}_tuples"),
         )
         ahead = pairs.withColumn("ahead", F.col(f"{name}_pos") + F.col("lcp"))
         return ahead.join(places, [f"{name}_doc", "ahead"], "left").drop("ahead")
 
-    common = _proven_common(F.col("left_ranks"), F.col("right_ranks"))
-    pairs = side("left", F.col("entry") + 1).join(side("right", F.col("entry")), "entry")
-    pairs = pairs.withColumns({"lcp": common, "jump": common}).where("lcp > 0").drop("left_ranks", "right_ranks")
-    settled = []
-    for _ in range(rounds + 1):
+    def jumped(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.withColumn("jump", _proven_common(F.col("left_tuples"), F.col("right_tuples"), width))
+        return pairs.withColumn("lcp", F.col("lcp") + F.col("jump")).drop("left_tuples", "right_tuples")
+
+    neighbours = side("left", F.col("entry") + 1).join(side("right", F.col("entry")), "entry")
+    pairs, settled = jumped(neighbours.withColumn("lcp", F.lit(0))), []
+    for _ in range(rounds - 1):
         pairs = materialize(pairs)
-        settled.append(pairs.where("jump <= 1").select("entry", "lcp"))
-        pairs = pairs.where("jump > 1")
-        if pairs.isEmpty():
-            break
-        pairs = ranks_ahead(ranks_ahead(pairs, "left"), "right").withColumn("jump", common)
-        pairs = pairs.withColumn("lcp", F.col("lcp") + F.col("jump")).drop("left_ranks", "right_ranks")
-    return reduce(DataFrame.union, settled)
+        settled.append(pairs.where(F.col("jump") < width))
+        pairs = jumped(tuples_ahead(tuples_ahead(pairs.where(F.col("jump") >= width), "left"), "right"))
+    return reduce(DataFrame.union, (part.select("entry", "lcp") for part in [*settled, pairs])).where("lcp > 0")
 
 
 def close_intervals(entries: Iterator[tuple], complete: bool) -> Iterator[tuple]:
@@ -173,16 +182,18 @@ def _walk(entries: DataFrame, complete: bool, rows_at_once: int = 65_536) -> Dat
     return ordered.select(*(F.col(name).cast("long") for name in ENTRY_COLUMNS[:-1])).mapInArrow(walk, ENTRY_SCHEMA)
 
 
-def longest_earlier_copies(symbols: DataFrame, block_entries: int = 1 << 12) -> DataFrame:
+def longest_earlier_copies(
+    symbols: DataFrame, block_entries: int = 1 << 12, doublings: int = DOUBLINGS_PER_ROUND
+) -> DataFrame:
     """(doc, pos, copied): the most symbols from this place on that also start at an earlier place, if any.
 
     ``doc`` is a ``document_key``. The entries that begin with one symbol, their head, are walked in blocks of
     ``block_entries``; only what a block leaves open meets the rest of its head. Call this inside a scratch scope.
     """
-    suffixes, rounds = sort_suffixes(symbols)
+    suffixes, rounds = sort_suffixes(symbols, doublings)
     place = F.struct("doc", "pos")
     firsts = suffixes.groupBy("entry").agg(
-        F.min(F.struct("doc", "pos", "ranks")).alias("first"), F.count("*").alias("n_rows")
+        F.min(F.struct("doc", "pos", "tuples")).alias("first"), F.count("*").alias("n_rows")
     )
     firsts = materialize(firsts.select("entry", "first.*", "n_rows"))
     whole_copies = (
@@ -190,8 +201,8 @@ def longest_earlier_copies(symbols: DataFrame, block_entries: int = 1 << 12) ->
         .where(place != F.col("first"))
         .select("doc", "pos", F.col("length").cast("long").alias("copied"))
     )
-    entries = firsts.join(common_prefixes(suffixes, firsts, rounds), "entry", "left").select(
-        F.col("ranks")[0].alias("head"),
+    entries = firsts.join(common_prefixes(suffixes, firsts, rounds, doublings), "entry", "left").select(
+        F.col("tuples")[0][0].alias("head"),
         F.floor(F.col("entry") / block_entries).alias("block"),
         "entry",
         F.coalesce("lcp", F.lit(0)).alias("lcp"),

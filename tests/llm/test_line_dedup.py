@@ -46,14 +46,17 @@ def sequences():
     return ["a" * 23, base, *others, base, base[:29] + "d" + base[30:], "ab" * 9]
 
 
-def test_entries_are_in_the_order_of_the_suffixes(spark, sequences):
-    suffixes, _ = sort_suffixes(symbols_of(spark, sequences))
+@pytest.mark.parametrize(("doublings", "expected_rounds"), [(1, 6), (4, 2)])
+def test_entries_are_in_the_order_of_the_suffixes(spark, sequences, doublings, expected_rounds):
+    suffixes, rounds = sort_suffixes(symbols_of(spark, sequences), doublings)
+    assert rounds == expected_rounds
     found = {(row.entry, sequences[row.doc.id][row.pos :].split(".")[0]) for row in suffixes.collect()}
     assert sorted(found) == list(enumerate(sorted({suffix for _, suffix in found})))
 
 
-def test_the_longest_earlier_copies_across_tiny_blocks(spark, sequences):
-    found = longest_earlier_copies(symbols_of(spark, sequences), block_entries=5).select("doc.id", "pos", "copied")
+@pytest.mark.parametrize("doublings", [2, 4])
+def test_the_longest_earlier_copies_across_tiny_blocks(spark, sequences, doublings):
+    found = longest_earlier_copies(symbols_of(spark, sequences), 5, doublings).select("doc.id", "pos", "copied")
     assert_same_rows(found, [(*place, length) for place, length in plain_copies(sequences).items()])
 
 
