@@ -10,6 +10,9 @@
 ``mixing``           sample documents so that domains and sources reach target shares
 ``toxicity``         score toxicity and locate the offending sentences
 ``decontamination``  find benchmark items, edited or not
+``collocations``     find the phrases whose words belong together
+``packing``          pack token ids into training sequences with little padding
+``vector_codes``     compress vectors to a few bytes each
 ``queries``          each of these as a job on a folder of tables
 
 Unless an operator says otherwise:

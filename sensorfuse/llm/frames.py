@@ -21,6 +21,11 @@ def text_bytes(text_col: str) -> Column:
     return F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
 
 
+def total_bytes(docs: DataFrame, text_col: str) -> int:
+    """The size of all texts in UTF-8, with one more byte for the end of each."""
+    return docs.agg(F.sum(F.length(text_bytes(text_col)) + 1)).first()[0] or 0
+
+
 def in_fold(id_col: str, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the id as text leaves the remainder ``fold``. A null id is in no fold."""
     remainder = F.crc32(F.col(id_col).cast("string").cast("binary")) % folds

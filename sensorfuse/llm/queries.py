@@ -1,34 +1,42 @@
 """The corpus operators as jobs on a folder of Parquet tables.
 
 ``documents`` has doc_id, text, lang and source; ``labels`` marks some of them for quality and toxic; ``benchmark`` has
-item_id and text; ``pages`` has page_id, url and html; ``embeddings`` has vec_id and embedding. Jobs that learn hold
-out a fold of the documents, by the CRC-32 of the id, and mark it so that their accuracy can be measured.
+item_id and text; ``pages`` has page_id, url and html; ``embeddings`` has vec_id, embedding and label. Jobs that learn
+hold out a fold of the documents, by the CRC-32 of the id, and mark it so that their accuracy can be measured.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorfuse.llm.collocations import mine_collocations
 from sensorfuse.llm.context_mixing import fit_context_mixing
 from sensorfuse.llm.decontamination import find_leaks
 from sensorfuse.llm.domains import fit_domain_classifier
-from sensorfuse.llm.frames import in_fold
+from sensorfuse.llm.frames import in_fold, look_up
 from sensorfuse.llm.language import fit_language_model
 from sensorfuse.llm.line_dedup import delete_repeated_runs
 from sensorfuse.llm.mixing import mix_to_targets
+from sensorfuse.llm.packing import pack_documents
 from sensorfuse.llm.quality import fit_rule_ensemble
 from sensorfuse.llm.simhash import near_duplicate_groups
+from sensorfuse.llm.tokenising import ID_BYTES
 from sensorfuse.llm.top_k import quantise, top_inner_products
 from sensorfuse.llm.toxicity import fit_toxicity_model
 from sensorfuse.llm.unigrams import fit_unigrams
+from sensorfuse.llm.vector_codes import compress_vectors
 from sensorfuse.llm.warc import normalise_archives, read_index, read_records, write_archives
-from sensorfuse.sources.scratch import output_folder, scratch_folder, scratch_scope
+from sensorfuse.sources.scratch import materialize, output_folder, scratch_folder, scratch_scope
 from sensorfuse.sources.tables import read_table
 
 DECISION_THRESHOLD = 0.3
 # The pages table has no capture times, but the format requires one.
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
+TOKENIZER_FILE, END_OF_DOCUMENT = "word_bpe_49k.json", 2
 
 
 def _decisions(scored: DataFrame, score: str, held_out: Column, *more: str) -> DataFrame:
@@ -128,3 +136,49 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     mixture = mix_to_targets(docs, fit_domain_classifier(docs, "lang"))
     return mixture.docs.select("doc_id", "source", "tokens", "domain_posteriors", "rate", "copies")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two or three words that occur at least ten times.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the parts of its weakest cut, and ``n`` all words of the language.
+    """
+    found = mine_collocations(read_table(spark, data_dir, "documents"), max_words=3, min_count=10, top=2000)
+    return found.withColumnsRenamed({"phrase_count": "a", "left_count": "l", "right_count": "r", "lang_words": "n"})
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack the documents into sequences of 4,096 tokens, and list each piece with a checksum of its ids as packed.
+
+    The tokenizer is read from ``tokenizer_dir``, by default the folder named by the variable ``TOKENIZER_DIR``.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    docs = read_table(spark, data_dir, "documents")
+    sequences = pack_documents(docs, tokenizer, END_OF_DOCUMENT, window=4096, pad_powers_of_two=False, by_word=True)
+
+    def with_checksum(piece: Column) -> Column:
+        start, size = (ID_BYTES * piece[name].cast("int") for name in ("offset", "length"))
+        return piece.withField("ids_crc32", F.crc32(F.substring("token_ids", start + 1, size)))
+
+    padded_length = (F.length("token_ids") / ID_BYTES).cast("long").alias("padded_length")
+    pieces = sequences.select("sequence_id", padded_length, F.transform("pieces", with_checksum).alias("pieces"))
+    return pieces.select("*", F.inline("pieces")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "padded_length"
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as eight indexes into codebooks of 16 entries, at a resolution of 1/4096, with what that loses.
+
+    ``label_error`` is the error of all vectors with the same label, and ``codebooks_sha256`` identifies the codebooks.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", quantise(F.col("embedding"), 4096).alias("embedding"), F.struct("label").alias("label")
+    )
+    compressed = compress_vectors(vectors, parts=8, entries=16, rounds=6)
+    digest = hashlib.sha256(",".join(map(str, compressed.codebooks.ravel())).encode()).hexdigest()
+    label_error = F.when(F.count("error") == F.count("*"), F.try_sum("error")).alias("label_error")
+    per_label = materialize(compressed.rows.groupBy("label").agg(label_error, F.count("*").alias("n_rows")))
+    return look_up(compressed.rows, per_label, "label").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

@@ -69,6 +69,13 @@ class Packed:
         edges = np.flatnonzero(np.diff(inside, prepend=False))
         return edges[::2], edges[1::2]
 
+    def words(self, separators: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The runs between ``separators``, which must include the line break, and where each of them starts."""
+        starts, ends = self.runs(~byte_set(separators))
+        offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.data.tobytes().translate(None, separators))]
+        return pa.Array.from_buffers(pa.binary(), len(starts), buffers).dictionary_encode(), starts
+
 
 class SpanHasher:
     """Hashes any span of an array of bytes in constant time, from the prefix sums of a polynomial hash."""
