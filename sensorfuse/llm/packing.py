@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +22,11 @@ from xxhash import xxh3_64_intdigest
 
 from sensorfuse.llm.frames import text_bytes, total_bytes
 from sensorfuse.llm.texts import chunks
-from sensorfuse.llm.tokenising import ID_BYTES, Encoder
+from sensorfuse.llm.tokenising import Encoder
 
+ID_BYTES = 4
 GROUP_BYTES = 8 << 20
-ENCODED_BYTES = 4 << 20
+ENCODED_BYTES = 1 << 20
 PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens")
 PIECES = "doc_id long, start long, length long, doc_tokens long, draw long, ids binary"
 SEQUENCES = (
@@ -78,28 +80,29 @@ def best_fit_decreasing(lengths: Sequence[int], window: int) -> list[list[int]]:
     return windows
 
 
-def cut_into_pieces(texts: DataFrame, tokenizer_path: str, by_word: bool, end_id: int, window: int) -> DataFrame:
+def cut_into_pieces(texts: DataFrame, definition: str, by_word: bool, end_id: int, window: int) -> DataFrame:
     """``PIECES`` for rows (doc_id, text). ``draw`` is a hash that also differs between the copies that a task reads."""
-    definition, end = Path(tokenizer_path).read_text("utf-8"), end_id.to_bytes(ID_BYTES, "little")
-    Encoder(definition, by_word)
-    # A worker keeps a broadcast between tasks, and with it the words that it has encoded.
-    shared = texts.sparkSession.sparkContext.broadcast((definition, by_word, {}))
+    # A worker keeps a broadcast between tasks, and with it the encoder and the words that this remembers.
+    shared = texts.sparkSession.sparkContext.broadcast({"definition": definition})
     schema = to_arrow_schema(StructType.fromDDL(PIECES))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, copies = Encoder(*shared.value), Counter()
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"], by_word, end_id)
+        encoder, copies = shared.value["encoder"], Counter()
+        width = encoder.id_type.itemsize
         for batch in batches:
             doc_ids = iter(batch["doc_id"].to_pylist())
             for chunk in chunks(batch["text"], ENCODED_BYTES):
                 pieces = []
                 for ids, doc_id in zip(encoder.encode(chunk), doc_ids):
-                    ids += end
-                    n_tokens, identity = len(ids) // ID_BYTES, xxh3_64_intdigest(ids, (doc_id or 0) % 2**64) >> 2
+                    ids += encoder.end
+                    n_tokens, identity = len(ids) // width, xxh3_64_intdigest(ids, (doc_id or 0) % 2**64) >> 2
                     # Copies are alike, so a retried task gives the same pieces in whatever order it reads them.
                     copies[identity] += 1
                     for start in range(0, n_tokens, window):
-                        part = ids[ID_BYTES * start : ID_BYTES * (start + window)]
-                        pieces.append((doc_id, start, len(part) // ID_BYTES, n_tokens, identity + copies[identity], part))
+                        part = ids[width * start : width * (start + window)]
+                        pieces.append((doc_id, start, len(part) // width, n_tokens, identity + copies[identity], part))
                 yield pa.record_batch(list(map(list, zip(*pieces))), schema)
 
     return texts.mapInArrow(cut, PIECES)
@@ -131,7 +134,9 @@ def pack_documents(
     if window < 1:
         raise ValueError("a window must hold at least one token")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_bytes(text_col).alias("text"))
-    pieces = cut_into_pieces(texts, tokenizer_path, by_word, end_id, window)
+    definition = Path(tokenizer_path).read_text("utf-8")
+    id_type = Encoder(definition, by_word, end_id).id_type
+    pieces = cut_into_pieces(texts, definition, by_word, end_id, window)
     n_groups = max(1, math.ceil(total_bytes(texts, "text") / group_bytes))
     schema, pad = to_arrow_schema(StructType.fromDDL(SEQUENCES)), pad_id.to_bytes(ID_BYTES, "little")
 
@@ -144,9 +149,9 @@ def pack_documents(
             for piece in members:
                 described[piece]["offset"], n_tokens = n_tokens, n_tokens + described[piece]["length"]
             padding = pad * (window - n_tokens) if pad_powers_of_two or n_tokens.bit_count() > 1 else b""
-            token_ids = b"".join([*(ids[piece] for piece in members), padding])
+            token_ids = np.frombuffer(b"".join(ids[piece] for piece in members), id_type).astype("<u4").tobytes() + padding
             sequences.append((sequence_id, n_tokens, token_ids, [described[piece] for piece in members]))
         return pa.table(list(map(list, zip(*sequences))), schema=schema)
 
     lots = pieces.withColumn("lot", F.pmod(F.xxhash64("draw", "start"), F.lit(n_groups)))
-    return lots.groupBy("lot").applyInArrow(pack, SEQUENCES)
+    return lots.repartition(n_groups, "lot").groupBy("lot").applyInArrow(pack, SEQUENCES)

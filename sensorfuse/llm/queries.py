@@ -21,10 +21,9 @@ from sensorfuse.llm.frames import in_fold, look_up
 from sensorfuse.llm.language import fit_language_model
 from sensorfuse.llm.line_dedup import delete_repeated_runs
 from sensorfuse.llm.mixing import mix_to_targets
-from sensorfuse.llm.packing import pack_documents
+from sensorfuse.llm.packing import ID_BYTES, pack_documents
 from sensorfuse.llm.quality import fit_rule_ensemble
 from sensorfuse.llm.simhash import near_duplicate_groups
-from sensorfuse.llm.tokenising import ID_BYTES
 from sensorfuse.llm.top_k import quantise, top_inner_products
 from sensorfuse.llm.toxicity import fit_toxicity_model
 from sensorfuse.llm.unigrams import fit_unigrams

@@ -26,6 +26,17 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
     return (texts[start:stop].to_pylist() for start, stop in zip(cuts, cuts[1:]) if stop > start)
 
 
+def as_list(values: pa.Array) -> list[bytes]:
+    """Like ``to_pylist``, but several times faster for many short values."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def as_rows(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of the values from each cut to the next."""
+    offsets = pa.py_buffer((cuts * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, offsets, pa.py_buffer(values)])
+
+
 def normalise(text: bytes) -> bytes:
     """A to Z in lower case, and one space between words."""
     return b" ".join(text.lower().split())

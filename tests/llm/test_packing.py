@@ -46,7 +46,7 @@ def test_the_tree_finds_the_window_that_a_search_of_all_would(case):
 def test_encoding_by_word_gives_the_tokenizers_own_ids(monkeypatch):
     monkeypatch.setattr(tokenising, "MOST_REMEMBERED_WORDS", 50)
     encoder = Encoder(Path(tokenizer_path()).read_text("utf-8"), by_word=True)
-    awkward = st.sampled_from([" ", "\n", "\v", "\x1c", "\xa0", "́", "'s", "Σ", "İ", "<|endoftext|>", "12", "e"])
+    awkward = st.sampled_from([" ", "\n", "\v", "\x1c", "\xa0", "\u0301", "'s", "Σ", "İ", "<|endoftext|>", "12", "e", "~"])
 
     @given(st.lists(st.lists(awkward | st.text(max_size=4)).map("".join), min_size=1, max_size=4))
     @settings(deadline=None)
