@@ -1,10 +1,12 @@
-"""The arithmetic of context mixing, as one task does it on a group of byte streams.
+"""The arithmetic of context mixing, as one task does it on a group of byte streams, one per text.
 
 A byte is coded as the binary decisions on its path through a Huffman tree that the byte before it selects; that takes
 about three decisions instead of eight. For each decision, every context looks up a log-odds in one hashed table. A
 gate picks one of several weight vectors to mix them, and an adaptive map corrects the mixed value. Weights and map
-learn online: each stream starts from the trained state and takes a gradient step after every ``BLOCK`` decisions, so
-it never affects another stream.
+learn online: each stream starts from the trained state and takes a gradient step after every block, so it never affects
+another stream. Blocks start short, to adapt quickly, and grow.
+
+A long stream is worked through span by span, to bound memory. Its weights, map and history of repeats carry over.
 """
 
 from __future__ import annotations
@@ -14,42 +16,42 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from sensorfuse.llm.texts import SPREAD, normalise, scramble
+from sensorfuse.llm.texts import SPREAD, normalise, run_starts
 
 END = b"\n"
-STREAM_BYTES = 1 << 14
-# Counting takes fewer streams at a time than coding, which needs many to keep its steps wide.
-GROUP_STREAMS, GROUP_BYTES, COUNTING_BYTES = 48, 1 << 18, 1 << 16
-BLOCK = 384
+# What a stream's first contexts see before it.
+LEAD = b" " * 8
+SPAN_BYTES, GROUP_STREAMS = 1 << 16, 256
+# The block of each byte of a span: they end after 64 times 1, 4, 9 and so on bytes.
+BLOCKS = np.sqrt(np.arange(SPAN_BYTES) / 64).astype(np.uint8)
 # The last three bytes; the last five; the word so far; what followed the last few bytes before in this stream.
 CONTEXTS = ("order 3", "order 5", "word", "repeat")
-REPEAT_ORDER = 7
+MULTIPLIERS = np.cumprod(np.full(len(CONTEXTS), SPREAD))
+REPEAT_ORDER, REPEAT_BITS, NOTHING_EXPECTED = 7, 22, 256
 # The gate tells whether the word so far was seen this often in training, and whether the stream is repeating itself.
 FAMILIAR_COUNT, GATES = 40, 4
 MAP_CELLS = 32
 LOGIT_STEP = 1 / 10
-MIXER_RATE, MAP_RATE = 0.004, 0.01
+# A step is the rate times the mean gradient of a block, as if that had this many more decisions without an error.
+MIXER_RATE, MIXER_DAMPING = 1.0, 250
+MAP_RATE, MAP_DAMPING = 8.0, 800
+
+_POSITION_BITS = 20
+_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
-def streams_of(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
-    """The normalised texts, each with its end mark, in pieces of ``STREAM_BYTES``; and the text of each piece."""
-    streams, owners = [], []
-    for number, text in enumerate(texts):
-        marked = normalise(text) + END
-        for at in range(0, len(marked), STREAM_BYTES):
-            streams.append(marked[at : at + STREAM_BYTES])
-            owners.append(number)
-    return streams, np.array(owners, np.intp)
+def streams_of(texts: list[bytes]) -> list[bytes]:
+    """The normalised texts, each with its end mark."""
+    return [normalise(text) + END for text in texts]
 
 
-def groups_of(streams: list[bytes], most_bytes: int = GROUP_BYTES) -> Iterator[list[int]]:
-    """The streams' numbers, in groups of similar length that are worked on in step."""
+def groups_of(streams: list[bytes]) -> Iterator[list[int]]:
+    """The streams' numbers, in groups of similar length that fill a span at most; a longer stream is alone."""
     order = sorted(range(len(streams)), key=lambda number: -len(streams[number]))
     at = 0
     while at < len(order):
-        size = min(GROUP_STREAMS, most_bytes // len(streams[order[at]]))
+        size = max(1, min(GROUP_STREAMS, SPAN_BYTES // len(streams[order[at]])))
         yield order[at : at + size]
         at += size
 
@@ -67,11 +69,9 @@ def _huffman_paths(weights: np.ndarray) -> list[list[int]]:
     return paths
 
 
-def _byte_pairs(streams: list[bytes]) -> np.ndarray:
-    """For each byte, 256 times the byte before plus itself. A stream starts after a space."""
-    return np.concatenate(
-        [np.ndarray(len(stream), ">u2", b" " + stream, strides=1) for stream in streams], dtype=np.intp
-    )
+def _byte_pairs(spans: list[bytes]) -> np.ndarray:
+    """For each byte after the first eight of a span, 256 times the byte before plus itself."""
+    return np.concatenate([np.ndarray(len(span) - 8, ">u2", span, 7, strides=1) for span in spans], dtype=np.uint16)
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,8 @@ class ByteCode:
 
     @classmethod
     def of(cls, streams: list[bytes]) -> ByteCode:
-        seen = np.bincount(_byte_pairs([END, *streams]), minlength=1 << 16).reshape(256, 256)
+        pairs = _byte_pairs([LEAD + stream for stream in (END, *streams)])
+        seen = np.bincount(pairs, minlength=1 << 16).reshape(256, 256)
         overall = seen.sum(axis=0) / seen.sum() + 1 / 4096
         fallback = _huffman_paths(overall)
         paths = [path for row in seen for path in (_huffman_paths(row + 4 * overall) if row.any() else fallback)]
@@ -93,16 +94,69 @@ class ByteCode:
 
     def decisions(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For every decision that codes the bytes, in order: the byte's position, and the edge taken."""
-        lengths = self.lengths.take(pairs)
-        positions = np.repeat(np.arange(len(pairs)), lengths)
-        steps = (self.starts.take(pairs) - np.cumsum(lengths) + lengths).take(positions, mode="clip")
+        pairs = pairs.astype(np.intp)
+        lengths = self.lengths.take(pairs, mode="clip")
+        ends = np.cumsum(lengths)
+        positions = np.zeros(ends[-1], np.intp)
+        positions[ends[:-1]] = 1
+        np.cumsum(positions, out=positions)
+        steps = (self.starts.take(pairs, mode="clip") - ends + lengths).take(positions, mode="clip")
         steps += np.arange(len(positions))
         return positions, self.edges.take(steps, mode="clip")
 
 
+@dataclass
+class RepeatHistory:
+    """What a stream's earlier spans leave behind: the byte that last followed each context, and the last eight hits."""
+
+    followers: np.ndarray
+    hits: np.ndarray | None = None
+
+
+def _expected_bytes(last: np.ndarray, symbols: np.ndarray, sizes: np.ndarray, history: RepeatHistory | None) -> np.ndarray:
+    """For each byte, the one that last followed the hash of its context in the same stream."""
+    keys = ((last >> (64 - 8 * REPEAT_ORDER)) * SPREAD >> (64 - REPEAT_BITS)).view(np.int64)
+    keys |= np.repeat(np.arange(len(sizes)) << REPEAT_BITS, sizes)
+    keys <<= _POSITION_BITS
+    keys |= np.arange(len(keys))
+    # Sorting by stream, context and position puts each byte right after the last one with its context.
+    keys.sort()
+    contexts, positions = keys >> _POSITION_BITS, keys & ((1 << _POSITION_BITS) - 1)
+    in_order, follows = symbols.take(positions, mode="clip"), np.append(False, contexts[1:] == contexts[:-1])
+    earlier, expected = np.uint16(NOTHING_EXPECTED), np.empty_like(symbols)
+    if history:
+        earlier, is_final = history.followers.take(contexts), ~np.roll(follows, -1)
+        history.followers[contexts[is_final]] = in_order[is_final]
+    expected[positions] = earlier + follows * (np.roll(in_order, 1) - earlier)
+    return expected
+
+
+def _recent_hits(hits: np.ndarray, sizes: np.ndarray, history: RepeatHistory | None) -> np.ndarray:
+    """How many of the bytes 1, 2, 4 and 8 back were the expected ones; 0 for a stream's first eight."""
+    carried = history and history.hits
+    hits = np.concatenate((np.zeros(8, bool) if carried is None else carried, hits)).astype(np.uint16)
+    recent = sum(hits[8 - back : -back] for back in (1, 2, 4, 8))
+    if carried is None:
+        ends = np.cumsum(sizes)
+        recent[np.minimum((ends - sizes)[:, None] + np.arange(8), ends[:, None] - 1)] = 0
+    if history:
+        history.hits = hits[-8:]
+    return recent
+
+
+def _since_space(last: np.ndarray) -> np.ndarray:
+    """Eight bytes, the nearest highest, with the nearest space and all before it set to zero."""
+    before = (last.view(np.uint8) == ord(" ")).view(np.uint64)
+    for shift in (8, 16, 32):
+        before |= before >> shift
+    before ^= _EACH_BYTE
+    before *= 0xFF
+    return last & before
+
+
 @dataclass(frozen=True)
 class Contexts:
-    """For each byte of a group of streams: its pair, the first slot of each context, and whether it is in a repeat."""
+    """For each byte of a span of some streams: its pair, each context's first slot, and whether it is in a repeat."""
 
     sizes: np.ndarray
     pairs: np.ndarray
@@ -110,31 +164,29 @@ class Contexts:
     repeating: np.ndarray
 
     @classmethod
-    def of(cls, streams: list[bytes], table_bits: int) -> Contexts:
-        sizes, pairs = np.array([len(stream) for stream in streams]), _byte_pairs(streams)
-        symbols, positions = pairs.astype(np.uint8), np.arange(len(pairs), dtype=np.uint64)
-        # The eight bytes before each one, the nearest highest.
-        last = np.concatenate([np.ndarray(len(stream), "<u8", b" " * 8 + stream, strides=1) for stream in streams])
-        depths = positions - np.maximum.accumulate(positions * (last >> 56 == ord(" ")))
-        word = (last >> 8 >> (56 - 8 * np.minimum(depths, 7))) + (depths << 56)
-
-        # Sorting by stream, context and position puts each byte right after the last one with its context.
-        numbers = np.repeat(np.arange(len(streams), dtype=np.uint64) << 56, sizes)
-        keys = np.sort(numbers | ((last >> (64 - 8 * REPEAT_ORDER)) * SPREAD >> 28 << 20) | positions).view(np.int64)
-        follows = np.flatnonzero((keys[1:] ^ keys[:-1]) >> 20 == 0)
-        expected = np.full(len(symbols), 256, np.uint16)
-        expected[keys[follows + 1] & 0xFFFFF] = symbols[keys[follows] & 0xFFFFF]
-        hits, recent_hits = expected == symbols, np.zeros(len(symbols), np.uint16)
-        for back in (1, 2, 4, 8):
-            recent_hits[back:] += hits[:-back]
-        ends = np.cumsum(sizes)
-        recent_hits[np.minimum((ends - sizes)[:, None] + np.arange(8), ends[:, None] - 1)] = 0
-        repeat = (last >> 56 << 16) | (recent_hits << 9 | expected)
+    def of_span(cls, spans: list[bytes], table_bits: int, history: RepeatHistory | None = None) -> Contexts:
+        """Each stream's span comes with the eight bytes before it."""
+        sizes, pairs = np.array([len(span) - 8 for span in spans]), _byte_pairs(spans)
+        last = np.concatenate([np.ndarray(len(span) - 8, "<u8", span, strides=1) for span in spans])
+        expected = _expected_bytes(last, pairs & 0xFF, sizes, history)
+        recent_hits = _recent_hits(expected == pairs & 0xFF, sizes, history)
+        slots = np.empty((len(CONTEXTS), len(pairs)), np.uint64)
+        values = last >> 40, last >> 24, _since_space(last), (last >> 56 << 16) | (recent_hits << 9 | expected)
+        for row, value, multiplier in zip(slots, values, MULTIPLIERS):
+            np.multiply(value, multiplier, out=row)
+            row >>= 64 - table_bits
+        return cls(sizes, pairs, slots.view(np.int64), (expected != NOTHING_EXPECTED) & (recent_hits >= 3))
 
-        slots = np.empty((len(symbols), len(CONTEXTS)), np.int32)
-        for number, value in enumerate((last >> 40, last >> 24, word, repeat)):
-            slots[:, number] = scramble(value ^ np.uint64(number << 62)) >> (64 - table_bits)
-        return cls(sizes, pairs, slots, (expected < 256) & (recent_hits >= 3))
+    @classmethod
+    def of_group(cls, streams: list[bytes], table_bits: int) -> Iterator[Contexts]:
+        """One for each span of a group from ``groups_of``."""
+        led = [LEAD + stream for stream in streams]
+        if len(streams[0]) <= SPAN_BYTES:
+            yield cls.of_span(led, table_bits)
+            return
+        (stream,), history = led, RepeatHistory(np.full(1 << REPEAT_BITS, NOTHING_EXPECTED, np.uint16))
+        for start in range(len(LEAD), len(stream), SPAN_BYTES):
+            yield cls.of_span([stream[start - len(LEAD) : start + SPAN_BYTES]], table_bits, history)
 
 
 def new_counts(table_bits: int, kind: type = np.int64) -> np.ndarray:
@@ -142,16 +194,42 @@ def new_counts(table_bits: int, kind: type = np.int64) -> np.ndarray:
     return np.zeros(2 * ((1 << table_bits) + 256), kind)
 
 
-def add_counts(counts: np.ndarray, streams: list[bytes], code: ByteCode, table_bits: int) -> None:
-    """Count the decisions of the streams in every context."""
-    for group in groups_of(streams, COUNTING_BYTES):
-        contexts = Contexts.of([streams[number] for number in group], table_bits)
-        positions, edges = code.decisions(contexts.pairs)
-        edges = edges.astype(np.intp)
-        for slots in contexts.slots.T:
-            cells = np.multiply(slots, 2, dtype=np.intp).take(positions, mode="clip")
-            cells += edges
-            np.add.at(counts, cells, counts.dtype.type(1))
+def add_counts(counts: np.ndarray, streams: list[bytes], code: ByteCode, table_bits: int, held_bytes: int = 1 << 18) -> None:
+    """Count the decisions of the streams in every context. Equal bytes in equal contexts are first added up."""
+    held, n_held = np.empty((len(CONTEXTS), held_bytes + SPAN_BYTES), np.int64), 0
+
+    def count_held() -> None:
+        for events in held[:, :n_held]:
+            events.sort()
+            starts = run_starts(events)
+            different, times = events.take(starts), np.diff(starts, append=n_held).astype(counts.dtype)
+            positions, edges = code.decisions(different & 0xFFFF)
+            np.add.at(counts, (different >> 16 << 1).take(positions) + edges, times.take(positions))
+
+    for group in groups_of(streams):
+        for contexts in Contexts.of_group([streams[number] for number in group], table_bits):
+            if n_held >= held_bytes:
+                count_held()
+                n_held = 0
+            events = np.left_shift(contexts.slots, 16, out=held[:, n_held : n_held + len(contexts.pairs)])
+            events |= contexts.pairs.astype(np.int64)
+            n_held += len(contexts.pairs)
+    if n_held:
+        count_held()
+
+
+@dataclass(frozen=True)
+class Block:
+    """One block of every stream that reaches it, as runs of decisions that share a stream and a gate.
+
+    ``inputs`` has each context's log-odds of the decision that was really taken, and ``signs`` says which: 1 or -1.
+    """
+
+    streams: np.ndarray
+    gates: np.ndarray
+    lengths: np.ndarray
+    inputs: np.ndarray
+    signs: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -169,27 +247,28 @@ class Predictors:
         logits = np.rint(np.log((ones + 0.3) / (zeros + 0.3)) / LOGIT_STEP).clip(-127, 127).astype(np.int8)
         return cls(code, table_bits, logits, (zeros + ones >= FAMILIAR_COUNT).view(np.uint8))
 
-    def blocks(self, streams: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
-        """A block of decisions at a time: the streams that are still going, and their predictions, gates and bits.
-
-        The bits are 1 and -1, and 0 past the end of a stream.
-        """
-        contexts = Contexts.of(streams, self.table_bits)
-        gates = self.familiar.take(contexts.slots[:, CONTEXTS.index("word")]) * 2 + contexts.repeating
-        positions, edges = self.code.decisions(np.pad(contexts.pairs, (0, BLOCK), "edge"))
-        ends = np.searchsorted(positions, np.cumsum(contexts.sizes))
-        starts, steps = np.concatenate(([0], ends[:-1])), np.arange(BLOCK, dtype=np.int16)
-        positions, edges = sliding_window_view(positions, BLOCK), sliding_window_view(edges, BLOCK)
-        nodes = np.repeat(np.arange(512, dtype=np.int32)[:, None] // 2, len(CONTEXTS), axis=1)
-        while len(going := np.flatnonzero(starts < ends)):
-            position, edge = positions[starts[going]], edges[starts[going]]
-            slots = contexts.slots.take(position, axis=0, mode="clip")
-            slots += nodes.take(edge, axis=0, mode="clip")
-            inputs = self.logits.take(slots, mode="clip").astype(np.float32)
-            inputs *= LOGIT_STEP
-            real = steps < np.minimum(ends - starts, BLOCK).astype(np.int16)[going, None]
-            yield going, inputs, gates.take(position, mode="clip"), ((2 * (edge & 1) - 1) * real).astype(np.float32)
-            starts += BLOCK
+    def blocks(self, contexts: Contexts) -> Iterator[Block]:
+        """A span's blocks in order. Nothing is learned within one, so its bytes can be taken gate by gate."""
+        sizes, n_runs = contexts.sizes, len(contexts.sizes) * GATES
+        n_blocks = int(BLOCKS[sizes.max() - 1]) + 1
+        runs = np.concatenate([BLOCKS[:size] for size in sizes], dtype=np.min_scalar_type(n_blocks * n_runs)) * n_runs
+        runs += np.repeat(np.arange(0, n_runs, GATES, dtype=runs.dtype), sizes)
+        runs += self.familiar.take(contexts.slots[CONTEXTS.index("word")], mode="clip") * 2 + contexts.repeating
+        order = np.argsort(runs, kind="stable")
+        cuts = np.searchsorted(runs.take(order, mode="clip"), np.arange(n_blocks * n_runs + 1, dtype=runs.dtype))
+        for first in range(0, n_blocks * n_runs, n_runs):
+            own_cuts = cuts[first : first + n_runs + 1]
+            chosen = order[own_cuts[0] : own_cuts[-1]]
+            positions, edges = self.code.decisions(contexts.pairs.take(chosen, mode="clip"))
+            nodes, signs = (edges >> 1).astype(np.intp), (2 * (edges & 1) - 1).astype(np.int8)
+            inputs = np.empty((len(CONTEXTS), len(edges)), np.float32)
+            for row, first_slots in zip(inputs, contexts.slots):
+                slots = first_slots.take(chosen, mode="clip").take(positions, mode="clip")
+                slots += nodes
+                row[:] = self.logits.take(slots, mode="clip") * signs
+            lengths = np.diff(np.searchsorted(positions, own_cuts - own_cuts[0]))
+            present = np.flatnonzero(lengths)
+            yield Block(*np.divmod(present, GATES), lengths[present], inputs, signs.astype(np.float32))
 
 
 @dataclass(frozen=True)
@@ -205,35 +284,46 @@ class Mixer:
 
     def code_group(self, predictors: Predictors, streams: list[bytes]) -> tuple[np.ndarray, Mixer]:
         """The bits that each stream takes, and the mean of the states in which the streams end."""
-        n, all_gates = len(streams), np.arange(GATES, dtype=np.uint8)[:, None]
-        weights, corrections, nats = np.tile(self.weights, (n, 1, 1)), np.tile(self.corrections, n), np.zeros(n)
-        for going, inputs, gates, signs in predictors.blocks(streams):
-            opened = (gates[:, None, :] == all_gates).astype(np.float32)
-            mixed = np.einsum("sgd,sgd->sd", weights[going] @ inputs.transpose(0, 2, 1), opened).clip(-12, 12)
-            cells = going[:, None] * MAP_CELLS + (mixed * (MAP_CELLS / 24.1) + MAP_CELLS / 2).astype(np.int32)
-            odds_against = np.exp(-signs * (mixed + corrections.take(cells, mode="clip"))) * (signs * signs)
-            surprise = 1 + odds_against
-            nats[going] += np.log(surprise).sum(axis=1)
-            errors = signs * odds_against / surprise
-            opened *= errors[:, None, :]
-            weights[going] += (MIXER_RATE * (opened @ inputs)).clip(-0.1, 0.1)
-            corrections += (MAP_RATE * np.bincount(cells.ravel(), errors.ravel(), len(corrections))).clip(-0.5, 0.5)
-            corrections.clip(-8, 8, out=corrections)
-        return nats / np.log(2), Mixer(weights.mean(axis=0), corrections.reshape(n, -1).mean(axis=0))
+        n = len(streams)
+        weights, corrections, nats = np.tile(self.weights, (n, 1, 1)), np.tile(self.corrections, (n, 1)), np.zeros(n)
+        for contexts in Contexts.of_group(streams, predictors.table_bits):
+            for block in predictors.blocks(contexts):
+                nats += np.bincount(block.streams, _code_block(block, weights, corrections), n)
+        return nats / np.log(2), Mixer(weights.mean(axis=0), corrections.mean(axis=0))
 
     def bits(self, predictors: Predictors, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each text takes, and its number of bytes once normalised, the end mark included."""
-        streams, owners = streams_of(texts)
-        bits = np.zeros(len(streams))
+        streams, bits = streams_of(texts), np.zeros(len(texts))
         for group in groups_of(streams):
             bits[group], _ = self.code_group(predictors, [streams[number] for number in group])
-        return np.bincount(owners, bits), np.bincount(owners, [len(stream) for stream in streams]).astype(np.int64)
+        return bits, np.array([len(stream) for stream in streams])
 
     def trained_on(self, predictors: Predictors, streams: list[bytes]) -> Mixer:
-        """The settled state of coding the streams a few at a time, each few starting where the last ended."""
+        """The settled state of coding short streams a few at a time, each few starting where the last ended."""
         states = [self]
         for at in range(0, len(streams), 4):
             states.append(states[-1].code_group(predictors, streams[at : at + 4])[1])
         settled = states[len(states) // 2 :]
         weights, corrections = zip(*((state.weights, state.corrections) for state in settled))
         return Mixer(np.mean(weights, axis=0), np.mean(corrections, axis=0))
+
+
+def _code_block(block: Block, weights: np.ndarray, corrections: np.ndarray) -> np.ndarray:
+    """The nats of each run of the block. The streams' weights and corrections then take their step, in place."""
+    lengths, starts, gated = block.lengths, np.cumsum(block.lengths) - block.lengths, (block.streams, block.gates)
+    mixed = np.einsum("cd,cd->d", np.repeat(weights[gated].T * LOGIT_STEP, lengths, axis=1), block.inputs)
+    mixed.clip(-12, 12, out=mixed)
+    cells = (mixed * block.signs * (MAP_CELLS / 24.1) + MAP_CELLS / 2).astype(np.int32).astype(np.intp)
+    cells += np.repeat(block.streams * MAP_CELLS, lengths)
+    mixed += corrections.take(cells, mode="clip") * block.signs
+    errors = np.exp(-mixed)
+    surprise = 1 + errors
+    errors /= surprise
+
+    slopes = np.add.reduceat(block.inputs * errors, starts, axis=1) * LOGIT_STEP
+    weights[gated] += (MIXER_RATE * slopes / (lengths + MIXER_DAMPING)).T.clip(-0.1, 0.1)
+    pulls = np.bincount(cells, errors * block.signs, corrections.size).reshape(corrections.shape)
+    per_stream = np.bincount(block.streams, lengths, len(corrections))[:, None]
+    corrections += (MAP_RATE * pulls / (per_stream + MAP_DAMPING)).clip(-0.5, 0.5)
+    corrections.clip(-8, 8, out=corrections)
+    return np.add.reduceat(np.log(surprise), starts)

@@ -25,7 +25,10 @@ SLICES = "start long, counts binary"
 SORTED_BYTES = 4 << 20
 # A task hands its 32-bit counts on after this much text, long before one could overflow.
 COUNTED_BYTES = 1 << 28
-WARM_UP_TEXT_BYTES = 4096
+STRETCH_BYTES = 4096
+# The rest of the corpus has to predict the warm-up stretches, so they are at most this share of it.
+WARM_UP_SHARE = 0.1
+TABLE_BITS = 22
 
 
 @dataclass(frozen=True)
@@ -82,7 +85,7 @@ def count_decisions(texts: DataFrame, code: ByteCode, table_bits: int) -> np.nda
 
         for batch in batches:
             for chunk in chunks(batch["text"], SORTED_BYTES):
-                streams, _ = streams_of(chunk)
+                streams = streams_of(chunk)
                 add_counts(counts, streams, code, table_bits)
                 n_bytes += sum(map(len, streams))
                 if n_bytes >= COUNTED_BYTES:
@@ -103,29 +106,44 @@ def count_decisions(texts: DataFrame, code: ByteCode, table_bits: int) -> np.nda
     return counts
 
 
+def draw_stretches(texts: DataFrame, wanted: int) -> list[bytes]:
+    """Up to so many stretches of the different texts, by hash: at most ``WARM_UP_SHARE`` of them, but at least one."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(STRETCH_BYTES))
+    stretches = texts.select("text", F.xxhash64("text").alias("hash")).select("*", F.explode(starts).alias("start"))
+    draw = F.shiftrightunsigned(F.xxhash64("hash", "start"), 11) / 2.0**53
+    stretch = F.first(F.substring("text", F.col("start"), STRETCH_BYTES)).alias("stretch")
+
+    def lowest(count: int, share: float) -> list[bytes]:
+        drawn = stretches.where(draw < share).groupBy(draw.alias("draw")).agg(stretch)
+        return [bytes(row.stretch) for row in drawn.orderBy("draw").limit(count).collect()]
+
+    # Only a few times as many as are wanted leave the scan, unless most texts turn out to be copies.
+    share = 4 * wanted / max(texts.count(), 1)
+    while len(found := lowest(wanted, min(share, WARM_UP_SHARE))) < wanted and share < WARM_UP_SHARE:
+        share *= 32
+    return found or lowest(1, 1.0)
+
+
 def fit_context_mixing(
-    docs: DataFrame, text_col: str = "text", table_bits: int = 22, warm_up_texts: int = 400
+    docs: DataFrame, text_col: str = "text", table_bits: int = TABLE_BITS, warm_up_stretches: int = 400
 ) -> ContextMixingModel:
-    """Count all the texts into ``2**table_bits`` slots; repeated rows count again.
+    """Count all the texts, whole, into ``2**table_bits`` slots; repeated rows count again.
 
     A slot takes 8 bytes in a training task and 2 in the broadcast; give a large corpus as many as memory allows.
-    The mixer's starting state and the shape of the byte code come from at most ``warm_up_texts`` texts of up to 4 KB,
-    drawn by their hash from a tenth of the corpus. Their own counts are taken out meanwhile, so that the mixer learns
-    how far to trust each context on unseen text. With no texts at all, the model is the untrained one.
+    The mixer's starting state and the shape of the byte code come from ``warm_up_stretches`` of up to 4 KB, drawn evenly
+    from all parts of texts of every length. Their own counts are taken out meanwhile, so that the mixer learns how far
+    to trust each context on unseen text. Only with no texts at all is the model the untrained one.
     """
-    if not 8 <= table_bits <= 29:
-        raise ValueError("table_bits must be from 8 to 29")
+    if not 8 <= table_bits <= 29 or warm_up_stretches < 1:
+        raise ValueError("table_bits must be from 8 to 29, and warm_up_stretches at least 1")
     texts = docs.select(text_bytes(text_col).alias("text"))
-    draw = F.xxhash64("text")
-    warm_up = texts.where(
-        (F.length("text") <= WARM_UP_TEXT_BYTES) & (draw % 10 == 0)
-    ).orderBy(draw).limit(warm_up_texts)
-    streams, _ = streams_of([bytes(row.text) for row in warm_up.collect()])
+    streams = streams_of(draw_stretches(texts, warm_up_stretches))
     code = ByteCode.of(streams)
     counts = count_decisions(texts, code, table_bits)
     predictors = Predictors.of(counts, code, table_bits)
-    # Adding to the negated table takes the warm-up texts out without a second table.
+    # Adding to the negated table takes the stretches out without a second table. Those from inside a text begin in other
+    # contexts than they were counted in, so a count may overshoot.
     np.negative(counts, out=counts)
     add_counts(counts, streams, code, table_bits)
-    unseen = Predictors.of(np.negative(counts, out=counts), code, table_bits)
+    unseen = Predictors.of(np.negative(counts, out=counts).clip(0, out=counts), code, table_bits)
     return ContextMixingModel(predictors, Mixer.untrained().trained_on(unseen, streams))

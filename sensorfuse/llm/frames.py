@@ -16,6 +16,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 COMMON_KEYS_PER_TASK = 4
 
 
+def working_name(purpose: str) -> str:
+    """A name for a passing column that no column of the caller's has."""
+    return f"{purpose}_{uuid.uuid4().hex}"
+
+
 def text_bytes(text_col: str) -> Column:
     """The text in UTF-8; no bytes for null."""
     return F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
@@ -40,7 +45,7 @@ def document_key(id_col: str, text_col: str) -> Column:
 
 def attach(rows: DataFrame, key: Column, found: DataFrame) -> DataFrame:
     """Left-join ``found``, which has one row per value of its column ``key``, replacing columns of the same name."""
-    name = f"key_{uuid.uuid4().hex}"
+    name = working_name("key")
     results = [column for column in found.columns if column != "key"]
     return rows.withColumn(name, key).drop(*results).join(found.withColumnRenamed("key", name), name, "left").drop(name)
 
@@ -78,7 +83,7 @@ def results_column(compute: Callable[..., dict], schema: str, *inputs: Column) -
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing those of the same name."""
-    packed = f"results_{uuid.uuid4().hex}"
+    packed = working_name("results")
     rows = rows.withColumn(packed, struct)
     # Unpacking with a generator keeps later filters from being pushed into a second call of a Python function.
     return rows.drop(*rows.schema[packed].dataType.names).select("*", F.inline(F.array(packed))).drop(packed)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorfuse.llm.frames import text_bytes, with_results
+from sensorfuse.llm.frames import text_bytes, with_results, working_name
 from sensorfuse.llm.texts import WHITE_SPACE, Packed, byte_set, chunks
 from sensorfuse.sources.scratch import materialize
 
@@ -46,14 +46,22 @@ class UnigramModel:
     n_tokens: int
     n_types: int
 
+    def _commonest(self, most: int) -> pa.Table:
+        """The short tokens above the lowest of a ladder of counts that leaves at most ``most`` of them."""
+        short, rung = self.counts.where(F.length("token") <= LONGEST_BROADCAST_WORD), F.floor(8 * F.log2("n"))
+        lowest, room = math.inf, most
+        for height, n_tokens in sorted(short.groupBy(rung).count().collect(), reverse=True):
+            if (room := room - n_tokens) >= 0:
+                lowest = height
+        return short.where(rung >= lowest).toArrow().combine_chunks()
+
     def score(self, docs: DataFrame, text_col: str = "text", broadcast_tokens: int = 1 << 18) -> DataFrame:
         """Replace the text with ``n_tokens``, ``n_known`` (those seen in training) and ``unigram_log10``.
 
         A null or empty text is one token, the end.
         """
-        short = self.counts.where(F.length("token") <= LONGEST_BROADCAST_WORD)
-        commonest = short.orderBy(F.desc("n"), "token").limit(broadcast_tokens).toArrow().combine_chunks()
-        shared = docs.sparkSession.sparkContext.broadcast(commonest)
+        shared = docs.sparkSession.sparkContext.broadcast(self._commonest(broadcast_tokens))
+        row_id, rare_tokens, n_rest, rest_gain = map(working_name, ("row", "rare", "n", "gain"))
         unknown_log10 = math.log10(SMOOTHING / (self.n_tokens + SMOOTHING * (self.n_types + 1)))
 
         def look_up(texts: list[bytes]) -> tuple:
@@ -67,27 +75,22 @@ class UnigramModel:
         def compute(batch: pa.Array) -> dict:
             *numbers, rare = zip(*map(look_up, chunks(batch, SLICE_BYTES)))
             sums = dict(zip(("n_tokens", "n_known", "unigram_log10"), map(np.concatenate, numbers)))
-            return sums | {"unigram_rare": pa.concat_arrays(rare)}
+            return sums | {rare_tokens: pa.concat_arrays(rare)}
 
-        schema = "n_tokens long, n_known long, unigram_log10 double, unigram_rare array<binary>"
+        schema = f"n_tokens long, n_known long, unigram_log10 double, {rare_tokens} array<binary>"
         started = with_results(docs, compute, schema, text_bytes(text_col)).drop(text_col)
-        started = materialize(started.withColumn("unigram_row", F.monotonically_increasing_id()))
+        started = materialize(started.withColumn(row_id, F.monotonically_increasing_id()))
         rest = (
-            started.select("unigram_row", F.explode("unigram_rare").alias("token"))
+            started.select(row_id, F.explode(rare_tokens).alias("token"))
             .join(self.counts.hint("shuffle_hash"), "token")
-            .groupBy("unigram_row")
-            .agg(
-                F.struct(
-                    F.count("*").alias("n"), F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("gain")
-                ).alias("rest")
-            )
+            .groupBy(row_id)
+            .agg(F.count("*").alias(n_rest), F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias(rest_gain))
         )
-        joined = started.join(rest, "unigram_row", "left")
         totals = {
-            "n_known": F.col("n_known") + F.coalesce(rest["rest"]["n"], F.lit(0)),
-            "unigram_log10": F.col("unigram_log10") + F.coalesce(rest["rest"]["gain"], F.lit(0.0)),
+            "n_known": F.col("n_known") + F.coalesce(n_rest, F.lit(0)),
+            "unigram_log10": F.col("unigram_log10") + F.coalesce(rest_gain, F.lit(0.0)),
         }
-        return joined.withColumns(totals).drop(rest["rest"]).drop("unigram_row", "unigram_rare")
+        return started.join(rest, row_id, "left").withColumns(totals).drop(row_id, rare_tokens, n_rest, rest_gain)
 
 
 def fit_unigrams(docs: DataFrame, text_col: str = "text") -> UnigramModel:

@@ -2,7 +2,7 @@ import math
 import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -26,6 +26,50 @@ def plain_unigram_scores(training: list, texts: list) -> list[tuple]:
     return [(len(row), sum(map(bool, row)), sum(math.log10((count + 0.1) / scale) for count in row)) for row in seen]
 
 
+def plain_decisions(stream: bytes, predictors: bit_model.Predictors):
+    """For each byte in turn: its gate, and the slots and the bit of each of its decisions."""
+    code, followers, hits, led = predictors.code, {}, [], bit_model.LEAD + stream
+
+    def hashed(value: bytes | int, multiplier: int, bits: int) -> int:
+        number = value if isinstance(value, int) else int.from_bytes(value, "little")
+        return number * int(multiplier) % 2**64 >> 64 - bits
+
+    for at, byte in enumerate(stream):
+        last = led[at : at + 8]
+        place = hashed(last[1:], bit_model.SPREAD, bit_model.REPEAT_BITS)
+        expected, recent = followers.get(place, 256), sum(hits[-back] for back in (1, 2, 4, 8)) if at >= 8 else 0
+        values = last[5:], last[3:], last.rpartition(b" ")[2].rjust(8, b"\0"), last[7] << 16 | recent << 9 | expected
+        slots = np.array([hashed(*pair, predictors.table_bits) for pair in zip(values, bit_model.MULTIPLIERS)])
+        path = code.edges[code.starts[256 * last[7] + byte] :][: code.lengths[256 * last[7] + byte]].tolist()
+        gate = 2 * predictors.familiar[slots[2]] + (expected < 256 and recent >= 3)
+        yield gate, [(slots + edge // 2, edge % 2) for edge in path]
+        followers[place] = byte
+        hits.append(expected == byte)
+
+
+def plain_bits(model, stream: bytes) -> float:
+    """The model's bits, one decision at a time."""
+    weights, corrections = model.mixer.weights.astype(float), model.mixer.corrections.astype(float)
+    bits, slopes, pulls = 0.0, defaultdict(list), defaultdict(list)
+    for at, (gate, decisions) in enumerate(plain_decisions(stream, model.predictors)):
+        if math.sqrt(at % bit_model.SPAN_BYTES / 64).is_integer():
+            n_decisions = sum(map(len, pulls.values()))
+            for used, parts in slopes.items():
+                weights[used] += np.clip(sum(parts) / (len(parts) + 250), -0.1, 0.1)
+            for cell, parts in pulls.items():
+                corrections[cell] += np.clip(8 * sum(parts) / (n_decisions + 800), -0.5, 0.5)
+            slopes, pulls, corrections = defaultdict(list), defaultdict(list), corrections.clip(-8, 8)
+        for slots, bit in decisions:
+            inputs = model.predictors.logits[slots] / 10
+            mixed = min(max(float(weights[gate] @ inputs), -12), 12)
+            cell = int(mixed * 32 / 24.1 + 16)
+            one = 1 / (1 + math.exp(-mixed - corrections[cell]))
+            bits -= math.log2(one if bit else 1 - one)
+            slopes[gate].append((bit - one) * inputs)
+            pulls[cell].append(bit - one)
+    return bits
+
+
 @pytest.fixture(scope="module")
 def training():
     """Some of the texts repeat themselves, since that too is something that the model learns."""
@@ -40,7 +84,7 @@ def model(spark, training):
 
 def test_the_distributed_counts_are_those_of_one_pass(model, training):
     counts, code = bit_model.new_counts(18), model.predictors.code
-    bit_model.add_counts(counts, bit_model.streams_of([text.encode() for text in training])[0], code, 18)
+    bit_model.add_counts(counts, bit_model.streams_of([text.encode() for text in training]), code, 18, 1000)
     assert np.array_equal(bit_model.Predictors.of(counts, code, 18).logits, model.predictors.logits)
 
 
@@ -62,6 +106,31 @@ def test_familiar_text_is_cheap_and_a_repeat_is_cheaper(spark, model):
     assert found[3].log10_probability == found[0].log10_probability
 
 
+def test_counts_and_bits_of_a_long_text_are_those_of_going_bit_by_bit(model):
+    passage, predictors = prose(random.Random(4), 240).encode(), model.predictors
+    streams = bit_model.streams_of([passage + "Ünknown words ".encode() * 40 + passage, b"", b"ta ko " * 20])
+    assert len(streams[0]) > bit_model.SPAN_BYTES
+    assert model.mixer.bits(predictors, streams)[0] == pytest.approx([plain_bits(model, s) for s in streams], rel=1e-4)
+    counts, expected = bit_model.new_counts(18), bit_model.new_counts(18)
+    bit_model.add_counts(counts, streams, predictors.code, 18)
+    decisions = (decision for s in streams for _, of_byte in plain_decisions(s, predictors) for decision in of_byte)
+    np.add.at(expected, [2 * slots + bit for slots, bit in decisions], 1)
+    assert np.array_equal(counts, expected)
+
+
+def test_a_repeat_is_recognised_from_several_spans_back():
+    passage = random.Random(5).randbytes(3 * bit_model.SPAN_BYTES + 5)
+    repeating = np.concatenate([span.repeating for span in bit_model.Contexts.of_group([passage * 2], 18)])
+    assert not repeating[: len(passage)].any() and repeating[len(passage) :].mean() > 0.95
+
+
+def test_long_texts_alone_train_the_mixer_and_the_byte_code(spark, model, training):
+    joined = fit_context_mixing(documents(spark, [" ".join(training)] * 2), table_bits=18)
+    unseen = [prose(random.Random(6), 30).encode()]
+    assert not np.allclose(joined.mixer.weights, bit_model.Mixer.untrained().weights, atol=0.05)
+    assert joined.mixer.bits(joined.predictors, unseen)[0] < 1.05 * model.mixer.bits(model.predictors, unseen)[0]
+
+
 def test_the_weights_adapt_within_a_text(model, monkeypatch):
     foreign = [prose(random.Random(3), 40, "bb").encode()]
     adapting, _ = model.mixer.bits(model.predictors, foreign)
@@ -89,8 +158,9 @@ def test_odd_rows_and_empty_tables(spark, model):
 def test_word_counts_are_exact_beyond_the_broadcast(spark, training, n_training):
     learned = [*training, "É é x" + "y" * 100, None, " \x1c  "][-n_training:] if n_training else []
     texts = [*ODD_TEXTS, *training[-40:], "é É \x1c \vX" + "Y" * 100]
-    found = fit_unigrams(documents(spark, learned)).score(documents(spark, texts), broadcast_tokens=20)
-    assert_same_rows(found, [(doc, *row) for doc, row in enumerate(plain_unigram_scores(learned, texts))])
+    docs = documents(spark, texts).selectExpr("*", "1 AS unigram_row", "2 AS unigram_rare", "3 AS token")
+    found = fit_unigrams(documents(spark, learned)).score(docs, broadcast_tokens=20)
+    assert_same_rows(found, [(doc, 1, 2, 3, *row) for doc, row in enumerate(plain_unigram_scores(learned, texts))])
 
 
 def test_the_model_beats_word_counts_on_held_out_documents(spark, small_study):
