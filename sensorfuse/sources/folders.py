@@ -62,9 +62,9 @@ class Location:
             raise FileExistsError(f"cannot move {self.path} to {target.path}")
 
     def _resolve(self):
-        context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+        """With the settings that Spark's readers use, which include mounts and credentials given to the session."""
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
 @dataclass(frozen=True)

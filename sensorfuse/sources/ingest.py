@@ -6,7 +6,7 @@ readings and its ledger row are part of the same commit, so neither is ever ther
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import islice
 from urllib.parse import quote
@@ -17,16 +17,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from sensorfuse.functions.predicates import all_present
 from sensorfuse.schema import AXES, READING_SCHEMA, RECORDING
-from sensorfuse.sources.csv_files import (
-    FILE,
-    check_headers,
-    list_files,
-    parse_readings,
-    read_lines,
-    spread,
-    without_rejected,
-)
-from sensorfuse.sources.scratch import cached, materialize, scratch_scope, small_frame
+from sensorfuse.sources.csv_files import FILE, list_files, parse_readings, read_lines, read_raw_lines
+from sensorfuse.sources.file_checks import PARSE_TASK_BYTES, AcceptedLines, check_files, settle_files
+from sensorfuse.sources.scratch import materialize, scratch_scope, small_frame
 from sensorfuse.sources.store import Commit, Snapshot, Store
 
 FILES_PER_COMMIT = 10_000
@@ -54,33 +47,50 @@ def read_loaded(snapshot: Snapshot, sensors: Iterable[str], parts: Iterable[int]
     return reduce(DataFrame.unionByName, tables)
 
 
-def load_lines(commit: Commit, lines: DataFrame, sensors: Iterable[str], listed: DataFrame | None = None) -> None:
-    """Add whole files' lines to a commit, unpacking each file once. A ``listed`` file without a line is rejected."""
-    with scratch_scope(), cached(spread(lines.select(*FILE, "line_text"))) as unpacked:
-        sizes = materialize(unpacked.groupBy(*FILE).agg(F.count("*").alias("n_lines")))
-        checked = materialize(check_headers(spread(sizes if listed is None else listed)))
-        accepted = without_rejected(unpacked, checked)
+def load_lines(
+    commit: Commit,
+    lines: DataFrame,
+    raw_lines: DataFrame,
+    sensors: Sequence[str],
+    task_bytes: int,
+    listed: DataFrame | None = None,
+) -> None:
+    """Add the lines of a bounded number of whole files to a commit. A ``listed`` file without a line is rejected.
+
+    ``raw_lines`` may cover more files; only those of ``lines`` are opened.
+    """
+    with scratch_scope():
+        checked = materialize(check_files(lines))
+        is_new = F.col("file_name").isin([file.file_name for file in checked.select("file_name").collect()])
+        files = materialize(settle_files(checked, raw_lines.where(is_new), listed))
+        accepted = AcceptedLines.of(lines, files, task_bytes)
         for sensor in sensors:
-            commit.append(_table(sensor), parse_readings(accepted.where(F.col("sensor") == sensor), "file_name"))
+            commit.append(_table(sensor), parse_readings(accepted.of_sensor(sensor, "file_name"), "file_name"))
         stored = read_loaded(commit, sensors, [commit.version]).groupBy(*FILE).agg(F.count("*").alias("stored_rows"))
-        entries = checked.join(sizes, list(FILE), "left").join(stored, list(FILE), "left")
-        commit.append(_LEDGER, entries.fillna({"n_lines": 0, "stored_rows": 0}))
+        entries = files.select(*FILE, "status", "n_lines").join(stored, list(FILE), "left")
+        commit.append(_LEDGER, entries.fillna({"stored_rows": 0}))
 
 
-def ingest_new_files(store: Store, sources: Mapping[str, str], files_per_commit: int = FILES_PER_COMMIT) -> int:
+def ingest_new_files(
+    store: Store,
+    sources: Mapping[str, str],
+    files_per_commit: int = FILES_PER_COMMIT,
+    task_bytes: int = PARSE_TASK_BYTES,
+) -> int:
     """Load the files below each sensor's folder that the ledger lacks, and return how many there were.
 
     A stop loses at most the commit under way, and finished files are not opened again.
     """
-    spark = store.root.spark
+    spark, loaded = store.root.spark, 0
     pending = list_files(spark, sources).join(read_ledger(store.latest()), list(FILE), "left_anti")
+    lines, raw_lines = read_lines(spark, sources), read_raw_lines(spark, sources)
     # Spark holds the listing in this process anyway, so the names add little.
-    lines, waiting, loaded = read_lines(spark, sources), iter(sorted(pending.collect())), 0
+    waiting = iter(sorted(pending.collect()))
     while files := list(islice(waiting, files_per_commit)):
         with store.commit() as commit:
             listed = small_frame(spark, files, "sensor string, file_name string")
             chosen = lines.where(F.col("file_name").isin([file.file_name for file in files]))
-            load_lines(commit, chosen, list(sources), listed)
+            load_lines(commit, chosen, raw_lines, list(sources), task_bytes, listed)
         loaded += len(files)
     return loaded
 

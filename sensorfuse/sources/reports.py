@@ -8,14 +8,18 @@ from sensorfuse.concurrency import run_concurrently
 from sensorfuse.sources.folders import Location
 
 
+def report_table(folder: Location, name: str) -> Location:
+    return folder / "report" / name
+
+
 def write_report(folder: Location, **tables: DataFrame) -> None:
     """Write each table as one Parquet file under its name."""
 
     def write(name: str) -> None:
-        tables[name].coalesce(1).write.parquet((folder / "report" / name).path)
+        tables[name].coalesce(1).write.parquet(report_table(folder, name).path)
 
     run_concurrently(folder.spark, write, list(tables))
 
 
 def read_report(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet((Location(spark, output_dir) / "report" / name).path)
+    return spark.read.parquet(report_table(Location(spark, output_dir), name).path)

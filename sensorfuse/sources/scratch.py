@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -77,6 +77,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_read(rows, scratch_folder(rows.sparkSession) / "rows")
 
 
+def observed(seen: Observation) -> dict:
+    """An observation's figures. There are none if Spark found its rows to be empty and skipped them."""
+    return seen.get if seen._jo.getRow().length() else {}
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the duration of the block."""

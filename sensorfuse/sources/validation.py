@@ -11,7 +11,8 @@ from pyspark.sql.types import DataType, DoubleType, LongType
 from sensorfuse.functions.csv_fields import NUMBER_TYPES, is_blank, split_fields, type_width
 from sensorfuse.functions.predicates import any_of
 from sensorfuse.schema import READING_COLUMNS, READING_SCHEMA
-from sensorfuse.sources.csv_files import FILE, REJECTED, check_files, holds_reading, typed_fields
+from sensorfuse.sources.csv_files import FILE, holds_reading, typed_fields
+from sensorfuse.sources.file_checks import LOADED, check_files
 from sensorfuse.sources.folders import Location
 from sensorfuse.sources.reports import write_report
 from sensorfuse.sources.scratch import cached, materialize, small_frame, write_and_read
@@ -46,7 +47,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         )
 
     reason = (
-        F.when(F.col("status") == REJECTED, "bad_header")
+        F.when(F.col("status") != LOADED, "bad_header")
         .when(~holds_reading(), None)
         .when(F.array_size(fields) != len(READING_COLUMNS), "field_count")
         .when(unparsable(LongType()), "bad_integer")

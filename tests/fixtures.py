@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from sensorfuse.operators import ordered, timing
+from sensorfuse.sources.scratch import shared_folder
 from tests.made_up import awkward_tables, write_study
 
 
@@ -51,6 +53,18 @@ def empty_study(tmp_path_factory) -> str:
     return write_study(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def mount(spark, tmp_path):
+    """An address for ``tmp_path`` that only the session's settings explain. Scratch tables go there too."""
+    table, before = f"m{uuid.uuid4().hex}", shared_folder(spark).path
+    spark.conf.set(f"fs.viewfs.mounttable.{table}.link./study", tmp_path.as_uri())
+    spark.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    spark.conf.set("spark.checkpoint.dir", f"viewfs://{table}/study/scratch")
+    yield f"viewfs://{table}/study"
+    spark.conf.set("spark.checkpoint.dir", before)
+    spark.conf.unset("spark.sql.legacy.setCommandRejectsSparkCoreConfs")
+
+
 @pytest.fixture
 def tiny_slices(monkeypatch):
     """Slices and blocks of a few rows, and bands of many values, so that small groups behave like huge ones."""

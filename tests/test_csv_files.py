@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorfuse.functions.csv_fields import split_fields
 from sensorfuse.schema import CSV_HEADER, READING_SCHEMA, SENSORS
-from sensorfuse.sources import conversion, csv_files, validation
+from sensorfuse.sources import conversion, csv_files, file_checks, validation
 from sensorfuse.sources.ingest import ingest_new_files, read_ledger, read_loaded, summarize_recordings
 from sensorfuse.sources.reports import read_report
 from sensorfuse.sources.scratch import small_frame
@@ -77,7 +77,7 @@ def test_conversion_rejects_and_reports_a_file_without_the_header(spark, sources
 
 
 def test_many_rejected_files_are_joined_away(spark, sources, destinations, monkeypatch):
-    monkeypatch.setattr(csv_files, "MOST_NAMED_FILES", 0)
+    monkeypatch.setattr(file_checks, "MOST_NAMED_FILES", 0)
     conversion.convert_csv(spark, sources, destinations)
     assert counters(spark.read.parquet(destinations["accelerometer"])) == [1, 2, 2, 3]
 
@@ -98,7 +98,7 @@ def test_an_existing_destination_is_refused_before_anything_is_written(spark, so
 def test_a_folder_gets_the_capped_number_of_files(spark, tmp_path, n_files):
     for number in range(n_files):
         write_csv(tmp_path / "csv" / f"{number}.csv.gz", [CSV_HEADER, *map(line, range(50))])
-    conversion.convert_csv(spark, {"s": str(tmp_path / "csv")}, {"s": str(tmp_path / "out")}, max_files=3)
+    conversion.convert_csv(spark, {"s": str(tmp_path / "csv")}, {"s": str(tmp_path / "out")}, 3, task_bytes=300)
     assert len(list((tmp_path / "out").glob("*.parquet"))) == 3
     assert spark.read.parquet(str(tmp_path / "out")).count() == 50 * n_files
 
@@ -121,8 +121,8 @@ def test_a_byte_order_mark_is_not_the_header_and_a_long_file_is_loaded_by_many_t
     write_csv(tmp_path / "csv" / "marked.csv.gz", ["\ufeff" + CSV_HEADER, line(-1)])
     write_csv(tmp_path / "csv" / "long file.csv.gz", [CSV_HEADER, *map(line, range(400))])
     sources, batch, stream = {"s": str(tmp_path / "csv")}, *(Store(spark, str(tmp_path / name)) for name in "bs")
-    ingest_new_files(batch, sources)
-    start_csv_ingest(sources, stream).awaitTermination()
+    ingest_new_files(batch, sources, task_bytes=1_000)
+    start_csv_ingest(sources, stream, task_bytes=1_000).awaitTermination()
     for convert in (conversion.convert_csv, conversion.convert_inferred):
         convert(spark, sources, {"s": str(tmp_path / convert.__name__)})
         assert counters(read_sensor(spark, str(tmp_path / convert.__name__))) == list(range(400))
@@ -130,7 +130,7 @@ def test_a_byte_order_mark_is_not_the_header_and_a_long_file_is_loaded_by_many_t
         assert_same_rows(
             ledger_of(store), [("marked.csv.gz", "rejected", 2, 0), ("long%20file.csv.gz", "loaded", 401, 400)]
         )
-        assert len(read_loaded(store.latest(), ["s"]).inputFiles()) == spark.sparkContext.defaultParallelism
+        assert len(read_loaded(store.latest(), ["s"]).inputFiles()) == 13
 
 
 def test_files_read_in_splits_keep_their_line_numbers_and_verdicts(spark, tmp_path):
@@ -141,7 +141,7 @@ def test_files_read_in_splits_keep_their_line_numbers_and_verdicts(spark, tmp_pa
     splitting.conf.set("spark.sql.files.maxPartitionBytes", 3_000)
     lines = csv_files.read_lines(splitting, {"s": str(tmp_path)})
     assert lines.select("split_start").distinct().count() > 3
-    assert_same_rows(csv_files.check_files(lines).select("status", "n_lines"), [("loaded", 301), ("rejected", 301)])
+    assert_same_rows(file_checks.check_files(lines).select("status", "n_lines"), [("loaded", 301), ("rejected", 301)])
     numbered = csv_files.number_lines(lines).select("line_no", "line_text")
     assert_same_rows(numbered, [*enumerate(good, 1), *enumerate(bad, 1)])
 
