@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorfuse.functions.predicates import all_present, is_labelled
-from sensorfuse.schema import ACCELEROMETER, AXES, CLOCKS, GYROSCOPE, UNLABELLED
+from sensorfuse.functions.predicates import all_finite, all_present, is_labelled
+from sensorfuse.schema import ACCELEROMETER, AXES, CLOCKS, GYROSCOPE, RECORDING, UNLABELLED
 
 
 def is_clean(marker: str = UNLABELLED) -> Column:
@@ -19,6 +19,11 @@ def clean_readings(readings: DataFrame, marker: str = UNLABELLED) -> DataFrame:
     return readings.where(is_clean(marker))
 
 
+def timed_readings(readings: DataFrame) -> DataFrame:
+    """The readings that are part of a signal, labelled or not: they have a recording, a time and finite axes."""
+    return readings.where(all_present(*RECORDING, "creation_time") & all_finite(*AXES))
+
+
 def drop_clocks(readings: DataFrame) -> DataFrame:
     """Remove the clock columns, if they are there."""
     return readings.drop(*CLOCKS)

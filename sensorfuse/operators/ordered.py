@@ -119,10 +119,13 @@ def scan(ordered: DataFrame, group: Sequence[str], **running: Running) -> DataFr
     return ordered.join(carried, [*group, SLICE]).select(*ordered.columns, *results)
 
 
-def exact_percentiles(rows: DataFrame, group: Sequence[str], value: str, weight: str, **percents: int) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, group: Sequence[str], value: str, weight: str, total: str | None = None, **percents: int
+) -> DataFrame:
     """One row per group with its ``ceil(n * percent / 100)``-th smallest value under each given name.
 
-    Each row stands for ``weight`` finite values. The rows are read twice, so they should be stored.
+    Each row stands for ``weight`` finite values, and ``total`` names a further column for their number. The rows are
+    read twice, so they should be stored.
     """
     size = F.sum(weight).alias("_size")
 
@@ -144,5 +147,6 @@ def exact_percentiles(rows: DataFrame, group: Sequence[str], value: str, weight:
     running = scan(in_order(counts, *group, value), (*group, BAND), earlier=sum_before("_size"))
     below = F.col("_below") + F.col("earlier")
     return running.groupBy(*group).agg(
-        *(F.min(F.when(holds(percent, below), F.col(value))).alias(name) for name, percent in percents.items())
+        *(F.min(F.when(holds(percent, below), F.col(value))).alias(name) for name, percent in percents.items()),
+        *([F.min("_total").alias(total)] if total else []),
     )
