@@ -5,15 +5,13 @@ Functions that take ``values`` expect the output of ``fusion.feature_values``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorfuse.functions.predicates import any_of
-from sensorfuse.functions.values import array_sum, sum_where
-from sensorfuse.operators.labels import collect_classes
 from sensorfuse.operators.learning import cut_points
 from sensorfuse.operators.ordered import (
     BAND,
@@ -125,77 +123,98 @@ def equal_frequency_cuts(examples: DataFrame, bins: int = ForestSettings().max_b
     )
 
 
-# An impurity is the mean, over a set's rows, of one of these functions of the share of the row's class.
-_IMPURITIES = {"gini": lambda share: 1 - share, "entropy": lambda share: -F.log2(share)}
+def _squared(count: Column) -> Column:
+    return count.cast("decimal(18, 0)") * count.cast("decimal(18, 0)")
 
 
-def _total_impurity(name: str, counts: Column, n_rows: Column) -> Column:
-    """A set's impurity times its rows, from its class counts. Adding rows never lowers it."""
-    per_row = _IMPURITIES[name]
-    per_class = F.transform(counts, lambda count: F.when(count > 0, count * per_row(count / n_rows)).otherwise(0.0))
-    return array_sum(per_class)
+def _times_log(count: Column) -> Column:
+    return F.when(count > 0, count * F.log2(count) * _LOG_UNITS).otherwise(0.0).cast("decimal(38, 0)")
 
 
-def _class_counts(columns: Iterable[Column | str]) -> Column:
-    return F.array(*columns).cast("array<double>")
+# A set's impurity times its rows follows from those rows and from a sum with one term per class. Each entry has the term,
+# and the way from rows and sum to that product, which adding rows never lowers. The terms are whole numbers, so that
+# their changes add up exactly.
+_LOG_UNITS = 2.0**52
+_IMPURITIES = {
+    "gini": (_squared, lambda n_rows, terms: n_rows - terms.cast("double") / F.greatest(n_rows, F.lit(1))),
+    "entropy": (_times_log, lambda n_rows, terms: (_times_log(n_rows) - terms).cast("double") / _LOG_UNITS),
+}
+_MOVED = ("n_rows", *(f"{name}_{side}" for name in _IMPURITIES for side in ("left", "right")))
 
 
-def _with_gains(rows: DataFrame, left: Column, right: Column) -> DataFrame:
-    """Add ``left_rows``, ``right_rows`` and each impurity's gain, for the class counts ``overall`` and two sides'."""
-    sides = ("overall", "left", "right")
-    sized = rows.withColumns({"left": left, "right": right}).withColumns(
-        {f"{side}_rows": array_sum(F.col(side)) for side in sides}
-    )
-    gains = {}
-    for name in _IMPURITIES:
-        before, on_left, on_right = (_total_impurity(name, F.col(side), F.col(f"{side}_rows")) for side in sides)
-        gains[name] = (before - on_left - on_right) / F.col("overall_rows")
-    return sized.withColumns(gains)
+def _moved(class_before: Column) -> list[Column]:
+    """Aggregates ``_MOVED``: how the sums change when each class's ``n_rows`` join its ``class_before`` on the left."""
+    class_after, class_rows = class_before + F.col("n_rows"), F.col("class_rows")
+    changes = [F.col("n_rows")]
+    for term, _ in _IMPURITIES.values():
+        changes += [term(class_after) - term(class_before), term(class_rows - class_before) - term(class_rows - class_after)]
+    return [F.sum(change).alias(name) for change, name in zip(changes, _MOVED, strict=True)]
+
+
+def _below(name: str) -> Column:
+    return F.col(f"below_{name}")
+
+
+def _through(name: str) -> Column:
+    return _below(name) + F.col(name)
 
 
-def _all_but(counts: Column) -> Column:
-    return F.zip_with("overall", counts, lambda whole, part: whole - part)
+def _gains(left: Callable[[str], Column]) -> dict[str, Column]:
+    """Each impurity's gain with the rows ``_below`` or ``_through`` this one on the left, and all above on the right."""
+    n_rows, gains = F.col("all_n_rows"), {}
+    for name, (_, total) in _IMPURITIES.items():
+        terms = F.col(f"all_{name}_left")
+        on_left = total(left("n_rows"), left(f"{name}_left"))
+        on_right = total(n_rows - _through("n_rows"), terms - _through(f"{name}_right"))
+        gains[name] = (total(n_rows, terms) - on_left - on_right) / n_rows
+    return gains
 
 
-def _promising_bands(bands: DataFrame) -> DataFrame:
-    """The bands in which a threshold may gain as much as the best one at the end of any band.
+def _promising_bands(per_class: DataFrame) -> DataFrame:
+    """The bands in which a threshold may gain as much as the best one at the end of any band, with the sums below them.
 
     No threshold in a band gains more than a split would that the band's own rows were left out of.
     """
-    through = F.zip_with("below", "inside", lambda lower, own: lower + own)
-    in_feature = Window.partitionBy("feature")
-    reached = {f"best_{name}": F.max(name).over(in_feature) for name in _IMPURITIES}
-    at_ends = _with_gains(bands, through, _all_but(through)).select(*bands.columns, *_IMPURITIES).withColumns(reached)
-    at_most = _with_gains(at_ends, F.col("below"), _all_but(through))
-    may_win = any_of(F.col(name) >= F.col(f"best_{name}") - 2 * GAIN_TOLERANCE for name in _IMPURITIES)
-    return at_most.where(may_win).select("feature", BAND, "below", "overall")
+    sums = {f"below_{name}": sum_below_band(name, "feature") for name in _MOVED}
+    sums |= {f"all_{name}": sum_all_bands(name, "feature") for name in _MOVED}
+    bands = per_class.groupBy("feature", BAND).agg(*_moved(F.col("class_below"))).withColumns(sums)
+    reached = {name: F.max(gain).over(Window.partitionBy("feature")) for name, gain in _gains(_through).items()}
+    may_win = any_of(at_most >= F.col(name) - 2 * GAIN_TOLERANCE for name, at_most in _gains(_below).items())
+    return bands.withColumns(reached).where(may_win).select("feature", BAND, *sums)
 
 
 def rank_single_splits(values: DataFrame) -> DataFrame:
-    """For every feature and impurity measure, the threshold with the greatest gain among all its values."""
-    activities = sorted(row.activity for row in collect_classes(values.select("activity").distinct())) or [None]
-    classes = [f"class_{index}" for index in range(len(activities))]
-    counts = [sum_where(F.col("activity") == name, "n_rows").alias(column) for name, column in zip(activities, classes)]
-    banded, place = with_band(values, "value"), ["feature", BAND]
-    bands = banded.groupBy(*place).agg(*counts).select(
-        *place,
-        _class_counts(classes).alias("inside"),
-        _class_counts(sum_below_band(column, "feature") for column in classes).alias("below"),
-        _class_counts(sum_all_bands(column, "feature") for column in classes).alias("overall"),
+    """For every feature and impurity measure, the threshold with the greatest gain among all its values.
+
+    Classes are rows throughout, so there may be any number of them.
+    """
+    banded, place, counted = with_band(values, "value"), ["feature", BAND], F.sum("n_rows").alias("n_rows")
+    of_class = "n_rows", "feature", "activity"
+    per_class = materialize(
+        banded.groupBy(*place, "activity")
+        .agg(counted)
+        .withColumns({"class_below": sum_below_band(*of_class), "class_rows": sum_all_bands(*of_class)})
+    )
+    promising = materialize(_promising_bands(per_class))
+
+    cells = banded.join(promising, place, "left_semi").groupBy("feature", "activity", "value").agg(counted)
+    by_class = with_band(in_order(cells, "feature", "activity", "value"), "value")
+    per_value = (
+        scan(by_class, [*place, "activity"], class_earlier=sum_before("n_rows"))
+        .join(per_class.drop("n_rows"), [*place, "activity"])
+        .groupBy("feature", "value")
+        .agg(*_moved(F.col("class_below") + F.col("class_earlier")))
     )
-    promising = materialize(_promising_bands(bands))
-
-    per_value = banded.join(promising, place, "left_semi").groupBy("feature", "value").agg(*counts)
-    ordered = with_band(in_order(per_value, "feature", "value"), "value")
-    earlier = {f"{column}_earlier": sum_before(column) for column in classes}
-    running = scan(ordered, place, **earlier).join(promising, place)
-    in_band = _class_counts(F.col(before) + F.col(column) for before, column in zip(earlier, classes))
-    left = F.zip_with("below", in_band, lambda lower, own: lower + own)
+    by_value = with_band(in_order(per_value, "feature", "value"), "value")
+    sides = {"left_rows": _through("n_rows"), "right_rows": F.col("all_n_rows") - _through("n_rows")}
     candidates = materialize(
-        _with_gains(running, left, _all_but(left))
+        scan(by_value, place, **{f"earlier_{name}": sum_before(name) for name in _MOVED})
+        .join(promising, place)
+        .withColumns({f"below_{name}": _below(name) + F.col(f"earlier_{name}") for name in _MOVED})
+        .withColumns(sides | _gains(_through))
         .where(F.col("right_rows") > 0)
-        .select("feature", "value", F.col("left_rows").cast("long"), F.col("right_rows").cast("long"), *_IMPURITIES)
-    ).unpivot(["feature", "value", "left_rows", "right_rows"], list(_IMPURITIES), "impurity", "gain")
+        .select("feature", "value", *sides, *_IMPURITIES)
+    ).unpivot(["feature", "value", *sides], list(_IMPURITIES), "impurity", "gain")
 
     # One row for each of the six features and two impurities.
     group = ["feature", "impurity"]

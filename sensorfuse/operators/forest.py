@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 from functools import cached_property
@@ -27,6 +27,18 @@ def winning_index(votes: Column) -> Column:
     return F.when(most > 0, F.array_position(votes, most) - 1).cast("double")
 
 
+def decide_by_votes(rows: DataFrame, votes: str, class_names: Sequence[str]) -> DataFrame:
+    """Replace the column ``votes`` with ``probability``, the class index ``prediction`` and ``predicted_label``."""
+    total = F.col("_total")
+    return (
+        rows.withColumn("_total", array_sum(F.col(votes)))
+        .withColumn("probability", F.when(total > 0, F.transform(votes, lambda vote: vote / total)))
+        .withColumn("prediction", winning_index(F.col("probability")))
+        .withColumn("predicted_label", class_name(F.col("prediction"), class_names))
+        .drop(votes, "_total")
+    )
+
+
 @dataclass(frozen=True)
 class Forest:
     """Trees, with the class vocabulary and the feature order that they go with.
@@ -90,15 +102,7 @@ class Forest:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``, the class index ``prediction`` and ``predicted_label``; null without votes."""
-        votes, total = F.col("_votes"), F.col("_total")
-        return (
-            self.with_votes(rows, "_votes")
-            .withColumn("_total", array_sum(votes))
-            .withColumn("probability", F.when(total > 0, F.transform(votes, lambda vote: vote / total)))
-            .withColumn("prediction", winning_index(F.col("probability")))
-            .withColumn("predicted_label", class_name(F.col("prediction"), self.class_names))
-            .drop("_votes", "_total")
-        )
+        return decide_by_votes(self.with_votes(rows, "_votes"), "_votes", self.class_names)
 
     def importances(self) -> DataFrame:
         """Each ``feature``'s share of a tree's impurity decrease, averaged over the trees that split."""

@@ -7,15 +7,19 @@ one axis at a time, count each side first and multiply, so they never form the p
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorfuse.functions.predicates import all_finite, all_numbers, all_present, is_labelled
-from sensorfuse.operators.cleaning import clean_readings, drop_clocks, is_accel, is_gyro, stack_sensors
-from sensorfuse.operators.hot_keys import find_hot_keys, join_spread
+from sensorfuse.operators.cleaning import clean_readings, is_accel, is_gyro, stack_sensors
+from sensorfuse.operators.hot_keys import SALT, HotKeys, find_hot_keys, key_id
+from sensorfuse.operators.ordered import in_order, scan, sum_before
 from sensorfuse.schema import (
     ACCELEROMETER,
     AXES,
+    EXAMPLE_COLUMNS,
     FEATURES,
     FUSED_COLUMNS,
     GYROSCOPE,
@@ -31,8 +35,8 @@ from sensorfuse.sources.scratch import materialize
 JOINED_VIEW = "joined_readings"
 FUSED_VIEW = "fused_readings"
 
-# Copies of a row are numbered this many at a time, so that no array grows with their number.
-COPY_BLOCK = 1 << 16
+# The reading key in the order in which a person would look through the readings.
+BY_RECORDING = (*RECORDING, "sample_idx")
 
 
 def suffix_columns(readings: DataFrame, sensor: str) -> DataFrame:
@@ -42,10 +46,15 @@ def suffix_columns(readings: DataFrame, sensor: str) -> DataFrame:
     return readings.select(*READING_KEY, *(F.col(name).alias(name + SUFFIXES[sensor]) for name in others))
 
 
-def join_sensors(accel: DataFrame, gyro: DataFrame) -> DataFrame:
-    """Every pair of readings with the same key. A key with a null matches nothing."""
+def join_sensors(
+    accel: DataFrame, gyro: DataFrame, hot: HotKeys | None = None, keys: Sequence[str] = READING_KEY
+) -> DataFrame:
+    """Every pair of readings with the same key. A key with a null matches nothing.
+
+    A job that joins parts of its tables several times passes their ``hot`` keys, here and in the functions below.
+    """
     sides = suffix_columns(accel, ACCELEROMETER), suffix_columns(gyro, GYROSCOPE)
-    return join_spread(*sides, READING_KEY, find_hot_keys(READING_KEY, *sides))
+    return (hot or find_hot_keys(accel, gyro)).join(*sides, keys)
 
 
 def reconcile_labels(pairs: DataFrame) -> DataFrame:
@@ -55,41 +64,83 @@ def reconcile_labels(pairs: DataFrame) -> DataFrame:
     )
 
 
-def join_clean(accel: DataFrame, gyro: DataFrame, marker: str = UNLABELLED) -> DataFrame:
+def join_clean(
+    accel: DataFrame,
+    gyro: DataFrame,
+    marker: str = UNLABELLED,
+    hot: HotKeys | None = None,
+    keys: Sequence[str] = READING_KEY,
+) -> DataFrame:
     """The joined rows: pairs of clean readings, whether or not their labels agree."""
-    return reconcile_labels(join_sensors(clean_readings(accel, marker), clean_readings(gyro, marker)))
+    clean = clean_readings(accel, marker), clean_readings(gyro, marker)
+    return reconcile_labels(join_sensors(*clean, hot or find_hot_keys(accel, gyro), keys))
 
 
-def fuse(accel: DataFrame, gyro: DataFrame, marker: str = UNLABELLED) -> DataFrame:
+def fuse(accel: DataFrame, gyro: DataFrame, marker: str = UNLABELLED, hot: HotKeys | None = None) -> DataFrame:
     """The fused rows: pairs of clean readings whose labels agree.
 
     Besides ``FUSED_COLUMNS`` they carry any other column of either side, suffixed; those that a job
     doesn't select are never read.
     """
-    return join_clean(accel, gyro, marker).where("labels_agree")
+    return join_clean(accel, gyro, marker, hot).where("labels_agree")
+
+
+def fusable(readings: DataFrame, marker: str = UNLABELLED) -> DataFrame:
+    """The clean readings that have a whole key, with just that key, their axes and their label as ``activity``."""
+    keyed = clean_readings(readings, marker).dropna(subset=list(READING_KEY))
+    return keyed.selectExpr(*READING_KEY, "gt AS activity", *AXES)
+
+
+def fuse_identified(
+    accel: DataFrame, gyro: DataFrame, marker: str = UNLABELLED, hot: HotKeys | None = None
+) -> DataFrame:
+    """The fused rows with ``EXAMPLE_COLUMNS`` and a ``pair_id``, for samples and splits that a seed repeats.
+
+    The id is made of the key, the label and each reading's number among those of its sensor that share both. These are
+    numbered in the order of their axes, so the id tells copies apart and doesn't depend on how the readings are stored.
+    """
+    return pair_numbered(fusable(accel, marker), fusable(gyro, marker), hot or find_hot_keys(accel, gyro))
 
 
-def _with_content_ids(readings: DataFrame) -> DataFrame:
-    """Add a ``row_id`` made of the row's values and its number among its copies, however the rows are stored."""
-    # Grouping takes -0.0 for 0.0, so that sign is carried beside the value.
-    signs = {f"_minus_{axis}": (F.col(axis) == 0) & (F.pow(axis, -1) < 0) for axis in AXES}
-    counted, last = readings.withColumns(signs).groupBy(*readings.columns, *signs).count(), F.col("count") - 1
-    blocks = counted.withColumn("_from", F.explode(F.sequence(F.lit(0), last, F.lit(COPY_BLOCK))))
-    copies = blocks.withColumn("_copy", F.explode(F.sequence("_from", F.least(last, F.col("_from") + COPY_BLOCK - 1))))
-    signed = copies.withColumns({axis: F.when(F.col(f"_minus_{axis}"), -0.0).otherwise(F.col(axis)) for axis in AXES})
-    return signed.select(*readings.columns, F.xxhash64(*readings.columns, *signs, "_copy").alias("row_id"))
+def pair_numbered(accel: DataFrame, gyro: DataFrame, hot: HotKeys) -> DataFrame:
+    """``fuse_identified`` for readings from ``fusable``.
+
+    Only the readings of a repeated key have an order to find, and the sort that the join needs anyway finds it. Those
+    of a hot key are numbered by many tasks, a slice each, with the same result.
+    """
+    place = [*READING_KEY, "activity"]
+    # Sorting takes -0.0 for 0.0, but their texts differ.
+    by_value = [*AXES, F.expr("IF(0 IN ({0}), concat_ws(' ', {0}), NULL)".format(", ".join(AXES)))]
+
+    def numbered(readings: DataFrame, sensor: str, number: Column) -> DataFrame:
+        own = (name + SUFFIXES[sensor] for name in (*AXES, "number"))
+        return readings.select(*place, *AXES, number).toDF(*place, *own)
 
+    def in_join(readings: DataFrame, sensor: str) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(*place).orderBy(*by_value)) - 1
+        return numbered(hot.ordinary(readings), sensor, number)
 
-def fuse_identified(accel: DataFrame, gyro: DataFrame, marker: str = UNLABELLED) -> DataFrame:
-    """The fused rows with what ``pair_id`` needs, for samples and splits that a seed repeats on the same readings."""
-    clean = [drop_clocks(clean_readings(readings, marker)) for readings in (accel, gyro)]
-    hot = find_hot_keys(READING_KEY, *clean)
-    if hot is None:
-        # One shuffle then serves both to count the copies and to join.
-        clean = [readings.repartition(*READING_KEY, "gt") for readings in clean]
-    sides = map(suffix_columns, map(_with_content_ids, clean), (ACCELEROMETER, GYROSCOPE))
-    pairs = join_spread(*sides, READING_KEY, hot, [F.col("row_id_a"), F.col("row_id_g")])
-    return reconcile_labels(pairs).where("labels_agree")
+    def in_slices(readings: DataFrame, sensor: str) -> DataFrame:
+        ordered = scan(in_order(hot.dealt(readings), *place, *by_value, SALT), place, earlier=sum_before(F.lit(1)))
+        return numbered(ordered, sensor, F.col("earlier")).withColumn(SALT, F.col("number" + SUFFIXES[sensor]))
+
+    pairs = in_join(accel, ACCELEROMETER).join(in_join(gyro, GYROSCOPE).hint("merge"), place)
+    if hot.grids:
+        partners = in_slices(gyro, GYROSCOPE).withColumnRenamed("activity", "gt_g")
+        spread = hot.join_on_grids(in_slices(accel, ACCELEROMETER), partners)
+        pairs = pairs.unionByName(spread.where("activity = gt_g").drop("gt_g"))
+    identity = pair_id(key_id(), labelled_key_id(), F.col("number_a"), F.col("number_g"))
+    return pairs.select(*EXAMPLE_COLUMNS, identity.alias("pair_id"))
+
+
+def labelled_key_id() -> Column:
+    """A hash of ``activity`` and the key. It is independent of ``key_id``, so the two together never collide."""
+    return F.xxhash64("activity", *RECORDING, F.col("sample_idx").cast("long"))
+
+
+def pair_id(key: Column, labelled_key: Column, accel_number: Column, gyro_number: Column) -> Column:
+    """The id of the pair of the readings with these numbers. It needs none of their axes."""
+    return F.xxhash64(key, labelled_key, accel_number.cast("long"), gyro_number.cast("long"))
 
 
 def drop_incomplete(fused: DataFrame) -> DataFrame:
@@ -106,21 +157,17 @@ def fuse_finite_examples(accel: DataFrame, gyro: DataFrame) -> DataFrame:
     return fuse(accel, gyro).where(all_finite(*FEATURES))
 
 
-def scorable_pairs(accel: DataFrame, gyro: DataFrame) -> DataFrame:
+def scorable_pairs(accel: DataFrame, gyro: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Pairs without a null or NaN axis, labelled or not. ``activity`` is null unless both sides agree."""
-    pairs = join_sensors(accel.where(all_numbers(*AXES)), gyro.where(all_numbers(*AXES)))
+    scorable = all_numbers(*AXES)
+    pairs = join_sensors(accel.where(scorable), gyro.where(scorable), hot or find_hot_keys(accel, gyro))
     agreed = is_labelled("gt_a") & (F.col("gt_a") == F.col("gt_g"))
     return pairs.withColumn("activity", F.when(agreed, F.col("gt_a")))
 
 
-def pair_id() -> Column:
-    """An id for each row of ``fuse_identified``. It also tells copies apart."""
-    return F.xxhash64("row_id_a", "row_id_g")
-
-
 def register_views(accel: DataFrame, gyro: DataFrame) -> DataFrame:
     """Offer the joined and the fused rows to SQL as temporary views, and return the fused rows."""
-    joined = join_clean(accel, gyro).select(*FUSED_COLUMNS)
+    joined = join_clean(accel, gyro, keys=BY_RECORDING).select(*FUSED_COLUMNS)
     fused = joined.where("labels_agree")
     joined.createOrReplaceTempView(JOINED_VIEW)
     fused.createOrReplaceTempView(FUSED_VIEW)
@@ -129,11 +176,26 @@ def register_views(accel: DataFrame, gyro: DataFrame) -> DataFrame:
 
 def preview(fused: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first fused rows in an order that doesn't depend on how they are stored, numbered from 1."""
-    order = (*RECORDING, "sample_idx", "activity", *FEATURES)
+    order = (*BY_RECORDING, "activity", *FEATURES)
     first = fused.select(*READING_KEY, *FEATURES, "activity").orderBy(*order).limit(rows)
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 
+def first_range(stored: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """A range of the keys of a stored table that holds its first ``rows`` by ``BY_RECORDING``.
+
+    It ends at the greatest key of any so many rows, and those are taken from the head of one file. Parquet knows the
+    range of keys in each file and page, so if the files are sorted, only the first pages of some of them are read.
+    """
+    head = stored.select(*BY_RECORDING).limit(rows).collect()
+    if not head:
+        return stored
+    up_to_last = F.lit(True)
+    for name, value in reversed(list(zip(BY_RECORDING, max(head), strict=True))):
+        up_to_last = (F.col(name) < value) | ((F.col(name) == value) & up_to_last)
+    return stored.where(up_to_last)
+
+
 def _rows_per_sensor() -> list[Column]:
     """Aggregates: ``accel_rows`` and ``gyro_rows``, whose product is the number of pairs."""
     return [F.count_if(is_accel()).alias("accel_rows"), F.count_if(is_gyro()).alias("gyro_rows")]

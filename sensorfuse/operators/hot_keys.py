@@ -1,86 +1,134 @@
-"""Join on keys that may be hot on either side, or on both.
+"""Join on reading keys that may be hot on either side, or on both.
 
 Adaptive execution splits a key by the bytes that go into a task. It sees neither many identical rows, which compress
-to nothing, nor a key whose m and n rows make m * n pairs. Such keys are found from a sample, and each is laid out as a
-grid: every left row goes to one row of the grid and every right row to one column, so each pair meets in one cell.
+to nothing, nor a key whose m and n rows make m * n pairs. Each such key is laid out as a grid: every left row goes to
+one row of the grid and every right row to one column, so each pair meets in one cell.
 
-The sample decides only where rows are joined, never which: a key that it misses is joined in the ordinary way.
+``HotKeys`` decide only where rows are joined, never which. They may therefore come from a sample, and those of two whole
+tables serve every join of any parts of them. So they are gathered once, and remembered for as long as the tables stay.
 """
 
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
 
 from sensorfuse.functions.predicates import all_present
+from sensorfuse.schema import READING_KEY, READING_SCHEMA
 from sensorfuse.sources.scratch import small_frame
 
 SAMPLE_SHARE = 0.01
 PAIRS_PER_CELL = 250_000
-# Bounds the broadcast. Should more keys be hot, the hottest are split.
-MOST_HOT_KEYS = 10_000
+CELLS_PER_TASK = 8
+REMEMBERED_INPUTS = 256
+SALT = "_salt"
 
+_KEY_ID = ", ".join(f"CAST({name} AS {READING_SCHEMA[name].dataType.simpleString()})" for name in READING_KEY)
 
-def _tasks(rows: DataFrame) -> int:
+_remembered: dict[tuple, HotKeys] = {}
+_remembering = threading.Lock()
+
+
+def key_id() -> Column:
+    """A hash of the reading key, whatever types it is stored in."""
+    return F.expr(f"xxhash64({_KEY_ID})")
+
+
+def _most_cells(rows: DataFrame) -> int:
     spark = rows.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return CELLS_PER_TASK * tasks
 
 
-def find_hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> DataFrame | None:
-    """The keys that make too many pairs, with the ``_rows`` and ``_columns`` of their grids; None if there are none.
+@dataclass(frozen=True)
+class HotKeys:
+    """The ``key_id`` of each key that makes too many pairs, with the rows and columns of its grid."""
 
-    Leave out ``right`` if it has at most one row per key.
-    """
+    grids: tuple[tuple[int, int, int], ...] = ()
+
+    @classmethod
+    def among(cls, sizes: DataFrame) -> HotKeys:
+        """From rows of a ``key_id`` and the key's ``left_rows`` and ``right_rows``, counted or estimated.
+
+        Only the hottest ``CELLS_PER_TASK`` keys per task are taken, which bounds the broadcast. Any other key has less
+        than that part of a task's share of the pairs, so splitting it would gain nothing.
+        """
+        pairs, most = F.col("left_rows") * F.col("right_rows"), _most_cells(sizes)
+        hottest = sizes.where(pairs > PAIRS_PER_CELL).orderBy(pairs.desc()).limit(most).collect()
+        grids = {}
+        for key in hottest:
+            cells = min(math.ceil(key.left_rows * key.right_rows / PAIRS_PER_CELL), most)
+            columns = min(max(round(math.sqrt(cells * key.right_rows / key.left_rows)), 1), cells)
+            grids.setdefault(key.key_id, (key.key_id, math.ceil(cells / columns), columns))
+        return cls(tuple(grids.values()))
+
+    def ordinary(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other keys."""
+        return self._match(rows, "left_anti") if self.grids else rows
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows of the hot keys, each with a ``SALT`` that divides even identical rows evenly.
+
+        Spark sorts a task's rows before it deals them out in turn, so a retried task salts them as it did before, in
+        whatever order they reach it. A salt made from their position would lose some pairs and double others.
+        """
+        return self._match(rows, "left_semi").repartition(_most_cells(rows)).withColumn(SALT, F.spark_partition_id())
+
+    def join_on_grids(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """The inner join of two sides' rows of hot keys, each of which has a ``SALT``."""
+        cell = [*READING_KEY, "_row", "_column"]
+
+        def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+            spread = self._match(rows, "inner").withColumn(own, F.pmod(SALT, f"{own}s").cast("int"))
+            copied = spread.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            # A stated number of partitions keeps adaptive execution from merging the cells again for their few bytes.
+            return copied.drop("_key_id", "_rows", "_columns", SALT).repartition(_most_cells(rows), *cell)
 
-    def sampled(rows: DataFrame, is_left: bool) -> DataFrame:
-        return rows.select(*keys, F.lit(is_left).alias("is_left")).sample(SAMPLE_SHARE, seed=int(is_left))
-
-    def estimate(side: Column) -> Column:
-        return F.greatest(F.count_if(side) / SAMPLE_SHARE, F.lit(1.0))
-
-    sample = sampled(left, True) if right is None else sampled(left, True).union(sampled(right, False))
-    sizes = sample.where(all_present(*keys)).groupBy(*keys).agg(
-        estimate(F.col("is_left")).alias("m"), estimate(~F.col("is_left")).alias("n")
-    )
-    pairs = F.col("m") * F.col("n")
-    hottest = sizes.where(pairs > PAIRS_PER_CELL).orderBy(pairs.desc()).limit(MOST_HOT_KEYS).collect()
-    if not hottest:
-        return None
-    grids = []
-    for *key, m, n in hottest:
-        cells = min(math.ceil(m * n / PAIRS_PER_CELL), 8 * _tasks(left))
-        columns = min(max(round(math.sqrt(cells * n / m)), 1), cells)
-        grids.append((*key, math.ceil(cells / columns), columns))
-    schema = StructType([left.schema[key] for key in keys]).add("_rows", IntegerType()).add("_columns", IntegerType())
-    return small_frame(left.sparkSession, grids, schema)
-
-
-def join_spread(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFrame | None, salts: Sequence[Column] = ()
-) -> DataFrame:
-    """The inner join on ``keys``, with those of ``find_hot_keys`` spread over many tasks.
-
-    ``salts`` tell the rows of each side apart. By default that is done by their position, which a retried task
-    reproduces as long as the sides are read from files without a shuffle.
+        pairs = placed(left, "_row", "_column").join(placed(right, "_column", "_row").hint("merge"), cell)
+        return pairs.drop("_row", "_column")
+
+    def join(self, left: DataFrame, right: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFrame:
+        """The inner join on the reading key, whose columns a merge join sorts by in the order of ``keys``."""
+        pairs = self.ordinary(left).join(self.ordinary(right), list(keys))
+        return pairs.unionByName(self.join_on_grids(self.dealt(left), self.dealt(right))) if self.grids else pairs
+
+    def _match(self, rows: DataFrame, how: str) -> DataFrame:
+        grids = small_frame(rows.sparkSession, self.grids, "_key_id bigint, _rows int, _columns int")
+        return rows.join(F.broadcast(grids), key_id() == grids["_key_id"], how)
+
+
+def _probe(sides: Sequence[DataFrame]) -> HotKeys:
+    def sampled(number: int) -> DataFrame:
+        drawn = sides[number].select(*READING_KEY).sample(SAMPLE_SHARE, seed=number).where(all_present(*READING_KEY))
+        return drawn.select(key_id().alias("key_id"), F.lit(number).alias("side"))
+
+    def estimate(number: int) -> Column:
+        return F.greatest(F.count_if(F.col("side") == number) / SAMPLE_SHARE, F.lit(1.0))
+
+    sample = sampled(0).union(sampled(1)) if len(sides) > 1 else sampled(0)
+    return HotKeys.among(sample.groupBy("key_id").agg(estimate(0).alias("left_rows"), estimate(1).alias("right_rows")))
+
+
+def _identity(rows: DataFrame) -> tuple[int, str]:
+    """What the rows are computed from, and how large Spark finds that, which changes when files are added."""
+    return rows.semanticHash(), rows._jdf.queryExecution().optimizedPlan().stats().toString()
+
+
+def find_hot_keys(left: DataFrame, right: DataFrame | None = None) -> HotKeys:
+    """The hot keys by a sample of the inputs' keys, which are read only if these inputs are new to the process.
+
+    Leave out ``right`` if it has at most one row per key.
     """
-    keys = list(keys)
-    if hot is None:
-        return left.join(right, keys)
-    hot, cell = F.broadcast(hot), [*keys, "_row", "_column"]
-
-    def placed(rows: DataFrame, salt: Column, own: str, other: str) -> DataFrame:
-        spread = rows.join(hot, keys).withColumn(own, F.pmod(salt, F.col(f"{own}s")).cast("int"))
-        copied = spread.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-        # A stated number of partitions keeps adaptive execution from merging the cells again for their few bytes.
-        return copied.drop("_rows", "_columns").repartition(8 * _tasks(rows), *cell)
-
-    left_salt, right_salt = salts or [F.xxhash64(F.monotonically_increasing_id())] * 2
-    grid = placed(left, left_salt, "_row", "_column").join(
-        placed(right, right_salt, "_column", "_row").hint("merge"), cell
-    )
-    ordinary = left.join(hot, keys, "left_anti").join(right.join(hot, keys, "left_anti"), keys)
-    return ordinary.unionByName(grid.drop("_row", "_column"))
+    sides = [left] if right is None else [left, right]
+    inputs = tuple(map(_identity, sides))
+    hot = _remembered.get(inputs) or _probe(sides)
+    with _remembering:
+        _remembered[inputs] = hot
+        if len(_remembered) > REMEMBERED_INPUTS:
+            del _remembered[next(iter(_remembered))]
+    return hot

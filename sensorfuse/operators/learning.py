@@ -1,33 +1,34 @@
-"""Fit random forests with MLlib, and deliver them as node tables.
+"""Fit random forests with MLlib, score with them, and deliver them as node tables.
 
 MLlib sends one histogram per tree node from every partition, so for deep trees each partition costs more than its rows
 do. The rows are therefore kept in few, large partitions. Cores that this leaves idle grow further trees instead: the
 forest is fitted as several groves side by side, on the same bins.
 
-Bins, partitions, groves and seeds follow from the settings and the rows' values alone. The cluster's size decides only
-how many groves grow at once, so the same rows and seed give the same forest anywhere.
+Groves and seeds follow from the settings alone, and bins and partitions from those and the rows' values. The cluster's
+size decides only how many groves grow at once, so the same rows and seed give the same forest anywhere.
 """
 
 from __future__ import annotations
 
 import math
+import operator
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorfuse.concurrency import run_concurrently, usable_cores
 from sensorfuse.functions.draws import uniform
 from sensorfuse.functions.values import array_sum, literal
-from sensorfuse.operators.forest import Forest
+from sensorfuse.operators.forest import Forest, decide_by_votes
 from sensorfuse.operators.labels import class_index, class_name, names_array
 from sensorfuse.schema import FEATURES
 from sensorfuse.settings import ForestSettings
@@ -36,15 +37,16 @@ from sensorfuse.sources.scratch import cached, materialize, scratch_folder, smal
 ROWS_PER_TASK = 200_000
 
 # Trees deeper than this keep one core busy for long, and are grown in small groves. Each grove starts its own jobs, so
-# shallow trees, and those of very few rows, are grown in large ones.
-SHALLOW_DEPTH, FEW_ROWS = 12, 2_000
+# shallow trees are grown in large ones.
+SHALLOW_DEPTH = 12
 DEEP_GROVE_TREES, SHALLOW_GROVE_TREES = 5, 50
 
 # Every running fit takes a thread and memory in the submitting process, however large the cluster is.
 MOST_FITS_AT_ONCE = 40
 
-# A forest's bins are the quantiles of this many of its rows.
-CUT_ROWS = 50_000
+# Every scoring task unpacks its own copy of MLlib's trees. A larger forest is scored from its node table instead, of
+# which a worker holds one compact copy.
+MOST_NODES_PER_TASK = 1_000_000
 
 # Cut points from a sketch are off by at most one part in this many of the rows.
 CUT_ACCURACY = 5_000
@@ -106,30 +108,41 @@ class Bins:
     cuts: list[list[float]]
 
     @classmethod
-    def of(cls, rows: DataFrame, class_names: Sequence[str], features: Sequence[str], max_bins: int) -> Bins:
-        sample = rows.select(*features).orderBy(F.xxhash64(*features), *features).limit(CUT_ROWS).toArrow()
+    def of(cls, rows: DataFrame, class_names: Sequence[str], features: Sequence[str], settings: ForestSettings) -> Bins:
+        """The quantiles of rows from ``rows_to_fit``, which bounds their number."""
+        values, max_bins = rows.select(*features), settings.max_bins
+        if settings.max_bin_rows:
+            values = values.orderBy(F.xxhash64(*features), *features).limit(settings.max_bin_rows)
+        sample = values.toArrow()
         places = np.ceil(np.arange(1, max_bins) / max_bins * sample.num_rows).astype(int) - 1
         cuts = [np.sort(sample[name].to_numpy())[places].tolist() if sample.num_rows else [] for name in features]
         highest = math.nextafter(sys.float_info.max, 0)
         return cls(class_names, features, [sorted({min(cut, highest) for cut in points}) for points in cuts])
 
-    def encode(self, examples: DataFrame, partitions: int | None = None) -> DataFrame:
-        """The class index ``label`` and the bin numbers as ``features``, optionally ``placed``.
-
-        Bins count from 1, because MLlib takes 0 for a value that a sparse vector left out. They also make infinite
-        axes, which it refuses, ordinary members of the outer bins.
-        """
-        names = [f"bin_{number}" for number in range(len(self.features))]
+    def with_bins(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows with each feature's bin, and the names of those columns."""
+        names = [f"_bin_{number}" for number in range(len(self.features))]
         splits = [[-math.inf, *(math.nextafter(cut, math.inf) for cut in points), math.inf] for points in self.cuts]
-        binned = Bucketizer(splitsArray=splits, inputCols=list(self.features), outputCols=names).transform(examples)
+        return Bucketizer(splitsArray=splits, inputCols=list(self.features), outputCols=names).transform(rows), names
+
+    def encode(self, examples: DataFrame, partitions: int | None = None) -> DataFrame:
+        """The class index ``label`` and the bins as ``features``, optionally ``placed``."""
+        binned, names = self.with_bins(examples)
         rows = binned.select(class_index(F.col("activity"), self.class_names).alias("label"), *names)
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(self.class_names))}}
         return (placed(rows, partitions) if partitions else rows).select(
-            F.col("label").alias("label", metadata=classes),
-            array_to_vector(F.array(*(F.col(name) + 1 for name in names))).alias("features"),
+            F.col("label").alias("label", metadata=classes), _bin_vector(names).alias("features")
         )
 
 
+def _bin_vector(names: Sequence[str]) -> Column:
+    """Bins count from 1, because MLlib takes 0 for a value that a sparse vector left out.
+
+    They also make infinite axes, which it refuses, ordinary members of the outer bins.
+    """
+    return array_to_vector(F.array(*(F.col(name) + 1 for name in names)))
+
+
 @dataclass(frozen=True)
 class BinnedExamples:
     bins: Bins
@@ -143,7 +156,7 @@ def binned_examples(
 ) -> Iterator[BinnedExamples]:
     """The learner's input, kept on the executors during the block. Without examples it has no rows."""
     rows, n_rows = rows_to_fit(examples, features, settings)
-    bins = Bins.of(rows, class_names, features, settings.max_bins)
+    bins = Bins.of(rows, class_names, features, settings)
     if not n_rows:
         yield BinnedExamples(bins, None, 0)
         return
@@ -179,9 +192,9 @@ class Grove:
         return {setting.name: value for setting, value in classifier(self.settings).extractParamMap().items()}
 
 
-def groves_of(settings: ForestSettings, n_rows: int) -> list[Grove]:
+def groves_of(settings: ForestSettings) -> list[Grove]:
     """Each grove has a seed of its own, and a spare bin for the zeros that MLlib may assume, so no two bins merge."""
-    size = DEEP_GROVE_TREES if settings.max_depth > SHALLOW_DEPTH and n_rows > FEW_ROWS else SHALLOW_GROVE_TREES
+    size = DEEP_GROVE_TREES if settings.max_depth > SHALLOW_DEPTH else SHALLOW_GROVE_TREES
     shared = replace(settings, max_bins=settings.max_bins + 1)
     return [
         Grove(
@@ -191,36 +204,92 @@ def groves_of(settings: ForestSettings, n_rows: int) -> list[Grove]:
     ]
 
 
-def fit_forest(
+def with_grove_votes(
+    rows: DataFrame, models: Mapping[Grove, RandomForestClassificationModel]
+) -> tuple[DataFrame, dict[Grove, Column]]:
+    """Score the column ``features`` in the JVM; returns the scored rows, and each grove's votes per class in them."""
+    votes = {}
+    for number, (grove, model) in enumerate(models.items()):
+        rows = model.setRawPredictionCol(f"_votes_{number}").setProbabilityCol("").setPredictionCol("").transform(rows)
+        votes[grove] = vector_to_array(F.col(f"_votes_{number}"))
+    return rows, votes
+
+
+def total_votes(votes: Iterable[Column]) -> Column:
+    return reduce(lambda left, right: F.zip_with(left, right, operator.add), votes)
+
+
+@dataclass(frozen=True)
+class GrownForest:
+    """A forest as MLlib left it. It scores as it is, and becomes a ``table`` only once that is asked for."""
+
+    spark: SparkSession
+    bins: Bins
+    models: dict[Grove, RandomForestClassificationModel]
+    fit: dict
+
+    @property
+    def class_names(self) -> tuple[str, ...]:
+        return tuple(self.bins.class_names)
+
+    @cached_property
+    def table(self) -> Forest:
+        nodes, bins = small_frame(self.spark, [], _NODE_SCHEMA), self.bins
+        if self.models:
+
+            def save(grove: Grove) -> DataFrame:
+                return _saved_nodes(self.spark, self.models[grove], grove.first_tree)
+
+            saved = run_concurrently(self.spark, save, list(self.models), MOST_FITS_AT_ONCE)
+            together = _with_depths(reduce(DataFrame.unionByName, saved))
+            nodes = _node_table(together, bins.class_names, bins.features, bins.cuts)
+        return Forest(nodes, self.class_names, tuple(bins.features), self.fit)
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """What ``Forest.predict`` gives, for rows without a null or NaN feature."""
+        if not 0 < sum(model.totalNumNodes for model in self.models.values()) <= MOST_NODES_PER_TASK:
+            return self.table.predict(examples)
+        binned, names = self.bins.with_bins(examples)
+        own = F.struct(*(examples[name] for name in examples.columns)).alias("example")
+        voted, votes = with_grove_votes(binned.select(own, _bin_vector(names).alias("features")), self.models)
+        summed = voted.select("example.*", total_votes(votes.values()).alias("_votes"))
+        return decide_by_votes(summed, "_votes", self.class_names)
+
+
+def grow_forest(
     examples: DataFrame,
     class_names: Sequence[str],
     settings: ForestSettings = ForestSettings(),
     features: Sequence[str] = FEATURES,
     at_once: int | None = None,
-) -> Forest:
+) -> GrownForest:
     """Fit a forest from ``features`` to ``activity``; without examples it has no trees.
 
     The examples are read several times, so they should be stored. ``at_once`` is how many groves may grow side by
     side, by default enough to fill the cluster; it has no effect on the result.
     """
-    spark = examples.sparkSession
+    spark, groves, models = examples.sparkSession, groves_of(settings), []
     with binned_examples(examples, class_names, settings, features) as binned:
-        nodes, groves = small_frame(spark, [], _NODE_SCHEMA), groves_of(settings, binned.n_rows)
         if binned.n_rows:
-
-            def grow(grove: Grove) -> DataFrame:
-                return _saved_nodes(spark, grove.fit(binned.rows), grove.first_tree)
-
-            saved = run_concurrently(spark, grow, groves, at_once or fits_at_once(spark, binned.n_rows))
-            nodes = _node_table(
-                _with_depths(reduce(DataFrame.unionByName, saved)), class_names, features, binned.bins.cuts
-            )
+            at_once = at_once or fits_at_once(spark, binned.n_rows)
+            models = run_concurrently(spark, lambda grove: grove.fit(binned.rows), groves, at_once)
     fit = {
         "settings": asdict(settings),
         "fitted_rows": binned.n_rows,
         "groves": [grove.learner_settings() for grove in groves],
     }
-    return Forest(nodes, tuple(class_names), tuple(features), fit)
+    return GrownForest(spark, binned.bins, dict(zip(groves, models)), fit)
+
+
+def fit_forest(
+    examples: DataFrame,
+    class_names: Sequence[str],
+    settings: ForestSettings = ForestSettings(),
+    features: Sequence[str] = FEATURES,
+    at_once: int | None = None,
+) -> Forest:
+    """``grow_forest``, as a table of nodes."""
+    return grow_forest(examples, class_names, settings, features, at_once).table
 
 
 def _saved_nodes(spark: SparkSession, model: RandomForestClassificationModel, first_tree: int) -> DataFrame:

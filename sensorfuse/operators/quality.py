@@ -9,7 +9,7 @@ from sensorfuse.functions.predicates import all_numbers, all_present, any_of
 from sensorfuse.functions.values import sum_where
 from sensorfuse.operators.cleaning import clean_readings, is_accel, is_clean, is_gyro, stack_sensors
 from sensorfuse.operators.fusion import count_joined
-from sensorfuse.operators.hot_keys import find_hot_keys, join_spread
+from sensorfuse.operators.hot_keys import find_hot_keys
 from sensorfuse.schema import AXES, READING_COLUMNS, READING_KEY, RECORDING, UNLABELLED
 from sensorfuse.sources.scratch import materialize
 
@@ -91,7 +91,7 @@ def find_unpaired(accel: DataFrame, gyro: DataFrame) -> DataFrame:
     reported = ("sensor", *READING_KEY, "gt")
     reasons = lonely_keys.join(recordings, list(RECORDING)).select(*READING_KEY, reason.alias("reason"))
     usable = readings.where(clean & keyed)
-    with_key = join_spread(usable, reasons, READING_KEY, find_hot_keys(READING_KEY, usable)).select(*reported, "reason")
+    with_key = find_hot_keys(usable).join(usable, reasons).select(*reported, "reason")
     return with_key.unionByName(readings.where(clean & ~keyed).select(*reported, F.lit("null_key").alias("reason")))
 
 

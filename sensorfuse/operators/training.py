@@ -4,26 +4,28 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sensorfuse.functions.predicates import all_numbers
 from sensorfuse.operators.forest import Forest
-from sensorfuse.operators.fusion import pair_id
+from sensorfuse.operators.fusion import fuse_identified
 from sensorfuse.operators.labels import class_index, collect_classes
-from sensorfuse.operators.learning import fit_forest
+from sensorfuse.operators.learning import GrownForest, grow_forest
 from sensorfuse.operators.metrics import INDEX_ERRORS, classification_scores, confusion_counts, index_errors
+from sensorfuse.operators.pair_sampling import sample_fused
 from sensorfuse.operators.sampling import TEST, TRAIN, in_sample, random_fold, random_side
 from sensorfuse.operators.tuning import CandidateScore, best_candidate, cross_validate
 from sensorfuse.schema import FEATURES
 from sensorfuse.settings import METRICS, PREVIEW_ROWS, SEED, TRAIN_SHARE, ForestSettings, TuningSettings
 from sensorfuse.sources.folders import Location
 from sensorfuse.sources.reports import write_report
-from sensorfuse.sources.scratch import materialize, small_frame
+from sensorfuse.sources.scratch import materialize, observed, small_frame
 
 HOLDOUT_METRICS = (*METRICS, "test_error", *INDEX_ERRORS)
+PREVIEW_COLUMNS = ("predicted_label", "activity", *FEATURES)
 GRID_COLUMNS = "max_bins int, max_depth int, num_trees int, impurity string"
 
 
@@ -89,20 +91,15 @@ class Split:
 
 @dataclass(frozen=True)
 class Evaluation:
-    """A forest's results on a holdout. Where nothing was scored, ``correct_rows`` and metrics are ``None``."""
+    """A holdout's stored ``predictions`` and their scores, which are ``None`` where nothing was scored."""
 
-    forest: Forest
-    examples: DataFrame
+    predictions: DataFrame
     confusion: list[list[int]]
     correct_rows: int | None
     metrics: dict[str, float | None]
 
-    @property
-    def predictions(self) -> DataFrame:
-        return score_examples(self.forest, self.examples)
-
     def preview(self, rows: int = PREVIEW_ROWS) -> DataFrame:
-        return preview_predictions(self.forest, self.examples, rows)
+        return _drawn(self.predictions, rows).select(*PREVIEW_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -111,10 +108,15 @@ class TrainingRun:
 
     split: Split
     settings: ForestSettings
-    forest: Forest
+    grown: GrownForest
     holdout: Evaluation
     candidates: tuple[CandidateScore, ...] = ()
 
+    @property
+    def forest(self) -> Forest:
+        """The forest as a table of nodes, which can be saved."""
+        return self.grown.table
+
     def write_report(self, folder: Location) -> None:
         """Store the ``summary``, the ``preview`` of the holdout and the scores of the ``candidates``.
 
@@ -122,9 +124,9 @@ class TrainingRun:
         """
         split, spark = self.split, folder.spark
         counts = {name: getattr(split, name) for name in ("fused_rows", "sample_rows", "train_rows", "test_rows")}
-        counts |= {"fitted_rows": self.forest.fit["fitted_rows"], "correct_rows": self.holdout.correct_rows}
+        counts |= {"fitted_rows": self.grown.fit["fitted_rows"], "correct_rows": self.holdout.correct_rows}
         columns = [*(f"{name} bigint" for name in counts), *(f"{name} double" for name in self.holdout.metrics)]
-        summary = (*counts.values(), *self.holdout.metrics.values(), json.dumps(self.forest.fit))
+        summary = (*counts.values(), *self.holdout.metrics.values(), json.dumps(self.grown.fit))
         tables = {"summary": small_frame(spark, [summary], ", ".join([*columns, "fit string"]))}
         if self.candidates:
             scores = ((*grid_values(each.settings), each.score, each.n_folds) for each in self.candidates)
@@ -137,7 +139,7 @@ class TrainingRun:
         row = (run_id, "single", settings.impurity, settings.max_depth, settings.num_trees, settings.max_bins)
         return small_frame(
             self.split.examples.sparkSession,
-            [(*row, self.forest.class_names)],
+            [(*row, self.grown.class_names)],
             "run_id bigint, run_kind string, impurity string, max_depth int, num_trees int, max_bins int, "
             "class_names array<string>",
         )
@@ -170,7 +172,7 @@ def split_examples(
     it runs it once.
     """
     seen = Observation()
-    rows = fused.select(*keep, *FEATURES, "activity", pair_id().alias("example_id"))
+    rows = fused.select(*keep, *FEATURES, "activity", F.col("pair_id").alias("example_id"))
     side = F.when(all_numbers(*FEATURES), random_side("example_id", train_share=train_share, seed=seed))
     sample = materialize(
         rows.observe(seen, F.count("*").alias("fused_rows"))
@@ -181,10 +183,20 @@ def split_examples(
         F.count("*"), F.count_if(F.col("side") == TRAIN), F.count_if(F.col("side") == TEST)
     )
     classes = tuple(ClassCount(*row) for row in collect_classes(per_class))
-    return Split(sample.where(F.col("side").isNotNull()), seen.get.get("fused_rows", 0), classes)
+    return Split(sample.where(F.col("side").isNotNull()), observed(seen).get("fused_rows", 0), classes)
 
 
-def score_examples(forest: Forest, examples: DataFrame) -> DataFrame:
+def split_readings(
+    accel: DataFrame, gyro: DataFrame, fraction: float = 1.0, train_share: float = TRAIN_SHARE, seed: int = SEED
+) -> Split:
+    """What ``split_examples`` makes of the fused readings, but with a sample drawn before they are joined."""
+    if fraction == 1:
+        return split_examples(fuse_identified(accel, gyro), train_share=train_share, seed=seed)
+    sample = sample_fused(accel, gyro, fraction, seed)
+    return replace(split_examples(sample.rows, train_share=train_share, seed=seed), fused_rows=sample.fused_rows)
+
+
+def score_examples(forest: Forest | GrownForest, examples: DataFrame) -> DataFrame:
     """Add the true class index ``label`` and the forest's prediction to labelled rows."""
     return forest.predict(examples.withColumn("label", class_index(F.col("activity"), forest.class_names)))
 
@@ -199,20 +211,25 @@ def count_right(forest: Forest, examples: DataFrame) -> int:
         return scoring.predict(examples).agg(F.count_if(is_right())).first()[0]
 
 
-def preview_predictions(forest: Forest, holdout: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """Some examples with their predictions: those with the lowest ids, which are hashes and so a random draw."""
-    drawn = holdout.orderBy("example_id").limit(rows)
-    return forest.predict(drawn).select("predicted_label", "activity", *FEATURES)
+def _drawn(examples: DataFrame, rows: int) -> DataFrame:
+    """The examples with the lowest ids, which are hashes and so a random draw."""
+    return examples.orderBy("example_id").limit(rows)
+
+
+def preview_predictions(forest: Forest | GrownForest, holdout: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """Some randomly drawn examples with their predictions."""
+    return forest.predict(_drawn(holdout, rows)).select(*PREVIEW_COLUMNS)
 
 
-def evaluate(forest: Forest, holdout: DataFrame) -> Evaluation:
-    """Score the holdout in one pass, and derive every metric from its confusion counts."""
-    counts = confusion_counts(score_examples(forest, holdout)).collect()
+def evaluate(forest: Forest | GrownForest, holdout: DataFrame) -> Evaluation:
+    """Score the holdout once, and derive every metric from its confusion counts."""
+    predictions = materialize(score_examples(forest, holdout))
+    counts = confusion_counts(predictions).collect()
     confusion = [[0] * len(forest.class_names) for _ in forest.class_names]
     for label, prediction, n_rows in counts:
         confusion[int(label)][int(prediction)] = n_rows
     if not counts:
-        return Evaluation(forest, holdout, confusion, None, dict.fromkeys(HOLDOUT_METRICS))
+        return Evaluation(predictions, confusion, None, dict.fromkeys(HOLDOUT_METRICS))
 
     cells = small_frame(
         holdout.sparkSession,
@@ -221,12 +238,12 @@ def evaluate(forest: Forest, holdout: DataFrame) -> Evaluation:
     ).coalesce(1)
     scores = classification_scores(cells, ["side"]).join(index_errors(cells, ["side"]).drop("n_rows"), "side").first()
     correct_rows = sum(row[index] for index, row in enumerate(confusion))
-    return Evaluation(forest, holdout, confusion, correct_rows, {name: scores[name] for name in HOLDOUT_METRICS})
+    return Evaluation(predictions, confusion, correct_rows, {name: scores[name] for name in HOLDOUT_METRICS})
 
 
 def train_forest(split: Split, settings: ForestSettings = ForestSettings()) -> TrainingRun:
     """Fit one forest on the training side and evaluate it on the holdout."""
-    forest = fit_forest(split.train, split.class_names, settings)
+    forest = grow_forest(split.train, split.class_names, settings)
     return TrainingRun(split, settings, forest, evaluate(forest, split.test))
 
 
@@ -238,5 +255,5 @@ def tune_forest(
     folded = split.train.withColumn("fold", random_fold("example_id", folds=tuning.folds, seed=base.seed))
     candidates = cross_validate(folded, class_names, tuning, base)
     best = best_candidate(candidates).settings
-    forest = fit_forest(split.train, class_names, best)
+    forest = grow_forest(split.train, class_names, best)
     return TrainingRun(split, best, forest, evaluate(forest, split.test), tuple(candidates))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorfuse.operators import fusion, labels, sampling
+from sensorfuse.operators.pair_sampling import sample_fused
 from sensorfuse.schema import EXAMPLE_COLUMNS, READING_KEY
 from sensorfuse.settings import FOLDS, SEED, TRAIN_SHARE, TRIAL_FRACTION
 from sensorfuse.sources.scratch import materialize
@@ -20,8 +21,7 @@ def bernoulli_sample(
     spark: SparkSession, data_dir: str, fractions: Sequence[float] = SAMPLE_FRACTIONS, seed: int = SEED
 ) -> DataFrame:
     """For each fraction, keep every fused row with that probability, to make training cheaper."""
-    fused = fusion.fuse_identified(*read_sensors(spark, data_dir))
-    rows = fused.select(*EXAMPLE_COLUMNS, fusion.pair_id().alias("pair_id"))
+    rows = sample_fused(*read_sensors(spark, data_dir), max(fractions), seed).rows
     return sampling.nested_samples(rows, "pair_id", fractions=fractions, seed=seed).drop("pair_id")
 
 
@@ -42,7 +42,7 @@ def train_test_split(
     spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Every example with a ``side`` drawn for it alone, which is the same however often it is read."""
-    side = sampling.random_side(fusion.pair_id(), train_share=train_share, seed=seed)
+    side = sampling.random_side("pair_id", train_share=train_share, seed=seed)
     examples = fusion.drop_incomplete(fusion.fuse_identified(*read_sensors(spark, data_dir)))
     return examples.select(*EXAMPLE_COLUMNS, side.alias("side"))
 

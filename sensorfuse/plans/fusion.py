@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sensorfuse.concurrency import usable_cores
 from sensorfuse.operators import cleaning, fusion
 from sensorfuse.schema import FUSED_COLUMNS, READING_KEY
 from sensorfuse.settings import PREVIEW_ROWS
 from sensorfuse.sources.reports import write_report
-from sensorfuse.sources.scratch import output_folder, small_frame, write_and_read
+from sensorfuse.sources.scratch import observed, output_folder, small_frame, write_and_read
 from sensorfuse.sources.tables import read_sensors
 
 # The fused view is the joined view where the labels agree, so one pass over the latter counts both.
@@ -42,12 +41,12 @@ def sensor_fusion(spark: SparkSession, data_dir: str, output_dir: str | None = N
     the fused rows are also offered as the views ``joined_readings`` and ``fused_readings``.
     """
     folder, seen = output_folder(spark, "sensor_fusion", output_dir), Observation()
-    pairs = fusion.register_views(*read_sensors(spark, data_dir))
+    # A merge join gives this order for nothing.
+    pairs = fusion.register_views(*read_sensors(spark, data_dir)).sortWithinPartitions(*fusion.BY_RECORDING)
     fused = write_and_read(pairs.observe(seen, F.count("*").alias("fused_rows")), folder / "fused")
     fused.createOrReplaceTempView(fusion.FUSED_VIEW)
-    summary = small_frame(spark, [(seen.get.get("fused_rows", 0),)], "fused_rows bigint")
-    # Every task offers its first rows to one last task, so there should not be one per file.
-    write_report(folder, summary=summary, preview=fusion.preview(fused.coalesce(usable_cores(spark))))
+    summary = small_frame(spark, [(observed(seen).get("fused_rows", 0),)], "fused_rows bigint")
+    write_report(folder, summary=summary, preview=fusion.preview(fusion.first_range(fused)))
     return fused
 
 

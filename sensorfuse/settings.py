@@ -25,7 +25,8 @@ class ForestSettings:
 
     MLlib holds a growing forest in the submitting process, at about six nodes per row for the default one. So a fit
     uses about ``max_fit_rows`` of the labelled rows at most, drawn by the seed, and says how many it used. Counting and
-    scoring always cover every row.
+    scoring always cover every row. The bins are the exact quantiles of all fitted rows or, to save that process memory,
+    of ``max_bin_rows`` of them.
     """
 
     impurity: str = "gini"
@@ -35,6 +36,7 @@ class ForestSettings:
     seed: int = SEED
     feature_subset: str = "sqrt"
     max_fit_rows: int = 1_000_000
+    max_bin_rows: int | None = None
 
     def __post_init__(self) -> None:
         if self.impurity not in IMPURITIES:
@@ -43,8 +45,8 @@ class ForestSettings:
             raise ValueError(f"max_depth must lie between 0 and {DEEPEST_TREE}, not {self.max_depth}")
         if self.num_trees < 1 or self.max_bins < 2:
             raise ValueError("a forest needs at least one tree and two bins")
-        if self.max_fit_rows < 1:
-            raise ValueError("max_fit_rows must be at least 1")
+        if self.max_fit_rows < 1 or (self.max_bin_rows is not None and self.max_bin_rows < 1):
+            raise ValueError("max_fit_rows and max_bin_rows must be at least 1")
 
     def features_per_node(self, n_features: int) -> int:
         """How many features MLlib tries at each node."""

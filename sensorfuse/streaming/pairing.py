@@ -17,6 +17,7 @@ from sensorfuse.operators.cleaning import is_clean, stack_sensors, unstack_senso
 from sensorfuse.operators.corrections import stretch_of_recording
 from sensorfuse.operators.forest import Forest
 from sensorfuse.operators.fusion import fuse, scorable_pairs
+from sensorfuse.operators.hot_keys import find_hot_keys
 from sensorfuse.operators.voting import majority_vote
 from sensorfuse.schema import AXES, EXAMPLE_COLUMNS, READING_KEY
 from sensorfuse.sources.store import Commit, Store
@@ -37,11 +38,13 @@ def keyed_readings(accel: DataFrame, gyro: DataFrame, usable: Column) -> DataFra
     return stack_sensors(accel.select(*columns), gyro.select(*columns)).where(usable & all_present(*READING_KEY))
 
 
-def new_pairs(batch: DataFrame, commit: Commit, pair: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+def new_pairs(batch: DataFrame, commit: Commit, pair: Callable[..., DataFrame]) -> DataFrame:
     """Remember a batch of ``keyed_readings``, and return the pairs whose second reading is in it."""
     new, earlier = History("readings", stretch_of_recording(ZONE_BITS)).add(commit, batch)
     (new_accel, new_gyro), (earlier_accel, earlier_gyro) = unstack_sensors(new), unstack_sensors(earlier)
-    pairs = pair(new_accel, earlier_gyro.unionByName(new_gyro)).unionByName(pair(earlier_accel, new_gyro))
+    all_gyro = earlier_gyro.unionByName(new_gyro)
+    hot = find_hot_keys(earlier_accel.unionByName(new_accel), all_gyro)
+    pairs = pair(new_accel, all_gyro, hot=hot).unionByName(pair(earlier_accel, new_gyro, hot=hot))
     return pairs.select(*EXAMPLE_COLUMNS)
 
 

@@ -19,10 +19,13 @@ from sensorfuse.plans import (
     scoring_sql,
     sensor_store,
     sensor_store_sql,
+    signals,
+    signals_sql,
     timing,
     timing_sql,
 )
 from tests.comparing import assert_matches_sql
+from tests.made_up import reading, write_study
 
 JOBS = [
     (deliveries.csv_quarantine, deliveries_sql.CSV_QUARANTINE),
@@ -50,6 +53,9 @@ JOBS = [
     (timing.pair_clock_offset, timing_sql.PAIR_CLOCK_OFFSET),
     (timing.nearest_time_pairing, timing_sql.NEAREST_TIME_PAIRING),
     (timing.activity_segments, timing_sql.ACTIVITY_SEGMENTS),
+    (signals.uniform_rate_resampling, signals_sql.UNIFORM_RATE_RESAMPLING),
+    (signals.handset_calibration, signals_sql.HANDSET_CALIBRATION),
+    (signals.motion_spectrum, signals_sql.MOTION_SPECTRUM),
     (features.axis_statistics, features_sql.AXIS_STATISTICS),
     (features.feature_correlation, features_sql.FEATURE_CORRELATION),
     (features.feature_split_ranking, features_sql.FEATURE_SPLIT_RANKING),
@@ -80,3 +86,9 @@ def test_job_matches_its_sql(spark, study, job, sql):
 @each_job
 def test_job_copes_with_empty_tables(spark, empty_study, job, sql):
     assert_matches_sql(job(spark, empty_study), empty_study, sql)
+
+
+def test_splits_are_ranked_for_more_labels_than_a_forest_could_have(spark, tmp_path):
+    readings = [reading(n, f"note {n}" if n % 5 else "walk", x=float(n % 5 + n % 3), y=n % 7 / 1e6) for n in range(1_500)]
+    study = write_study(tmp_path, phone_accel=readings, phone_gyro=readings)
+    assert_matches_sql(features.feature_split_ranking(spark, study), study, features_sql.FEATURE_SPLIT_RANKING, 8)

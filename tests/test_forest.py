@@ -90,7 +90,6 @@ def test_the_node_table_gives_mllibs_own_probabilities(spark, awkward_study, mon
 
 def test_the_same_rows_and_seed_give_the_same_forest_on_any_cluster(examples, forest, monkeypatch):
     monkeypatch.setattr(learning, "ROWS_PER_TASK", 400)
-    monkeypatch.setattr(learning, "FEW_ROWS", 0)
     settings, fits = ForestSettings(num_trees=7), []
     for cores in (1, 4):
         monkeypatch.setattr(learning, "usable_cores", lambda spark: cores)
@@ -98,10 +97,37 @@ def test_the_same_rows_and_seed_give_the_same_forest_on_any_cluster(examples, fo
     assert_same_rows(fits[0].nodes, fits[1].nodes)
 
 
-def test_no_limit_on_leaves_applies_to_a_large_fit(spark):
+def noise(spark, n_rows: int):
     axes = (F.hash("id", F.lit(name)).cast("double").alias(name) for name in FEATURES)
-    noise = spark.range(140_000).select(*axes, F.when(F.hash("id") > 0, "walk").otherwise("sit").alias("activity"))
-    forest = learning.fit_forest(noise, ["sit", "walk"], ForestSettings(num_trees=1, max_depth=3))
+    return spark.range(n_rows).select(*axes, F.when(F.hash("id") > 0, "walk").otherwise("sit").alias("activity"))
+
+
+def test_the_groves_follow_from_the_settings_alone(spark):
+    settings = ForestSettings(max_depth=13, num_trees=6, max_bins=2)
+    tiny, small, larger = (learning.grow_forest(noise(spark, n), ["sit", "walk"], settings) for n in (5, 2_000, 2_001))
+    assert tiny.fit["groves"] == small.fit["groves"] == larger.fit["groves"] and len(tiny.models) == 2
+
+
+def test_bins_are_the_quantiles_of_all_fitted_rows_unless_fewer_are_asked_for(spark):
+    rows, settings = spark.range(120_000).select(F.col("id").cast("double").alias("x_a")), ForestSettings(max_bins=4)
+    exact, drawn = (learning.Bins.of(rows, [], ["x_a"], replace(settings, max_bin_rows=n)) for n in (None, 2_000))
+    assert drawn.cuts != exact.cuts == [[29_999, 59_999, 89_999]]
+    assert drawn.cuts[0] == pytest.approx(exact.cuts[0], abs=5_000)
+
+
+def test_a_new_forest_is_scored_in_the_jvm_like_its_node_table(examples, forest, monkeypatch):
+    monkeypatch.setattr(learning, "SHALLOW_GROVE_TREES", 4)
+    grown = learning.grow_forest(examples, forest.class_names, SMALL)
+    in_jvm = grown.predict(examples)
+    assert "Python" not in in_jvm._jdf.queryExecution().executedPlan().toString() and "table" not in vars(grown)
+    monkeypatch.setattr(learning, "MOST_NODES_PER_TASK", 1)
+    by_table = grown.predict(examples)
+    assert in_jvm.columns == by_table.columns and "table" in vars(grown)
+    assert_same_rows(in_jvm, by_table)
+
+
+def test_no_limit_on_leaves_applies_to_a_large_fit(spark):
+    forest = learning.fit_forest(noise(spark, 140_000), ["sit", "walk"], ForestSettings(num_trees=1, max_depth=3))
     (learner,), plain = forest.fit["groves"], learning.RandomForestClassifier().extractParamMap()
     changed = {setting.name for setting, value in plain.items() if learner[setting.name] != value}
     assert changed == {"numTrees", "maxDepth", "maxBins", "featureSubsetStrategy", "seed"}

@@ -7,10 +7,12 @@ from sensorfuse.operators import cleaning, labels
 from sensorfuse.operators import fusion as operators
 from sensorfuse.plans import datasets, fusion, quality
 from sensorfuse.schema import CSV_HEADER, READING_COLUMNS, MissingColumnError
+from sensorfuse.sources.folders import Location
 from sensorfuse.sources.reports import read_report
-from sensorfuse.sources.scratch import small_frame
-from sensorfuse.sources.tables import read_sensor, read_sensors
+from sensorfuse.sources.scratch import materialize, small_frame
+from sensorfuse.sources.tables import ACCEL_TABLE, GYRO_TABLE, read_sensor, read_sensors, table_path
 from tests.comparing import assert_same_rows
+from tests.event_log import events_logged, read_costs
 from tests.made_up import NAN, reading, write_study
 
 
@@ -151,6 +153,30 @@ def test_identifying_the_pairs_costs_no_further_shuffle(spark, small_study):
     assert plan_of(operators.fuse_identified(*read_sensors(spark, small_study))).count("Exchange hashpartitioning") == 2
 
 
+def test_the_preview_of_a_stored_table_reads_only_its_first_range(spark, tmp_path):
+    readings = spark.range(400_000).selectExpr(
+        "id % 1000 AS sample_idx", "format_string('s%03d', id div 1000) AS subject", "'m' AS model", "'d' AS device",
+        "1D AS x", "2D AS y", "3D AS z", "'walk' AS gt",
+    )
+    for table in (ACCEL_TABLE, GYRO_TABLE):
+        readings.repartition(2).write.parquet(table_path(tmp_path, table))
+    two_files = spark.newSession()
+    two_files.conf.set("spark.sql.shuffle.partitions", 2)
+    fused, logs = fusion.sensor_fusion(two_files, str(tmp_path), str(tmp_path / "out")), Location(spark, f"{tmp_path}/log")
+    logs.make()
+    with events_logged(logs, "preview"):
+        first = operators.preview(operators.first_range(fused)).collect()
+    assert read_costs(logs).rows_read < 50_000
+    assert_same_rows(first, operators.preview(fused))
+    assert_same_rows(first, read_report(spark, str(tmp_path / "out"), "preview"))
+
+
+@pytest.mark.parametrize("rows", [1, 100, 10**6])
+def test_the_first_range_holds_the_preview_of_any_table(spark, awkward_study, rows):
+    fused = materialize(operators.fuse(*read_sensors(spark, awkward_study)).repartition(3))
+    assert_same_rows(operators.preview(operators.first_range(fused, rows), rows), operators.preview(fused, rows))
+
+
 def test_a_key_sample_is_drawn_on_both_sides_before_the_join(spark, small_study):
     below_join = plan_of(datasets.key_sample_fusion(spark, small_study)).split("Join", 1)[1]
     filters = [line for line in below_join.splitlines() if "+- Filter " in line]

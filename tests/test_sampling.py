@@ -5,11 +5,12 @@ from collections import Counter
 
 import pytest
 
-from sensorfuse.operators import sampling
+from sensorfuse.operators import fusion, hot_keys, pair_sampling, sampling
 from sensorfuse.plans import datasets, fusion_sql
-from sensorfuse.sources.tables import ACCEL_TABLE, GYRO_TABLE, read_table, table_path
+from sensorfuse.sources.tables import ACCEL_TABLE, GYRO_TABLE, read_sensors, read_table, table_path
 from tests.comparing import assert_same_rows, sql_rows
 from tests.made_up import reading, write_study
+from tests.test_skew import most_rows_in_a_task
 
 
 def bag(rows) -> Counter:
@@ -39,6 +40,40 @@ def test_copies_are_drawn_independently(spark, only_copies):
     assert near_share(datasets.train_test_split(spark, only_copies).where("side = 'train'").count(), 70 * 70, 0.7)
 
 
+@pytest.mark.parametrize(
+    ("module", "limit", "value"),
+    [
+        (pair_sampling, "MOST_TRIED_PAIRS", 4_096),
+        (pair_sampling, "MOST_TRIED_PAIRS", 3),
+        (pair_sampling, "MOST_BROADCAST_KEYS", 0),
+        (hot_keys, "PAIRS_PER_CELL", 20),
+    ],
+    ids=["usual", "keys too large to try", "too many keys to broadcast", "hot keys"],
+)
+def test_drawing_from_counts_gives_the_sample_of_the_whole_join(spark, awkward_study, monkeypatch, module, limit, value):
+    sensors = read_sensors(spark, awkward_study)
+    whole = fusion.fuse_identified(*sensors, hot=hot_keys.HotKeys())
+    monkeypatch.setattr(module, limit, value)
+    sample = pair_sampling.sample_fused(*sensors, 0.05, seed=3)
+    assert sample.fused_rows == len(sql_rows(awkward_study, fusion_sql.FUSED_EXAMPLE_COLUMNS))
+    assert bag(sample.rows.collect()) == bag(whole.where(sampling.in_sample("pair_id", fraction=0.05, seed=3)).collect())
+
+
+def test_a_small_sample_shuffles_only_the_readings_that_it_keeps(spark, small_study, tmp_path):
+    sample = pair_sampling.sample_fused(*read_sensors(spark, small_study), 0.01)
+    assert 0 < most_rows_in_a_task(spark, tmp_path, sample.rows.collect) < 0.03 * sample.fused_rows
+
+
+def test_pair_ids_are_unique_and_do_not_depend_on_which_keys_count_as_hot(spark, awkward_study, tiny_slices):
+    accel, gyro = read_sensors(spark, awkward_study)
+    some_keys = accel.where("sample_idx < 10").select(hot_keys.key_id()).distinct().collect()
+    plain, spread = (
+        fusion.fuse_identified(accel, gyro, hot=hot_keys.HotKeys(grids)).collect()
+        for grids in ((), tuple((key, 2, 3) for (key,) in some_keys))
+    )
+    assert bag(plain) == bag(spread) and len({row.pair_id for row in plain}) == len(plain)
+
+
 def test_a_key_sample_takes_whole_keys(spark, study):
     fused = sql_rows(study, fusion_sql.FUSED_EXAMPLE_COLUMNS)
     rows = datasets.key_sample_fusion(spark, study, fractions=(0.1, 0.5)).collect()

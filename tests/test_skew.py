@@ -5,10 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from sensorfuse.operators import fusion as fusion_steps, hot_keys, ordered, timing as timing_steps
-from sensorfuse.plans import features, fusion, quality, timing
+from sensorfuse.operators import fusion as fusion_steps, hot_keys, ordered, resampling, timing as timing_steps
+from sensorfuse.plans import datasets, features, fusion, quality, signals, timing
 from sensorfuse.schema import READING_SCHEMA
 from sensorfuse.sources.folders import Location
+from sensorfuse.sources.scratch import materialize
 from sensorfuse.sources.store import Store
 from sensorfuse.sources.tables import ACCEL_TABLE, GYRO_TABLE, read_sensors, table_path
 from sensorfuse.streaming import pairing
@@ -81,6 +82,8 @@ def most_rows_in_a_task(spark, tmp_path, work) -> int:
         timing.recording_timing,
         timing.nearest_time_pairing,
         timing.activity_segments,
+        signals.uniform_rate_resampling,
+        signals.motion_spectrum,
     ],
 )
 def test_a_job_splits_its_hot_groups(spark, hot_study, scaled_down, tmp_path, job):
@@ -102,7 +105,9 @@ def test_a_counter_stuck_on_both_sensors_is_paired_in_many_tasks(spark, tmp_path
     assert sum(row[2] for row in per_task) == pytest.approx(ordinary + (0 if identical else sum(range(2_000)) ** 2))
 
 
-@pytest.mark.parametrize("job", [fusion.fused_view_coverage, quality.unpaired_readings, timing.pair_clock_offset])
+@pytest.mark.parametrize(
+    "job", [fusion.fused_view_coverage, quality.unpaired_readings, timing.pair_clock_offset, datasets.train_test_split]
+)
 def test_identical_rows_of_a_hot_key_are_spread(spark, scaled_down, tmp_path, monkeypatch, job):
     monkeypatch.setattr(hot_keys, "PAIRS_PER_CELL", 1_000)
     paired, lonely = reading(0, subject="stuck"), reading(0, subject="lonely")
@@ -114,9 +119,50 @@ def test_identical_rows_of_a_hot_key_are_spread(spark, scaled_down, tmp_path, mo
     assert 0 < most_rows_in_a_task(spark, tmp_path, work) < HOT_ROWS / 2
 
 
-def test_a_stream_splits_its_hot_groups(spark, hot_study, scaled_down, tmp_path):
+def test_a_retried_task_salts_its_rows_alike_in_whatever_order_they_reach_it(spark, tmp_path):
+    accel, _ = read_sensors(spark, write_study(tmp_path, phone_accel=[reading(0, x=float(x)) for x in range(300)]))
+    hot = hot_keys.HotKeys(((accel.select(hot_keys.key_id()).first()[0], 4, 4),))
+    attempts = (materialize(accel.orderBy(order).coalesce(1)) for order in (F.asc("x"), F.desc("x")))
+    first, retried = (dict(hot.dealt(rows).select("x", hot_keys.SALT).collect()) for rows in attempts)
+    assert first == retried and len(set(first.values())) > 16
+
+
+@pytest.fixture
+def probes(monkeypatch) -> list:
+    """Grows by one whenever keys are sampled."""
+    made = []
+    monkeypatch.setattr(hot_keys, "_probe", lambda sides, probe=hot_keys._probe: made.append(sides) or probe(sides))
+    return made
+
+
+def test_key_statistics_are_gathered_once_until_a_table_changes(spark, tmp_path, probes):
+    for table in (ACCEL_TABLE, GYRO_TABLE):
+        write_table(tmp_path / f"{table}.parquet" / "0.parquet", table, [reading(1)])
+    for join in (fusion_steps.fuse, fusion_steps.fuse_identified, fusion_steps.scorable_pairs, fusion_steps.join_sensors):
+        join(*read_sensors(spark, tmp_path))
+    assert len(probes) == 1
+    for table in (ACCEL_TABLE, GYRO_TABLE):
+        write_table(tmp_path / f"{table}.parquet" / "1.parquet", table, [reading(0)] * 3_000)
+    assert len(hot_keys.find_hot_keys(*read_sensors(spark, tmp_path)).grids) == 1 and len(probes) == 2
+
+
+def test_a_long_recording_is_resampled_and_a_large_handset_calibrated_by_many_tasks(
+    spark, hot_study, scaled_down, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(resampling, "BLOCK_CELLS", 256)
+
+    def work():
+        resampled = signals.uniform_rate_resampling(spark, hot_study, tick_ns=1, max_gap_ns=5)
+        for rows in (resampled, signals.handset_calibration(spark, hot_study, ["walk"])):
+            rows.write.format("noop").mode("overwrite").save()
+
+    assert 0 < most_rows_in_a_task(spark, tmp_path, work) < HOT_ROWS
+
+
+def test_a_stream_splits_its_hot_groups(spark, hot_study, scaled_down, tmp_path, probes):
     reader, store = spark.readStream.schema(READING_SCHEMA), Store(spark, str(tmp_path / "store"))
     streams = [reader.parquet(table_path(hot_study, table)) for table in (ACCEL_TABLE, GYRO_TABLE)]
     most_rows = most_rows_in_a_task(spark, tmp_path, lambda: pairing.start_fusion(*streams, store).awaitTermination())
     assert 0 < most_rows < HOT_ROWS / 2
     assert store.read(pairing.FUSED).count() == 3 * HOT_ROWS
+    assert len(probes) == store.latest().version

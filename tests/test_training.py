@@ -169,6 +169,14 @@ def test_tuning_validates_on_every_fold_and_refits_the_winner(spark, separable,
     assert folds_used == {frozenset({0, 1, 2}) - {fold}: 1 for fold in range(3)}
 
 
+def test_the_full_grid_reaches_its_floors_on_all_ten_folds(spark, small_study, tmp_path):
+    rows = training.tune_evaluate(spark, small_study, output_dir=str(tmp_path)).collect()
+    (best,) = [row for row in rows if row.is_best]
+    assert len(rows) == 16 and best.train_rows >= 5_000
+    assert min(row.cv_accuracy for row in rows) > 0.8 and best.accuracy > 0.85
+    assert {row.n_folds for row in read_report(spark, str(tmp_path), "candidates").collect()} == {10}
+
+
 def test_the_default_grid_has_sixteen_candidates_and_bad_settings_are_refused():
     assert len(set(TuningSettings().candidates())) == 16
     for settings, change in ((SMALL_GRID, {"metric": "mse"}), (SMALL_GRID, {"folds": 1}), (SMALL, {"max_depth": 31})):
@@ -233,9 +241,7 @@ def test_the_scale_profile_measures_each_step_and_leaves_the_session_as_it_was(s
     rows = studies.training_scale_profile(spark, separable, [0.3, 1], replace(SMALL, max_depth=2), grid).collect()
     assert spark.conf.getAll == before
     assert sorted((row.data_share, row.cores, row.step) for row in rows) == [
-        (
-            share, spark.sparkContext.defaultParallelism, step
-        ) for share in (0.3, 1) for step in ("fuse", "train", "tune_one_fold")
+        (share, spark.sparkContext.defaultParallelism, step) for share in (0.3, 1) for step in ("fuse", "train", "tune")
     ]
     sampled = datasets.key_sample_fusion(spark, separable, [0.3]).count()
     for row in rows:
@@ -269,6 +275,16 @@ def test_the_learning_curve_uses_nested_samples_of_the_training_side(spark, sepa
     assert smaller < larger and len(smaller) == part.train_rows
 
 
+def test_studies_report_how_many_rows_each_forest_was_fitted_on(spark, separable, tmp_path):
+    bounded = replace(SMALL, max_fit_rows=300)
+    studies.learning_curve(spark, separable, (0.2, 1), bounded, str(tmp_path / "curve"))
+    part, whole = sorted(read_report(spark, str(tmp_path / "curve"), "fits").collect())
+    assert part.fitted_rows == part.train_rows and whole.train_rows > whole.fitted_rows == pytest.approx(300, abs=50)
+    studies.unseen_subject_evaluation(spark, separable, 2, bounded, str(tmp_path / "unseen"))
+    fits = read_report(spark, str(tmp_path / "unseen"), "fits").collect()
+    assert [row.fitted_rows for row in fits] == pytest.approx([300, 300], abs=50)
+
+
 def test_no_subject_trains_the_forest_that_scores_them(spark, separable, fitted_on):
     rows = sorted(studies.unseen_subject_evaluation(spark, separable, 3, SMALL).collect())
     assert [(row.subject, row.fold) for row in rows] == [(f"s{number}", number % 3) for number in range(7)]
