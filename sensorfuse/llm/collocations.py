@@ -18,7 +18,7 @@ from sensorfuse.sources.scratch import materialize, scratch_folder, scratch_scop
 
 SCORE_SCALE = 1_000_000
 # A task merges the leaders of at most this many others.
-FAN_IN = 32
+FAN_IN = 8
 
 
 def _words(first: Column | int, count: Column) -> Column:

@@ -23,17 +23,20 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sensorfuse.llm.frames import total_bytes
-from sensorfuse.llm.texts import Packed, byte_set, run_starts, scramble
+from sensorfuse.llm.texts import Packed, as_list, as_rows, byte_set, run_starts, scramble
 
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 WORD_ENDS = PIECE_ENDS + b" \t"
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
+SHARDS_PER_SLICE = 2
 SIEVE_BYTES = 64 << 20
 CANDIDATES_PER_CELL = 4
+# So few that the work stays in the CPU's cache.
+PROBES_AT_ONCE = 1 << 14
 
 
 def _hashes(values: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxh64_intdigest, values.to_pylist()), np.uint64, len(values))
+    return np.fromiter(map(xxh64_intdigest, as_list(values)), np.uint64, len(values))
 
 
 def _slices(hashes: np.ndarray, n_slices: int) -> np.ndarray:
@@ -141,6 +144,9 @@ class Sieve:
         return cls(np.frombuffer(b"".join([bytes(8), *slices["cells"].to_pylist()]), np.uint64), starts, sizes)
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        return np.concatenate([self._probe(part) for part in np.array_split(hashes, len(hashes) // PROBES_AT_ONCE + 1)])
+
+    def _probe(self, hashes: np.ndarray) -> np.ndarray:
         numbers = _slices(hashes, len(self.starts))
         cells, bits = self._locate(hashes & 0xFFFFFFFF, self.sizes.take(numbers))
         return self.cells.take(cells + self.starts.take(numbers)) & bits == bits
@@ -149,7 +155,7 @@ class Sieve:
 def find_candidates(texts: DataFrame, max_words: int, min_count: int, shard_bytes: int, sieve_bytes: int) -> Sieve:
     """The first pass. Shards are mined where they are read, and their union is formed slice by slice of the hashes."""
     corpus_bytes = total_bytes(texts, "text")
-    n_slices = max(1, min(math.ceil(corpus_bytes / shard_bytes), sieve_bytes // 16))
+    n_slices = max(1, min(math.ceil(corpus_bytes / shard_bytes / SHARDS_PER_SLICE), sieve_bytes // 16))
     most_cells, surplus_type = max(1, sieve_bytes // 8 // n_slices - 1), np.min_scalar_type(min_count)
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +168,7 @@ def find_candidates(texts: DataFrame, max_words: int, min_count: int, shard_byte
             slices = _slices(hashes, n_slices)
             numbers = np.arange(n_slices) if slack else slices[run_starts(slices)]
             cuts = np.append(np.searchsorted(slices, numbers), len(slices))
-            parts = {"marks": _as_rows(marks, cuts), "surplus": _as_rows(surplus, cuts)}
+            parts = {"marks": as_rows(marks, cuts), "surplus": as_rows(surplus, cuts)}
             yield pa.record_batch({"slice": numbers, "slack": np.full(len(numbers), slack), **parts})
 
     def unite(reports: pa.Table) -> pa.Table:
@@ -178,12 +184,6 @@ def find_candidates(texts: DataFrame, max_words: int, min_count: int, shard_byte
     return Sieve.of(mined.groupBy("slice").applyInArrow(unite, "slice long, cells binary").toArrow(), n_slices)
 
 
-def _as_rows(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    """The bytes of the values from each cut to the next."""
-    offsets = pa.py_buffer((cuts * values.itemsize).astype(np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, offsets, pa.py_buffer(values)])
-
-
 def frequent_phrases(
     texts: DataFrame, max_words: int, min_count: int, shard_bytes: int = SHARD_BYTES, sieve_bytes: int = SIEVE_BYTES
 ) -> DataFrame:
@@ -207,4 +207,6 @@ def frequent_phrases(
 
     counts = texts.mapInArrow(count, "grouping binary, phrase binary, n long")
     keys = (F.col(name).cast("string").alias(name) for name in ("grouping", "phrase"))
-    return counts.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    # The shards have added up their own counts, so Spark need not try that again before the shuffle.
+    totals = counts.select(*keys, "n").repartition("grouping", "phrase").groupBy("grouping", "phrase")
+    return totals.agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
