@@ -1,24 +1,33 @@
 """Exact top-k search by inner product, with Fagin's no-random-access algorithm.
 
-Candidates and queries are dealt into blocks, and each pair of blocks is one task. There every dimension is a list of
-the candidates, sorted by falling magnitude, and the lists are only ever read onwards. What has been read gives a
-partial score; what has not is at most the magnitude at which each list stands. That makes a lower and an upper bound.
-A query stops as soon as no candidate outside its k best lower bounds can reach them, and only those k get their final
-scores. The blocks' winners are then merged.
+Candidates are dealt into blocks once. In a block every dimension is a list of the candidates, sorted by falling
+magnitude and stored so, and the lists are only ever read onwards. What has been read gives a partial score; what has not
+is at most the magnitude at which each list stands. That makes a lower and an upper bound. A candidate is dropped once its
+upper bound falls below a query's k best lower bounds, which include its winners from the task's earlier blocks. A query
+stops as soon as only k are left, and only those get their final scores.
+
+The queries are broadcast in batches of bounded size, and each batch streams past the stored blocks without a shuffle.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorfuse.sources.scratch import materialize, scratch_folder, scratch_scope, write_and_read
+
 # The shares of each list that have been read when the bounds are looked at.
-STOPS = (0.5, 0.75, 0.875, 0.94, 0.97, 1.0)
-QUERIES_AT_ONCE = 64
+STOPS = (0.5, 0.875, 0.94, 0.97, 1.0)
+QUERIES_AT_ONCE = 32
+# Bounds are kept for all pairs of query and candidate until less than this share is left, and from then on for those.
+SPARSE_SHARE = 0.05
 NOTHING = -(2**62)
 
 
@@ -29,59 +38,97 @@ def quantise(vector: Column, scale: int) -> Column:
     return F.when(finite, F.transform(values, lambda x: F.floor(x * scale)))
 
 
-def _inner_products(left: np.ndarray, right: np.ndarray, in_doubles: bool) -> np.ndarray:
-    """Exact either way, but doubles go through BLAS."""
-    return (left.astype(np.float64) @ right.astype(np.float64)).astype(np.int64) if in_doubles else left @ right
+@dataclass(frozen=True)
+class SortedLists:
+    """For each dimension of a block: the ``owners`` of its ``entries``, which fall in magnitude."""
 
+    owners: np.ndarray
+    entries: np.ndarray
 
-def search_block(queries: np.ndarray, candidates: np.ndarray, barred: list[slice], k: int) -> tuple[np.ndarray, ...]:
-    """Each query's ``k`` best candidates outside its barred range, ties going to the earlier one.
+    @classmethod
+    def of(cls, candidates: np.ndarray) -> SortedLists:
+        owners = np.argsort(-np.abs(candidates.T), axis=1, kind="stable").astype(np.int32)
+        return cls(owners, np.take_along_axis(candidates.T, owners, axis=1))
 
-    Returns the query, the candidate and the score of each winner, and for each query how far the lists were read.
-    """
-    n, dimensions = candidates.shape
-    largest = dimensions * float(np.abs(queries, dtype=float).max()) * float(np.abs(candidates, dtype=float).max())
+    @cached_property
+    def readings(self) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        """For each stop: its depth, and by candidate the entries read since the last, and the most that the unread are."""
+        (dimensions, n), found, depth = self.entries.shape, [], 0
+        unread = np.ones((n, dimensions), bool)
+        for stop in sorted({math.ceil(share * n) for share in STOPS}):
+            fresh, places = np.zeros((n, dimensions), np.int64), (self.owners[:, depth:stop], np.arange(dimensions)[:, None])
+            fresh[places], unread[places], depth = self.entries[:, depth:stop], False, stop
+            found.append((depth, fresh, unread * np.abs(self.entries[:, depth - 1])))
+        return found
+
+    @cached_property
+    def doubt_norms(self) -> list[np.ndarray]:
+        """For each stop, a little more than the greatest length that a candidate's unread entries can have."""
+        return [np.linalg.norm(doubt, axis=1) * (1 + 1e-9) for _, _, doubt in self.readings]
+
+    @cached_property
+    def vectors(self) -> np.ndarray:
+        return sum(fresh for _, fresh, _ in self.readings)
+
+
+def _ranks(query: np.ndarray) -> np.ndarray:
+    """Each pair's place from 0 among those of its query, for pairs in the order of their queries."""
+    return np.arange(len(query)) - np.searchsorted(query, query)
+
+
+def _contenders(queries: np.ndarray, lists: SortedLists, barred: np.ndarray, earlier: np.ndarray) -> tuple:
+    """Read on for all pairs until few can still win. Returns that stop, and their query, candidate and partial score."""
+    (dimensions, n), k = lists.entries.shape, earlier.shape[1]
+    largest = dimensions * np.abs(queries, dtype=float).max() * np.abs(lists.entries[:, 0], dtype=float).max()
     if largest >= 2**60:
         raise OverflowError("the inner products of these vectors may not fit in 64 bits")
-    k, in_doubles = min(k, n), largest < 2**53
-    lists = np.argsort(-np.abs(candidates.T), axis=1, kind="stable")
-    entries = np.take_along_axis(candidates.T, lists, axis=1)
-    seen, unread = np.zeros((dimensions, n), np.int64), np.ones((dimensions, n), bool)
-    running, depths, depth, winners = np.arange(len(queries)), np.zeros(len(queries), np.int64), 0, []
-
-    for stop in sorted({math.ceil(share * n) for share in STOPS}):
-        np.put_along_axis(seen, lists[:, depth:stop], entries[:, depth:stop], axis=1)
-        np.put_along_axis(unread, lists[:, depth:stop], False, axis=1)
-        depth = stop
-        doubt = unread * np.abs(entries[:, depth - 1, None])
-        for group in np.array_split(running, math.ceil(len(running) / QUERIES_AT_ONCE)):
-            partial = _inner_products(queries[group], seen, in_doubles)
-            slack = _inner_products(np.abs(queries[group]), doubt, in_doubles)
-            for row, query in zip(partial, group):
-                row[barred[query]] = NOTHING
-            lower, upper = partial - slack, partial + slack
-            bar = np.partition(lower, n - k, axis=1)[:, n - k, None]
-            alive = upper >= bar
-            for row in np.flatnonzero((alive.sum(axis=1) == k) | (depth == n)):
-                best = np.flatnonzero(alive[row] & (partial[row] > NOTHING))
-                best = best[np.argsort(-lower[row, best], kind="stable")[:k]]
-                winners.append((np.full(len(best), group[row]), best, candidates[best] @ queries[group[row]]))
-                depths[group[row]] = depth
-        running = np.flatnonzero(depths == 0)
-        if not len(running):
+    # Exact either way, but doubles go through BLAS.
+    kind = np.float64 if largest < 2**52 else np.int64
+    partial, norms = np.zeros((len(queries), n), kind), np.linalg.norm(queries, axis=1)
+    partial[np.flatnonzero(barred >= 0), barred[barred >= 0]] = NOTHING
+    for stop, (depth, fresh, _) in enumerate(lists.readings):
+        partial += queries.astype(kind) @ fresh.T.astype(kind)
+        slack = np.ceil(np.outer(norms, lists.doubt_norms[stop])).astype(kind, copy=False)
+        lower = np.hstack([partial - slack, earlier.astype(kind)])
+        lower.partition(n, axis=1)
+        alive = partial + slack >= np.maximum(lower[:, -k, None], NOTHING // 2)
+        if np.count_nonzero(alive) < SPARSE_SHARE * alive.size or depth == n:
+            return stop, *np.nonzero(alive), partial[alive].astype(np.int64)
+
+
+def search_block(queries: np.ndarray, lists: SortedLists, barred: np.ndarray, earlier: np.ndarray) -> tuple:
+    """The candidates that may belong to each query's k best, given the k ``earlier`` scores that it has found elsewhere.
+
+    ``barred`` is a candidate that a query must not find, or -1. Returns the query, the candidate and the final score of
+    each, and for each query how far the lists were read.
+    """
+    first, query, candidate, partial = _contenders(queries, lists, barred, earlier)
+    k, depths, winners = earlier.shape[1], np.zeros(len(queries), np.int64), []
+    for stop, (depth, fresh, doubt) in enumerate(lists.readings[first:], first):
+        if stop > first:
+            partial = partial + np.einsum("ij,ij->i", queries[query], fresh[candidate])
+        slack = np.einsum("ij,ij->i", np.abs(queries)[query], doubt[candidate])
+        asking, lower = np.append(query, np.repeat(np.arange(len(queries)), k)), np.append(partial - slack, earlier)
+        order = np.lexsort((-lower, asking))
+        bar = lower[order][_ranks(asking[order]) == k - 1]
+        alive = partial + slack >= bar[query]
+        settled = (np.bincount(query[alive], minlength=len(queries)) <= k) | (depth == len(fresh))
+        depths[settled & (depths == 0)] = depth
+        winners.append((query[alive & settled[query]], candidate[alive & settled[query]]))
+        query, candidate, partial = (values[alive & ~settled[query]] for values in (query, candidate, partial))
+        if not len(query):
             break
-    return (*map(np.concatenate, zip(*winners)), depths)
+    query, candidate = map(np.concatenate, zip(*winners))
+    return query, candidate, np.einsum("ij,ij->i", queries[query], lists.vectors[candidate]), depths
 
 
-def _matrices(*vector_columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """The columns' vectors as rows of one width, filled up with zeros."""
-    arrays = [column.combine_chunks() for column in vector_columns]
-    lengths = [array.value_lengths().to_numpy() for array in arrays]
-    places = np.arange(max(1, *(length.max() for length in lengths)))
-    matrices = [np.zeros((len(array), len(places)), np.int64) for array in arrays]
-    for matrix, array, length in zip(matrices, arrays, lengths):
-        matrix[places < length[:, None]] = array.flatten().to_numpy()
-    return matrices
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """The vectors as rows of one width, filled up with zeros."""
+    vectors = vectors.combine_chunks()
+    lengths = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=1)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    return matrix
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -91,6 +138,52 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return whole.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def _sorted_blocks(candidates: DataFrame, n_blocks: int) -> DataFrame:
+    """One row per block: its ascending ``ids``, and its ``SortedLists``."""
+
+    def sort(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id")
+        arrays = {"ids": block["id"].to_numpy(), **vars(SortedLists.of(_matrix(block["vector"])))}
+        return pa.table({name: [values.tobytes()] for name, values in arrays.items()})
+
+    # A block stands for far more work than its bytes suggest, so the partitions must not be merged by size.
+    tasks = min(n_blocks, int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = candidates.withColumn("block", F.pmod(F.xxhash64("id"), n_blocks)).repartition(tasks, "block")
+    return dealt.groupBy("block").applyInArrow(sort, "ids binary, owners binary, entries binary")
+
+
+def _winners(blocks: DataFrame, queries: pa.Table, k: int, exclude_own_id: bool) -> DataFrame:
+    """The stored k best that each task finds in its blocks for each query of a batch."""
+    shared = blocks.sparkSession.sparkContext.broadcast((queries["id"].to_numpy(), _matrix(queries["vector"])))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        query_ids, vectors = shared.value
+        best_scores, best_ids = np.full((len(query_ids), k), NOTHING), np.zeros((len(query_ids), k), np.int64)
+        for block in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows)):
+            ids = np.frombuffer(block["ids"], np.int64)
+            stored = np.frombuffer(block["owners"], np.int32), np.frombuffer(block["entries"], np.int64)
+            # Dimensions that only one side has add nothing to a score.
+            lists = SortedLists(*(values.reshape(-1, len(ids))[: vectors.shape[1]] for values in stored))
+            own = np.searchsorted(ids, query_ids).clip(max=len(ids) - 1)
+            barred = np.where((ids[own] == query_ids) & exclude_own_id, own, -1)
+            for start in range(0, len(query_ids), QUERIES_AT_ONCE):
+                few = slice(start, start + QUERIES_AT_ONCE)
+                query, candidate, scores, _ = search_block(vectors[few, : len(lists.owners)], lists, barred[few], best_scores[few])
+                query = np.append(query, np.repeat(np.arange(len(barred[few])), k))
+                scores, found = np.append(scores, best_scores[few]), np.append(ids[candidate], best_ids[few])
+                order = np.lexsort((found, -scores, query))
+                kept = order[_ranks(query[order]) < k].reshape(-1, k)
+                best_scores[few], best_ids[few] = scores[kept], found[kept]
+        real = best_scores > NOTHING
+        yield pa.record_batch(
+            {"query_id": query_ids[np.nonzero(real)[0]], "candidate_id": best_ids[real], "score": best_scores[real]}
+        )
+
+    winners = materialize(blocks.mapInArrow(search, "query_id long, candidate_id long, score long"))
+    shared.destroy()
+    return winners
+
+
 def top_inner_products(
     queries: DataFrame,
     candidates: DataFrame,
@@ -99,40 +192,26 @@ def top_inner_products(
     vector_col: str = "embedding",
     block_rows: int = 4096,
     exclude_own_id: bool = True,
+    batch_bytes: int = 64 << 20,
 ) -> DataFrame:
     """(query_id, rank, candidate_id, score) of each query's ``k`` highest inner products, ties to the smaller id.
 
     The vectors hold integers; see ``quantise``. A row with a null id, vector or component takes no part, a repeated
-    id counts once, with the vector that sorts first, and a shorter vector counts as filled up with zeros. A task holds
-    about ``block_rows`` candidates and as many queries, dealt by id, so equal vectors don't pile up in one.
+    id counts once, with the vector that sorts first, and a shorter vector counts as filled up with zeros. Components so
+    large that a score might pass 2**60 fail the job with an ``OverflowError``. A block has about ``block_rows``
+    candidates and a batch about ``batch_bytes`` of queries, both dealt by id, so equal vectors don't pile up in one.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    query_blocks, candidate_blocks = (max(1, math.ceil(rows.count() / block_rows)) for rows in (queries, candidates))
-
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        return (
-            _usable(rows, id_col, vector_col)
-            .withColumn(own, F.pmod(F.xxhash64("id"), n_own).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-            .groupBy("query_block", "candidate_block")
-        )
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        query_ids = candidate_ids = scores = np.zeros(0, np.int64)
-        if asking.num_rows and offered.num_rows:
-            offered = offered.sort_by("id")
-            asking_ids, offered_ids = asking["id"].to_numpy(), offered["id"].to_numpy()
-            starts, stops = (np.searchsorted(offered_ids, asking_ids, side) for side in ("left", "right"))
-            barred = list(map(slice, starts, stops if exclude_own_id else starts))
-            query, candidate, scores, _ = search_block(*_matrices(asking["vector"], offered["vector"]), barred, k)
-            query_ids, candidate_ids = asking_ids[query], offered_ids[candidate]
-        return pa.table({"query_id": query_ids, "candidate_id": candidate_ids, "score": scores})
-
-    winners = (
-        dealt(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
-        .cogroup(dealt(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks))
-        .applyInArrow(search, "query_id long, candidate_id long, score long")
-    )
+    stored = scratch_folder(queries.sparkSession) / "best"
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "candidate_id"))
-    return winners.select("query_id", rank.alias("rank"), "candidate_id", "score").where(F.col("rank") <= k)
+    with scratch_scope():
+        n_blocks = max(1, math.ceil(candidates.count() / block_rows))
+        blocks = materialize(_sorted_blocks(_usable(candidates, id_col, vector_col), n_blocks))
+        asking = materialize(_usable(queries, id_col, vector_col))
+        n_queries, width = asking.agg(F.count("*"), F.max(F.size("vector"))).first()
+        n_batches = max(1, math.ceil(8 * n_queries * ((width or 0) + 2 * k) / batch_bytes))
+        batches = (asking.where(F.pmod(F.xxhash64("id"), n_batches) == number).toArrow() for number in range(n_batches))
+        winners = reduce(DataFrame.union, (_winners(blocks, batch, k, exclude_own_id) for batch in batches))
+        ranked = winners.select("query_id", rank.alias("rank"), "candidate_id", "score")
+        return write_and_read(ranked.where(F.col("rank") <= k), stored)
