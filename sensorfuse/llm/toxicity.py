@@ -1,8 +1,9 @@
 """Toxicity by multiple-instance learning: a document is toxic if any of its sentences is.
 
 Each sentence gets a logistic score from its words and their beginnings. A document's score is the noisy-or of those,
-with a leak for causes that no sentence shows, so that length alone does not make a text toxic. Only documents are
-labelled; training works out which sentences are to blame, and scoring points them out.
+with a leak for causes that no sentence shows. A sentence without a known cue scores exactly 0, so length alone does not
+make a text toxic. Only documents are labelled; training works out which sentences are to blame, and scoring points
+them out.
 """
 
 from __future__ import annotations
@@ -25,8 +26,7 @@ IN_WORD = byte_set((string.ascii_letters + string.digits).encode() + bytes(range
 STOP = byte_set(b".!?")
 BLANK = byte_set(WHITE_SPACE)
 SIEVE_BITS = 20
-# The log-odds of a sentence without any feature. Learned, it would settle near one over the number of training
-# sentences, and any text longer than those together would seem toxic.
+# The log-odds that a sentence's cues have to overcome.
 BIAS = -10.0
 SCORES = "toxicity_score double, toxic_sentences array<struct<start: int, end: int, score: double, text: string>>"
 
@@ -79,6 +79,11 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
+def _hazards(logits: np.ndarray) -> np.ndarray:
+    """Minus the log-probability that a sentence is harmless, beyond that of one without any cue."""
+    return np.logaddexp(0, logits) - np.logaddexp(0, BIAS)
+
+
 def _describe(text: bytes, spans: list[tuple[int, int, float]]) -> list[dict]:
     """Sentences given by ascending byte offsets, with their text and their offsets in characters."""
     described, byte, character = [], 0, 0
@@ -108,10 +113,9 @@ class ToxicityModel:
             for texts in chunks(batch):
                 sentences = Sentences.of(texts)
                 sentence, cue = sentences.cues(self.features)
-                logits = BIAS + np.bincount(sentence, self.weights[cue], minlength=len(sentences.owners))
-                hazards = self.leak + np.bincount(sentences.owners, np.logaddexp(0, logits), minlength=len(texts))
-                scores.append(-np.expm1(-hazards))
-                spans, chances = [[] for _ in texts], _sigmoid(logits)
+                hazards = _hazards(BIAS + np.bincount(sentence, self.weights[cue], minlength=len(sentences.owners)))
+                scores.append(-np.expm1(-self.leak - np.bincount(sentences.owners, hazards, minlength=len(texts))))
+                spans, chances = [[] for _ in texts], -np.expm1(-hazards)
                 for at in np.flatnonzero(chances >= sentence_threshold):
                     spans[sentences.owners[at]].append((sentences.starts[at], sentences.ends[at], chances[at]))
                 located += map(_describe, texts, spans)
@@ -120,8 +124,8 @@ class ToxicityModel:
         return with_results(docs, compute, SCORES, text_bytes(text_col))
 
 
-def _candidate_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features most surely commoner in toxic documents than in others, ascending, and a prior weight for each.
+def _candidate_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The features that are surely commoner in toxic documents than in others, ascending, and a prior weight for each.
 
     A feature that is common and all but confined to toxic documents gets enough to decide a sentence alone. One that
     barely qualifies gets none, since such chance features would add up over a long text.
@@ -149,8 +153,6 @@ def _candidate_features(sample: DataFrame, max_features: int) -> tuple[np.ndarra
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= 2) & (surely > 1))
-        .orderBy(surely.desc(), "feature")
-        .limit(max_features)
         .select("feature", F.least(-BIAS * toxic / (toxic + clean + 1), 3 * (surely - 1)).alias("prior"))
         .toArrow()
         .sort_by("feature")
@@ -159,22 +161,21 @@ def _candidate_features(sample: DataFrame, max_features: int) -> tuple[np.ndarra
 
 
 def _bags(sample: DataFrame, features: np.ndarray) -> pa.Table:
-    """Per document: its label, its number of sentences, and the cues of those few that have any."""
+    """Per document: its label, and the cues of those few sentences that have any."""
 
     def compute(batch: pa.Array) -> dict:
-        sizes, bags = [], []
+        bags = []
         for texts in chunks(batch):
             sentences = Sentences.of(texts)
             sentence, cue = sentences.cues(features)
             starts, instances = run_starts(sentence), [[] for _ in texts]
             for owner, cues in zip(sentences.owners[sentence[starts]], np.split(cue, starts[1:])):
                 instances[owner].append(cues.tolist())
-            sizes.append(np.bincount(sentences.owners, minlength=len(texts)))
             bags += instances
-        return {"n_sentences": np.concatenate(sizes), "instances": bags}
+        return {"instances": bags}
 
-    bags = with_results(sample, compute, "n_sentences long, instances array<array<int>>", F.col("text"))
-    return bags.select("id", "label", "n_sentences", "instances").toArrow().sort_by("id").combine_chunks()
+    bags = with_results(sample, compute, "instances array<array<int>>", F.col("text"))
+    return bags.select("id", "label", "instances").toArrow().sort_by("id").combine_chunks()
 
 
 def _fit_noisy_or(
@@ -191,7 +192,6 @@ def _fit_noisy_or(
     instances = bags["instances"].chunk(0)
     bag, cue_lists = instances.value_parent_indices().to_numpy(), instances.flatten()
     instance, cue = cue_lists.value_parent_indices().to_numpy(), cue_lists.flatten().to_numpy()
-    plain = bags["n_sentences"].to_numpy() - np.bincount(bag, minlength=len(toxic))
 
     # The weights, and then the log of the leak.
     values, lowest = np.append(priors, -4.0), np.append(np.zeros(len(features)), -14.0)
@@ -199,7 +199,7 @@ def _fit_noisy_or(
     for step in range(1, steps + 1):
         weights, leak = values[:-1], np.exp(values[-1])
         logits = BIAS + np.bincount(instance, weights[cue], minlength=len(bag))
-        hazards = leak + plain * np.logaddexp(0, BIAS) + np.bincount(bag, np.logaddexp(0, logits), len(toxic))
+        hazards = leak + np.bincount(bag, _hazards(logits), len(toxic))
         by_hazard = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         by_weight = np.bincount(cue, (by_hazard[bag] * _sigmoid(logits))[instance], minlength=len(features))
         gradient = np.append(by_weight + penalty * (weights - priors), by_hazard.sum() * leak)
@@ -218,17 +218,16 @@ def fit_toxicity_model(
     id_col: str = "doc_id",
     text_col: str = "text",
     max_fit_rows: int = 50_000,
-    max_features: int = 4096,
     penalty: float = 0.1,
     steps: int = 400,
 ) -> ToxicityModel:
     """Fit on at most ``max_fit_rows`` labelled documents, chosen as by ``labelled_sample``.
 
-    Spark picks up to ``max_features`` candidate features and reduces each document to the sentences that have one;
+    Spark picks all features that speak for toxicity and reduces each document to the sentences that have one;
     only those are collected. ``penalty`` is how strongly a weight is held at its prior. Without toxic examples
     every text scores close to 0.
     """
     with scratch_scope():
         sample = materialize(labelled_sample(docs, labels, label_col, max_fit_rows, id_col, text_col))
-        features, priors = _candidate_features(sample, max_features)
+        features, priors = _candidate_features(sample)
         return _fit_noisy_or(_bags(sample, features), features, priors, penalty, steps)

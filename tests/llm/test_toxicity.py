@@ -45,7 +45,7 @@ def test_the_score_is_the_noisy_or_of_the_sentences(spark, model):
 
 def test_length_alone_is_not_toxic_and_the_last_sentence_counts(spark, model):
     chance = random.Random(3)
-    long = prose(chance, 1000)
+    long = prose(chance, 50_000)
     clean, toxic = sorted(model.score(documents(spark, [long, f"{long} {insulting(chance)}"])).collect())
     assert clean.toxicity_score < 0.3 < toxic.toxicity_score
 
