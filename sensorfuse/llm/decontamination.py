@@ -5,7 +5,7 @@ holds one piece unchanged, so one Aho-Corasick scan for all pieces misses nothin
 computed with Myers' bit-parallel algorithm: first for the piece and its neighbour, which rules out nearly every
 chance hit, then for ever larger parts, and last for the whole item (Navarro and Baeza-Yates' hierarchical check).
 
-The benchmark is broadcast in shards of bounded size; with one shard there is no shuffle.
+The benchmark is broadcast in shards of bounded size, one at a time; with one shard there is no shuffle.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,6 +93,17 @@ class Item:
         return distance if distance <= budget else None
 
 
+class ShortItem(Item):
+    """A text so short that it proves something only where it stands unchanged, and not inside a longer word."""
+
+    def __init__(self, item_id: int | None, text: str):
+        super().__init__(item_id, text, error_rate=0)
+
+    def distance(self, part: tuple[int, int], document: str, origin: int) -> int | None:
+        edges = (edge for edge in (origin, origin + len(self.text)) if 0 < edge < len(document))
+        return None if any(document[edge - 1 : edge + 1].isalnum() for edge in edges) else 0
+
+
 class Matcher:
     """Finds all items of a shard in one pass over a document."""
 
@@ -123,15 +135,22 @@ class Matcher:
         return [{"item_id": item.item_id, "distance": distance} for item, distance in best.items()]
 
 
-def _with_leaks(docs: DataFrame, items: DataFrame, text_col: str, error_rate: float, min_chars: int) -> DataFrame:
+def _broadcast(items: DataFrame, min_chars: int) -> Broadcast:
+    """The different (id, comparable text) of a shard's items."""
+    found = dict.fromkeys((row.id, comparable(bytes(row.text))) for row in items.collect())
+    return items.sparkSession.sparkContext.broadcast([item for item in found if len(item[1]) >= max(min_chars, 1)])
+
+
+def _with_leaks(docs: DataFrame, shard: Broadcast, text_col: str, error_rate: float, short_chars: int) -> DataFrame:
     """Add ``leaks`` for the items of one shard."""
-    shard = docs.sparkSession.sparkContext.broadcast([(row.id, bytes(row.text)) for row in items.collect()])
     matchers: list[Matcher] = []
 
+    def prepare(item_id: int | None, text: str) -> Item:
+        return ShortItem(item_id, text) if len(text) < short_chars else Item(item_id, text, error_rate)
+
     def compute(batch: pa.Array) -> dict:
         if not matchers:
-            found = dict.fromkeys((item_id, comparable(text)) for item_id, text in shard.value)
-            matchers.append(Matcher(Item(*item, error_rate) for item in found if len(item[1]) >= max(min_chars, 1)))
+            matchers.append(Matcher(prepare(*item) for item in shard.value))
         return {"leaks": [matchers[0].leaks(comparable(text)) for texts in chunks(batch) for text in texts]}
 
     return with_results(docs, compute, f"leaks {LEAKS}", text_bytes(text_col))
@@ -144,14 +163,16 @@ def find_leaks(
     item_id_col: str = "item_id",
     item_text_col: str = "text",
     error_rate: float = 0.08,
-    min_chars: int = 20,
+    short_chars: int = 20,
+    min_chars: int = 1,
     shard_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Add ``contaminated`` and ``leaks``: each item that the text holds, with its smallest edit distance, by item id.
 
     An item of ``n`` characters may have ``floor(n * error_rate)`` edits; case and the kind of white space don't
-    count. Null items and those under ``min_chars`` prove nothing and are ignored, and repeated items count once.
-    A null or empty text is never contaminated. Each ``shard_bytes`` of benchmark costs one scan of the texts.
+    count. One under ``short_chars`` must stand unchanged and on word boundaries. Null and empty items are ignored, as
+    are those under ``min_chars`` if that is raised, and repeated items count once. A null or empty text is never
+    contaminated. Each ``shard_bytes`` of benchmark costs one scan of the texts.
     """
     if not 0 <= error_rate < 0.5:
         raise ValueError("error_rate must be at least 0 and below 0.5")
@@ -159,14 +180,20 @@ def find_leaks(
     items = items.distinct()
     n_shards = math.ceil((items.agg(F.sum(F.length("text") + 8)).first()[0] or 0) / shard_bytes)
     if n_shards <= 1:
-        found = _with_leaks(docs, items, text_col, error_rate, min_chars)
+        found = _with_leaks(docs, _broadcast(items, min_chars), text_col, error_rate, short_chars)
     else:
-        # A task holds one shard at a time. The few hits are gathered by the digest of their text.
+        # The few hits are gathered by the digest of their text.
         digest = F.sha2(text_bytes(text_col), 256)
         texts = docs.select(digest.alias("key"), F.col(text_col).alias("text"))
-        shards = (items.where(F.pmod(F.xxhash64("id", "text"), n_shards) == shard) for shard in range(n_shards))
-        scans = (_with_leaks(texts, shard, "text", error_rate, min_chars) for shard in shards)
-        hits = reduce(DataFrame.union, (scan.select("key", F.explode("leaks").alias("leak")) for scan in scans))
+
+        def hits_of(number: int) -> DataFrame:
+            shard = _broadcast(items.where(F.pmod(F.xxhash64("id", "text"), n_shards) == number), min_chars)
+            scan = _with_leaks(texts, shard, "text", error_rate, short_chars)
+            stored = materialize(scan.select("key", F.explode("leaks").alias("leak")))
+            shard.destroy()
+            return stored
+
+        hits = reduce(DataFrame.union, map(hits_of, range(n_shards)))
         found = attach(docs, digest, materialize(hits.groupBy("key").agg(F.collect_set("leak").alias("leaks"))))
     leaks = F.array_sort(F.coalesce("leaks", F.array().cast(LEAKS)))
     return found.withColumn("leaks", leaks).withColumn("contaminated", F.size("leaks") > 0)

@@ -3,7 +3,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sensorfuse.llm.decontamination import Item, Matcher, Pattern, find_leaks
+from sensorfuse.llm.decontamination import Item, Matcher, Pattern, comparable, find_leaks
 from sensorfuse.llm.queries import benchmark_leaks
 from tests.comparing import sql_rows
 from tests.llm.corpus import documents, odd_documents, prose
@@ -61,11 +61,17 @@ def test_planted_items_are_found_with_any_number_of_shards(spark):
     ]
     benchmark = spark.createDataFrame([*enumerate(items), (0, items[0]), (8, None), (9, "ta")], ITEMS)
     for shard_bytes in (1 << 20, 400):
-        found = sorted(find_leaks(documents(spark, texts), benchmark, shard_bytes=shard_bytes).collect())
+        found = sorted(find_leaks(documents(spark, texts), benchmark, min_chars=3, shard_bytes=shard_bytes).collect())
         assert [list(map(tuple, row.leaks)) for row in found] == [[], [(0, 0)], [(1, 0)], [(2, 3), (3, 0)], []]
         assert [row.contaminated for row in found] == [False, True, True, True, False]
 
 
+def test_a_short_item_counts_only_unchanged_and_on_word_boundaries(spark):
+    texts = ["What is two plus?", "so: what  is two\nplus, then", "somewhat is two plus", "what is two plush", "what is too plus"]
+    found = sorted(find_leaks(documents(spark, texts), spark.createDataFrame([(1, "what is two plus")], ITEMS)).collect())
+    assert [row.contaminated for row in found] == [True, True, False, False, False]
+
+
 def test_odd_rows_and_empty_tables(spark):
     benchmark = spark.createDataFrame([(None, "word word word word word"), (1, "")], ITEMS)
     found = find_leaks(odd_documents(spark, "leaks", "contaminated"), benchmark).collect()
@@ -78,5 +84,12 @@ def test_every_verbatim_item_in_the_corpus_is_flagged(spark, small_study):
     verbatim = sql_rows(
         small_study, "SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
     )
-    flagged = set(map(tuple, benchmark_leaks(spark, small_study).where("contaminated").select("doc_id").collect()))
-    assert verbatim and set(verbatim) <= flagged and len(flagged) < 2 * len(verbatim)
+    flagged = dict(benchmark_leaks(spark, small_study).where("contaminated").select("doc_id", "leaks").collect())
+    assert verbatim and {doc for (doc,) in verbatim} <= flagged.keys() and len(flagged) < 2 * len(verbatim)
+    texts, items = (
+        {number: comparable(text.encode()) for number, text in sql_rows(small_study, f"SELECT {key}, text FROM {table}")}
+        for key, table in (("doc_id", "documents"), ("item_id", "benchmark"))
+    )
+    for doc, leaks in flagged.items():
+        for item, distance in leaks:
+            assert distance == Pattern(items[item]).distance_within(texts[doc]) <= 0.08 * len(items[item])
