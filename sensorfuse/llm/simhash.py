@@ -5,14 +5,13 @@ at most one bit away. A fingerprint within ``d`` bits of it is at most ``1 + d``
 fingerprint is sent to every anchor within ``1 + d``, and is compared there with those at home. No link is missed.
 
 The code is laid over a fold of the fingerprint, by exclusive or, to the code's length. Folding never increases a
-distance, and keeps the number of anchors per fingerprint near 156 for 2**26 anchors. Copies are merged first, so a
-group of them is one fingerprint whatever its size.
+distance, and keeps the number of anchors per fingerprint near 156 for 2**26 anchors. A corpus that would crowd those
+gets the next longer code, with 2**57. Copies are merged first, so a group of them is one fingerprint whatever its size.
 """
 
 from __future__ import annotations
 
 import operator
-import uuid
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, repeat
@@ -24,12 +23,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sensorfuse.llm.components import connected_components
-from sensorfuse.llm.frames import LAST_ID, document_key, text_bytes, with_results
+from sensorfuse.llm.frames import LAST_ID, document_key, text_bytes, with_results, working_name
 from sensorfuse.llm.texts import chunks
 from sensorfuse.sources.scratch import materialize, scratch_folder, scratch_scope, write_and_read
 
 SEED = 42
 COVERING_RADIUS = 1
+# With more fingerprints at home per anchor, comparing them costs more than the longer code's replication.
+MOST_RESIDENTS = 16
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -108,16 +109,35 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, parity_bits: int = 5
     )
 
 
-def _leaders(
-    docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_distance: int
-) -> tuple[DataFrame, ...]:
-    """Each row's (key, simhash), and each different fingerprint's (simhash, leader): the least key of its component."""
+def parity_bits_for(n_fingerprints: int) -> int:
+    """The shorter of the two codes unless that would crowd its anchors. Both give the same links."""
+    return 5 if n_fingerprints <= MOST_RESIDENTS << 26 else 6
+
+
+def _fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
+    """Each row's (key, simhash)."""
     keyed = docs.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
-    hashed = materialize(with_fingerprints(keyed, "text", shingle_words).drop("text"))
+    return with_fingerprints(keyed, "text", shingle_words).drop("text")
+
+
+def _uncut_fingerprints(docs: DataFrame, uncut: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
+    """(key, simhash) of the longer text in ``uncut`` that has a row's id and all its lines. No text is shuffled."""
+    lines = F.transform(F.split(text_bytes(text_col).cast("string"), "\n"), lambda line: F.xxhash64(line))
+    now = docs.select(document_key(id_col, text_col).alias("key"), lines.alias("lines")).distinct()
+    before = uncut.select(F.col(id_col).cast("long"), lines, text_col).toDF("id", "all_lines", "text")
+    before = with_fingerprints(before, "text", shingle_words).drop("text").distinct()
+    was_cut = (F.size("lines") < F.size("all_lines")) & (F.size(F.array_except("lines", "all_lines")) == 0)
+    return now.join(before, F.col("key.id") == F.col("id")).where(was_cut).select("key", "simhash")
+
+
+def _leaders(fingerprints: DataFrame, max_distance: int) -> tuple[DataFrame, ...]:
+    """The stored (key, simhash), and each different fingerprint's (simhash, leader): the least key of its component."""
+    hashed = materialize(fingerprints)
     distinct = materialize(hashed.groupBy("simhash").agg(F.min("key").alias("first")))
     # Spread evenly, since each of these rows is about to be multiplied.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    roots = connected_components(close_pairs(distinct.select("simhash").repartition(tasks, "simhash"), max_distance))
+    tasks = int(hashed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = distinct.select("simhash").repartition(tasks, "simhash")
+    roots = connected_components(close_pairs(spread, max_distance, parity_bits_for(distinct.count())))
     members = distinct.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left")
     members = members.withColumn("root", F.coalesce("root", "simhash"))
     # Stored, since Spark splits a huge component in the join only if the other side is no aggregate.
@@ -135,21 +155,34 @@ def near_duplicate_groups(
     """
     stored = scratch_folder(docs.sparkSession) / "groups"
     with scratch_scope():
-        hashed, leaders = _leaders(docs, id_col, text_col, shingle_words, max_distance)
+        hashed, leaders = _leaders(_fingerprints(docs, id_col, text_col, shingle_words), max_distance)
         own, leading = (F.nullif(F.col(f"{name}.id"), F.lit(LAST_ID)) for name in ("key", "leader"))
         groups = hashed.join(leaders, "simhash").select(own.alias(id_col), "simhash", leading.alias("component_id"))
         return write_and_read(groups, stored)
 
 
 def representatives(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 2
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle_words: int = 3,
+    max_distance: int = 2,
+    uncut: DataFrame | None = None,
 ) -> DataFrame:
-    """Exactly one row of each component: that with the smallest id, null last. A hash of the row breaks ties."""
+    """Exactly one row of each component: that with the smallest id, null last. A hash of the row breaks ties.
+
+    Cutting shared lines from the later of two near duplicates moves its fingerprint away. Give the documents as they
+    were before that as ``uncut``, and a row also goes if it was a near duplicate then, of one that is still there.
+    """
     stored = scratch_folder(docs.sparkSession) / "kept"
+    fingerprints = _fingerprints(docs, id_col, text_col, shingle_words)
+    if uncut is not None:
+        fingerprints = fingerprints.union(_uncut_fingerprints(docs, uncut, id_col, text_col, shingle_words))
     with scratch_scope():
-        _, leaders = _leaders(docs, id_col, text_col, shingle_words, max_distance)
-        kept = write_and_read(leaders.select(F.col("leader").alias("key")).distinct(), stored)
-    key, place = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "place"))
+        hashed, leaders = _leaders(fingerprints, max_distance)
+        least = hashed.join(leaders, "simhash").groupBy("key").agg(F.min("leader").alias("leader"))
+        kept = write_and_read(least.where("key = leader").select("key"), stored)
+    key, place = working_name("key"), working_name("place")
     keyed = docs.select(
         "*", document_key(id_col, text_col).alias(key), F.xxhash64(F.struct("*").cast("string")).alias(place)
     )

@@ -5,9 +5,10 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from sensorfuse.llm import simhash
 from sensorfuse.llm.components import connected_components
 from sensorfuse.llm.queries import simhash_groups
-from sensorfuse.llm.simhash import close_pairs, near_duplicate_groups
+from sensorfuse.llm.simhash import close_pairs, near_duplicate_groups, representatives
 from tests.comparing import assert_same_rows, sql_rows
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, words
 
@@ -54,7 +55,9 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert_same_rows(connected_components(spark.createDataFrame(links, "a long, b long")), expected)
 
 
-def test_groups_equal_those_of_comparing_all_pairs(spark):
+@pytest.mark.parametrize("most_residents", [16, 0], ids=["short code", "long code"])
+def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, most_residents):
+    monkeypatch.setattr(simhash, "MOST_RESIDENTS", most_residents)
     chance, texts = random.Random(3), [*ODD_TEXTS[:-1], "Two words", "two\tWORDS", "É a b", "é a b"]
     for _ in range(4):
         tokens = words(chance, 600)
@@ -76,6 +79,14 @@ def test_odd_rows_and_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
 
+def test_one_row_of_each_group_stays_also_of_groups_that_cutting_has_hidden(spark):
+    shared = " ".join(words(random.Random(4), 3000))
+    uncut = documents(spark, [shared, f"{shared}\nown end", shared, "same", "same"])
+    cut = documents(spark, [shared, "own end", "another text under that id", "same", "same"])
+    kept = representatives(cut.union(cut), uncut=uncut)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 3]
+
+
 def test_the_corpus_job(spark, small_study):
     expected = plain_groups(dict(sql_rows(small_study, "SELECT doc_id, text FROM documents")))
     assert_same_rows(
