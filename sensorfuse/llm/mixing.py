@@ -11,15 +11,20 @@ collected. They make the next step, which is applied as a column expression.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorfuse.llm.domains import DomainClassifier
 from sensorfuse.llm.frames import attach, document_key
-from sensorfuse.sources.scratch import materialize, scratch_folder, scratch_scope, write_and_read
+from sensorfuse.sources.folders import Location
+from sensorfuse.sources.reports import write_report
+from sensorfuse.sources.scratch import materialize, scratch_folder, scratch_scope, small_frame, write_and_read
+
+log = logging.getLogger(__name__)
 
 STEPS_PER_TABLE = 12
 
@@ -43,6 +48,12 @@ class Mixture:
     report: list[Target]
     converged: bool
 
+    def write_report(self, folder: Location) -> None:
+        """Store the ``report`` as the table ``targets``, with ``converged`` in every row."""
+        schema = "kind string, name string, available_tokens double, target_tokens double, expected_tokens double"
+        targets = small_frame(folder.spark, map(astuple, self.report), schema)
+        write_report(folder, targets=targets.withColumn("converged", F.lit(self.converged)))
+
     def sample(self) -> DataFrame:
         """Each document as often as it was drawn, with ``copy`` counting from 1."""
         drawn = self.docs.where(F.col("copies") > 0)
@@ -160,6 +171,8 @@ def mix_to_targets(
             F.floor(rate + chance).cast("int").alias("copies"),
         )
         results = write_and_read(results, stored)
+    if not converged:
+        log.warning("the mixture misses its targets by more than %g after %d steps", tolerance, max_steps)
     kinds = ["domain"] * len(domains) + ["source"] * len(sources)
     report = [Target(*row) for row in zip(kinds, domains + sources, available, targets, totals) if row[2]]
     return Mixture(attach(docs, key, results), report, converged)

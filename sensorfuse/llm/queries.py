@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorfuse.llm.collocations import mine_collocations
-from sensorfuse.llm.context_mixing import fit_context_mixing
+from sensorfuse.llm.context_mixing import TABLE_BITS, fit_context_mixing
 from sensorfuse.llm.decontamination import find_leaks
 from sensorfuse.llm.domains import fit_domain_classifier
 from sensorfuse.llm.frames import in_fold, look_up
@@ -28,7 +28,7 @@ from sensorfuse.llm.top_k import quantise, top_inner_products
 from sensorfuse.llm.toxicity import fit_toxicity_model
 from sensorfuse.llm.unigrams import fit_unigrams
 from sensorfuse.llm.vector_codes import compress_vectors
-from sensorfuse.llm.warc import normalise_archives, read_index, read_records, write_archives
+from sensorfuse.llm.warc import normalise_archives, read_index, read_records, task_address, write_archives
 from sensorfuse.sources.scratch import materialize, output_folder, scratch_folder, scratch_scope
 from sensorfuse.sources.tables import read_table
 
@@ -85,12 +85,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "contaminated", "leaks")
 
 
-def context_mixing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def context_mixing_scores(spark: SparkSession, data_dir: str, table_bits: int = TABLE_BITS) -> DataFrame:
     """Every document's log10 probability under the mixing model and under word counts, both from nine tenths."""
     docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), in_fold("doc_id", 10, 0)
     training = docs.where(~held_out)
-    baseline = fit_unigrams(training)
-    return baseline.score(docs.withColumn("mixed", fit_context_mixing(training).column(spark))).select(
+    baseline, model = fit_unigrams(training), fit_context_mixing(training, table_bits=table_bits)
+    return baseline.score(docs.withColumn("mixed", model.column(spark))).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
@@ -104,7 +104,7 @@ def context_mixing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive the pages, make the archives seekable, and report each page's record as read back through the index."""
-    target = output_folder(spark, "archived_pages", output_dir).path
+    target = task_address(output_folder(spark, "archived_pages", output_dir))
     with scratch_scope():
         written = write_archives(read_table(spark, data_dir, "pages"), scratch_folder(spark).path, UNKNOWN_DATE)
         if damaged := normalise_archives(written, target).where(F.col("error").isNotNull()).head():
@@ -127,14 +127,17 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "text", "removed_lines", "removed_runs")
 
 
-def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def mixing_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every document's rate and number of copies in a mixture that evens out languages and sources.
 
     The documents that have a language are the labelled table, and both sets of shares follow the root of their size.
+    ``converged`` says whether the rates meet the targets, and the report's ``targets`` how nearly each is met.
     """
     docs = read_table(spark, data_dir, "documents")
     mixture = mix_to_targets(docs, fit_domain_classifier(docs, "lang"))
-    return mixture.docs.select("doc_id", "source", "tokens", "domain_posteriors", "rate", "copies")
+    mixture.write_report(output_folder(spark, "mixing_rates", output_dir))
+    rates = mixture.docs.select("doc_id", "source", "tokens", "domain_posteriors", "rate", "copies")
+    return rates.withColumn("converged", F.lit(mixture.converged))
 
 
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

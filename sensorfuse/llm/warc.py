@@ -44,6 +44,8 @@ NORMALISED = "source string, archive string, records long, error string"
 INDEX = "archive string, offset long, length long, record_type string, record_id string, target_uri string"
 RECORDS = "archive string, offset long, fields map<string, string>, http_fields map<string, string>, payload binary"
 BATCH_BYTES = 8 << 20
+# The file systems that Arrow has a client for. It takes its credentials from the executors, not from the session.
+TASK_SCHEMES = ("abfs", "abfss", "file", "gs", "hdfs", "s3", "s3a", "s3n")
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -60,18 +62,21 @@ def _arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def _address(folder: Location) -> str:
-    """The folder's full address, as tasks need it."""
+def task_address(folder: Location) -> str:
+    """The folder's full address, as tasks need it. One on storage that only Spark can reach is refused."""
     uri = folder.uri()
+    if uri.getScheme() not in TASK_SCHEMES:
+        raise ValueError(f"tasks cannot stream archives at {folder.path}; give an address of {', '.join(TASK_SCHEMES)}")
     return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
 
 
 def _new_folder(spark: SparkSession, path: str) -> str:
     folder = Location(spark, path)
+    address = task_address(folder)
     if folder.names():
         raise FileExistsError(f"{path} is not empty")
     folder.make()
-    return _address(folder)
+    return address
 
 
 def write_archives(
@@ -184,7 +189,7 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 4) -> Data
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The sidecar indexes of a folder of normalised archives. Filter it to choose the records to read."""
     entries = spark.read.schema(INDEX).option("pathGlobFilter", "*.idx").json(folder)
-    return entries.withColumn("archive", F.concat(F.lit(f"{_address(Location(spark, folder))}/"), "archive"))
+    return entries.withColumn("archive", F.concat(F.lit(f"{task_address(Location(spark, folder))}/"), "archive"))
 
 
 def _parse_member(member: bytes) -> tuple[dict, dict, bytes]:

@@ -1,10 +1,14 @@
 import random
+import re
 
 import pytest
 
 from sensorfuse.llm.domains import fit_domain_classifier
 from sensorfuse.llm.mixing import mix_to_targets
 from sensorfuse.llm.queries import mixing_rates
+from sensorfuse.sources.folders import Location
+from sensorfuse.sources.reports import read_report
+from tests.event_log import events_logged
 from tests.llm.corpus import odd_documents, prose
 
 DOCS = "doc_id long, text string, source string"
@@ -72,8 +76,13 @@ def test_odd_rows_and_empty_tables(spark, classifier):
     assert {row.rate for row in mix_to_targets(odd, unlearned).docs.collect()} == {0, 1}
 
 
-def test_the_corpus_job_runs_no_python_on_the_executors(spark, small_study):
-    rates = mixing_rates(spark, small_study)
-    assert rates.count() == 1000
-    plan = rates._jdf.queryExecution().executedPlan().toString()
-    assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
+def test_the_corpus_job_reports_its_fit_and_runs_no_python_on_the_executors(spark, small_study, tmp_path):
+    logs = Location(spark, str(tmp_path / "events"))
+    logs.make()
+    with events_logged(logs, "mixing"):
+        rates = mixing_rates(spark, small_study, str(tmp_path / "out")).collect()
+    assert len(rates) == 1000 and all(row.converged for row in rates)
+    targets = read_report(spark, str(tmp_path / "out"), "targets").collect()
+    assert targets and all(row.expected_tokens == pytest.approx(row.target_tokens, rel=0.003) for row in targets)
+    steps = " ".join(re.findall(r'"nodeName":"([^"]+)"', (tmp_path / "events" / "mixing").read_text()))
+    assert "HashAggregate" in steps and not any(word in steps for word in ("Python", "Pandas", "Arrow"))

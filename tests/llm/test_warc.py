@@ -85,5 +85,11 @@ def test_an_empty_table_and_a_folder_in_use(spark, tmp_path):
         normalise_archives(written, str(tmp_path))
 
 
+def test_storage_that_only_spark_can_reach_is_refused_before_any_work(spark, small_study, tmp_path, mount):
+    with pytest.raises(ValueError, match="cannot stream archives"):
+        archived_pages(spark, small_study, f"{mount}/archives")
+    assert not any(tmp_path.iterdir())
+
+
 def test_the_corpus_job(spark, small_study):
     assert_matches_sql(archived_pages(spark, small_study), small_study, ARCHIVED_PAGES, at_least=250)
