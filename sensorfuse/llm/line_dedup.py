@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorfuse.llm.frames import attach, document_key, look_up, text_bytes, with_results
-from sensorfuse.llm.suffix_array import longest_earlier_copies
+from sensorfuse.llm.frames import attach, document_key, look_up, text_bytes, with_results, working_name
+from sensorfuse.llm.suffix_array import BLOCK_ENTRIES, longest_earlier_copies
 from sensorfuse.sources.scratch import materialize, scratch_folder, scratch_scope, write_and_read
 
 BLANKS = " \t\r\v\f"
@@ -57,7 +57,11 @@ def cut_runs(text: bytes, copies: list[tuple[int, int]], min_chars: int) -> tupl
 
 
 def delete_repeated_runs(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 50, block_entries: int = 1 << 12
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_chars: int = 50,
+    block_entries: int = BLOCK_ENTRIES,
 ) -> DataFrame:
     """Cut from each text the runs of lines that occur earlier, by id and then by line, and have ``min_chars`` in all.
 
@@ -70,10 +74,11 @@ def delete_repeated_runs(
     its result. Rows without an id come last.
     """
     stored = scratch_folder(docs.sparkSession) / "copies"
+    earlier, remaining = working_name("earlier"), working_name("remaining")
     with scratch_scope():
         copies = longest_earlier_copies(_repeated_lines(docs, id_col, text_col), block_entries)
         per_document = copies.groupBy(F.col("doc").alias("key")).agg(
-            F.collect_list(F.struct("pos", "copied")).alias("earlier_copies")
+            F.collect_list(F.struct("pos", "copied")).alias(earlier)
         )
         per_document = write_and_read(per_document, stored)
 
@@ -84,11 +89,11 @@ def delete_repeated_runs(
 
     def compute(texts: pa.Array, found: pa.Array) -> dict:
         results = map(result, texts, found.to_pylist())
-        return dict(zip(("remaining_text", "removed_lines", "removed_runs"), zip(*results)))
+        return dict(zip((remaining, "removed_lines", "removed_runs"), zip(*results)))
 
     matched = attach(docs, document_key(id_col, text_col), per_document)
     # Texts without a copy in them need not cross to Python.
-    touched = F.when(F.col("earlier_copies").isNotNull(), text_bytes(text_col))
-    cut = with_results(matched, compute, f"remaining_text binary, {RESULTS}", touched, F.col("earlier_copies"))
-    text = F.coalesce(F.col("remaining_text").cast("string"), F.col(text_col))
-    return cut.withColumn(text_col, text).drop("remaining_text", "earlier_copies")
+    touched = F.when(F.col(earlier).isNotNull(), text_bytes(text_col))
+    cut = with_results(matched, compute, f"{remaining} binary, {RESULTS}", touched, F.col(earlier))
+    text = F.coalesce(F.col(remaining).cast("string"), F.col(text_col))
+    return cut.withColumn(text_col, text).drop(remaining, earlier)

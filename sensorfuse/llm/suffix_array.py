@@ -26,6 +26,7 @@ from sensorfuse.sources.scratch import materialize, scratch_folder, small_frame,
 # ``monotonically_increasing_id`` counts rows in this many low bits, and puts the partition above them.
 ROW_BITS = 33
 DOUBLINGS_PER_ROUND = 4
+BLOCK_ENTRIES = 256
 ENTRY_COLUMNS = ("head", "block", "entry", "lcp", "id", "version", "pos", "copied")
 ENTRY_SCHEMA = ", ".join(f"{name} long" for name in ENTRY_COLUMNS)
 
@@ -163,8 +164,8 @@ def close_intervals(entries: Iterator[tuple], complete: bool) -> Iterator[tuple]
     yield from ((*entry, 0) for entry in stack)
 
 
-def _walk(entries: DataFrame, complete: bool, rows_at_once: int = 65_536) -> DataFrame:
-    """Apply ``close_intervals`` to each block of each head, as a stream."""
+def _walk(entries: DataFrame, span: int, complete: bool, rows_at_once: int = 65_536) -> DataFrame:
+    """Apply ``close_intervals`` to each head's part of every ``span`` entries of the array, as a stream."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
@@ -178,18 +179,22 @@ def _walk(entries: DataFrame, complete: bool, rows_at_once: int = 65_536) -> Dat
         if found:
             yield pa.record_batch(list(map(list, zip(*found))), ENTRY_COLUMNS)
 
-    ordered = entries.repartition("head", "block").sortWithinPartitions("head", "block", "entry")
+    blocks = entries.withColumn("block", F.expr(f"entry div {span}"))
+    ordered = blocks.repartition("head", "block").sortWithinPartitions("head", "block", "entry")
     return ordered.select(*(F.col(name).cast("long") for name in ENTRY_COLUMNS[:-1])).mapInArrow(walk, ENTRY_SCHEMA)
 
 
 def longest_earlier_copies(
-    symbols: DataFrame, block_entries: int = 1 << 12, doublings: int = DOUBLINGS_PER_ROUND
+    symbols: DataFrame, block_entries: int = BLOCK_ENTRIES, doublings: int = DOUBLINGS_PER_ROUND
 ) -> DataFrame:
     """(doc, pos, copied): the most symbols from this place on that also start at an earlier place, if any.
 
     ``doc`` is a ``document_key``. The entries that begin with one symbol, their head, are walked in blocks of
-    ``block_entries``; only what a block leaves open meets the rest of its head. Call this inside a scratch scope.
+    ``block_entries``. What those leave open is walked again, that many blocks at a time, and so on, so no task ever
+    gets all of a common head. Call this inside a scratch scope.
     """
+    if block_entries < 2:
+        raise ValueError("a block must hold at least two entries")
     suffixes, rounds = sort_suffixes(symbols, doublings)
     place = F.struct("doc", "pos")
     firsts = suffixes.groupBy("entry").agg(
@@ -203,12 +208,14 @@ def longest_earlier_copies(
     )
     entries = firsts.join(common_prefixes(suffixes, firsts, rounds, doublings), "entry", "left").select(
         F.col("tuples")[0][0].alias("head"),
-        F.floor(F.col("entry") / block_entries).alias("block"),
         "entry",
         F.coalesce("lcp", F.lit(0)).alias("lcp"),
         "doc.*",
         "pos",
     )
-    in_blocks = materialize(_walk(entries, complete=False))
-    closed = in_blocks.union(_walk(in_blocks.where("copied = 0"), complete=True)).where("copied > 0")
+    walks, span, n_entries = [], block_entries, firsts.count()
+    while span < n_entries:
+        walks.append(materialize(_walk(entries, span, complete=False)))
+        entries, span = walks[-1].where("copied = 0"), span * block_entries
+    closed = reduce(DataFrame.union, [*walks, _walk(entries, span, complete=True)]).where("copied > 0")
     return whole_copies.union(closed.select(F.struct("id", "version").alias("doc"), F.col("pos").cast("int"), "copied"))

@@ -80,11 +80,14 @@ def test_later_runs_go_and_short_lines_only_as_part_of_one(spark):
 
 def test_odd_rows_and_an_empty_table(spark):
     more = spark.createDataFrame([(8, LONG), (8, LONG), (None, LONG)], "doc_id long, text string")
-    docs = odd_documents(spark, "removed_lines", "doc", "pos").unionByName(more, allowMissingColumns=True)
+    odd = odd_documents(spark, "removed_lines", "doc", "pos", "remaining_text", "earlier_copies")
+    docs = odd.unionByName(more, allowMissingColumns=True)
     expected = [
         (row.doc_id, "" if (row.doc_id, row.text) == (None, LONG) else row.text, row.key) for row in docs.collect()
     ]
-    assert_same_rows(delete_repeated_runs(docs).select("doc_id", "text", "key"), expected)
+    found = delete_repeated_runs(docs)
+    assert_same_rows(found.select("doc_id", "text", "key"), expected)
+    assert set(found.columns) == {*docs.columns, "removed_runs"}
     assert delete_repeated_runs(documents(spark, [])).count() == 0
 
 
