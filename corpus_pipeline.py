@@ -2,6 +2,9 @@
 
 A stage takes the session, the documents and the folder of the other tables. Its result is stored as Parquet in the
 shared checkpoint folder before the next stage reads it, so a lost executor costs at most part of one stage.
+
+Every stage reads whole texts and drops all columns beyond ``DOCUMENT_COLUMNS``, whatever their names. An empty table
+gives an empty table.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from sensorfuse.llm.language import UNDETERMINED, fit_language_model
 from sensorfuse.llm.line_dedup import delete_repeated_runs
 from sensorfuse.llm.mixing import mix_to_targets
 from sensorfuse.llm.simhash import representatives
-from sensorfuse.sources.scratch import scratch_folder, scratch_scope, write_and_read
+from sensorfuse.sources.scratch import output_folder, scratch_folder, scratch_scope, write_and_read
 from sensorfuse.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -26,7 +29,8 @@ MIN_LANGUAGE_SCORE = 0.65
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter or without one clear language, and fill in the language where it is null.
 
-    The languages are learned from the documents that have one; if none has, all are dropped.
+    The languages are learned from the documents that have one; if none has, all are dropped. Null and empty texts go,
+    repeated rows share their fate, extra columns are dropped, and an empty table stays empty.
     """
     identified = fit_language_model(docs).identify(docs)
     accepted = identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE))
@@ -34,19 +38,33 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later copies of repeated runs of lines, and drop the documents that this leaves without a word."""
+    """Cut later copies of repeated runs of lines, and drop the documents that this leaves without a word.
+
+    Null and empty texts stay as they are. Repeated rows count as one document and are all kept or all dropped. Extra
+    columns are dropped, and an empty table stays empty.
+    """
     cut, changed = delete_repeated_runs(docs.select(*DOCUMENT_COLUMNS)), F.col("removed_lines") > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
     return cut.where(~changed | F.col("text").rlike(WORD)).withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates: that with the smallest id. Null and empty texts are one group."""
-    return representatives(docs.select(*DOCUMENT_COLUMNS), shingle_words=3, max_distance=2)
+    """Keep one row of each group of near duplicates: that with the smallest id.
+
+    A text that has lost lines is also compared as it stands in the table ``documents``, since losing them hides what it
+    was a copy of. Null and empty texts are one group, as are repeated rows. Extra columns are dropped, and an empty
+    table stays empty.
+    """
+    delivered = read_table(spark, sf_dir, "documents")
+    return representatives(docs.select(*DOCUMENT_COLUMNS), shingle_words=3, max_distance=2, uncut=delivered)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``. Null and empty texts stay."""
+    """Drop the documents that hold an item of the table ``benchmark``.
+
+    Null and empty texts stay, repeated rows share their fate, extra columns are dropped, and an empty table stays
+    empty.
+    """
     found = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
     return found.where(~F.col("contaminated")).select(*DOCUMENT_COLUMNS)
 
@@ -54,10 +72,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that languages and sources get shares by the root of their size.
 
-    Each row has its document's ``rate`` and its ``copy`` number. Null and empty texts are left out.
+    Each row has its document's ``rate``, its ``copy`` number, and whether the rates ``converged`` on the targets; a
+    report in the shared folder says how nearly each is met. Null and empty texts are left out, repeated rows share
+    their draw, extra columns are dropped, and an empty table stays empty.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    return mix_to_targets(docs, fit_domain_classifier(docs, "lang")).sample().select(*DOCUMENT_COLUMNS, "rate", "copy")
+    mixture = mix_to_targets(docs, fit_domain_classifier(docs, "lang"))
+    mixture.write_report(output_folder(spark, "source_mixing"))
+    return mixture.sample().select(*DOCUMENT_COLUMNS, "rate", "copy", F.lit(mixture.converged).alias("converged"))
 
 
 STAGES = [
