@@ -1,8 +1,8 @@
 """The arithmetic of context mixing, as one task does it on a group of byte streams, one per text.
 
-A byte is coded as the binary decisions on its path through a Huffman tree that the byte before it selects; that takes
-about three decisions instead of eight. For each decision, every context looks up a log-odds in one hashed table. A
-gate picks one of several weight vectors to mix them, and an adaptive map corrects the mixed value. Weights and map
+A byte is coded as the binary decisions on its path through a Huffman tree that the two bytes before it select; that
+takes under three decisions instead of eight. For each decision, every context looks up a log-odds in one hashed table.
+A gate picks one of several weight vectors to mix them, and an adaptive map corrects the mixed value. Weights and map
 learn online: each stream starts from the trained state and takes a gradient step after every block, so it never affects
 another stream. Blocks start short, to adapt quickly, and grow.
 
@@ -12,6 +12,7 @@ A long stream is worked through span by span, to bound memory. Its weights, map
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,22 +23,25 @@ from sensorfuse.llm.texts import SPREAD, normalise, run_starts
 END = b"\n"
 # What a stream's first contexts see before it.
 LEAD = b" " * 8
-SPAN_BYTES, GROUP_STREAMS = 1 << 16, 256
-# The block of each byte of a span: they end after 64 times 1, 4, 9 and so on bytes.
-BLOCKS = np.sqrt(np.arange(SPAN_BYTES) / 64).astype(np.uint8)
-# The last three bytes; the last five; the word so far; what followed the last few bytes before in this stream.
+# So many of the commonest pairs of bytes get a tree of their own, if seen so often; the others share their last byte's.
+PAIR_TREES, PAIR_COUNT = 768, 32
+SPAN_BYTES, GROUP_BYTES, GROUP_STREAMS = 1 << 16, 1 << 17, 64
+# The block of each byte of a span: they end after 256 times 1, 4, 9 and so on bytes.
+BLOCKS = np.sqrt(np.arange(SPAN_BYTES) / 256).astype(np.uint8)
+# The last three bytes; the last five; up to seven of the word; what followed the last seven before in this stream.
 CONTEXTS = ("order 3", "order 5", "word", "repeat")
 MULTIPLIERS = np.cumprod(np.full(len(CONTEXTS), SPREAD))
 REPEAT_ORDER, REPEAT_BITS, NOTHING_EXPECTED = 7, 22, 256
 # The gate tells whether the word so far was seen this often in training, and whether the stream is repeating itself.
 FAMILIAR_COUNT, GATES = 40, 4
 MAP_CELLS = 32
-LOGIT_STEP = 1 / 10
+LOGIT_STEP = 1 / 16
 # A step is the rate times the mean gradient of a block, as if that had this many more decisions without an error.
 MIXER_RATE, MIXER_DAMPING = 1.0, 250
 MAP_RATE, MAP_DAMPING = 8.0, 800
 
 _POSITION_BITS = 20
+_PATHS_AT_ONCE = 1 << 13
 _EACH_BYTE = np.uint64(0x0101010101010101)
 
 
@@ -47,11 +51,12 @@ def streams_of(texts: list[bytes]) -> list[bytes]:
 
 
 def groups_of(streams: list[bytes]) -> Iterator[list[int]]:
-    """The streams' numbers, in groups of similar length that fill a span at most; a longer stream is alone."""
+    """The streams' numbers, in groups of similar length that are worked on in step; one beyond a span is alone."""
     order = sorted(range(len(streams)), key=lambda number: -len(streams[number]))
     at = 0
     while at < len(order):
-        size = max(1, min(GROUP_STREAMS, SPAN_BYTES // len(streams[order[at]])))
+        longest = len(streams[order[at]])
+        size = 1 if longest > SPAN_BYTES else min(GROUP_STREAMS, GROUP_BYTES // longest)
         yield order[at : at + size]
         at += size
 
@@ -69,40 +74,51 @@ def _huffman_paths(weights: np.ndarray) -> list[list[int]]:
     return paths
 
 
-def _byte_pairs(spans: list[bytes]) -> np.ndarray:
-    """For each byte after the first eight of a span, 256 times the byte before plus itself."""
-    return np.concatenate([np.ndarray(len(span) - 8, ">u2", span, 7, strides=1) for span in spans], dtype=np.uint16)
+def _looking_back(spans: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte after the first eight of a span, and the eight before it as one number, the nearest highest."""
+    symbols = np.concatenate([np.frombuffer(span, np.uint8, offset=8) for span in spans], dtype=np.uint16)
+    return symbols, np.concatenate([np.ndarray(len(span) - 8, "<u8", span, strides=1) for span in spans])
 
 
 @dataclass(frozen=True)
 class ByteCode:
-    """The path of every pair of bytes, laid end to end. Every byte has one, so every text can be coded."""
+    """The tree that follows each pair of bytes, and the trees' paths end to end. Each tree has all 256."""
 
+    trees: np.ndarray
     lengths: np.ndarray
     starts: np.ndarray
     edges: np.ndarray
 
     @classmethod
     def of(cls, streams: list[bytes]) -> ByteCode:
-        pairs = _byte_pairs([LEAD + stream for stream in (END, *streams)])
-        seen = np.bincount(pairs, minlength=1 << 16).reshape(256, 256)
-        overall = seen.sum(axis=0) / seen.sum() + 1 / 4096
-        fallback = _huffman_paths(overall)
-        paths = [path for row in seen for path in (_huffman_paths(row + 4 * overall) if row.any() else fallback)]
-        lengths = np.array([len(path) for path in paths])
-        return cls(lengths, np.cumsum(lengths) - lengths, np.concatenate(paths, dtype=np.int16))
-
-    def decisions(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every decision that codes the bytes, in order: the byte's position, and the edge taken."""
-        pairs = pairs.astype(np.intp)
-        lengths = self.lengths.take(pairs, mode="clip")
-        ends = np.cumsum(lengths)
-        positions = np.zeros(ends[-1], np.intp)
-        positions[ends[:-1]] = 1
-        np.cumsum(positions, out=positions)
-        steps = (self.starts.take(pairs, mode="clip") - ends + lengths).take(positions, mode="clip")
+        symbols, last = _looking_back([LEAD + stream for stream in (END, *streams)])
+        pairs, pair_numbers, sizes = np.unique((last >> 48).view(np.int64), return_inverse=True, return_counts=True)
+        after_byte = np.bincount((last >> 56).view(np.int64) * 256 + symbols, minlength=1 << 16).reshape(256, 256)
+        after_pair = np.bincount(pair_numbers * 256 + symbols, minlength=256 * len(pairs)).reshape(-1, 256)
+        trees, weights = np.zeros((256, 256), np.uint16), [after_byte.sum(axis=0) / len(symbols) + 1 / 4096]
+        for byte in np.flatnonzero(after_byte.any(axis=1)):
+            trees[byte] = len(weights)
+            weights.append(after_byte[byte] + 4 * weights[0])
+        # Every context must know its tree, and at the start of a word one of them sees only the space.
+        sizes[pairs >> 8 == ord(" ")] = 0
+        for number in np.argsort(-sizes, kind="stable")[: min(PAIR_TREES, np.count_nonzero(sizes >= PAIR_COUNT))]:
+            shared, trees.flat[pairs[number]] = weights[trees.flat[pairs[number]]], len(weights)
+            weights.append(after_pair[number] + 4 * shared / shared.sum())
+        paths = [array("h", path).tobytes() for tree in weights for path in _huffman_paths(tree)]
+        lengths = np.array([len(path) // 2 for path in paths], np.uint8)
+        starts = np.cumsum(lengths, dtype=np.int32) - lengths
+        return cls(trees.ravel(), lengths, starts, np.frombuffer(b"".join(paths), np.int16))
+
+    def decisions(self, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every decision on the paths, in order, its path's position and its edge; and where each path ends."""
+        lengths = self.lengths.take(paths, mode="clip").astype(np.intp)
+        ends, positions = np.cumsum(lengths), np.repeat(np.arange(len(paths)), lengths)
+        steps = (self.starts.take(paths, mode="clip") - ends + lengths).take(positions, mode="clip")
         steps += np.arange(len(positions))
-        return positions, self.edges.take(steps, mode="clip")
+        return positions, self.edges.take(steps, mode="clip"), ends
+
+    def tree_after(self, last: np.ndarray) -> np.ndarray:
+        return self.trees.take((last >> 48).view(np.int64), mode="clip").astype(np.uint32)
 
 
 @dataclass
@@ -113,7 +129,9 @@ class RepeatHistory:
     hits: np.ndarray | None = None
 
 
-def _expected_bytes(last: np.ndarray, symbols: np.ndarray, sizes: np.ndarray, history: RepeatHistory | None) -> np.ndarray:
+def _expected_bytes(
+    last: np.ndarray, symbols: np.ndarray, sizes: np.ndarray, history: RepeatHistory | None
+) -> np.ndarray:
     """For each byte, the one that last followed the hash of its context in the same stream."""
     keys = ((last >> (64 - 8 * REPEAT_ORDER)) * SPREAD >> (64 - REPEAT_BITS)).view(np.int64)
     keys |= np.repeat(np.arange(len(sizes)) << REPEAT_BITS, sizes)
@@ -145,48 +163,56 @@ def _recent_hits(hits: np.ndarray, sizes: np.ndarray, history: RepeatHistory | N
 
 
 def _since_space(last: np.ndarray) -> np.ndarray:
-    """Eight bytes, the nearest highest, with the nearest space and all before it set to zero."""
+    """The nearest seven of eight bytes, with the nearest space and all before it set to zero."""
     before = (last.view(np.uint8) == ord(" ")).view(np.uint64)
     for shift in (8, 16, 32):
         before |= before >> shift
     before ^= _EACH_BYTE
     before *= 0xFF
-    return last & before
+    before &= last
+    return before >> 8
+
+
+def _backward_contexts(last: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The values of the first three ``CONTEXTS``."""
+    return last >> 40, last >> 24, _since_space(last)
+
+
+def _first_slots(values: np.ndarray, context: int, table_bits: int) -> np.ndarray:
+    slots = values * MULTIPLIERS[context]
+    slots >>= 64 - table_bits
+    return slots.view(np.int64)
 
 
 @dataclass(frozen=True)
-class Contexts:
-    """For each byte of a span of some streams: its pair, each context's first slot, and whether it is in a repeat."""
+class Span:
+    """For each byte of a span of streams: the ``last`` eight, its path, its repeat context, and if that holds."""
 
     sizes: np.ndarray
-    pairs: np.ndarray
-    slots: np.ndarray
+    last: np.ndarray
+    paths: np.ndarray
+    repeats: np.ndarray
     repeating: np.ndarray
 
     @classmethod
-    def of_span(cls, spans: list[bytes], table_bits: int, history: RepeatHistory | None = None) -> Contexts:
+    def of(cls, spans: list[bytes], code: ByteCode, history: RepeatHistory | None = None) -> Span:
         """Each stream's span comes with the eight bytes before it."""
-        sizes, pairs = np.array([len(span) - 8 for span in spans]), _byte_pairs(spans)
-        last = np.concatenate([np.ndarray(len(span) - 8, "<u8", span, strides=1) for span in spans])
-        expected = _expected_bytes(last, pairs & 0xFF, sizes, history)
-        recent_hits = _recent_hits(expected == pairs & 0xFF, sizes, history)
-        slots = np.empty((len(CONTEXTS), len(pairs)), np.uint64)
-        values = last >> 40, last >> 24, _since_space(last), (last >> 56 << 16) | (recent_hits << 9 | expected)
-        for row, value, multiplier in zip(slots, values, MULTIPLIERS):
-            np.multiply(value, multiplier, out=row)
-            row >>= 64 - table_bits
-        return cls(sizes, pairs, slots.view(np.int64), (expected != NOTHING_EXPECTED) & (recent_hits >= 3))
+        sizes, (symbols, last) = np.array([len(span) - 8 for span in spans]), _looking_back(spans)
+        trees, expected = code.tree_after(last), _expected_bytes(last, symbols, sizes, history)
+        recent_hits = _recent_hits(expected == symbols, sizes, history)
+        repeating = (expected != NOTHING_EXPECTED) & (recent_hits >= 3)
+        return cls(sizes, last, trees << 8 | symbols, trees << 12 | (recent_hits << 9 | expected), repeating)
 
-    @classmethod
-    def of_group(cls, streams: list[bytes], table_bits: int) -> Iterator[Contexts]:
-        """One for each span of a group from ``groups_of``."""
-        led = [LEAD + stream for stream in streams]
-        if len(streams[0]) <= SPAN_BYTES:
-            yield cls.of_span(led, table_bits)
-            return
-        (stream,), history = led, RepeatHistory(np.full(1 << REPEAT_BITS, NOTHING_EXPECTED, np.uint16))
-        for start in range(len(LEAD), len(stream), SPAN_BYTES):
-            yield cls.of_span([stream[start - len(LEAD) : start + SPAN_BYTES]], table_bits, history)
+
+def spans_of(streams: list[bytes], code: ByteCode) -> Iterator[Span]:
+    """The spans of a group from ``groups_of``."""
+    led = [LEAD + stream for stream in streams]
+    if len(streams[0]) <= SPAN_BYTES:
+        yield Span.of(led, code)
+        return
+    (stream,), history = led, RepeatHistory(np.full(1 << REPEAT_BITS, NOTHING_EXPECTED, np.uint16))
+    for start in range(len(LEAD), len(stream), SPAN_BYTES):
+        yield Span.of([stream[start - len(LEAD) : start + SPAN_BYTES]], code, history)
 
 
 def new_counts(table_bits: int, kind: type = np.int64) -> np.ndarray:
@@ -194,28 +220,46 @@ def new_counts(table_bits: int, kind: type = np.int64) -> np.ndarray:
     return np.zeros(2 * ((1 << table_bits) + 256), kind)
 
 
-def add_counts(counts: np.ndarray, streams: list[bytes], code: ByteCode, table_bits: int, held_bytes: int = 1 << 18) -> None:
-    """Count the decisions of the streams in every context. Equal bytes in equal contexts are first added up."""
-    held, n_held = np.empty((len(CONTEXTS), held_bytes + SPAN_BYTES), np.int64), 0
-
-    def count_held() -> None:
-        for events in held[:, :n_held]:
-            events.sort()
-            starts = run_starts(events)
-            different, times = events.take(starts), np.diff(starts, append=n_held).astype(counts.dtype)
-            positions, edges = code.decisions(different & 0xFFFF)
-            np.add.at(counts, (different >> 16 << 1).take(positions) + edges, times.take(positions))
-
-    for group in groups_of(streams):
-        for contexts in Contexts.of_group([streams[number] for number in group], table_bits):
-            if n_held >= held_bytes:
-                count_held()
-                n_held = 0
-            events = np.left_shift(contexts.slots, 16, out=held[:, n_held : n_held + len(contexts.pairs)])
-            events |= contexts.pairs.astype(np.int64)
-            n_held += len(contexts.pairs)
-    if n_held:
-        count_held()
+def _count_spans(counts: np.ndarray, spans: list[Span], code: ByteCode, table_bits: int) -> None:
+    """Equal bytes in equal contexts are brought together by sorting, and their decisions counted at once."""
+
+    def add(context: int, values: np.ndarray, paths: np.ndarray, starts: np.ndarray) -> None:
+        times = np.diff(starts, append=len(events)).astype(counts.dtype)
+        for few in (slice(at, at + _PATHS_AT_ONCE) for at in range(0, len(paths), _PATHS_AT_ONCE)):
+            positions, edges, _ = code.decisions(paths[few].astype(np.intp))
+            cells = (2 * _first_slots(values[few], context, table_bits)).take(positions, mode="clip")
+            cells += edges
+            np.add.at(counts, cells, times[few].take(positions, mode="clip"))
+
+    # A byte and then those before it, nearest first: one order serves all contexts that only look back.
+    events = np.concatenate([span.paths.astype(np.uint64) << 56 | span.last >> 8 for span in spans])
+    events.sort()
+    firsts = run_starts(events)
+    last = events.take(firsts, mode="clip")
+    symbols, last = (last >> 56).astype(np.uint8), last << 8
+    paths = code.tree_after(last) << 8 | symbols
+    is_new_path = paths[1:] != paths[:-1]
+    for context, values in enumerate(_backward_contexts(last)):
+        starts = np.flatnonzero(np.append(True, is_new_path | (values[1:] != values[:-1])))
+        add(context, *(each.take(starts, mode="clip") for each in (values, paths, firsts)))
+
+    events = np.concatenate([span.repeats << 8 | span.paths & 0xFF for span in spans])
+    events.sort()
+    firsts = run_starts(events)
+    different = events.take(firsts)
+    add(CONTEXTS.index("repeat"), different >> 8, different >> 20 << 8 | different & 0xFF, firsts)
+
+
+def add_counts(
+    counts: np.ndarray, streams: list[bytes], code: ByteCode, table_bits: int, held_bytes: int = 3 << 17
+) -> None:
+    """Count the decisions of the streams in every context."""
+    spans = (span for group in groups_of(streams) for span in spans_of([streams[number] for number in group], code))
+    for first in spans:
+        held = [first]
+        while sum(len(span.last) for span in held) < held_bytes and (more := next(spans, None)):
+            held.append(more)
+        _count_spans(counts, held, code, table_bits)
 
 
 @dataclass(frozen=True)
@@ -234,41 +278,44 @@ class Block:
 
 @dataclass(frozen=True)
 class Predictors:
-    """Each slot's log-odds of a one, in units of ``LOGIT_STEP``, and whether it is familiar."""
+    """Each slot's log-odds of a one, in units of ``LOGIT_STEP``: an odd number if the slot is familiar, else even."""
 
     code: ByteCode
     table_bits: int
     logits: np.ndarray
-    familiar: np.ndarray
 
     @classmethod
     def of(cls, counts: np.ndarray, code: ByteCode, table_bits: int) -> Predictors:
         zeros, ones = counts[::2].astype(np.float32), counts[1::2].astype(np.float32)
-        logits = np.rint(np.log((ones + 0.3) / (zeros + 0.3)) / LOGIT_STEP).clip(-127, 127).astype(np.int8)
-        return cls(code, table_bits, logits, (zeros + ones >= FAMILIAR_COUNT).view(np.uint8))
+        exact, familiar = np.log((ones + 0.3) / (zeros + 0.3)) / LOGIT_STEP, zeros + ones >= FAMILIAR_COUNT
+        return cls(code, table_bits, 2 * np.rint((exact - familiar) / 2).clip(-63, 63).astype(np.int8) + familiar)
 
-    def blocks(self, contexts: Contexts) -> Iterator[Block]:
+    def blocks(self, span: Span) -> Iterator[Block]:
         """A span's blocks in order. Nothing is learned within one, so its bytes can be taken gate by gate."""
-        sizes, n_runs = contexts.sizes, len(contexts.sizes) * GATES
+        contexts = enumerate((*_backward_contexts(span.last), span.repeats))
+        first_slots = [_first_slots(values, context, self.table_bits) for context, values in contexts]
+        sizes, n_runs = span.sizes, len(span.sizes) * GATES
         n_blocks = int(BLOCKS[sizes.max() - 1]) + 1
         runs = np.concatenate([BLOCKS[:size] for size in sizes], dtype=np.min_scalar_type(n_blocks * n_runs)) * n_runs
         runs += np.repeat(np.arange(0, n_runs, GATES, dtype=runs.dtype), sizes)
-        runs += self.familiar.take(contexts.slots[CONTEXTS.index("word")], mode="clip") * 2 + contexts.repeating
+        familiar = self.logits.take(first_slots[CONTEXTS.index("word")], mode="clip").view(np.uint8) & 1
+        runs += 2 * familiar + span.repeating
         order = np.argsort(runs, kind="stable")
         cuts = np.searchsorted(runs.take(order, mode="clip"), np.arange(n_blocks * n_runs + 1, dtype=runs.dtype))
         for first in range(0, n_blocks * n_runs, n_runs):
-            own_cuts = cuts[first : first + n_runs + 1]
-            chosen = order[own_cuts[0] : own_cuts[-1]]
-            positions, edges = self.code.decisions(contexts.pairs.take(chosen, mode="clip"))
+            starts, stops = cuts[first : first + n_runs], cuts[first + 1 : first + n_runs + 1]
+            chosen, present = order[starts[0] : stops[-1]], np.flatnonzero(stops > starts)
+            positions, edges, ends = self.code.decisions(span.paths.take(chosen, mode="clip").astype(np.intp))
             nodes, signs = (edges >> 1).astype(np.intp), (2 * (edges & 1) - 1).astype(np.int8)
-            inputs = np.empty((len(CONTEXTS), len(edges)), np.float32)
-            for row, first_slots in zip(inputs, contexts.slots):
-                slots = first_slots.take(chosen, mode="clip").take(positions, mode="clip")
+            inputs = np.empty((len(CONTEXTS), len(edges)), np.int8)
+            for row, of_bytes in zip(inputs, first_slots):
+                slots = of_bytes.take(chosen, mode="clip").take(positions, mode="clip")
                 slots += nodes
-                row[:] = self.logits.take(slots, mode="clip") * signs
-            lengths = np.diff(np.searchsorted(positions, own_cuts - own_cuts[0]))
-            present = np.flatnonzero(lengths)
-            yield Block(*np.divmod(present, GATES), lengths[present], inputs, signs.astype(np.float32))
+                self.logits.take(slots, out=row, mode="clip")
+            inputs *= signs
+            lengths = ends[stops[present] - starts[0] - 1]
+            lengths[1:] -= lengths[:-1].copy()
+            yield Block(*np.divmod(present, GATES), lengths, inputs.astype(np.float32), signs.astype(np.float32))
 
 
 @dataclass(frozen=True)
@@ -286,8 +333,8 @@ class Mixer:
         """The bits that each stream takes, and the mean of the states in which the streams end."""
         n = len(streams)
         weights, corrections, nats = np.tile(self.weights, (n, 1, 1)), np.tile(self.corrections, (n, 1)), np.zeros(n)
-        for contexts in Contexts.of_group(streams, predictors.table_bits):
-            for block in predictors.blocks(contexts):
+        for span in spans_of(streams, predictors.code):
+            for block in predictors.blocks(span):
                 nats += np.bincount(block.streams, _code_block(block, weights, corrections), n)
         return nats / np.log(2), Mixer(weights.mean(axis=0), corrections.mean(axis=0))
 

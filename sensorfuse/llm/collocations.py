@@ -34,8 +34,8 @@ def _weakest_cuts(candidates: DataFrame, counts: DataFrame) -> DataFrame:
         cuts = materialize(cuts.withColumn("part", part).join(known, ["grouping", "part"]).drop("part"))
     whole, left, right = (F.col(name).cast("decimal(18, 0)") for name in ("n", "left_count", "right_count"))
     score = F.call_function("div", whole * whole * SCORE_SCALE, left * right)
-    weakest = F.min(F.struct(score.alias("score"), "cut", "left_count", "right_count"))
-    return cuts.groupBy("grouping", "phrase", "n").agg(weakest.alias("weakest")).select("*", "weakest.*").drop("weakest")
+    weakest = F.min(F.struct(score.alias("score"), "cut", "left_count", "right_count")).alias("weakest")
+    return cuts.groupBy("grouping", "phrase", "n").agg(weakest).select("*", "weakest.*").drop("weakest")
 
 
 def _absorbed(candidates: DataFrame, percent: int) -> DataFrame:

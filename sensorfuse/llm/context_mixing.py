@@ -46,11 +46,12 @@ class ContextMixingModel:
 
     def column(self, spark: SparkSession, text_col: str = "text") -> Column:
         """The results of ``score`` as one struct, which can share a pass with other functions of the text."""
-        mixer, code, table_bits = self.mixer, self.predictors.code, self.predictors.table_bits
-        tables = spark.sparkContext.broadcast((self.predictors.logits, self.predictors.familiar))
+        mixer, table_bits = self.mixer, self.predictors.table_bits
+        code = spark.sparkContext.broadcast(vars(self.predictors.code))
+        logits = spark.sparkContext.broadcast(self.predictors.logits)
 
         def compute(batch: pa.Array) -> dict:
-            predictors = Predictors(code, table_bits, *tables.value)
+            predictors = Predictors(ByteCode(**code.value), table_bits, logits.value)
             parts = (mixer.bits(predictors, texts) for texts in chunks(batch, SORTED_BYTES))
             bits, n_bytes = map(np.concatenate, zip(*parts))
             return {"log10_probability": -bits * math.log10(2), "bits_per_byte": bits / n_bytes}
@@ -74,9 +75,12 @@ def _from_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.n
 
 def count_decisions(texts: DataFrame, code: ByteCode, table_bits: int) -> np.ndarray:
     """The table of counts over all of the binary column ``text``."""
+    shared = texts.sparkSession.sparkContext.broadcast({"code": vars(code), "tables": []})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, n_bytes = new_counts(table_bits, np.uint32), 0
+        # A worker keeps a broadcast between tasks, and with it the table that its last task has emptied.
+        tables, own_code, n_bytes = shared.value["tables"], ByteCode(**shared.value["code"]), 0
+        counts = tables.pop() if tables else new_counts(table_bits, np.uint32)
 
         def hand_on() -> Iterator[pa.RecordBatch]:
             slices = ((start, counts[start : start + SLICE_CELLS]) for start in range(0, len(counts), SLICE_CELLS))
@@ -86,12 +90,13 @@ def count_decisions(texts: DataFrame, code: ByteCode, table_bits: int) -> np.nda
         for batch in batches:
             for chunk in chunks(batch["text"], SORTED_BYTES):
                 streams = streams_of(chunk)
-                add_counts(counts, streams, code, table_bits)
+                add_counts(counts, streams, own_code, table_bits)
                 n_bytes += sum(map(len, streams))
                 if n_bytes >= COUNTED_BYTES:
                     yield from hand_on()
                     n_bytes = 0
         yield from hand_on()
+        tables.append(counts)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
@@ -129,8 +134,8 @@ def fit_context_mixing(
 ) -> ContextMixingModel:
     """Count all the texts, whole, into ``2**table_bits`` slots; repeated rows count again.
 
-    A slot takes 8 bytes in a training task and 2 in the broadcast; give a large corpus as many as memory allows.
-    The mixer's starting state and the shape of the byte code come from ``warm_up_stretches`` of up to 4 KB, drawn evenly
+    A slot takes 8 bytes in a training task and 1 in the broadcast; give a large corpus as many as memory allows. The
+    mixer's starting state and the shape of the byte code come from ``warm_up_stretches`` of up to 4 KB, drawn evenly
     from all parts of texts of every length. Their own counts are taken out meanwhile, so that the mixer learns how far
     to trust each context on unseen text. Only with no texts at all is the model the untrained one.
     """
@@ -141,8 +146,8 @@ def fit_context_mixing(
     code = ByteCode.of(streams)
     counts = count_decisions(texts, code, table_bits)
     predictors = Predictors.of(counts, code, table_bits)
-    # Adding to the negated table takes the stretches out without a second table. Those from inside a text begin in other
-    # contexts than they were counted in, so a count may overshoot.
+    # Adding to the negated table takes the stretches out without a second table. Those from inside a text begin in
+    # other contexts than they were counted in, so a count may overshoot.
     np.negative(counts, out=counts)
     add_counts(counts, streams, code, table_bits)
     unseen = Predictors.of(np.negative(counts, out=counts).clip(0, out=counts), code, table_bits)

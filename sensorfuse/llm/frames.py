@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 LAST_ID = 2**63 - 1
 WORD = r"[^\x20\x09-\x0D]+"
 COMMON_KEYS_PER_TASK = 4
+COUNTS_AT_ONCE = 5 << 19
 
 
 def working_name(purpose: str) -> str:
@@ -67,6 +68,26 @@ def look_up(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     return shuffled.unionByName(rows.join(F.broadcast(common), list(keys)))
 
 
+def summed_counts(rows: DataFrame, count: Callable[..., Iterator[pa.RecordBatch]], *keys: str) -> DataFrame:
+    """The total ``n`` of each key, from a function that turns a task's batches into counts of binary ``keys``.
+
+    A task merges ``COUNTS_AT_ONCE`` of its counts at a time itself, so Spark need not try that again before the
+    shuffle.
+    """
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = count(batches)
+        for first in counts:
+            held = [first]
+            while sum(map(len, held)) < COUNTS_AT_ONCE and (more := next(counts, None)) is not None:
+                held.append(more)
+            groups = pa.Table.from_batches(held).group_by(keys, use_threads=False)
+            yield from groups.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches(1 << 15)
+
+    partial = rows.mapInArrow(merged, ", ".join([*(f"{key} binary" for key in keys), "n long"]))
+    return partial.repartition(*keys).groupBy(*keys).agg(F.sum("n").alias("n"))
+
+
 def results_column(compute: Callable[..., dict], schema: str, *inputs: Column) -> Column:
     """A struct of the columns of ``schema``, which ``compute`` returns by name for each Arrow batch of the inputs."""
     struct = StructType.fromDDL(schema)

@@ -5,8 +5,8 @@ shard, at a support lowered in proportion to that shard's size. The first pass t
 its own support, and the second counts the union of what they found in all the text.
 
 In a corpus of many shards that support sinks to 1, and the plain union would hold every phrase. So a shard also says by
-how much each phrase cleared its support, and the union leaves out those that provably stay below the global one. Phrases
-travel as hashes until the second pass, which counts them by their words: a collision only adds a candidate.
+how much each phrase cleared its support, and the union leaves out those that provably stay below the global one.
+Phrases travel as hashes until the second pass, which counts them by their words: a collision only adds a candidate.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from sensorfuse.llm.frames import total_bytes
+from sensorfuse.llm.frames import summed_counts, total_bytes
 from sensorfuse.llm.texts import Packed, as_list, as_rows, byte_set, run_starts, scramble
 
 PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -62,8 +63,8 @@ class Shard:
         groups = rows["grouping"].combine_chunks().dictionary_encode()
         is_first = np.zeros(len(starts) + 1, bool)
         is_first[np.searchsorted(starts, packed.runs(~byte_set(PIECE_ENDS))[1])] = True
-        group_ids = groups.indices.to_numpy()[packed.owners(starts)]
-        return cls(len(packed.data), words.dictionary, groups.dictionary, words.indices.to_numpy(), group_ids, is_first[1:])
+        word_ids, group_ids = words.indices.to_numpy(), groups.indices.to_numpy()[packed.owners(starts)]
+        return cls(len(packed.data), words.dictionary, groups.dictionary, word_ids, group_ids, is_first[1:])
 
     def phrase_hashes(self, max_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length from 1: the hash of the phrase that starts at each word, and whether it lies in one piece."""
@@ -83,7 +84,7 @@ class Shard:
         return found[starts[counts >= support]], counts[counts >= support]
 
     def count(self, max_words: int, candidates: Sieve) -> Iterator[pa.RecordBatch]:
-        """(grouping, phrase, n) for the candidates that occur here, and for the empty phrase, which counts all words."""
+        """(grouping, phrase, n) for the candidates in here, and for the empty phrase, which counts all words."""
         groups, phrases = self.groups, pa.array([b""] * len(self.groups), pa.binary())
         places, phrase_ids = np.arange(len(self.word_ids)), self.group_ids
         yield pa.record_batch({"grouping": groups, "phrase": phrases, "n": np.bincount(phrase_ids, None, len(groups))})
@@ -126,7 +127,7 @@ class Sieve:
     @staticmethod
     def _locate(marks: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         spread, one = scramble(marks), np.uint64(1)
-        bits = one << (spread >> 58) | one << (spread >> 52 & 63) | one << (spread >> 46 & 63) | one << (spread >> 40 & 63)
+        bits = reduce(np.bitwise_or, (one << (spread >> shift & 63) for shift in (40, 46, 52, 58)))
         return (marks * sizes >> 32).view(np.int64), bits
 
     @classmethod
@@ -189,8 +190,8 @@ def frequent_phrases(
 ) -> DataFrame:
     """(grouping, phrase, n) for every phrase of 1 to ``max_words`` words with ``min_count`` occurrences in its group.
 
-    ``texts`` has the binary columns ``grouping`` and ``text``, without nulls. A to Z are put in lower case, and no phrase
-    crosses one of ``PIECE_ENDS``. The empty phrase is there too, and counts all the group's words.
+    ``texts`` has the binary columns ``grouping`` and ``text``, without nulls. A to Z are put in lower case, and no
+    phrase crosses one of ``PIECE_ENDS``. The empty phrase is there too, and counts all the group's words.
 
     The candidates are broadcast in at most ``sieve_bytes``. Should that be too little, more phrases get counted; the
     result depends neither on it nor on ``shard_bytes``.
@@ -205,8 +206,5 @@ def frequent_phrases(
         for shard in _shards(batches, shard_bytes):
             yield from shard.count(max_words, Sieve(**shared.value))
 
-    counts = texts.mapInArrow(count, "grouping binary, phrase binary, n long")
-    keys = (F.col(name).cast("string").alias(name) for name in ("grouping", "phrase"))
-    # The shards have added up their own counts, so Spark need not try that again before the shuffle.
-    totals = counts.select(*keys, "n").repartition("grouping", "phrase").groupBy("grouping", "phrase")
-    return totals.agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    totals = summed_counts(texts, count, "grouping", "phrase").where(F.col("n") >= min_count)
+    return totals.withColumns({name: F.col(name).cast("string") for name in ("grouping", "phrase")})

@@ -128,8 +128,8 @@ def pack_documents(
     ``pad_id``; without ``pad_powers_of_two``, not those whose length is one. Their ids are unique but not consecutive.
     A task packs the pieces of about ``group_bytes`` of text.
 
-    A null or empty text is ``end_id`` alone, and the windows of a very long one are spread over the groups. Every row is
-    packed, also if it is repeated or has no id. No other column is read, and an empty table gives no sequence.
+    A null or empty text is ``end_id`` alone, and the windows of a very long one are spread over the groups. Every row
+    is packed, also if it is repeated or has no id. No other column is read, and an empty table gives no sequence.
     """
     if window < 1:
         raise ValueError("a window must hold at least one token")
@@ -149,7 +149,8 @@ def pack_documents(
             for piece in members:
                 described[piece]["offset"], n_tokens = n_tokens, n_tokens + described[piece]["length"]
             padding = pad * (window - n_tokens) if pad_powers_of_two or n_tokens.bit_count() > 1 else b""
-            token_ids = np.frombuffer(b"".join(ids[piece] for piece in members), id_type).astype("<u4").tobytes() + padding
+            narrow_ids = np.frombuffer(b"".join(ids[piece] for piece in members), id_type)
+            token_ids = narrow_ids.astype("<u4").tobytes() + padding
             sequences.append((sequence_id, n_tokens, token_ids, [described[piece] for piece in members]))
         return pa.table(list(map(list, zip(*sequences))), schema=schema)
 

@@ -1,10 +1,10 @@
 """Exact top-k search by inner product, with Fagin's no-random-access algorithm.
 
 Candidates are dealt into blocks once. In a block every dimension is a list of the candidates, sorted by falling
-magnitude and stored so, and the lists are only ever read onwards. What has been read gives a partial score; what has not
-is at most the magnitude at which each list stands. That makes a lower and an upper bound. A candidate is dropped once its
-upper bound falls below a query's k best lower bounds, which include its winners from the task's earlier blocks. A query
-stops as soon as only k are left, and only those get their final scores.
+magnitude and stored so, and the lists are only ever read onwards. What has been read gives a partial score; what has
+not is at most the magnitude at which each list stands. That makes a lower and an upper bound. A candidate is dropped
+once its upper bound falls below a query's k best lower bounds, which include its winners from the task's earlier
+blocks. A query stops as soon as only k are left, and only those get their final scores.
 
 The queries are broadcast in batches of bounded size, and each batch streams past the stored blocks without a shuffle.
 """
@@ -52,11 +52,12 @@ class SortedLists:
 
     @cached_property
     def readings(self) -> list[tuple[int, np.ndarray, np.ndarray]]:
-        """For each stop: its depth, and by candidate the entries read since the last, and the most that the unread are."""
+        """For each stop: its depth, each candidate's entries read since the last, and bounds on its unread ones."""
         (dimensions, n), found, depth = self.entries.shape, [], 0
         unread = np.ones((n, dimensions), bool)
         for stop in sorted({math.ceil(share * n) for share in STOPS}):
-            fresh, places = np.zeros((n, dimensions), np.int64), (self.owners[:, depth:stop], np.arange(dimensions)[:, None])
+            fresh = np.zeros((n, dimensions), np.int64)
+            places = self.owners[:, depth:stop], np.arange(dimensions)[:, None]
             fresh[places], unread[places], depth = self.entries[:, depth:stop], False, stop
             found.append((depth, fresh, unread * np.abs(self.entries[:, depth - 1])))
         return found
@@ -77,7 +78,7 @@ def _ranks(query: np.ndarray) -> np.ndarray:
 
 
 def _contenders(queries: np.ndarray, lists: SortedLists, barred: np.ndarray, earlier: np.ndarray) -> tuple:
-    """Read on for all pairs until few can still win. Returns that stop, and their query, candidate and partial score."""
+    """Read on until few pairs can still win. Returns that stop, and their query, candidate and partial score."""
     (dimensions, n), k = lists.entries.shape, earlier.shape[1]
     largest = dimensions * np.abs(queries, dtype=float).max() * np.abs(lists.entries[:, 0], dtype=float).max()
     if largest >= 2**60:
@@ -97,7 +98,7 @@ def _contenders(queries: np.ndarray, lists: SortedLists, barred: np.ndarray, ear
 
 
 def search_block(queries: np.ndarray, lists: SortedLists, barred: np.ndarray, earlier: np.ndarray) -> tuple:
-    """The candidates that may belong to each query's k best, given the k ``earlier`` scores that it has found elsewhere.
+    """The candidates that may belong to each query's k best, given the k ``earlier`` scores found elsewhere.
 
     ``barred`` is a candidate that a query must not find, or -1. Returns the query, the candidate and the final score of
     each, and for each query how far the lists were read.
@@ -168,7 +169,8 @@ def _winners(blocks: DataFrame, queries: pa.Table, k: int, exclude_own_id: bool)
             barred = np.where((ids[own] == query_ids) & exclude_own_id, own, -1)
             for start in range(0, len(query_ids), QUERIES_AT_ONCE):
                 few = slice(start, start + QUERIES_AT_ONCE)
-                query, candidate, scores, _ = search_block(vectors[few, : len(lists.owners)], lists, barred[few], best_scores[few])
+                asking = vectors[few, : len(lists.owners)]
+                query, candidate, scores, _ = search_block(asking, lists, barred[few], best_scores[few])
                 query = np.append(query, np.repeat(np.arange(len(barred[few])), k))
                 scores, found = np.append(scores, best_scores[few]), np.append(ids[candidate], best_ids[few])
                 order = np.lexsort((found, -scores, query))

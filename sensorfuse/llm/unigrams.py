@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorfuse.llm.frames import text_bytes, with_results, working_name
+from sensorfuse.llm.frames import summed_counts, text_bytes, with_results, working_name
 from sensorfuse.llm.texts import WHITE_SPACE, Packed, byte_set, chunks
 from sensorfuse.sources.scratch import materialize
 
@@ -101,7 +101,6 @@ def fit_unigrams(docs: DataFrame, text_col: str = "text") -> UnigramModel:
             for texts in chunks(batch["text"], SLICE_BYTES):
                 yield pa.record_batch(pc.value_counts(_tokens(texts)[0]).flatten(), ["token", "n"])
 
-    partial = docs.select(text_bytes(text_col).alias("text")).mapInArrow(count, "token binary, n long")
-    counts = materialize(partial.groupBy("token").agg(F.sum("n").alias("n")))
+    counts = materialize(summed_counts(docs.select(text_bytes(text_col).alias("text")), count, "token"))
     n_tokens, n_types = counts.agg(F.sum("n"), F.count("*")).first()
     return UnigramModel(counts, n_tokens or 0, n_types)

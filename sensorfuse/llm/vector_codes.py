@@ -2,9 +2,9 @@
 
 Each part of each vector keeps an upper bound on the distance to its own entry and a lower bound on the distance to all
 others, each stamped with the round in which it was exact. All earlier codebooks are kept, so a bound is loosened by how
-far the entries now lie from where they were at its stamp. That is less than the sum of their moves since, as moves partly
-cancel (Newling and Fleuret, "Fast k-means with accurate bounds", 2016). Only a part whose bounds overlap is compared
-with every entry, so the result is exactly that of plain k-means.
+far the entries now lie from where they were at its stamp. That is less than the sum of their moves since, as moves
+partly cancel (Newling and Fleuret, "Fast k-means with accurate bounds", 2016). Only a part whose bounds overlap is
+compared with every entry, so the result is exactly that of plain k-means.
 
 A round is one pass without a shuffle of the vectors, and is stored. Only the entries' sums are added up and collected.
 """
@@ -34,7 +34,7 @@ _CODES = "code binary, error long"
 
 @dataclass(frozen=True)
 class CompressedVectors:
-    """The coded ``rows``, the ``codebooks`` by part, entry and position, and the parts that each round had to rescan."""
+    """The coded ``rows``, the ``codebooks`` by part, entry and position, and the parts rescanned in each round."""
 
     rows: DataFrame
     codebooks: np.ndarray
@@ -120,8 +120,9 @@ def _next_state(state: DataFrame, history: np.ndarray) -> DataFrame:
             sums = np.zeros((n_parts, n_entries, width + 1), kind)
             counted = np.pad(parts, ((0, 0), (0, 0), (0, 1)), constant_values=1).astype(kind, copy=False)
             np.add.at(sums, (np.arange(n_parts), bounds["entry"]), counted)
-            totals = pa.array([[*sums.ravel().tolist(), rescans]] + [None] * (len(parts) - 1), pa.list_(pa.decimal128(38)))
-            yield batch.drop_columns("bounds").append_column("bounds", _as_binary(bounds)).append_column("totals", totals)
+            totals = [[*sums.ravel().tolist(), rescans]] + [None] * (len(parts) - 1)
+            updated = batch.drop_columns("bounds").append_column("bounds", _as_binary(bounds))
+            yield updated.append_column("totals", pa.array(totals, pa.list_(pa.decimal128(38))))
 
     return state.select("row", "vector", "bounds").mapInArrow(step, _with_row(state, _STATE))
 
@@ -157,9 +158,9 @@ def compress_vectors(
 ) -> CompressedVectors:
     """Replace each vector with its ``code``, a byte per part, and the squared ``error`` that decoding it would leave.
 
-    The vectors hold integers; see ``top_k.quantise``. A codebook starts as that part of the ``entries`` vectors with the
-    smallest ids (null last, then by vector), or of all if there are fewer. A round assigns each part to its nearest entry,
-    ties to the lower index, and moves each entry that is used to the mean of its parts, rounded down.
+    The vectors hold integers; see ``top_k.quantise``. A codebook starts as that part of the ``entries`` vectors with
+    the smallest ids (null last, then by vector), or of all if there are fewer. A round assigns each part to its nearest
+    entry, ties to the lower index, and moves each entry that is used to the mean of its parts, rounded down.
 
     A row whose vector is null or holds a null is dropped. Vectors count as filled up with zeros to one length that
     ``parts`` divides. Repeated rows count again. An error beyond 64 bits is null. An empty table has no entries.
@@ -187,7 +188,8 @@ def compress_vectors(
         rescans.append(rescanned)
         if len(folders) > 1:
             folders.pop(0).remove()
-    coded = write_and_read(_final_codes(state, history).select("row.*", "code", "error"), scratch_folder(spark) / "codes")
+    coded = _final_codes(state, history).select("row.*", "code", "error")
+    coded = write_and_read(coded, scratch_folder(spark) / "codes")
     for folder in folders:
         folder.remove()
     return CompressedVectors(coded, history[-1], rescans)

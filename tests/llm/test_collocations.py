@@ -52,7 +52,8 @@ def rows() -> list[tuple]:
     chance = random.Random(3)
     ordinary = [(lang, prose(chance, lang=lang or "cc")) for lang in ["aa", "aa", "bb", None, ""] * 40]
     tricky = ["New\tYork  CITY. new york, city", "É É é é", "a a a a a", "x\vy\fz", "\U0001f600 ￮ z"]
-    return ordinary + [(lang, text) for lang in ("aa", None, "und") for text in tricky * 3] + [("bb", t) for t in ODD_TEXTS]
+    repeated = [(lang, text) for lang in ("aa", None, "und") for text in tricky * 3]
+    return ordinary + repeated + [("bb", text) for text in ODD_TEXTS]
 
 
 @pytest.mark.parametrize(

@@ -37,11 +37,12 @@ def plain_decisions(stream: bytes, predictors: bit_model.Predictors):
     for at, byte in enumerate(stream):
         last = led[at : at + 8]
         place = hashed(last[1:], bit_model.SPREAD, bit_model.REPEAT_BITS)
+        tree = int(code.trees[256 * last[7] + last[6]])
         expected, recent = followers.get(place, 256), sum(hits[-back] for back in (1, 2, 4, 8)) if at >= 8 else 0
-        values = last[5:], last[3:], last.rpartition(b" ")[2].rjust(8, b"\0"), last[7] << 16 | recent << 9 | expected
+        values = last[5:], last[3:], last[1:].rpartition(b" ")[2].rjust(7, b"\0"), tree << 12 | recent << 9 | expected
         slots = np.array([hashed(*pair, predictors.table_bits) for pair in zip(values, bit_model.MULTIPLIERS)])
-        path = code.edges[code.starts[256 * last[7] + byte] :][: code.lengths[256 * last[7] + byte]].tolist()
-        gate = 2 * predictors.familiar[slots[2]] + (expected < 256 and recent >= 3)
+        path = code.edges[code.starts[256 * tree + byte] :][: code.lengths[256 * tree + byte]].tolist()
+        gate = 2 * (predictors.logits[slots[2]] % 2) + (expected < 256 and recent >= 3)
         yield gate, [(slots + edge // 2, edge % 2) for edge in path]
         followers[place] = byte
         hits.append(expected == byte)
@@ -52,7 +53,7 @@ def plain_bits(model, stream: bytes) -> float:
     weights, corrections = model.mixer.weights.astype(float), model.mixer.corrections.astype(float)
     bits, slopes, pulls = 0.0, defaultdict(list), defaultdict(list)
     for at, (gate, decisions) in enumerate(plain_decisions(stream, model.predictors)):
-        if math.sqrt(at % bit_model.SPAN_BYTES / 64).is_integer():
+        if math.sqrt(at % bit_model.SPAN_BYTES / 256).is_integer():
             n_decisions = sum(map(len, pulls.values()))
             for used, parts in slopes.items():
                 weights[used] += np.clip(sum(parts) / (len(parts) + 250), -0.1, 0.1)
@@ -60,7 +61,7 @@ def plain_bits(model, stream: bytes) -> float:
                 corrections[cell] += np.clip(8 * sum(parts) / (n_decisions + 800), -0.5, 0.5)
             slopes, pulls, corrections = defaultdict(list), defaultdict(list), corrections.clip(-8, 8)
         for slots, bit in decisions:
-            inputs = model.predictors.logits[slots] / 10
+            inputs = model.predictors.logits[slots] / 16
             mixed = min(max(float(weights[gate] @ inputs), -12), 12)
             cell = int(mixed * 32 / 24.1 + 16)
             one = 1 / (1 + math.exp(-mixed - corrections[cell]))
@@ -118,9 +119,10 @@ def test_counts_and_bits_of_a_long_text_are_those_of_going_bit_by_bit(model):
     assert np.array_equal(counts, expected)
 
 
-def test_a_repeat_is_recognised_from_several_spans_back():
+def test_a_repeat_is_recognised_from_several_spans_back(model):
     passage = random.Random(5).randbytes(3 * bit_model.SPAN_BYTES + 5)
-    repeating = np.concatenate([span.repeating for span in bit_model.Contexts.of_group([passage * 2], 18)])
+    spans = bit_model.spans_of([passage * 2], model.predictors.code)
+    repeating = np.concatenate([span.repeating for span in spans])
     assert not repeating[: len(passage)].any() and repeating[len(passage) :].mean() > 0.95
 
 

@@ -67,8 +67,10 @@ def test_planted_items_are_found_with_any_number_of_shards(spark):
 
 
 def test_a_short_item_counts_only_unchanged_and_on_word_boundaries(spark):
-    texts = ["What is two plus?", "so: what  is two\nplus, then", "somewhat is two plus", "what is two plush", "what is too plus"]
-    found = sorted(find_leaks(documents(spark, texts), spark.createDataFrame([(1, "what is two plus")], ITEMS)).collect())
+    texts = ["What is two plus?", "so: what  is two\nplus, then"]
+    texts += ["somewhat is two plus", "what is two plush", "what is too plus"]
+    benchmark = spark.createDataFrame([(1, "what is two plus")], ITEMS)
+    found = sorted(find_leaks(documents(spark, texts), benchmark).collect())
     assert [row.contaminated for row in found] == [True, True, False, False, False]
 
 
@@ -87,7 +89,7 @@ def test_every_verbatim_item_in_the_corpus_is_flagged(spark, small_study):
     flagged = dict(benchmark_leaks(spark, small_study).where("contaminated").select("doc_id", "leaks").collect())
     assert verbatim and {doc for (doc,) in verbatim} <= flagged.keys() and len(flagged) < 2 * len(verbatim)
     texts, items = (
-        {number: comparable(text.encode()) for number, text in sql_rows(small_study, f"SELECT {key}, text FROM {table}")}
+        {n: comparable(text.encode()) for n, text in sql_rows(small_study, f"SELECT {key}, text FROM {table}")}
         for key, table in (("doc_id", "documents"), ("item_id", "benchmark"))
     )
     for doc, leaks in flagged.items():

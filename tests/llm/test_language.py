@@ -1,4 +1,7 @@
+import math
 import random
+import re
+from collections import Counter
 
 import pytest
 
@@ -26,6 +29,25 @@ def test_new_sentences_get_their_language_in_either_case(spark, model):
     assert all(0.9 < row.lang_score <= 1 for row in found)
 
 
+def test_posteriors_equal_plain_naive_bayes_over_the_n_grams_themselves(spark):
+    def n_grams(text: str) -> list[str]:
+        padded = f" {' '.join(re.findall('[a-zü]+', text.lower()))} "
+        return [padded[at : at + size] for size in (1, 2, 3) for at in range(len(padded) - size + 1)]
+
+    rows, texts = [("Tako mira, ne!", "aa"), ("sulo ta", "aa"), ("Über geta 12 keit", "bb")], ["ta ge", "Keira?", "xq"]
+    counts = [Counter(gram for text, own in rows if own == lang for gram in n_grams(text)) for lang in ("aa", "bb")]
+    known = counts[0].keys() | counts[1].keys()
+    fitted = fit_language_model(spark.createDataFrame(rows, LABELLED), max_order=3, bits=20)
+    for text, found in zip(texts, sorted(fitted.identify(documents(spark, texts)).collect())):
+        grams = [gram for gram in n_grams(text) if gram in known]
+        joint = [
+            prior * math.prod((seen[gram] + 0.1) / (seen.total() + 0.1 * len(known)) for gram in grams) ** (1 / 3)
+            for prior, seen in zip((2, 1), counts)
+        ]
+        assert found.lang_pred == ("aa", "bb")[joint[1] > joint[0]]
+        assert found.lang_score == pytest.approx(max(joint) / sum(joint), rel=1e-4)
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     chance = random.Random(3)
     text = prose(chance, 500, "aa") + prose(chance, 5000, "cc")

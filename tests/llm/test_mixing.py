@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from sensorfuse.llm.domains import fit_domain_classifier
@@ -56,6 +57,17 @@ def test_expected_tokens_meet_both_sets_of_targets(docs, classifier):
     assert all(row.expected_tokens == pytest.approx(row.target_tokens, rel=0.003) for row in mixture.report)
 
 
+def test_rates_equal_those_of_projected_gradient_on_one_matrix(docs, classifier):
+    domains, sources = {"aa": 0.05, "bb": 0.15, "cc": 0.8}, {"big": 0.3, "small": 0.6, None: 0.1}
+    rows = mix_to_targets(docs, classifier, domains, sources, max_rate=3, tolerance=0, max_steps=14).docs.collect()
+    shares = np.array([[*map(row.domain_posteriors.get, domains), *(row.source == s for s in sources)] for row in rows])
+    tokens, rates = np.array([row.tokens for row in rows]), np.ones(len(rows))
+    targets = tokens.sum() * np.array([*domains.values(), *sources.values()])
+    for _ in range(14):
+        rates = (rates + 2 / 3 * shares @ ((targets - rates * tokens @ shares) / (tokens @ shares))).clip(0, 3)
+    assert [row.rate for row in rows] == pytest.approx(rates.tolist())
+
+
 def test_targets_out_of_reach_are_reported_and_rates_stay_in_range(docs, classifier):
     mixture = mix_to_targets(docs, classifier, {"cc": 1}, {"big": 1}, max_rate=2, max_steps=4)
     rates = [row.rate for row in mixture.docs.collect()]

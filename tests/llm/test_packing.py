@@ -25,7 +25,7 @@ def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
 
 def plain_ids(texts: list[str | None], name: str = TOKENIZER_FILE) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    return [[*found.ids, 2] for found in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
 
 
 @given(st.integers(1, 70).flatmap(lambda window: st.tuples(st.just(window), st.lists(st.integers(1, window)))))
@@ -46,7 +46,7 @@ def test_the_tree_finds_the_window_that_a_search_of_all_would(case):
 def test_encoding_by_word_gives_the_tokenizers_own_ids(monkeypatch):
     monkeypatch.setattr(tokenising, "MOST_REMEMBERED_WORDS", 50)
     encoder = Encoder(Path(tokenizer_path()).read_text("utf-8"), by_word=True)
-    awkward = st.sampled_from([" ", "\n", "\v", "\x1c", "\xa0", "\u0301", "'s", "Σ", "İ", "<|endoftext|>", "12", "e", "~"])
+    awkward = st.sampled_from([*" \n\v\x1c\xa0\u0301Σİe~", "'s", "<|endoftext|>", "12"])
 
     @given(st.lists(st.lists(awkward | st.text(max_size=4)).map("".join), min_size=1, max_size=4))
     @settings(deadline=None)
@@ -85,10 +85,9 @@ def test_the_packing_does_not_depend_on_how_the_rows_are_stored(spark):
     chance = random.Random(1)
     docs = documents(spark, [prose(chance, chance.randint(1, 6)) for _ in range(200)])
     first, second = (
-        sorted(pack_documents(docs.repartition(n), tokenizer_path(), 2, 256, by_word=True, group_bytes=20_000).collect())
-        for n in (1, 3)
+        pack_documents(docs.repartition(n), tokenizer_path(), 2, 256, by_word=True, group_bytes=20_000) for n in (1, 3)
     )
-    assert first == second
+    assert sorted(first.collect()) == sorted(second.collect())
 
 
 def test_copies_of_one_row_are_spread_over_the_groups(spark):
@@ -100,7 +99,7 @@ def test_copies_of_one_row_are_spread_over_the_groups(spark):
 
 def test_a_power_of_two_may_stay_unpadded_and_an_empty_table_gives_nothing(spark):
     for texts, sizes in (([], []), (["a b c"], [4]), (["a b"], [16])):
-        sequences = pack_documents(documents(spark, texts).coalesce(1), tokenizer_path(), 2, 16, pad_powers_of_two=False)
+        sequences = pack_documents(documents(spark, texts), tokenizer_path(), 2, 16, pad_powers_of_two=False)
         assert [len(row.token_ids) // 4 for row in sequences.collect()] == sizes
 
 

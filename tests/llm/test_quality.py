@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -55,6 +56,15 @@ def test_new_texts_are_told_apart_by_readable_rules(spark, ensemble):
     assert ensemble.weights and " if " in str(ensemble)
 
 
+def test_the_compiled_expression_equals_applying_the_rules_one_by_one(spark, ensemble):
+    docs = documents(spark, [*made_up_corpus(3, 40)[0], None])
+    for figures, scored in zip(sorted(with_statistics(docs).collect()), sorted(ensemble.score(docs).collect())):
+        logit = ensemble.intercept
+        for rule, weight in ensemble.weights.items():
+            logit += weight * all((figures[each.statistic] > each.threshold) == each.above for each in rule.conditions)
+        assert scored.quality_score == pytest.approx(1 / (1 + math.exp(-logit)))
+
+
 def test_odd_rows_and_empty_tables(spark, ensemble):
     odd = odd_documents(spark, "quality_score", "n_words", "label")
     found = ensemble.score(odd).collect()

@@ -1,9 +1,11 @@
+import math
 import random
+import re
 
 import pytest
 
 from sensorfuse.llm.queries import toxic_sentences
-from sensorfuse.llm.toxicity import fit_toxicity_model
+from sensorfuse.llm.toxicity import BIAS, Sentences, fit_toxicity_model
 from sensorfuse.sources.tables import read_table
 from tests.llm.corpus import documents, odd_documents, prose, sentence
 
@@ -43,6 +45,17 @@ def test_the_score_is_the_noisy_or_of_the_sentences(spark, model):
     assert 1 - row.toxicity_score == pytest.approx(first * second * third * 2.718281828**-model.leak)
 
 
+def test_scores_equal_those_of_weighing_each_sentence_word_by_word(spark, model):
+    chance, weights = random.Random(4), dict(zip(model.features, model.weights))
+    texts = [" ".join(chance.choices(["grobnaks", "fizz", "Fizzle.", "ta", "ko?", "zorp\n"], k=n)) for n in range(12)]
+    for text, row in zip(texts, sorted(model.score(documents(spark, texts)).collect())):
+        harmless = math.exp(-model.leak)
+        for part in re.split(r"\n|(?<=[.!?]) ", text):
+            cues = {cue for word in re.findall(r"\w+", part) for cue in Sentences.of([word.encode()]).features}
+            harmless *= (1 + math.exp(BIAS)) / (1 + math.exp(BIAS + sum(weights.get(cue, 0) for cue in cues)))
+        assert row.toxicity_score == pytest.approx(1 - harmless)
+
+
 def test_length_alone_is_not_toxic_and_the_last_sentence_counts(spark, model):
     chance = random.Random(3)
     long = prose(chance, 50_000)

@@ -62,7 +62,8 @@ def test_odd_rows_and_clashing_columns(spark):
     compressed = compress_vectors(vectors, parts=2, rounds=1)
     assert compressed.codebooks.tolist() == [[[4, 0], [0, 0], [9, 9]], [[0, 0], [0, 0], [9, 0]]]
     assert compressed.rows.columns == ["vec_id", "row", "bounds", "a.b", "code", "error"]
-    assert_same_rows(compressed.rows, [(n, 1, 2, 4, code, 0) for n, code in ((4, b"\0\0"), (5, b"\1\0"), (None, b"\2\2"))])
+    codes = {4: b"\0\0", 5: b"\1\0", None: b"\2\2"}
+    assert_same_rows(compressed.rows, [(vec_id, 1, 2, 4, code, 0) for vec_id, code in codes.items()])
     assert compress_vectors(vectors.where("vec_id = 4"), rounds=2).rows.first().code == bytes(8)
     empty = compress_vectors(vectors.where("vec_id = 2"))
     assert empty.rows.count() == empty.codebooks.size == 0
