@@ -41,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--max-fit-rows", type=int, default=forest.max_fit_rows, help="most rows that a forest is fitted on"
     )
+    parser.add_argument("--max-bin-rows", type=int, help="most of those that its bins are taken from, if not all")
     parser.add_argument("--output", metavar="FOLDER", help="write the report here instead of the checkpoint folder")
     parser.add_argument("--save-forest", metavar="FOLDER", help="write the fitted forest to this new folder")
 
@@ -65,7 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the workflow, and show its counts, previews, metrics and settings on standard output."""
     options = _parser().parse_args(arguments)
     fixed = (options.impurity, options.max_depth, options.num_trees, options.max_bins, options.seed)
-    settings = ForestSettings(*fixed, max_fit_rows=options.max_fit_rows)
+    settings = ForestSettings(*fixed, max_fit_rows=options.max_fit_rows, max_bin_rows=options.max_bin_rows)
     grid = (options.grid_bins, options.grid_depth, options.grid_trees, options.grid_impurity)
     tuning = TuningSettings(*map(tuple, grid), options.folds, options.metric) if options.tune else None
 

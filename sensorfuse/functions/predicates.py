@@ -26,14 +26,19 @@ def is_finite(value: Column) -> Column:
     return (value > -math.inf) & (value < math.inf)
 
 
+def _for_each(names: Iterable[str], condition: str) -> Column:
+    """An SQL condition on every column. It takes one call to the JVM, where each operator of a ``Column`` takes ten."""
+    return F.expr(" AND ".join(condition.format(f"`{name}`") for name in names))
+
+
 def all_present(*names: str) -> Column:
     """No column is null. NaN passes."""
-    return all_of(F.col(name).isNotNull() for name in names)
+    return _for_each(names, "{0} IS NOT NULL")
 
 
 def all_numbers(*names: str) -> Column:
     """No column is null or NaN. Infinity passes."""
-    return all_of(F.col(name).isNotNull() & ~F.isnan(name) for name in names)
+    return _for_each(names, "{0} IS NOT NULL AND NOT isnan({0})")
 
 
 def all_finite(*names: str) -> Column:

@@ -1,8 +1,8 @@
 """Take each handset's own errors out of its readings, so that a model learns the activity and not the phone.
 
-At rest a gyroscope should read nothing and an accelerometer just gravity. What they read instead gives the one's bias and
-the other's scale. Medians are used, which spikes and mislabelled stretches do not move, and they are exact: values are
-counted in bands before the shuffle, so a handset that holds much of the data is never sorted whole.
+At rest a gyroscope should read nothing and an accelerometer just gravity. What they read instead gives the one's bias
+and the other's scale. Medians are used, which spikes and mislabelled stretches do not move, and they are exact: values
+are counted in bands before the shuffle, so a handset that holds much of the data is never sorted whole.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from sensorfuse.schema import AXES
 GRAVITY = 9.81
 REST_LABELS = ("sit", "stand")
 HANDSET_SENSOR = ("sensor", "model", "device")
+MOST_BROADCAST_ESTIMATES = 500_000
 
 
 def estimate_errors(readings: DataFrame, rest_labels: Sequence[str] = REST_LABELS) -> DataFrame:
@@ -52,11 +53,12 @@ def estimate_errors(readings: DataFrame, rest_labels: Sequence[str] = REST_LABEL
 def correct_readings(readings: DataFrame, errors: DataFrame) -> DataFrame:
     """Every reading, with its axes corrected and ``calibrated`` true if the ``errors`` have an estimate for it.
 
-    The errors may come from other readings. They should be stored: Spark then broadcasts them if they are small, and
-    otherwise splits a large handset in the join. Null, NaN and infinite axes stay so.
+    The errors may come from other readings. They should be stored: should they be too many to broadcast, Spark can then
+    split a large handset in the join. Null, NaN and infinite axes stay so.
     """
     scale = F.col("scale")
     corrected = {axis: F.coalesce(F.col(axis) * scale, F.col(axis) - F.col(f"bias_{axis}"), axis) for axis in AXES}
     calibrated = F.coalesce(scale, "bias_x").isNotNull()
-    matched = readings.join(errors, list(HANDSET_SENSOR), "left")
+    estimates = F.broadcast(errors) if errors.count() <= MOST_BROADCAST_ESTIMATES else errors
+    matched = readings.join(estimates, list(HANDSET_SENSOR), "left")
     return matched.withColumns(corrected).select(*readings.columns, calibrated.alias("calibrated"))

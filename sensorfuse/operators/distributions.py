@@ -131,9 +131,9 @@ def _times_log(count: Column) -> Column:
     return F.when(count > 0, count * F.log2(count) * _LOG_UNITS).otherwise(0.0).cast("decimal(38, 0)")
 
 
-# A set's impurity times its rows follows from those rows and from a sum with one term per class. Each entry has the term,
-# and the way from rows and sum to that product, which adding rows never lowers. The terms are whole numbers, so that
-# their changes add up exactly.
+# A set's impurity times its rows follows from those rows and from a sum with one term per class. Each entry has the
+# term, and the way from rows and sum to that product, which adding rows never lowers. The terms are whole numbers, so
+# that their changes add up exactly.
 _LOG_UNITS = 2.0**52
 _IMPURITIES = {
     "gini": (_squared, lambda n_rows, terms: n_rows - terms.cast("double") / F.greatest(n_rows, F.lit(1))),
@@ -147,7 +147,8 @@ def _moved(class_before: Column) -> list[Column]:
     class_after, class_rows = class_before + F.col("n_rows"), F.col("class_rows")
     changes = [F.col("n_rows")]
     for term, _ in _IMPURITIES.values():
-        changes += [term(class_after) - term(class_before), term(class_rows - class_before) - term(class_rows - class_after)]
+        changes.append(term(class_after) - term(class_before))
+        changes.append(term(class_rows - class_before) - term(class_rows - class_after))
     return [F.sum(change).alias(name) for change, name in zip(changes, _MOVED, strict=True)]
 
 
@@ -160,7 +161,7 @@ def _through(name: str) -> Column:
 
 
 def _gains(left: Callable[[str], Column]) -> dict[str, Column]:
-    """Each impurity's gain with the rows ``_below`` or ``_through`` this one on the left, and all above on the right."""
+    """The gains with the rows ``_below`` or ``_through`` this one on the left, and all above on the right."""
     n_rows, gains = F.col("all_n_rows"), {}
     for name, (_, total) in _IMPURITIES.items():
         terms = F.col(f"all_{name}_left")

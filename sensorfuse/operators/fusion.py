@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorfuse.functions.predicates import all_finite, all_numbers, all_present, is_labelled
 from sensorfuse.operators.cleaning import clean_readings, is_accel, is_gyro, stack_sensors
-from sensorfuse.operators.hot_keys import SALT, HotKeys, find_hot_keys, key_id
+from sensorfuse.operators.hot_keys import KEY_ID, SALT, HotKeys, find_hot_keys
 from sensorfuse.operators.ordered import in_order, scan, sum_before
 from sensorfuse.schema import (
     ACCELEROMETER,
@@ -38,12 +38,15 @@ FUSED_VIEW = "fused_readings"
 # The reading key in the order in which a person would look through the readings.
 BY_RECORDING = (*RECORDING, "sample_idx")
 
+# A hash of the label and the key. It is independent of ``KEY_ID``, so the two together never collide.
+LABELLED_KEY_ID = f"xxhash64(activity, {', '.join(RECORDING)}, bigint(sample_idx))"
+
 
 def suffix_columns(readings: DataFrame, sensor: str) -> DataFrame:
     """The reading key, then every other column with the sensor's suffix."""
     require_columns(readings, READING_KEY, f"the {sensor} table")
     others = (name for name in readings.columns if name not in READING_KEY)
-    return readings.select(*READING_KEY, *(F.col(name).alias(name + SUFFIXES[sensor]) for name in others))
+    return readings.selectExpr(*READING_KEY, *(f"`{name}` AS `{name}{SUFFIXES[sensor]}`" for name in others))
 
 
 def join_sensors(
@@ -87,7 +90,7 @@ def fuse(accel: DataFrame, gyro: DataFrame, marker: str = UNLABELLED, hot: HotKe
 
 def fusable(readings: DataFrame, marker: str = UNLABELLED) -> DataFrame:
     """The clean readings that have a whole key, with just that key, their axes and their label as ``activity``."""
-    keyed = clean_readings(readings, marker).dropna(subset=list(READING_KEY))
+    keyed = clean_readings(readings, marker).where(all_present(*READING_KEY))
     return keyed.selectExpr(*READING_KEY, "gt AS activity", *AXES)
 
 
@@ -110,37 +113,32 @@ def pair_numbered(accel: DataFrame, gyro: DataFrame, hot: HotKeys) -> DataFrame:
     """
     place = [*READING_KEY, "activity"]
     # Sorting takes -0.0 for 0.0, but their texts differ.
-    by_value = [*AXES, F.expr("IF(0 IN ({0}), concat_ws(' ', {0}), NULL)".format(", ".join(AXES)))]
+    by_value = [*AXES, "IF(0 IN ({0}), concat_ws(' ', {0}), NULL)".format(", ".join(AXES))]
 
-    def numbered(readings: DataFrame, sensor: str, number: Column) -> DataFrame:
-        own = (name + SUFFIXES[sensor] for name in (*AXES, "number"))
-        return readings.select(*place, *AXES, number).toDF(*place, *own)
+    def numbered(readings: DataFrame, sensor: str, number: str) -> DataFrame:
+        own = {**{axis: axis for axis in AXES}, "number": number}
+        return readings.selectExpr(*place, *(f"{value} AS {name}{SUFFIXES[sensor]}" for name, value in own.items()))
 
     def in_join(readings: DataFrame, sensor: str) -> DataFrame:
-        number = F.row_number().over(Window.partitionBy(*place).orderBy(*by_value)) - 1
+        number = f"row_number() OVER (PARTITION BY {', '.join(place)} ORDER BY {', '.join(by_value)}) - 1"
         return numbered(hot.ordinary(readings), sensor, number)
 
     def in_slices(readings: DataFrame, sensor: str) -> DataFrame:
-        ordered = scan(in_order(hot.dealt(readings), *place, *by_value, SALT), place, earlier=sum_before(F.lit(1)))
-        return numbered(ordered, sensor, F.col("earlier")).withColumn(SALT, F.col("number" + SUFFIXES[sensor]))
+        ordered = in_order(hot.dealt(readings), *place, *map(F.expr, by_value), SALT)
+        counted = scan(ordered, place, earlier=sum_before(F.lit(1)))
+        return numbered(counted, sensor, "earlier").withColumn(SALT, F.col("number" + SUFFIXES[sensor]))
 
     pairs = in_join(accel, ACCELEROMETER).join(in_join(gyro, GYROSCOPE).hint("merge"), place)
     if hot.grids:
         partners = in_slices(gyro, GYROSCOPE).withColumnRenamed("activity", "gt_g")
         spread = hot.join_on_grids(in_slices(accel, ACCELEROMETER), partners)
         pairs = pairs.unionByName(spread.where("activity = gt_g").drop("gt_g"))
-    identity = pair_id(key_id(), labelled_key_id(), F.col("number_a"), F.col("number_g"))
-    return pairs.select(*EXAMPLE_COLUMNS, identity.alias("pair_id"))
-
-
-def labelled_key_id() -> Column:
-    """A hash of ``activity`` and the key. It is independent of ``key_id``, so the two together never collide."""
-    return F.xxhash64("activity", *RECORDING, F.col("sample_idx").cast("long"))
+    return pairs.selectExpr(*EXAMPLE_COLUMNS, f"{pair_id('number_a', 'number_g')} AS pair_id")
 
 
-def pair_id(key: Column, labelled_key: Column, accel_number: Column, gyro_number: Column) -> Column:
-    """The id of the pair of the readings with these numbers. It needs none of their axes."""
-    return F.xxhash64(key, labelled_key, accel_number.cast("long"), gyro_number.cast("long"))
+def pair_id(accel_number: str, gyro_number: str, key_ids: str = f"{KEY_ID}, {LABELLED_KEY_ID}") -> str:
+    """SQL for the id of the pair of the readings with these numbers. It needs none of their axes."""
+    return f"xxhash64({key_ids}, bigint({accel_number}), bigint({gyro_number}))"
 
 
 def drop_incomplete(fused: DataFrame) -> DataFrame:
@@ -167,7 +165,7 @@ def scorable_pairs(accel: DataFrame, gyro: DataFrame, hot: HotKeys | None = None
 
 def register_views(accel: DataFrame, gyro: DataFrame) -> DataFrame:
     """Offer the joined and the fused rows to SQL as temporary views, and return the fused rows."""
-    joined = join_clean(accel, gyro, keys=BY_RECORDING).select(*FUSED_COLUMNS)
+    joined = join_clean(accel, gyro, keys=BY_RECORDING).selectExpr(*FUSED_COLUMNS)
     fused = joined.where("labels_agree")
     joined.createOrReplaceTempView(JOINED_VIEW)
     fused.createOrReplaceTempView(FUSED_VIEW)

@@ -4,8 +4,9 @@ Adaptive execution splits a key by the bytes that go into a task. It sees neithe
 to nothing, nor a key whose m and n rows make m * n pairs. Each such key is laid out as a grid: every left row goes to
 one row of the grid and every right row to one column, so each pair meets in one cell.
 
-``HotKeys`` decide only where rows are joined, never which. They may therefore come from a sample, and those of two whole
-tables serve every join of any parts of them. So they are gathered once, and remembered for as long as the tables stay.
+``HotKeys`` decide only where rows are joined, never which. They may therefore come from a sample, and those of two
+whole tables serve every join of any parts of them. So they are gathered once, and remembered for as long as the tables
+stay.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorfuse.functions.predicates import all_present
-from sensorfuse.schema import READING_KEY, READING_SCHEMA
+from sensorfuse.schema import READING_KEY
 from sensorfuse.sources.scratch import small_frame
 
 SAMPLE_SHARE = 0.01
@@ -28,17 +29,13 @@ CELLS_PER_TASK = 8
 REMEMBERED_INPUTS = 256
 SALT = "_salt"
 
-_KEY_ID = ", ".join(f"CAST({name} AS {READING_SCHEMA[name].dataType.simpleString()})" for name in READING_KEY)
+# A hash of the reading key, whatever types it is stored in.
+KEY_ID = "xxhash64(bigint(sample_idx), string(subject), string(model), string(device))"
 
 _remembered: dict[tuple, HotKeys] = {}
 _remembering = threading.Lock()
 
 
-def key_id() -> Column:
-    """A hash of the reading key, whatever types it is stored in."""
-    return F.expr(f"xxhash64({_KEY_ID})")
-
-
 def _most_cells(rows: DataFrame) -> int:
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -47,7 +44,7 @@ def _most_cells(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The ``key_id`` of each key that makes too many pairs, with the rows and columns of its grid."""
+    """The ``KEY_ID`` of each key that makes too many pairs, with the rows and columns of its grid."""
 
     grids: tuple[tuple[int, int, int], ...] = ()
 
@@ -99,19 +96,19 @@ class HotKeys:
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
         grids = small_frame(rows.sparkSession, self.grids, "_key_id bigint, _rows int, _columns int")
-        return rows.join(F.broadcast(grids), key_id() == grids["_key_id"], how)
+        return rows.join(F.broadcast(grids), F.expr(KEY_ID) == grids["_key_id"], how)
 
 
 def _probe(sides: Sequence[DataFrame]) -> HotKeys:
     def sampled(number: int) -> DataFrame:
-        drawn = sides[number].select(*READING_KEY).sample(SAMPLE_SHARE, seed=number).where(all_present(*READING_KEY))
-        return drawn.select(key_id().alias("key_id"), F.lit(number).alias("side"))
+        keys = sides[number].where(all_present(*READING_KEY)).selectExpr(*READING_KEY)
+        return keys.sample(SAMPLE_SHARE, seed=number).selectExpr(f"{KEY_ID} AS key_id", f"{number} AS side")
 
-    def estimate(number: int) -> Column:
-        return F.greatest(F.count_if(F.col("side") == number) / SAMPLE_SHARE, F.lit(1.0))
+    def estimate(number: int, name: str) -> Column:
+        return F.expr(f"greatest(count_if(side = {number}) / {SAMPLE_SHARE}D, 1) AS {name}")
 
     sample = sampled(0).union(sampled(1)) if len(sides) > 1 else sampled(0)
-    return HotKeys.among(sample.groupBy("key_id").agg(estimate(0).alias("left_rows"), estimate(1).alias("right_rows")))
+    return HotKeys.among(sample.groupBy("key_id").agg(estimate(0, "left_rows"), estimate(1, "right_rows")))
 
 
 def _identity(rows: DataFrame) -> tuple[int, str]:

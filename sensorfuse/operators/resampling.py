@@ -1,9 +1,9 @@
 """Bring both sensors of every recording onto the same ticks of their clock, by linear interpolation.
 
 The time from one tick to the next is a *cell*. Only a cell's first and last point can be nearest to a tick, so a
-recording shrinks to two points per cell and sensor before anything is sorted, however dense or stuck its clock is. Cells
-are then dealt into blocks that overlap by the longest bridged gap. A block has all that its ticks need from both sensors,
-so they are interpolated and paired without another shuffle.
+recording shrinks to two points per cell and sensor before anything is sorted, however dense or stuck its clock is.
+Cells are then dealt into blocks that overlap by the longest bridged gap. A block has all that its ticks need from both
+sensors, so they are interpolated and paired without another shuffle.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def _if_equal(one: Column, other: Column) -> Column:
 
 
 def _cells(readings: DataFrame, tick_ns: int) -> DataFrame:
-    """Each ``cell``'s ``first`` and ``last`` point: a time, its rows' mean axes, and the label that all of them have."""
+    """Each ``cell``'s ``first`` and ``last`` point: a time, its rows' mean axes, and their common label."""
     label = F.when(F.bool_and(is_labelled()), _if_equal(F.min("gt"), F.max("gt")))
     points = readings.groupBy("sensor", *RECORDING, F.col("creation_time").alias("time")).agg(
         *(F.avg(axis).alias(axis) for axis in AXES), label.alias("label")
@@ -40,7 +40,7 @@ def _cells(readings: DataFrame, tick_ns: int) -> DataFrame:
 
 
 def _values_at_ticks(cells: DataFrame, tick_ns: int, max_gap_ns: int) -> DataFrame:
-    """Each sensor's ``value`` at every ``tick_time`` at which it has one. A cell fills the ticks since the one before."""
+    """Each sensor's ``value`` at every ``tick_time`` that has one. A cell fills the ticks since the one before."""
     cell, block, first, before = map(F.col, ("cell", "block", "first", "before"))
     reach = max_gap_ns // tick_ns + 1
     size = max(BLOCK_CELLS, 8 * reach)

@@ -1,8 +1,8 @@
 """Find the rhythm of each stretch of motion, such as steps or pedal strokes a second.
 
 Readings are not evenly spaced, so the Fourier sums are taken at their own times. Such a sum over an axis less its mean,
-divided by the number of rows, is the covariance of the axis with the wave. Spark merges covariances from partial ones, so
-one pass does it, no window is gathered in one place, and a stuck clock makes no large group.
+divided by the number of rows, is the covariance of the axis with the wave. Spark merges covariances from partial ones,
+so one pass does it, no window is gathered in one place, and a stuck clock makes no large group.
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ def power_spectra(
 ) -> DataFrame:
     """Per ``sensor``, recording and window: ``n_rows``, the three axes' summed ``powers``, and ``dominant_hz``.
 
-    The powers are in the order of the frequencies. The dominant one is the lowest that ties with the strongest, and null
-    for a still window or a single row. Rows without a recording, a time or finite axes are left out; gaps stay gaps.
+    The powers are in the order of the frequencies. The dominant one is the lowest that ties with the strongest, and
+    null for a still window or a single row. Rows without a recording, a time or finite axes are left out; gaps stay
+    gaps.
     """
     if window_ns < 1 or not frequencies_hz:
         raise ValueError("a spectrum needs a window of at least a nanosecond and at least one frequency")

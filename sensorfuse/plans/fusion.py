@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sensorfuse.concurrency import usable_cores
 from sensorfuse.operators import cleaning, fusion
 from sensorfuse.schema import FUSED_COLUMNS, READING_KEY
 from sensorfuse.settings import PREVIEW_ROWS
@@ -46,7 +47,9 @@ def sensor_fusion(spark: SparkSession, data_dir: str, output_dir: str | None = N
     fused = write_and_read(pairs.observe(seen, F.count("*").alias("fused_rows")), folder / "fused")
     fused.createOrReplaceTempView(fusion.FUSED_VIEW)
     summary = small_frame(spark, [(observed(seen).get("fused_rows", 0),)], "fused_rows bigint")
-    write_report(folder, summary=summary, preview=fusion.preview(fusion.first_range(fused)))
+    # Every task offers its first rows to one last task, so there should not be one per file.
+    preview = fusion.preview(fusion.first_range(fused).coalesce(usable_cores(spark)))
+    write_report(folder, summary=summary, preview=preview)
     return fused
 
 

@@ -17,7 +17,7 @@ from sensorfuse.sources.tables import read_sensors
 def uniform_rate_resampling(
     spark: SparkSession, data_dir: str, tick_ns: int = resampling.TICK_NS, max_gap_ns: int = resampling.MAX_GAP_NS
 ) -> DataFrame:
-    """Both sensors at one rate, 50 a second by default, so that they align by time and no fast phone outweighs others."""
+    """Both sensors at one rate, 50 a second by default, so that they align by time and all phones weigh alike."""
     return resampling.resample(*read_sensors(spark, data_dir), tick_ns, max_gap_ns)
 
 

@@ -22,7 +22,8 @@ WITH points AS (
            CASE WHEN count(DISTINCT gt) = 1 AND count(gt) = count(*) THEN nullif(min(gt), 'null') END AS gt
     FROM {_TIMED} GROUP BY {_STREAM}, t
 ), spans AS (
-    SELECT *, lead(t) OVER later AS next_t, lead(gt) OVER later AS next_gt, {_each_axis("lead({0}) OVER later AS next_{0}")}
+    SELECT *, lead(t) OVER later AS next_t, lead(gt) OVER later AS next_gt,
+           {_each_axis("lead({0}) OVER later AS next_{0}")}
     FROM points WINDOW later AS (PARTITION BY {_STREAM} ORDER BY t)
 ), ticks AS (
     SELECT *, unnest(range(
@@ -58,7 +59,8 @@ FROM {READINGS} LEFT JOIN errors USING (sensor, model, device)
 
 MOTION_SPECTRUM = f"""
 WITH centred AS (
-    SELECT {_STREAM}, window_start, (creation_time - window_start) / 1e9 AS t, {_each_axis("{0} - avg({0}) OVER own AS {0}")}
+    SELECT {_STREAM}, window_start, (creation_time - window_start) / 1e9 AS t,
+           {_each_axis("{0} - avg({0}) OVER own AS {0}")}
     FROM (SELECT *, {_round_down("creation_time", 2_000_000_000)} AS window_start FROM {_TIMED})
     WINDOW own AS (PARTITION BY {_STREAM}, window_start)
 ), lines AS (

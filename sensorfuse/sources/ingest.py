@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sensorfuse.functions.predicates import all_present
 from sensorfuse.schema import AXES, READING_SCHEMA, RECORDING
 from sensorfuse.sources.csv_files import FILE, list_files, parse_readings, read_lines, read_raw_lines
-from sensorfuse.sources.file_checks import PARSE_TASK_BYTES, AcceptedLines, check_files, settle_files
+from sensorfuse.sources.file_checks import PARSE_TASK_BYTES, Delivery, check_files, settle_files
 from sensorfuse.sources.scratch import materialize, scratch_scope, small_frame
 from sensorfuse.sources.store import Commit, Snapshot, Store
 
@@ -62,12 +62,11 @@ def load_lines(
     with scratch_scope():
         checked = materialize(check_files(lines))
         is_new = F.col("file_name").isin([file.file_name for file in checked.select("file_name").collect()])
-        files = materialize(settle_files(checked, raw_lines.where(is_new), listed))
-        accepted = AcceptedLines.of(lines, files, task_bytes)
+        delivery = Delivery.of(lines, settle_files(checked, raw_lines.where(is_new), listed), sensors, task_bytes)
         for sensor in sensors:
-            commit.append(_table(sensor), parse_readings(accepted.of_sensor(sensor, "file_name"), "file_name"))
+            commit.append(_table(sensor), parse_readings(delivery.of_sensor(sensor, "file_name"), "file_name"))
         stored = read_loaded(commit, sensors, [commit.version]).groupBy(*FILE).agg(F.count("*").alias("stored_rows"))
-        entries = files.select(*FILE, "status", "n_lines").join(stored, list(FILE), "left")
+        entries = delivery.files.select(*FILE, "status", "n_lines").join(stored, list(FILE), "left")
         commit.append(_LEDGER, entries.fillna({"stored_rows": 0}))
 
 
@@ -84,8 +83,7 @@ def ingest_new_files(
     spark, loaded = store.root.spark, 0
     pending = list_files(spark, sources).join(read_ledger(store.latest()), list(FILE), "left_anti")
     lines, raw_lines = read_lines(spark, sources), read_raw_lines(spark, sources)
-    # Spark holds the listing in this process anyway, so the names add little.
-    waiting = iter(sorted(pending.collect()))
+    waiting = pending.orderBy(*FILE).toLocalIterator()
     while files := list(islice(waiting, files_per_commit)):
         with store.commit() as commit:
             listed = small_frame(spark, files, "sensor string, file_name string")

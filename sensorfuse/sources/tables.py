@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from sensorfuse.concurrency import run_concurrently
 from sensorfuse.schema import CLOCKS, CSV_HEADER, READING_COLUMNS, READING_SCHEMA, MissingColumnError
 
 ACCEL_TABLE = "phone_accel"
@@ -36,6 +37,8 @@ def read_sensor(spark: SparkSession, path: str, row_ids: bool = False) -> DataFr
     The stored columns may still bear their CSV header names. The clocks may be absent, and are then null.
     """
     table = spark.read.parquet(path)
+    if table.schema == READING_SCHEMA and not row_ids:
+        return table
     ids = [stored_row_id().alias("row_id")] if row_ids else []
     stored = {field.name: field for field in table.schema}
     header_names = dict(zip(READING_COLUMNS, CSV_HEADER.split(","), strict=True))
@@ -55,7 +58,5 @@ def read_sensor(spark: SparkSession, path: str, row_ids: bool = False) -> DataFr
 
 def read_sensors(spark: SparkSession, data_dir: str, row_ids: bool = False) -> tuple[DataFrame, DataFrame]:
     """The study's accelerometer and gyroscope readings."""
-    return (
-        read_sensor(spark, table_path(data_dir, ACCEL_TABLE), row_ids),
-        read_sensor(spark, table_path(data_dir, GYRO_TABLE), row_ids),
-    )
+    paths = [table_path(data_dir, name) for name in (ACCEL_TABLE, GYRO_TABLE)]
+    return tuple(run_concurrently(spark, lambda path: read_sensor(spark, path, row_ids), paths))

@@ -89,6 +89,7 @@ def test_job_copes_with_empty_tables(spark, empty_study, job, sql):
 
 
 def test_splits_are_ranked_for_more_labels_than_a_forest_could_have(spark, tmp_path):
-    readings = [reading(n, f"note {n}" if n % 5 else "walk", x=float(n % 5 + n % 3), y=n % 7 / 1e6) for n in range(1_500)]
+    labels = [f"note {n}" if n % 5 else "walk" for n in range(1_500)]
+    readings = [reading(n, label, x=float(n % 5 + n % 3), y=n % 7 / 1e6) for n, label in enumerate(labels)]
     study = write_study(tmp_path, phone_accel=readings, phone_gyro=readings)
     assert_matches_sql(features.feature_split_ranking(spark, study), study, features_sql.FEATURE_SPLIT_RANKING, 8)

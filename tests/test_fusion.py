@@ -162,7 +162,8 @@ def test_the_preview_of_a_stored_table_reads_only_its_first_range(spark, tmp_pat
         readings.repartition(2).write.parquet(table_path(tmp_path, table))
     two_files = spark.newSession()
     two_files.conf.set("spark.sql.shuffle.partitions", 2)
-    fused, logs = fusion.sensor_fusion(two_files, str(tmp_path), str(tmp_path / "out")), Location(spark, f"{tmp_path}/log")
+    fused = fusion.sensor_fusion(two_files, str(tmp_path), str(tmp_path / "out"))
+    logs = Location(spark, str(tmp_path / "events"))
     logs.make()
     with events_logged(logs, "preview"):
         first = operators.preview(operators.first_range(fused)).collect()

@@ -50,13 +50,14 @@ def test_copies_are_drawn_independently(spark, only_copies):
     ],
     ids=["usual", "keys too large to try", "too many keys to broadcast", "hot keys"],
 )
-def test_drawing_from_counts_gives_the_sample_of_the_whole_join(spark, awkward_study, monkeypatch, module, limit, value):
+def test_counts_give_the_sample_of_the_whole_join(spark, awkward_study, monkeypatch, module, limit, value):
     sensors = read_sensors(spark, awkward_study)
     whole = fusion.fuse_identified(*sensors, hot=hot_keys.HotKeys())
     monkeypatch.setattr(module, limit, value)
     sample = pair_sampling.sample_fused(*sensors, 0.05, seed=3)
     assert sample.fused_rows == len(sql_rows(awkward_study, fusion_sql.FUSED_EXAMPLE_COLUMNS))
-    assert bag(sample.rows.collect()) == bag(whole.where(sampling.in_sample("pair_id", fraction=0.05, seed=3)).collect())
+    drawn_afterwards = whole.where(sampling.in_sample("pair_id", fraction=0.05, seed=3))
+    assert bag(sample.rows.collect()) == bag(drawn_afterwards.collect())
 
 
 def test_a_small_sample_shuffles_only_the_readings_that_it_keeps(spark, small_study, tmp_path):
@@ -66,7 +67,7 @@ def test_a_small_sample_shuffles_only_the_readings_that_it_keeps(spark, small_st
 
 def test_pair_ids_are_unique_and_do_not_depend_on_which_keys_count_as_hot(spark, awkward_study, tiny_slices):
     accel, gyro = read_sensors(spark, awkward_study)
-    some_keys = accel.where("sample_idx < 10").select(hot_keys.key_id()).distinct().collect()
+    some_keys = accel.where("sample_idx < 10").selectExpr(hot_keys.KEY_ID).distinct().collect()
     plain, spread = (
         fusion.fuse_identified(accel, gyro, hot=hot_keys.HotKeys(grids)).collect()
         for grids in ((), tuple((key, 2, 3) for (key,) in some_keys))

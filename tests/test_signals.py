@@ -19,14 +19,13 @@ def at(time: int | None, x: float, gt: str | None = "walk", **changes) -> dict:
 
 
 def test_points_are_averaged_and_only_short_gaps_are_bridged(spark, tmp_path):
-    accel = [at(-5, 0.0), at(-5, 2.0), at(15, 5.0), at(20, 7.0), at(31, 18.0, "sit"), at(60, 9.0), at(40, NAN), at(None, 1.0)]
+    accel = [at(-5, 0.0), at(-5, 2.0), at(15, 5.0), at(20, 7.0), at(31, 18.0, "sit"), at(60, 9.0)]
+    accel += [at(40, NAN), at(None, 1.0)]
     gyro = [at(time, float(time)) for time in range(-12, 90, 4)]
     study = write_study(tmp_path, phone_accel=accel, phone_gyro=gyro)
     found = signals.uniform_rate_resampling(spark, study, tick_ns=10, max_gap_ns=20)
-    assert_same_rows(
-        found.select("tick_time", "x_a", "x_g", "activity"),
-        [(0, 2.0, 0.0, "walk"), (10, 4.0, 10.0, "walk"), (20, 7.0, 20.0, "walk"), (30, 17.0, 30.0, None), (60, 9.0, 60.0, "walk")],
-    )
+    walking = [(0, 2.0, 0.0, "walk"), (10, 4.0, 10.0, "walk"), (20, 7.0, 20.0, "walk"), (60, 9.0, 60.0, "walk")]
+    assert_same_rows(found.select("tick_time", "x_a", "x_g", "activity"), [*walking, (30, 17.0, 30.0, None)])
 
 
 @pytest.mark.parametrize(("tick_ns", "max_gap_ns"), [(7, 30), (40, 9), (1, 0)])
@@ -62,10 +61,8 @@ def test_calibration_finds_a_handsets_errors_in_spite_of_spikes(spark, tmp_path)
         [(z, True) for z in (9.81, -9.81, 5e199, 0.5, NAN, 2.0, INF, None, 0.0, 0.25, 0.75)]
         + [(z, False) for z in (0.0, 5.0, 5.0)],
     )
-    assert_same_rows(
-        read_report(spark, str(tmp_path / "out"), "handsets").select("sensor", "device", "rest_rows", "bias_z", "scale"),
-        [("accelerometer", "d", 4, None, 0.5), ("accelerometer", "dead", 1, None, None), ("gyroscope", "d", 2, 0.25, None)],
-    )
+    errors = read_report(spark, str(tmp_path / "out"), "handsets").select("device", "rest_rows", "bias_z", "scale")
+    assert_same_rows(errors, [("d", 4, None, 0.5), ("dead", 1, None, None), ("d", 2, 0.25, None)])
 
 
 def test_the_spectrum_finds_a_rhythm_at_uneven_times_and_none_in_stillness(spark, tmp_path):

@@ -121,7 +121,7 @@ def test_identical_rows_of_a_hot_key_are_spread(spark, scaled_down, tmp_path, mo
 
 def test_a_retried_task_salts_its_rows_alike_in_whatever_order_they_reach_it(spark, tmp_path):
     accel, _ = read_sensors(spark, write_study(tmp_path, phone_accel=[reading(0, x=float(x)) for x in range(300)]))
-    hot = hot_keys.HotKeys(((accel.select(hot_keys.key_id()).first()[0], 4, 4),))
+    hot = hot_keys.HotKeys(((accel.selectExpr(hot_keys.KEY_ID).first()[0], 4, 4),))
     attempts = (materialize(accel.orderBy(order).coalesce(1)) for order in (F.asc("x"), F.desc("x")))
     first, retried = (dict(hot.dealt(rows).select("x", hot_keys.SALT).collect()) for rows in attempts)
     assert first == retried and len(set(first.values())) > 16
@@ -138,7 +138,7 @@ def probes(monkeypatch) -> list:
 def test_key_statistics_are_gathered_once_until_a_table_changes(spark, tmp_path, probes):
     for table in (ACCEL_TABLE, GYRO_TABLE):
         write_table(tmp_path / f"{table}.parquet" / "0.parquet", table, [reading(1)])
-    for join in (fusion_steps.fuse, fusion_steps.fuse_identified, fusion_steps.scorable_pairs, fusion_steps.join_sensors):
+    for join in (fusion_steps.fuse, fusion_steps.fuse_identified, fusion_steps.scorable_pairs):
         join(*read_sensors(spark, tmp_path))
     assert len(probes) == 1
     for table in (ACCEL_TABLE, GYRO_TABLE):
