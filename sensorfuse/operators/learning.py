@@ -249,7 +249,9 @@ class GrownForest:
         """What ``Forest.predict`` gives, for rows without a null or NaN feature."""
         if not 0 < sum(model.totalNumNodes for model in self.models.values()) <= MOST_NODES_PER_TASK:
             return self.table.predict(examples)
-        binned, names = self.bins.with_bins(examples)
+        # Unpacking the trees costs a task more than scoring a small file does, so there are few tasks.
+        tasks = min(usable_cores(self.spark), partitions_for(examples.count()))
+        binned, names = self.bins.with_bins(examples.coalesce(tasks))
         own = F.struct(*(examples[name] for name in examples.columns)).alias("example")
         voted, votes = with_grove_votes(binned.select(own, _bin_vector(names).alias("features")), self.models)
         summed = voted.select("example.*", total_votes(votes.values()).alias("_votes"))
