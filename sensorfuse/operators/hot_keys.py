@@ -87,7 +87,8 @@ class HotKeys:
             return copied.drop("_key_id", "_rows", "_columns", SALT).repartition(_most_cells(rows), *cell)
 
         pairs = placed(left, "_row", "_column").join(placed(right, "_column", "_row").hint("merge"), cell)
-        return pairs.drop("_row", "_column")
+        # No filter is pushed past this one. One on equal labels would become a join key, and undo that partitioning.
+        return pairs.where(F.spark_partition_id() >= 0).drop("_row", "_column")
 
     def join(self, left: DataFrame, right: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFrame:
         """The inner join on the reading key, whose columns a merge join sorts by in the order of ``keys``."""

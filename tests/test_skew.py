@@ -101,6 +101,7 @@ def test_a_counter_stuck_on_both_sensors_is_paired_in_many_tasks(spark, tmp_path
     fused = fuse(*read_sensors(spark, study))
     per_task = fused.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.col("x_a") * F.col("x_g"))).collect()
     assert sum(row[1] for row in per_task) == 4_000_001 and max(row[1] for row in per_task) < 1_200_000
+    assert max(row[0] for row in per_task) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordinary = reading(1)["x"] ** 2
     assert sum(row[2] for row in per_task) == pytest.approx(ordinary + (0 if identical else sum(range(2_000)) ** 2))
 
