@@ -25,7 +25,7 @@ END = b"\n"
 LEAD = b" " * 8
 # So many of the commonest pairs of bytes get a tree of their own, if seen so often; the others share their last byte's.
 PAIR_TREES, PAIR_COUNT = 768, 32
-SPAN_BYTES, GROUP_BYTES, GROUP_STREAMS = 1 << 16, 1 << 17, 64
+SPAN_BYTES, GROUP_BYTES, GROUP_STREAMS = 1 << 16, 1 << 15, 64
 # The block of each byte of a span: they end after 256 times 1, 4, 9 and so on bytes.
 BLOCKS = np.sqrt(np.arange(SPAN_BYTES) / 256).astype(np.uint8)
 # The last three bytes; the last five; up to seven of the word; what followed the last seven before in this stream.
@@ -56,7 +56,7 @@ def groups_of(streams: list[bytes]) -> Iterator[list[int]]:
     at = 0
     while at < len(order):
         longest = len(streams[order[at]])
-        size = 1 if longest > SPAN_BYTES else min(GROUP_STREAMS, GROUP_BYTES // longest)
+        size = max(1, min(GROUP_STREAMS, GROUP_BYTES // longest))
         yield order[at : at + size]
         at += size
 
