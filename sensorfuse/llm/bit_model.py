@@ -18,14 +18,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from sensorfuse.llm.texts import SPREAD, normalise, run_starts
+from sensorfuse.llm.texts import SPREAD, gather, normalised_lines, run_starts
 
 END = b"\n"
 # What a stream's first contexts see before it.
 LEAD = b" " * 8
 # So many of the commonest pairs of bytes get a tree of their own, if seen so often; the others share their last byte's.
 PAIR_TREES, PAIR_COUNT = 768, 32
-SPAN_BYTES, GROUP_BYTES, GROUP_STREAMS = 1 << 16, 1 << 15, 64
+SPAN_BYTES, GROUP_BYTES, GROUP_STREAMS = 1 << 16, 1 << 18, 512
 # The block of each byte of a span: they end after 256 times 1, 4, 9 and so on bytes.
 BLOCKS = np.sqrt(np.arange(SPAN_BYTES) / 256).astype(np.uint8)
 # The last three bytes; the last five; up to seven of the word; what followed the last seven before in this stream.
@@ -36,18 +36,20 @@ REPEAT_ORDER, REPEAT_BITS, NOTHING_EXPECTED = 7, 22, 256
 FAMILIAR_COUNT, GATES = 40, 4
 MAP_CELLS = 32
 LOGIT_STEP = 1 / 16
+# The mixed log-odds and the map's correction stay within these bounds. Their sum is rounded to the finer step.
+MOST_MIXED, MOST_CORRECTION, FINAL_STEP = 12, 8, 1 / 256
 # A step is the rate times the mean gradient of a block, as if that had this many more decisions without an error.
 MIXER_RATE, MIXER_DAMPING = 1.0, 250
 MAP_RATE, MAP_DAMPING = 8.0, 800
 
-_POSITION_BITS = 20
-_PATHS_AT_ONCE = 1 << 13
+_POSITION_BITS, _SIEVE_BITS = 20, 2
+_PATHS_AT_ONCE = 1 << 15
 _EACH_BYTE = np.uint64(0x0101010101010101)
 
 
 def streams_of(texts: list[bytes]) -> list[bytes]:
     """The normalised texts, each with its end mark."""
-    return [normalise(text) + END for text in texts]
+    return normalised_lines(texts)
 
 
 def groups_of(streams: list[bytes]) -> Iterator[list[int]]:
@@ -56,7 +58,7 @@ def groups_of(streams: list[bytes]) -> Iterator[list[int]]:
     at = 0
     while at < len(order):
         longest = len(streams[order[at]])
-        size = max(1, min(GROUP_STREAMS, GROUP_BYTES // longest))
+        size = 1 if longest > SPAN_BYTES else min(GROUP_STREAMS, GROUP_BYTES // longest)
         yield order[at : at + size]
         at += size
 
@@ -106,16 +108,18 @@ class ByteCode:
             weights.append(after_pair[number] + 4 * shared / shared.sum())
         paths = [array("h", path).tobytes() for tree in weights for path in _huffman_paths(tree)]
         lengths = np.array([len(path) // 2 for path in paths], np.uint8)
-        starts = np.cumsum(lengths, dtype=np.int32) - lengths
-        return cls(trees.ravel(), lengths, starts, np.frombuffer(b"".join(paths), np.int16))
+        # The short paths are the ones in use, and side by side they fit in the CPU's cache.
+        order, starts = np.argsort(lengths, kind="stable"), np.empty(len(paths), np.int32)
+        starts[order] = np.cumsum(lengths[order], dtype=np.int32) - lengths[order]
+        return cls(trees.ravel(), lengths, starts, np.frombuffer(b"".join(paths[at] for at in order), np.int16))
 
     def decisions(self, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every decision on the paths, in order, its path's position and its edge; and where each path ends."""
-        lengths = self.lengths.take(paths, mode="clip").astype(np.intp)
-        ends, positions = np.cumsum(lengths), np.repeat(np.arange(len(paths)), lengths)
-        steps = (self.starts.take(paths, mode="clip") - ends + lengths).take(positions, mode="clip")
-        steps += np.arange(len(positions))
-        return positions, self.edges.take(steps, mode="clip"), ends
+        lengths = gather(self.lengths, paths)
+        ends, positions = np.cumsum(lengths, dtype=np.int32), np.arange(len(paths), dtype=np.int32).repeat(lengths)
+        steps = np.arange(len(positions), dtype=np.int32)
+        steps += gather(gather(self.starts, paths) - ends + lengths, positions)
+        return positions, gather(self.edges, steps), ends
 
     def tree_after(self, last: np.ndarray) -> np.ndarray:
         return self.trees.take((last >> 48).view(np.int64), mode="clip").astype(np.uint32)
@@ -129,19 +133,35 @@ class RepeatHistory:
     hits: np.ndarray | None = None
 
 
+def _maybe_repeated(contexts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of all contexts that occur twice in their stream, and of a few others that share a sieve cell."""
+    # Each stream has its own stretch of the sieve, a power of two long, which stays in the cache while it is in use.
+    rooms = (1 << np.frexp(sizes)[1] + _SIEVE_BITS).astype(np.int32)
+    cells = contexts.astype(np.int32) & (rooms - 1).repeat(sizes)
+    cells += (rooms.cumsum(dtype=np.int32) - rooms).repeat(sizes)
+    positions, sieve = np.arange(len(cells), dtype=np.int32), np.empty(rooms.sum(), np.int32)
+    sieve[cells] = positions
+    winners = gather(sieve, cells)
+    shared = winners != positions
+    shared[winners.compress(shared)] = True
+    return np.flatnonzero(shared)
+
+
 def _expected_bytes(
     last: np.ndarray, symbols: np.ndarray, sizes: np.ndarray, history: RepeatHistory | None
 ) -> np.ndarray:
     """For each byte, the one that last followed the hash of its context in the same stream."""
-    keys = ((last >> (64 - 8 * REPEAT_ORDER)) * SPREAD >> (64 - REPEAT_BITS)).view(np.int64)
-    keys |= np.repeat(np.arange(len(sizes)) << REPEAT_BITS, sizes)
+    hashes = ((last >> (64 - 8 * REPEAT_ORDER)) * SPREAD >> (64 - REPEAT_BITS)).view(np.int64)
+    positions = np.arange(len(hashes)) if history else _maybe_repeated(hashes, sizes)
+    per_stream = np.diff(np.searchsorted(positions, np.cumsum(sizes)), prepend=0)
+    keys = hashes.take(positions, mode="clip") | np.repeat(np.arange(len(sizes)) << REPEAT_BITS, per_stream)
     keys <<= _POSITION_BITS
-    keys |= np.arange(len(keys))
+    keys |= positions
     # Sorting by stream, context and position puts each byte right after the last one with its context.
     keys.sort()
     contexts, positions = keys >> _POSITION_BITS, keys & ((1 << _POSITION_BITS) - 1)
-    in_order, follows = symbols.take(positions, mode="clip"), np.append(False, contexts[1:] == contexts[:-1])
-    earlier, expected = np.uint16(NOTHING_EXPECTED), np.empty_like(symbols)
+    in_order, follows = symbols.take(positions, mode="clip"), np.diff(contexts, prepend=-1) == 0
+    earlier, expected = np.uint16(NOTHING_EXPECTED), np.full_like(symbols, NOTHING_EXPECTED)
     if history:
         earlier, is_final = history.followers.take(contexts), ~np.roll(follows, -1)
         history.followers[contexts[is_final]] = in_order[is_final]
@@ -181,7 +201,7 @@ def _backward_contexts(last: np.ndarray) -> tuple[np.ndarray, ...]:
 def _first_slots(values: np.ndarray, context: int, table_bits: int) -> np.ndarray:
     slots = values * MULTIPLIERS[context]
     slots >>= 64 - table_bits
-    return slots.view(np.int64)
+    return slots.astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -226,10 +246,9 @@ def _count_spans(counts: np.ndarray, spans: list[Span], code: ByteCode, table_bi
     def add(context: int, values: np.ndarray, paths: np.ndarray, starts: np.ndarray) -> None:
         times = np.diff(starts, append=len(events)).astype(counts.dtype)
         for few in (slice(at, at + _PATHS_AT_ONCE) for at in range(0, len(paths), _PATHS_AT_ONCE)):
-            positions, edges, _ = code.decisions(paths[few].astype(np.intp))
-            cells = (2 * _first_slots(values[few], context, table_bits)).take(positions, mode="clip")
-            cells += edges
-            np.add.at(counts, cells, times[few].take(positions, mode="clip"))
+            positions, edges, _ = code.decisions(paths[few])
+            cells = gather(2 * _first_slots(values[few], context, table_bits), positions) + edges
+            np.add.at(counts, cells.astype(np.intp), gather(times[few], positions))
 
     # A byte and then those before it, nearest first: one order serves all contexts that only look back.
     events = np.concatenate([span.paths.astype(np.uint64) << 56 | span.last >> 8 for span in spans])
@@ -251,7 +270,7 @@ def _count_spans(counts: np.ndarray, spans: list[Span], code: ByteCode, table_bi
 
 
 def add_counts(
-    counts: np.ndarray, streams: list[bytes], code: ByteCode, table_bits: int, held_bytes: int = 3 << 17
+    counts: np.ndarray, streams: list[bytes], code: ByteCode, table_bits: int, held_bytes: int = 1 << 21
 ) -> None:
     """Count the decisions of the streams in every context."""
     spans = (span for group in groups_of(streams) for span in spans_of([streams[number] for number in group], code))
@@ -266,14 +285,14 @@ def add_counts(
 class Block:
     """One block of every stream that reaches it, as runs of decisions that share a stream and a gate.
 
-    ``inputs`` has each context's log-odds of the decision that was really taken, and ``signs`` says which: 1 or -1.
+    ``inputs`` has each context's log-odds of a one, and ``bits`` the decisions that were really taken.
     """
 
     streams: np.ndarray
     gates: np.ndarray
     lengths: np.ndarray
     inputs: np.ndarray
-    signs: np.ndarray
+    bits: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -298,24 +317,17 @@ class Predictors:
         n_blocks = int(BLOCKS[sizes.max() - 1]) + 1
         runs = np.concatenate([BLOCKS[:size] for size in sizes], dtype=np.min_scalar_type(n_blocks * n_runs)) * n_runs
         runs += np.repeat(np.arange(0, n_runs, GATES, dtype=runs.dtype), sizes)
-        familiar = self.logits.take(first_slots[CONTEXTS.index("word")], mode="clip").view(np.uint8) & 1
+        familiar = gather(self.logits, first_slots[CONTEXTS.index("word")]).view(np.uint8) & 1
         runs += 2 * familiar + span.repeating
         order = np.argsort(runs, kind="stable")
-        cuts = np.searchsorted(runs.take(order, mode="clip"), np.arange(n_blocks * n_runs + 1, dtype=runs.dtype))
-        for first in range(0, n_blocks * n_runs, n_runs):
-            starts, stops = cuts[first : first + n_runs], cuts[first + 1 : first + n_runs + 1]
-            chosen, present = order[starts[0] : stops[-1]], np.flatnonzero(stops > starts)
-            positions, edges, ends = self.code.decisions(span.paths.take(chosen, mode="clip").astype(np.intp))
-            nodes, signs = (edges >> 1).astype(np.intp), (2 * (edges & 1) - 1).astype(np.int8)
-            inputs = np.empty((len(CONTEXTS), len(edges)), np.int8)
-            for row, of_bytes in zip(inputs, first_slots):
-                slots = of_bytes.take(chosen, mode="clip").take(positions, mode="clip")
-                slots += nodes
-                self.logits.take(slots, out=row, mode="clip")
-            inputs *= signs
-            lengths = ends[stops[present] - starts[0] - 1]
-            lengths[1:] -= lengths[:-1].copy()
-            yield Block(*np.divmod(present, GATES), lengths, inputs.astype(np.float32), signs.astype(np.float32))
+        positions, edges, ends = self.code.decisions(gather(span.paths, order))
+        sources, nodes = gather(order.astype(np.int32), positions), (edges >> 1).astype(np.int32)
+        inputs = np.stack([gather(self.logits, gather(of_bytes, sources) + nodes) for of_bytes in first_slots])
+        cuts = np.searchsorted(gather(runs, order), np.arange(n_blocks * n_runs + 1, dtype=runs.dtype))
+        cuts = np.where(cuts > 0, ends[cuts - 1], 0).astype(np.intp)
+        for first, stop, lengths in zip(cuts[::n_runs], cuts[n_runs::n_runs], np.diff(cuts).reshape(n_blocks, n_runs)):
+            (present,), own_inputs = lengths.nonzero(), inputs[:, first:stop].astype(np.float32)
+            yield Block(*np.divmod(present, GATES), lengths[present], own_inputs, edges[first:stop] & 1)
 
 
 @dataclass(frozen=True)
@@ -355,22 +367,34 @@ class Mixer:
         return Mixer(np.mean(weights, axis=0), np.mean(corrections, axis=0))
 
 
+def _outcomes(most_steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """The error and the nats of a zero and then of a one, for each final log-odds from the lowest up."""
+    signs = np.array([-1, 1])
+    nats = np.logaddexp(0, np.arange(-most_steps, most_steps + 1)[:, None] * FINAL_STEP * -signs)
+    return (np.expm1(-nats) * -signs).astype(np.float32).ravel(), nats.astype(np.float32).ravel()
+
+
+_MOST_STEPS = round((MOST_MIXED + MOST_CORRECTION) / FINAL_STEP)
+_ERRORS, _NATS = _outcomes(_MOST_STEPS)
+
+
 def _code_block(block: Block, weights: np.ndarray, corrections: np.ndarray) -> np.ndarray:
     """The nats of each run of the block. The streams' weights and corrections then take their step, in place."""
-    lengths, starts, gated = block.lengths, np.cumsum(block.lengths) - block.lengths, (block.streams, block.gates)
-    mixed = np.einsum("cd,cd->d", np.repeat(weights[gated].T * LOGIT_STEP, lengths, axis=1), block.inputs)
-    mixed.clip(-12, 12, out=mixed)
-    cells = (mixed * block.signs * (MAP_CELLS / 24.1) + MAP_CELLS / 2).astype(np.int32).astype(np.intp)
-    cells += np.repeat(block.streams * MAP_CELLS, lengths)
-    mixed += corrections.take(cells, mode="clip") * block.signs
-    errors = np.exp(-mixed)
-    surprise = 1 + errors
-    errors /= surprise
-
-    slopes = np.add.reduceat(block.inputs * errors, starts, axis=1) * LOGIT_STEP
-    weights[gated] += (MIXER_RATE * slopes / (lengths + MIXER_DAMPING)).T.clip(-0.1, 0.1)
-    pulls = np.bincount(cells, errors * block.signs, corrections.size).reshape(corrections.shape)
+    lengths, starts, gated = block.lengths, block.lengths.cumsum() - block.lengths, (block.streams, block.gates)
+    own_weights = weights[gated].T
+    mixed = np.einsum("cd,cd->d", (own_weights * LOGIT_STEP).repeat(lengths, axis=1), block.inputs)
+    mixed.clip(-MOST_MIXED, MOST_MIXED, out=mixed)
+    cells = (mixed * (MAP_CELLS / (2 * MOST_MIXED + 0.1)) + MAP_CELLS / 2).astype(np.intp)
+    cells += (block.streams * MAP_CELLS).repeat(lengths)
+    mixed += corrections.take(cells, mode="clip")
+    outcomes = (mixed * (1 / FINAL_STEP) + (_MOST_STEPS + 0.5)).astype(np.int16)
+    outcomes = (2 * outcomes + block.bits).astype(np.intp)
+    errors = _ERRORS.take(outcomes, mode="clip")
+
+    slopes = np.add.reduceat(block.inputs * errors, starts, axis=1)
+    weights[gated] = (own_weights + (slopes * (MIXER_RATE * LOGIT_STEP / (lengths + MIXER_DAMPING))).clip(-0.1, 0.1)).T
+    pulls = np.bincount(cells, errors, corrections.size).reshape(corrections.shape)
     per_stream = np.bincount(block.streams, lengths, len(corrections))[:, None]
     corrections += (MAP_RATE * pulls / (per_stream + MAP_DAMPING)).clip(-0.5, 0.5)
-    corrections.clip(-8, 8, out=corrections)
-    return np.add.reduceat(np.log(surprise), starts)
+    corrections.clip(-MOST_CORRECTION, MOST_CORRECTION, out=corrections)
+    return np.add.reduceat(_NATS.take(outcomes, mode="clip"), starts)

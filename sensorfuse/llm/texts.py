@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ CHUNK_BYTES = 1 << 18
 WHITE_SPACE = b" \t\n\v\f\r"
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
+_LOWER_AND_SPACES = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE)).lower()
+
 
 def byte_set(members: bytes) -> np.ndarray:
     """A table that says of each byte value whether it is a member."""
@@ -37,9 +40,18 @@ def as_rows(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, offsets, pa.py_buffer(values)])
 
 
-def normalise(text: bytes) -> bytes:
-    """A to Z in lower case, and one space between words."""
-    return b" ".join(text.lower().split())
+def normalised_lines(texts: list[bytes]) -> list[bytes]:
+    """Each text with A to Z in lower case, one space between words and a line break at its end."""
+    lines = [text.translate(_LOWER_AND_SPACES).strip() for text in texts]
+    data = np.frombuffer(b"\n".join([*lines, b""]), np.uint8)
+    kept = data != ord(" ")
+    kept[1:] |= kept[:-1].copy()
+    return io.BytesIO(data[kept]).readlines()
+
+
+def gather(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]``, read-only, for many places that are known to lie inside. Arrow need not widen them first."""
+    return pc.take(table, places, boundscheck=False).to_numpy()
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

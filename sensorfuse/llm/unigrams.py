@@ -23,19 +23,18 @@ from sensorfuse.sources.scratch import materialize
 
 SMOOTHING = 0.1
 IN_WORD = ~byte_set(WHITE_SPACE)
-SLICE_BYTES = 4 << 20
 LONGEST_BROADCAST_WORD = 64
 
 
 def _tokens(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """The tokens of the texts in order, and the text that each belongs to. No word is empty, so the end is."""
+    """The tokens of the texts in order, and how many each text has. No word is empty, so the end is."""
     packed = Packed.of([text.lower() for text in texts])
     starts, ends = packed.runs(IN_WORD)
     words_before = np.searchsorted(starts, packed.offsets)
     offsets = np.concatenate(([0], np.cumsum(np.insert(ends - starts, words_before[1:], 0)))).astype(np.int32)
     letters = packed.data.tobytes().translate(None, WHITE_SPACE)
     tokens = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
-    return tokens, np.repeat(np.arange(len(texts)), np.diff(words_before) + 1)
+    return tokens, np.diff(words_before) + 1
 
 
 @dataclass(frozen=True)
@@ -64,16 +63,20 @@ class UnigramModel:
         row_id, rare_tokens, n_rest, rest_gain = map(working_name, ("row", "rare", "n", "gain"))
         unknown_log10 = math.log10(SMOOTHING / (self.n_tokens + SMOOTHING * (self.n_types + 1)))
 
-        def look_up(texts: list[bytes]) -> tuple:
-            tokens, owners = _tokens(texts)
-            found = pc.index_in(tokens, shared.value["token"].cast(pa.binary())).fill_null(-1).to_numpy()
-            gains = np.append(np.log10(shared.value["n"].to_numpy() / SMOOTHING + 1), 0)[found]
-            n_tokens, n_rare = np.bincount(owners), np.bincount(owners[found < 0], minlength=len(texts))
-            rare = pa.ListArray.from_arrays(np.cumsum([0, *n_rare]), tokens.filter(found < 0))
-            return n_tokens, n_tokens - n_rare, n_tokens * unknown_log10 + np.bincount(owners, gains), rare
+        def add_up(tokens: pa.Array, n_tokens: np.ndarray, found: pa.ChunkedArray, gains: np.ndarray) -> tuple:
+            found, firsts = found.fill_null(-1).to_numpy(), np.cumsum(n_tokens) - n_tokens
+            missed = np.flatnonzero(found < 0)
+            cuts = np.searchsorted(missed, np.append(firsts, len(tokens)))
+            log10 = n_tokens * unknown_log10 + np.add.reduceat(gains.take(found), firsts)
+            return n_tokens, n_tokens - np.diff(cuts), log10, pa.ListArray.from_arrays(cuts, tokens.take(missed))
 
         def compute(batch: pa.Array) -> dict:
-            *numbers, rare = zip(*map(look_up, chunks(batch, SLICE_BYTES)))
+            tokens, sizes = zip(*map(_tokens, chunks(batch)))
+            # One call for the whole batch, since each builds its own hash table of the broadcast tokens.
+            found = pc.index_in(pa.chunked_array(tokens), shared.value["token"].cast(pa.binary()))
+            gains = np.append(np.log10(shared.value["n"].to_numpy() / SMOOTHING + 1), 0)
+            parts = zip(tokens, sizes, np.cumsum([0, *map(len, tokens)]))
+            *numbers, rare = zip(*(add_up(own, n, found.slice(at, len(own)), gains) for own, n, at in parts))
             sums = dict(zip(("n_tokens", "n_known", "unigram_log10"), map(np.concatenate, numbers)))
             return sums | {rare_tokens: pa.concat_arrays(rare)}
 
@@ -98,8 +101,8 @@ def fit_unigrams(docs: DataFrame, text_col: str = "text") -> UnigramModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in chunks(batch["text"], SLICE_BYTES):
-                yield pa.record_batch(pc.value_counts(_tokens(texts)[0]).flatten(), ["token", "n"])
+            tokens = pa.chunked_array([_tokens(texts)[0] for texts in chunks(batch["text"])], pa.binary())
+            yield pa.record_batch(pc.value_counts(tokens).flatten(), ["token", "n"])
 
     counts = materialize(summed_counts(docs.select(text_bytes(text_col).alias("text")), count, "token"))
     n_tokens, n_types = counts.agg(F.sum("n"), F.count("*")).first()

@@ -6,10 +6,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from sensorfuse.llm import bit_model
 from sensorfuse.llm.context_mixing import fit_context_mixing
 from sensorfuse.llm.queries import context_mixing_scores
+from sensorfuse.llm.texts import normalised_lines
 from sensorfuse.llm.unigrams import fit_unigrams
 from tests.comparing import assert_same_rows, sql_rows
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, prose
@@ -64,7 +67,7 @@ def plain_bits(model, stream: bytes) -> float:
             inputs = model.predictors.logits[slots] / 16
             mixed = min(max(float(weights[gate] @ inputs), -12), 12)
             cell = int(mixed * 32 / 24.1 + 16)
-            one = 1 / (1 + math.exp(-mixed - corrections[cell]))
+            one = 1 / (1 + math.exp(-round(256 * (mixed + corrections[cell])) / 256))
             bits -= math.log2(one if bit else 1 - one)
             slopes[gate].append((bit - one) * inputs)
             pulls[cell].append(bit - one)
@@ -83,6 +86,12 @@ def model(spark, training):
     return fit_context_mixing(documents(spark, training).repartition(3), table_bits=18)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("aZÉ \t\n\v\f\r\x1c\x85\0").map(str.encode)))
+def test_texts_are_normalised_together_as_they_are_alone(texts):
+    assert normalised_lines(texts) == [b" ".join(text.lower().split()) + b"\n" for text in texts]
+
+
 def test_the_distributed_counts_are_those_of_one_pass(model, training):
     counts, code = bit_model.new_counts(18), model.predictors.code
     bit_model.add_counts(counts, bit_model.streams_of([text.encode() for text in training]), code, 18, 1000)
