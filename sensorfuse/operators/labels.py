@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sensorfuse.functions.predicates import is_position
 from sensorfuse.functions.values import entry_at, literal
+from sensorfuse.operators.ordered import in_order, scan, sum_before
 from sensorfuse.schema import FEATURES, READING_KEY
 
 # A classifier holds a number per class in every tree node. More classes than this means that the
@@ -16,11 +18,27 @@ from sensorfuse.schema import FEATURES, READING_KEY
 MAX_CLASSES = 1_000
 
 
+def _count_classes(rows: DataFrame, weight: Column | None = None) -> DataFrame:
+    return rows.groupBy("activity").agg((F.count("*") if weight is None else F.sum(weight)).alias("n_rows"))
+
+
+def _by_frequency() -> list[Column]:
+    return [F.desc("n_rows"), F.asc("activity")]
+
+
 def learn_vocabulary(rows: DataFrame, weight: Column | None = None) -> DataFrame:
-    """Each ``activity`` with its ``n_rows`` and class index ``label``: most frequent first, ties by name."""
-    counts = rows.groupBy("activity").agg((F.count("*") if weight is None else F.sum(weight)).alias("n_rows"))
-    place = F.row_number().over(Window.orderBy(F.desc("n_rows"), "activity"))
-    return counts.withColumn("label", (place - 1).cast("double"))
+    """Each ``activity`` with its ``n_rows`` and class index ``label``: most frequent first, ties by name.
+
+    The result is computed at once and is cheap to read again. Up to ``MAX_CLASSES`` labels become a local table, which
+    joins without a shuffle. More, such as free text, get the same indices from many tasks that each number a slice.
+    """
+    counts = _count_classes(rows, weight)
+    commonest = counts.orderBy(*_by_frequency()).limit(MAX_CLASSES + 1).toArrow()
+    if len(commonest) <= MAX_CLASSES:
+        indices = pa.array(range(len(commonest)), pa.float64())
+        return rows.sparkSession.createDataFrame(commonest.append_column("label", indices))
+    numbered = scan(in_order(counts, *_by_frequency()), [], label=sum_before(F.lit(1)))
+    return numbered.select(*counts.columns, F.col("label").cast("double"))
 
 
 def collect_classes(per_class: DataFrame) -> list[Row]:
@@ -33,7 +51,7 @@ def collect_classes(per_class: DataFrame) -> list[Row]:
 
 def learn_class_names(rows: DataFrame) -> list[str]:
     """The vocabulary as a list, in which a class's position is its index."""
-    return [row.activity for row in sorted(collect_classes(learn_vocabulary(rows)), key=lambda row: row.label)]
+    return [row.activity for row in collect_classes(_count_classes(rows).orderBy(*_by_frequency()))]
 
 
 def _index_or_fail(index: Column, name: Column) -> Column:

@@ -15,7 +15,7 @@ from sensorfuse.operators.fusion import fuse_identified
 from sensorfuse.operators.labels import class_index, collect_classes
 from sensorfuse.operators.learning import GrownForest, grow_forest
 from sensorfuse.operators.metrics import INDEX_ERRORS, classification_scores, confusion_counts, index_errors
-from sensorfuse.operators.pair_sampling import sample_fused
+from sensorfuse.operators.pair_sampling import counting_pays, sample_fused
 from sensorfuse.operators.sampling import TEST, TRAIN, in_sample, random_fold, random_side
 from sensorfuse.operators.tuning import CandidateScore, best_candidate, cross_validate
 from sensorfuse.schema import FEATURES
@@ -189,9 +189,9 @@ def split_examples(
 def split_readings(
     accel: DataFrame, gyro: DataFrame, fraction: float = 1.0, train_share: float = TRAIN_SHARE, seed: int = SEED
 ) -> Split:
-    """What ``split_examples`` makes of the fused readings, but with a sample drawn before they are joined."""
-    if fraction == 1:
-        return split_examples(fuse_identified(accel, gyro), train_share=train_share, seed=seed)
+    """What ``split_examples`` makes of the fused readings. Where it pays, the sample is drawn before the join."""
+    if not counting_pays(accel, gyro, fraction):
+        return split_examples(fuse_identified(accel, gyro), fraction=fraction, train_share=train_share, seed=seed)
     sample = sample_fused(accel, gyro, fraction, seed)
     return replace(split_examples(sample.rows, train_share=train_share, seed=seed), fused_rows=sample.fused_rows)
 

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorfuse.operators import fusion, labels, sampling
-from sensorfuse.operators.pair_sampling import sample_fused
+from sensorfuse.operators.pair_sampling import draw_fused
 from sensorfuse.schema import EXAMPLE_COLUMNS, READING_KEY
 from sensorfuse.settings import FOLDS, SEED, TRAIN_SHARE, TRIAL_FRACTION
-from sensorfuse.sources.scratch import materialize
 from sensorfuse.sources.tables import read_sensors
 
 SAMPLE_FRACTIONS = (TRIAL_FRACTION, 0.1)
@@ -21,7 +20,7 @@ def bernoulli_sample(
     spark: SparkSession, data_dir: str, fractions: Sequence[float] = SAMPLE_FRACTIONS, seed: int = SEED
 ) -> DataFrame:
     """For each fraction, keep every fused row with that probability, to make training cheaper."""
-    rows = sample_fused(*read_sensors(spark, data_dir), max(fractions), seed).rows
+    rows = draw_fused(*read_sensors(spark, data_dir), max(fractions), seed)
     return sampling.nested_samples(rows, "pair_id", fractions=fractions, seed=seed).drop("pair_id")
 
 
@@ -62,5 +61,5 @@ def label_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every example as a class index and a list of its six axes."""
-    vocabulary = materialize(label_vocabulary(spark, data_dir))
+    vocabulary = label_vocabulary(spark, data_dir)
     return labels.assemble_matrix(fusion.fuse_examples(*read_sensors(spark, data_dir)), vocabulary)

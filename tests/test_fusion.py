@@ -127,6 +127,18 @@ def test_vocabulary_counts_rows_with_nan_and_breaks_ties_by_name(spark, one_case
     assert labels.learn_class_names(operators.drop_incomplete(fused)) == ["sit", "NULL", "walk"]
 
 
+@pytest.mark.parametrize("most_classes", [1_000, 3])
+def test_labels_get_the_same_indices_however_many_there_are(spark, monkeypatch, tiny_slices, most_classes):
+    monkeypatch.setattr(labels, "MAX_CLASSES", most_classes)
+    sizes = {f"note {number}": 1 + number % 4 for number in range(100)} | {"": 2, "Walk": 2, "vélo": 2, "walk": 9}
+    rows = spark.createDataFrame([(name,) for name, size in sizes.items() for _ in range(size)], "activity string")
+    ranked = sorted(sizes.items(), key=lambda entry: (-entry[1], entry[0]))
+    vocabulary = labels.learn_vocabulary(rows)
+    assert vocabulary.dtypes == [("activity", "string"), ("n_rows", "bigint"), ("label", "double")]
+    assert sorted(map(tuple, vocabulary.collect())) == sorted((*entry, index) for index, entry in enumerate(ranked))
+    assert labels.learn_vocabulary(rows.limit(0)).collect() == []
+
+
 def test_a_label_outside_the_vocabulary_fails_by_name(spark, one_case_per_key):
     examples = operators.fuse_examples(*read_sensors(spark, one_case_per_key))
     vocabulary = labels.learn_vocabulary(examples.where("activity <> 'sit'"))

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from sensorfuse.operators import fusion, hot_keys, pair_sampling, sampling
+from sensorfuse.operators import fusion, hot_keys, pair_sampling, sampling, training
 from sensorfuse.plans import datasets, fusion_sql
 from sensorfuse.sources.tables import ACCEL_TABLE, GYRO_TABLE, read_sensors, read_table, table_path
 from tests.comparing import assert_same_rows, sql_rows
@@ -60,6 +60,24 @@ def test_counts_give_the_sample_of_the_whole_join(spark, awkward_study, monkeypa
     assert bag(sample.rows.collect()) == bag(drawn_afterwards.collect())
 
 
+def test_counting_first_is_chosen_for_a_small_share_of_large_inputs(spark):
+    small, large = spark.range(1_000), spark.range(10**12)
+    assert pair_sampling.counting_pays(large, small, 0.1)
+    assert not pair_sampling.counting_pays(small, small, 0.1) and not pair_sampling.counting_pays(large, large, 0.9)
+
+
+def test_samples_and_splits_are_the_same_by_either_way(spark, study, monkeypatch):
+    def drawn() -> tuple:
+        split = training.split_readings(*read_sensors(spark, study), 0.2)
+        sample = datasets.bernoulli_sample(spark, study)
+        return bag(sample.collect()), bag(split.examples.collect()), split.fused_rows, set(split.classes)
+
+    after_the_join = drawn()
+    monkeypatch.setattr(pair_sampling, "LEAST_SPARED_BYTES", 0)
+    assert pair_sampling.counting_pays(*read_sensors(spark, study), 0.2)
+    assert drawn() == after_the_join
+
+
 def test_a_small_sample_shuffles_only_the_readings_that_it_keeps(spark, small_study, tmp_path):
     sample = pair_sampling.sample_fused(*read_sensors(spark, small_study), 0.01)
     assert 0 < most_rows_in_a_task(spark, tmp_path, sample.rows.collect) < 0.03 * sample.fused_rows
