@@ -270,7 +270,7 @@ def _count_spans(counts: np.ndarray, spans: list[Span], code: ByteCode, table_bi
 
 
 def add_counts(
-    counts: np.ndarray, streams: list[bytes], code: ByteCode, table_bits: int, held_bytes: int = 1 << 21
+    counts: np.ndarray, streams: list[bytes], code: ByteCode, table_bits: int, held_bytes: int = 1 << 20
 ) -> None:
     """Count the decisions of the streams in every context."""
     spans = (span for group in groups_of(streams) for span in spans_of([streams[number] for number in group], code))
