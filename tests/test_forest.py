@@ -197,3 +197,9 @@ def test_a_long_chain_is_no_circle_and_a_missing_value_is_no_vote(spark):
     rows = small_frame(spark, zip([99.0, np.nextafter(99, 100), NAN, None]), "x_a double")
     votes = voting.majority_vote(rows, Forest.from_nodes(nodes, ("x_a",))).collect()
     assert [row.predicted_label for row in votes] == ["near", "far", None, None]
+
+
+def test_only_the_shares_of_leaves_are_sent_to_the_executors(forest):
+    with forest.on_executors() as scoring:
+        shares = scoring._walker._arrays.value["shares"]
+    assert len(shares) == forest.nodes.where("leaf_class is not null").count() + 1
