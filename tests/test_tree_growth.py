@@ -102,3 +102,16 @@ def test_scoring_in_groups_of_trees_keeps_only_its_last_pass(examples, monkeypat
     monkeypatch.setattr("sensorfuse.sources.folders.OwnFolder.remove", lambda folder: removed.append(folder))
     assert_same_rows(replace(forest, broadcast_bytes=100).predict(examples), forest.predict(examples))
     assert len(removed) == SETTINGS.num_trees - 1
+
+
+@pytest.mark.parametrize("impurity", ["gini", "entropy"])
+@pytest.mark.parametrize(("n_features", "n_bins", "heaviest"), [(6, 17, 3), (8, 127, 2**31), (9, 5, 3), (2, 128, 3)])
+def test_subtracted_histograms_give_the_tree_that_counted_ones_give(monkeypatch, impurity, n_features, n_bins, heaviest):
+    random, view = np.random.default_rng(2), tree_growth.View([list(range(n_bins - 1))] * n_features, 20_000)
+    cells, recipe = np.zeros(20_000, view.cell_type), tree_growth.Recipe(0, 3, impurity, 12, 1, 2, 1)
+    cells["bins"] = random.integers(n_bins, size=(20_000, n_features))
+    cells["label"] = (cells["bins"][:, -1] > n_bins // 3) + (random.random(20_000) < cells["bins"][:, 0] / n_bins) * 1
+    cells["weight"] = random.integers(1, heaviest, size=20_000)
+    subtracted = tree_growth._subtree(cells, 1, view, recipe, 0)
+    monkeypatch.setattr(tree_growth, "_KEPT_COUNTS_PER_CELL", 0)
+    assert subtracted == tree_growth._subtree(cells, 1, view, recipe, 0)
