@@ -3,8 +3,10 @@
 import pytest
 
 from sensorfuse.operators import learning, tree_growth
-from sensorfuse.plans import studies
+from sensorfuse.operators.forest import Forest
+from sensorfuse.plans import studies, training
 from sensorfuse.settings import ForestSettings
+from tests.comparing import assert_same_rows
 from tests.made_up import reading, separable_sensors, write_study
 from tests.test_tree_growth import CLASSES, noisy_examples, refuse_mllib
 
@@ -47,3 +49,22 @@ def test_packed_trees_have_the_importances_of_their_node_table(grown):
     assert grown.packed.trees.count() > DEEP.num_trees
     found, expected = (dict(forest.importances().drop("place").collect()) for forest in (grown, grown.table))
     assert found == pytest.approx(expected, rel=1e-12)
+
+
+def test_exported_nodes_are_written_only_once(spark, tables, tmp_path, monkeypatch):
+    def store(rows, materialize=learning.materialize):
+        assert "node_id" not in rows.columns
+        return materialize(rows)
+
+    monkeypatch.setattr(learning, "materialize", store)
+    nodes = training.forest_fit_export(spark, tables, str(tmp_path / "forest"), DEEP).collect()
+    children = [child for node in nodes if node.leaf_class is None for child in (node.left_id, node.right_id)]
+    assert sorted(children) == sorted(node.node_id for node in nodes if node.node_depth)
+    assert len(nodes) - len(children) == DEEP.num_trees
+
+
+def test_packed_trees_are_saved_as_their_node_table(spark, grown, tmp_path):
+    grown.save(str(tmp_path / "forest"))
+    loaded, table = Forest.load(spark, str(tmp_path / "forest")), grown.table
+    assert (loaded.class_names, loaded.features, loaded.fit) == (table.class_names, table.features, table.fit)
+    assert_same_rows(loaded.nodes, table.nodes)
