@@ -1,12 +1,16 @@
 """Large forests are used as their learner packed them. All rows are made up for the tests."""
 
+from dataclasses import replace
+
 import pytest
 
 from sensorfuse.operators import learning, tree_growth
 from sensorfuse.operators.forest import Forest
 from sensorfuse.plans import studies, training
 from sensorfuse.settings import ForestSettings
+from sensorfuse.sources.folders import Location
 from tests.comparing import assert_same_rows
+from tests.event_log import events_logged, read_costs
 from tests.made_up import reading, separable_sensors, write_study
 from tests.test_tree_growth import CLASSES, noisy_examples, refuse_mllib
 
@@ -68,3 +72,14 @@ def test_packed_trees_are_saved_as_their_node_table(spark, grown, tmp_path):
     loaded, table = Forest.load(spark, str(tmp_path / "forest")), grown.table
     assert (loaded.class_names, loaded.features, loaded.fit) == (table.class_names, table.features, table.fit)
     assert_same_rows(loaded.nodes, table.nodes)
+
+
+def test_a_reloaded_forest_is_not_shuffled_node_by_node(spark, examples, grown, tmp_path):
+    grown.table.save(str(tmp_path / "forest"))
+    loaded, rows = Forest.load(spark, str(tmp_path / "forest")), examples.orderBy(*examples.columns).limit(20)
+    voted = replace(loaded, broadcast_bytes=100).with_votes(rows)
+    (tmp_path / "events").mkdir()
+    with events_logged(events := Location(spark, str(tmp_path / "events")), "voting"):
+        found = voted.collect()
+    assert read_costs(events).most_rows_shuffled_to_a_task < loaded.nodes.count() / DEEP.num_trees / 4
+    assert_same_rows(found, loaded.with_votes(rows))
