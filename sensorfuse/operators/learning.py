@@ -19,7 +19,7 @@ import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -35,6 +35,7 @@ from sensorfuse.operators import tree_growth
 from sensorfuse.operators.forest import Forest, decide_by_votes, rank_features
 from sensorfuse.operators.labels import class_index, class_name, names_array
 from sensorfuse.operators.quantiles import exact_quantiles, quantile_places
+from sensorfuse.operators.tree_walks import PackedTrees, most_broadcast_nodes, with_region_votes
 from sensorfuse.schema import FEATURES
 from sensorfuse.settings import ForestSettings
 from sensorfuse.sources.scratch import cached, materialize, scratch_folder, small_frame
@@ -254,6 +255,12 @@ class PackedForest:
     def nodes(self, bins: Bins) -> DataFrame:
         return tree_growth.node_table(self.trees, self.view, self.recipe, bins.class_names, bins.features, _NODE_SCHEMA)
 
+    @cached_property
+    def walkable(self) -> PackedTrees:
+        sizes = [size for _, size in self.trees.groupBy("tree").sum("n_nodes").collect()]
+        parts = self.trees.select(F.col("tree").alias("tree_id"), "data")
+        return PackedTrees(parts, sizes, partial(tree_growth.walking_arrays, view=self.view, recipe=self.recipe))
+
 
 @dataclass(frozen=True)
 class GrownForest:
@@ -302,6 +309,10 @@ class GrownForest:
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """What ``Forest.predict`` gives, for rows without a null or NaN feature."""
+        n_classes = len(self.class_names)
+        if self.packed and sum(self.packed.walkable.sizes) > most_broadcast_nodes(n_classes):
+            voted = with_region_votes(examples, "_votes", self.packed.walkable, self.bins.features, n_classes)
+            return decide_by_votes(voted, "_votes", self.class_names)
         if not 0 < sum(model.totalNumNodes for model in self.models.values()) <= MOST_NODES_PER_TASK:
             return self.table.predict(examples)
         # Unpacking the trees costs a task more than scoring a small file does, so there are few tasks.

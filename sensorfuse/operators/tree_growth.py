@@ -71,6 +71,11 @@ class View(NamedTuple):
     def n_bins(self) -> int:
         return max(map(len, self.cuts)) + 1
 
+    @property
+    def thresholds(self) -> np.ndarray:
+        """The highest value of each feature's bins."""
+        return np.array([[*points, *[math.inf] * (self.n_bins - len(points))] for points in self.cuts])
+
     @property
     def cell_type(self) -> np.dtype:
         bins = np.min_scalar_type(self.n_bins)
@@ -595,12 +600,33 @@ def impurity_decreases(trees: DataFrame, recipe: Recipe, features: Sequence[str]
     return trees.mapInArrow(add, "tree_id bigint, feature string, impurity_decrease double")
 
 
+def walking_arrays(parts: Sequence[bytes], view: View, recipe: Recipe) -> dict[str, np.ndarray]:
+    """All parts of a packed tree as ``tree_walks.PackedTrees`` wants them unpacked."""
+    nodes = _by_id(_unpacked_nodes(parts, recipe))
+    is_leaf, column, counts = nodes["feature"] < 0, np.maximum(nodes["feature"], 0), nodes["counts"]
+    is_pure = is_leaf & (np.count_nonzero(counts, axis=1) == 1)
+    is_mixed = is_leaf & ~is_pure
+    shares = counts[is_mixed] / np.maximum(counts[is_mixed].sum(axis=1, keepdims=True), 1)
+    # In the order of their ids, the root is followed by the two children of each split in turn.
+    following = np.full((len(nodes), 3), len(nodes), np.int32)
+    following[~is_leaf, 1:] = np.arange(1, len(nodes)).reshape(-1, 2)
+    return {
+        "roots": np.zeros(1, np.intp),
+        "is_end": np.append(is_leaf, True),
+        "column": column,
+        "threshold": np.where(is_leaf, np.nan, view.thresholds[column, nodes["bin"]]),
+        "next": following,
+        "sole_class": np.where(is_pure, counts.argmax(axis=1), -1).astype(np.int32),
+        "share_row": np.append(np.cumsum(is_mixed) - 1, len(shares)),
+        "shares": np.concatenate([shares, np.zeros((1, recipe.n_classes))]),
+    }
+
+
 def node_table(
     trees: DataFrame, view: View, recipe: Recipe, class_names: Sequence[str], features: Sequence[str], schema: str
 ) -> DataFrame:
     """One forest's packed trees with a row per node, and thresholds in the features' own units."""
-    cuts = np.array([[*points, *[math.inf] * (view.n_bins - len(points))] for points in view.cuts])
-    class_names, features = list(class_names), list(features)
+    cuts, class_names, features = view.thresholds, list(class_names), list(features)
 
     def rows(tree: int, nodes: np.ndarray) -> pa.RecordBatch:
         ids, first, is_leaf = nodes["id"].astype(np.int64), tree << 32, nodes["feature"] < 0

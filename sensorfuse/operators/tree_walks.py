@@ -66,6 +66,10 @@ class PackedTrees(NamedTuple):
     unpack: Callable[[Sequence[bytes]], dict[str, np.ndarray]]
 
 
+def most_broadcast_nodes(n_classes: int, broadcast_bytes: int = BROADCAST_BYTES) -> int:
+    return broadcast_bytes // (_BYTES_PER_NODE + _BYTES_PER_CLASS * n_classes)
+
+
 def walker_for(
     nodes: DataFrame,
     features: Sequence[str],
@@ -77,7 +81,7 @@ def walker_for(
 
     ``separate_trees`` promises that no tree leads into another, which spares a join of all nodes.
     """
-    most_nodes = broadcast_bytes // (_BYTES_PER_NODE + _BYTES_PER_CLASS * n_classes)
+    most_nodes = most_broadcast_nodes(n_classes, broadcast_bytes)
     groups, size, sizes = [[]], 0, dict(nodes.groupBy("tree_id").count().collect())
     for tree, n_nodes in sorted(sizes.items()):
         if size and size + n_nodes > most_nodes:

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from sensorfuse.operators import learning, tree_growth
+from sensorfuse.operators import learning, tree_growth, tree_walks
 from sensorfuse.operators.forest import Forest
 from sensorfuse.plans import studies, training
 from sensorfuse.settings import ForestSettings
@@ -31,6 +31,11 @@ def no_node_table(monkeypatch):
     monkeypatch.setattr(tree_growth, "node_table", lambda *_: pytest.fail("the trees were unpacked to a row per node"))
 
 
+@pytest.fixture
+def huge_trees(monkeypatch):
+    monkeypatch.setattr(tree_walks, "_BYTES_PER_NODE", 2**40)
+
+
 @pytest.fixture(scope="module")
 def examples(spark):
     return noisy_examples(spark)
@@ -83,3 +88,19 @@ def test_a_reloaded_forest_is_not_shuffled_node_by_node(spark, examples, grown,
         found = voted.collect()
     assert read_costs(events).most_rows_shuffled_to_a_task < loaded.nodes.count() / DEEP.num_trees / 4
     assert_same_rows(found, loaded.with_votes(rows))
+
+
+def test_the_preview_needs_no_node_table(spark, tables, huge_trees, no_node_table):
+    rows = training.holdout_preview(spark, tables, settings=DEEP).collect()
+    assert sorted(row.row_no for row in rows) == list(range(1, 101))
+    assert sum(row.predicted_label == row.activity for row in rows) > 90
+
+
+@pytest.mark.parametrize("depth", [0, 30])
+def test_packed_trees_predict_like_their_node_table(examples, grown, depth, request):
+    if not depth:
+        grown = learning.grow_forest(examples, CLASSES, replace(DEEP, max_depth=0), on_executors=True)
+    expected = grown.table.predict(examples).collect()
+    for fixture in ("huge_trees", "no_node_table"):
+        request.getfixturevalue(fixture)
+    assert_same_rows(replace(grown).predict(examples), expected)
