@@ -7,19 +7,55 @@ quantiles lie, and a second fetches only those. The sample decides how much is f
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A task counts this many rows at a time, which is many more than there are ranges.
+_COUNTED_ROWS = 250_000
+
+# Executors get this module's few helpers with each task and need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def quantile_places(n_rows: int, bins: int) -> np.ndarray:
     """The positions, among sorted values, of those that end each bin but the last."""
     return np.ceil(np.arange(1, bins) / bins * n_rows).astype(int) - 1
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting, n_rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (n_rows := n_rows + len(batch)) >= _COUNTED_ROWS:
+            yield pa.Table.from_batches(waiting)
+            waiting, n_rows = [], 0
+    if n_rows:
+        yield pa.Table.from_batches(waiting)
+
+
+def _keys_counted(
+    batches: Iterator[pa.RecordBatch], marks: Sequence[np.ndarray], fetched: Sequence[np.ndarray] | None
+) -> Iterator[pa.RecordBatch]:
+    """The number ``n`` of rows per ``feature``, ``fold`` and ``key``: a range, or else a value in a fetched range."""
+    for table in _gathered(batches):
+        folds = table["fold"].to_numpy().astype(np.int32)
+        for fold in np.unique(folds):
+            own = np.flatnonzero(folds == fold)
+            for number, own_marks in enumerate(marks):
+                values = np.sort(table.column(number).to_numpy().take(own))
+                ranges = np.searchsorted(own_marks, values)
+                keys = ranges.astype(float) if fetched is None else values[fetched[number][ranges]]
+                keys, counts = np.unique(keys, return_counts=True)
+                columns = np.full(len(keys), number), np.full(len(keys), fold), keys, counts
+                yield pa.record_batch(list(columns), ["feature", "fold", "key", "n"])
+
+
 def exact_quantiles(
     rows: DataFrame, features: Sequence[str], wanted: Sequence[tuple[int, int]], n_rows: int
 ) -> list[list[list[float]]]:
@@ -31,17 +67,10 @@ def exact_quantiles(
 
     def counted(fetched: list[np.ndarray] | None) -> list[tuple[np.ndarray, ...]]:
         """Per feature the folds, ascending keys and row counts: of all ranges, or of the values in fetched ones."""
-
-        def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for number, own_marks in enumerate(marks):
-                    values, folds = batch.column(number).to_numpy(), batch["fold"].to_numpy().astype(np.int32)
-                    ranges = np.searchsorted(own_marks, values)
-                    kept = slice(None) if fetched is None else fetched[number][ranges]
-                    key = ranges.astype(float) if fetched is None else values[kept]
-                    yield pa.record_batch({"feature": np.full(len(key), number), "fold": folds[kept], "key": key})
-
-        counts = rows.mapInArrow(keys, "feature bigint, fold int, key double").groupBy("feature", "fold", "key").count()
+        parts = rows.mapInArrow(
+            lambda batches: _keys_counted(batches, marks, fetched), "feature bigint, fold int, key double, n bigint"
+        )
+        counts = parts.groupBy("feature", "fold", "key").agg(F.sum("n"))
         feature, *columns = (column.to_numpy() for column in counts.toArrow().sort_by("key").columns)
         return [tuple(column[feature == number] for column in columns) for number in range(len(marks))]
 

@@ -2,9 +2,11 @@
 
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from sensorfuse.operators import learning, tree_growth, tree_walks
+from sensorfuse.operators import learning, quantiles, tree_growth, tree_walks
 from sensorfuse.operators.forest import Forest
 from sensorfuse.plans import studies, training
 from sensorfuse.settings import ForestSettings
@@ -104,3 +106,18 @@ def test_packed_trees_predict_like_their_node_table(examples, grown, depth, requ
     for fixture in ("huge_trees", "no_node_table"):
         request.getfixturevalue(fixture)
     assert_same_rows(replace(grown).predict(examples), expected)
+
+
+def test_the_logged_holdout_needs_no_node_table(spark, tables, huge_trees, no_node_table):
+    rows = training.holdout_prediction_log(spark, tables, settings=DEEP).collect()
+    assert len({row.reading_id for row in rows}) == len(rows) > 100
+    assert sum(row.prediction == row.label for row in rows) > 0.9 * len(rows)
+
+
+def test_a_task_answers_with_counts_of_ranges_and_not_with_a_row_per_value(monkeypatch):
+    monkeypatch.setattr(quantiles, "_COUNTED_ROWS", 600)
+    batches = pa.table({"x": np.arange(1_000.0), "fold": np.arange(1_000) % 2}).to_batches(100)
+    counts = pa.Table.from_batches(quantiles._keys_counted(iter(batches), [np.array([99.0])], None))
+    assert list(zip(*counts.drop_columns("feature").to_pydict().values())) == [
+        (0, 0.0, 50), (0, 1.0, 250), (1, 0.0, 50), (1, 1.0, 250), (0, 1.0, 200), (1, 1.0, 200)
+    ]
