@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from sensorfuse.operators import learning, quantiles, tree_growth, tree_walks
 from sensorfuse.operators.forest import Forest
@@ -121,3 +122,21 @@ def test_a_task_answers_with_counts_of_ranges_and_not_with_a_row_per_value(monke
     assert list(zip(*counts.drop_columns("feature").to_pydict().values())) == [
         (0, 0.0, 50), (0, 1.0, 250), (1, 0.0, 50), (1, 1.0, 250), (0, 1.0, 200), (1, 1.0, 200)
     ]
+
+
+def test_forests_that_differ_in_impurity_draw_each_bootstrap_sample_once(spark, examples, monkeypatch):
+    draws = spark.sparkContext.accumulator(0)
+
+    def bagged(*arguments, draw=tree_growth._bagged):
+        draws.add(1)
+        return draw(*arguments)
+
+    monkeypatch.setattr(tree_growth, "_bagged", bagged)
+    views = [tree_growth.View([[-1.0, 0.0, 1.0]] * 2, 1_500)]
+    rows = examples.withColumn("label", (F.col("activity") == "sit").cast("int"))
+    blocks = tree_growth.binned_blocks(rows, ["x_a", "y_g"], views)
+    recipes = [tree_growth.Recipe(0, 2, impurity, 4, 3, 1, 7) for impurity in ("gini", "entropy")]
+    together = tree_growth.grow_trees(blocks, views, recipes).collect()
+    assert draws.value == 3
+    alone = tree_growth.grow_trees(blocks, views, recipes[1:]).collect()
+    assert sorted(row[1:] for row in together if row.forest == 1) == sorted(row[1:] for row in alone)
