@@ -1,5 +1,6 @@
 """Large forests are used as their learner packed them. All rows are made up for the tests."""
 
+import gzip
 from dataclasses import replace
 
 import numpy as np
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from sensorfuse.operators import learning, quantiles, tree_growth, tree_walks
 from sensorfuse.operators.forest import Forest
 from sensorfuse.plans import studies, training
+from sensorfuse.plans.workflow import run_workflow
+from sensorfuse.schema import CSV_HEADER
 from sensorfuse.settings import ForestSettings
 from sensorfuse.sources.folders import Location
 from tests.comparing import assert_same_rows
@@ -140,3 +143,14 @@ def test_forests_that_differ_in_impurity_draw_each_bootstrap_sample_once(spark,
     assert draws.value == 3
     alone = tree_growth.grow_trees(blocks, views, recipes[1:]).collect()
     assert sorted(row[1:] for row in together if row.forest == 1) == sorted(row[1:] for row in alone)
+
+
+def test_delivered_files_are_evaluated_without_a_node_table(spark, tmp_path, huge_trees, no_node_table, monkeypatch):
+    refuse_mllib(monkeypatch)
+    for table, rows in separable_sensors(600).items():
+        lines = [CSV_HEADER, *(",".join(map(str, row.values())) for row in rows)]
+        (tmp_path / table).mkdir()
+        (tmp_path / table / "readings.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    *paths, accel, gyro = (str(tmp_path / name) for name in ("accel", "gyro", "phone_accel", "phone_gyro"))
+    row = run_workflow(spark, *paths, convert_from=(accel, gyro), settings=DEEP).summary().first()
+    assert row.accel_rows == row.gyro_rows == row.train_rows + row.test_rows == 600 and row.accuracy > 0.9
