@@ -35,7 +35,7 @@ from sensorfuse.operators import tree_growth
 from sensorfuse.operators.forest import Forest, decide_by_votes, rank_features
 from sensorfuse.operators.labels import class_index, class_name, names_array
 from sensorfuse.operators.quantiles import exact_quantiles, quantile_places
-from sensorfuse.operators.tree_walks import PackedTrees, most_broadcast_nodes, with_region_votes
+from sensorfuse.operators.tree_walks import PackedTrees, most_broadcast_nodes, with_few_votes, with_region_votes
 from sensorfuse.schema import FEATURES
 from sensorfuse.settings import ForestSettings
 from sensorfuse.sources.scratch import cached, materialize, scratch_folder, small_frame
@@ -323,6 +323,13 @@ class GrownForest:
         summed = voted.select("example.*", total_votes(votes.values()).alias("_votes"))
         return decide_by_votes(summed, "_votes", self.class_names)
 
+    def predict_few(self, examples: DataFrame) -> DataFrame:
+        """``predict`` for ``tree_walks.FEW_ROWS`` at most, which pass through the submitting process."""
+        if not self.packed:
+            return self.predict(examples)
+        voted = with_few_votes(examples, "_votes", self.packed.walkable, self.bins.features, len(self.class_names))
+        return decide_by_votes(voted, "_votes", self.class_names)
+
 
 def recipe_for(view: int, n_classes: int, n_features: int, settings: ForestSettings) -> tree_growth.Recipe:
     shape = settings.impurity, settings.max_depth, settings.num_trees, settings.features_per_node(n_features)

@@ -17,6 +17,7 @@ from sensorfuse.operators.learning import GrownForest, grow_forest
 from sensorfuse.operators.metrics import INDEX_ERRORS, classification_scores, confusion_counts, index_errors
 from sensorfuse.operators.pair_sampling import counting_pays, sample_fused
 from sensorfuse.operators.sampling import TEST, TRAIN, in_sample, random_fold, random_side
+from sensorfuse.operators.tree_walks import FEW_ROWS
 from sensorfuse.operators.tuning import CandidateScore, best_candidate, cross_validate, grid_outgrows_mllib
 from sensorfuse.schema import FEATURES
 from sensorfuse.settings import METRICS, PREVIEW_ROWS, SEED, TRAIN_SHARE, ForestSettings, TuningSettings
@@ -218,7 +219,8 @@ def _drawn(examples: DataFrame, rows: int) -> DataFrame:
 
 def preview_predictions(forest: Forest | GrownForest, holdout: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """Some randomly drawn examples with their predictions."""
-    return forest.predict(_drawn(holdout, rows)).select(*PREVIEW_COLUMNS)
+    predict = forest.predict_few if isinstance(forest, GrownForest) and rows <= FEW_ROWS else forest.predict
+    return predict(_drawn(holdout, rows)).select(*PREVIEW_COLUMNS)
 
 
 def evaluate(forest: Forest | GrownForest, holdout: DataFrame) -> Evaluation:

@@ -7,6 +7,7 @@ fit ``BROADCAST_BYTES``, and otherwise in groups that do, one after another.
 
 Every group costs a pass over the rows, and a fitted forest grows with its rows. Beyond ``MOST_PASSES`` groups it
 therefore votes in one shuffle instead, which brings nearby rows together with the nodes that they can reach.
+A few rows are sent to the trees instead.
 """
 
 from __future__ import annotations
@@ -44,6 +45,9 @@ MOST_PASSES = 4
 REGION_ROWS, REGION_NODES = 100_000, 500_000
 _SAMPLE_PER_REGION = 100
 
+# Up to this many rows are cheaper to send to every tree than the trees are to prune or to broadcast.
+FEW_ROWS = 5_000
+
 _BYTES_PER_NODE = 64
 _BYTES_PER_CLASS = 8
 
@@ -379,6 +383,32 @@ def with_region_votes(
     return next(sides).cogroup(next(sides)).applyInArrow(vote, schema)
 
 
+def with_few_votes(rows: DataFrame, name: str, trees: PackedTrees, features: Sequence[str], n_classes: int) -> DataFrame:
+    """What ``with_region_votes`` gives, for ``FEW_ROWS`` at most. Every tree gets all of them, and is read only once."""
+    table, unpack = rows.toArrow(), trees.unpack
+    points = _as_points([table[feature].combine_chunks() for feature in features])
+    numbers, no_votes = np.arange(len(points)), F.array_repeat(F.lit(0.0), n_classes)
+    if not len(points):
+        return rows.withColumn(name, no_votes)
+
+    def vote(parts: pa.Table) -> pa.Table:
+        arrays = unpack(parts["data"].to_pylist())
+        ends = _walk_tree(arrays, arrays["roots"][0], points)
+        sole_class = np.append(arrays["sole_class"], -1)[ends, None]
+        votes = np.where(sole_class < 0, arrays["shares"][arrays["share_row"][ends]], sole_class == np.arange(n_classes))
+        voted = _as_lists(votes.ravel(), np.full(len(points), n_classes))
+        return pa.table({"_row": numbers, "tree_id": np.full(len(points), parts["tree_id"][0].as_py()), "votes": voted})
+
+    tasks = min(len(trees.sizes), 3 * usable_cores(rows.sparkSession))
+    by_tree = trees.parts.repartition(tasks, "tree_id").groupBy("tree_id")
+    votes = by_tree.applyInArrow(vote, "_row bigint, tree_id bigint, votes array<double>")
+    # Adding in the order of the trees rounds the sums as every other way of voting does.
+    in_order = F.array_sort(F.collect_list(F.struct("tree_id", "votes")))
+    total = F.aggregate(in_order, no_votes, lambda so_far, tree: F.zip_with(so_far, tree["votes"], operator.add))
+    numbered = rows.sparkSession.createDataFrame(table.append_column("_row", pa.array(numbers)))
+    return F.broadcast(numbered).join(votes.groupBy("_row").agg(total.alias(name)), "_row").drop("_row")
+
+
 def _packed_trees(nodes: DataFrame, features: Sequence[str], n_classes: int, sizes: Sequence[int]) -> PackedTrees:
     """A node table in parts of many nodes each, which are far cheaper to shuffle and sort than a row per node."""
 
